@@ -101,7 +101,6 @@ class LambertConic:
 
 
 # EPSG:2913, NAD83(HARN) / Oregon North in international feet: the plane of all positions, lengths and areas.
-PLANE_SRID = 2913
 PLANE = LambertConic(
     parallel_1=46.0,
     parallel_2=44 + 20 / 60,

@@ -58,6 +58,18 @@ def contract(max_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield _stars(pa.concat_batches(share))
 
 
+def mark_border_edges(edges: pa.Table, marks: pa.Table) -> pa.Table:
+    """Flag the edges of a block that reach a marked node which is no source without passing one that is."""
+    marked, is_source = arrays(marks, "node", "is_source")
+    nodes, ends = np.unique(np.concatenate(arrays(edges, "a", "b")), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    stops = np.isin(nodes, marked[is_source])
+    passable = ~(stops[a] | stops[b])
+    part = _smallest_connected(a[passable], b[passable], len(nodes))
+    is_open = np.isin(part, part[np.isin(nodes, marked[~is_source])])
+    return edges.append_column("at_border", pa.array(is_open[a] | is_open[b]))
+
+
 def relax(tie: float, edges: pa.Table, routes: pa.Table) -> pa.Table:
     """Extend the offered routes through one block of edges (Dijkstra) and return those that are news to it.
 

@@ -48,7 +48,7 @@ def _coarse_guesses(spots: DataFrame, known: DataFrame) -> DataFrame:
         spots.selectExpr("*", sizes)
         .selectExpr("*", f"inline({literal(around)})")
         .selectExpr("x", "y", "size", "floor(x / size) + dx AS cell_x", "floor(y / size) + dy AS cell_y")
-        .join(centres, cell)
+        .join(centres.hint("merge"), cell)
         .groupBy("x", "y")
         .agg(*exprs(f"min_by(c.code, struct({distance('x - c.x', 'y - c.y')}, c.code)) AS guessed"))
     )

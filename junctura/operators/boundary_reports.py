@@ -16,6 +16,8 @@ from junctura.operators.overlay import overlay, ring_edges, shared_borders
 from junctura.sources.scratch import materialize
 
 _SIZEABLE = f"area >= {literal(MIN_AREA)}"
+# Two hashes, so that even billions of polygons do not collide. A hash alone does not see where a ring ends.
+_SHAPE_ID = "struct(xxhash64(layer, geom), xxhash64(transform(geom, ring -> size(ring)), geom))"
 
 
 def feature_faults(sources: DataFrame) -> DataFrame:
@@ -44,25 +46,33 @@ def feature_faults(sources: DataFrame) -> DataFrame:
 def overlapping_features(features: DataFrame) -> DataFrame:
     """The pairs of harmonized features of one layer that share area, and which share of the smaller one that is.
 
-    Pairs are read off the faces that several features cover, so features that merely lie close are never compared.
+    Copies of a polygon are overlaid once. Pairs are read off the faces that several polygons cover, so features
+    that merely lie close are never compared.
     """
-    faces = overlay(features.select(*FEATURE_KEY, "label", "geom"), apart=["layer"]).where("size(covers) > 0")
-    stacks = materialize(faces.groupBy("covers").agg(*exprs("sum(area) AS area")))
-    sizes = stacks.selectExpr("inline(covers)", "area").groupBy(*FEATURE_KEY).agg(*exprs("sum(area) AS size"))
+    features = materialize(features.selectExpr(*FEATURE_KEY, "label", f"{_SHAPE_ID} AS shape_id", "geom"))
+    shapes = features.groupBy("layer", "shape_id").agg(*exprs("count(*) AS copies", "first(geom) AS geom"))
+    stacks = materialize(overlay(shapes, apart=["layer"]).groupBy("covers").agg(*exprs("sum(area) AS area")))
+    sizes = stacks.selectExpr("inline(covers)", "area").groupBy("shape_id").agg(*exprs("sum(area) AS size"))
     pairs = (
-        stacks.where("size(covers) > 1")
-        .selectExpr("*", "explode(covers) AS a")
-        .selectExpr("a", "explode(covers) AS b", "area")
-        .where("a.feature_id < b.feature_id")
-        .groupBy(*exprs("a.layer", "a.feature_id AS feature_a", "b.feature_id AS feature_b", "a.label = b.label AS same_label"))
+        stacks.selectExpr("*", "explode(covers) AS p")
+        .selectExpr("p", "explode(covers) AS q", "area")
+        .where("p.shape_id < q.shape_id OR (p.shape_id = q.shape_id AND p.copies > 1)")
+        .groupBy(*exprs("p.layer", "p.shape_id AS shape_p", "q.shape_id AS shape_q"))
         .agg(*exprs("sum(area) AS area"))
         .where(_SIZEABLE)
     )
-    for end in "ab":
-        own = sizes.selectExpr("layer", f"feature_id AS feature_{end}", f"size AS size_{end}")
-        pairs = pairs.join(own, ["layer", f"feature_{end}"])
-    share = "least(1D, area / least(size_a, size_b)) AS share"
-    return pairs.selectExpr("layer", "feature_a", "feature_b", "area", share, "same_label")
+    for end in "pq":
+        owners = features.join(sizes, "shape_id")
+        owners = owners.selectExpr(f"shape_id AS shape_{end}", f"struct(feature_id AS id, label, size) AS {end}")
+        pairs = pairs.join(owners, f"shape_{end}")
+    return pairs.where("shape_p != shape_q OR p.id < q.id").selectExpr(
+        "layer",
+        "least(p.id, q.id) AS feature_a",
+        "greatest(p.id, q.id) AS feature_b",
+        "area",
+        "least(1D, area / least(p.size, q.size)) AS share",
+        "p.label = q.label AS same_label",
+    )
 
 
 def crosswalk(index: FaceIndex) -> DataFrame:

@@ -10,10 +10,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs, literal
-from junctura.kernels.graph import contract, relax
+from junctura.kernels.graph import contract, mark_border_edges, relax
 from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 LINKS_PER_TASK = 1_000_000
+EDGES_PER_BLOCK = 250_000
 STEPS_BETWEEN_WRITES = 5
 
 
@@ -30,11 +31,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     merges = []
     for seed in count():
         drawn = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
-        stars, measured = materialize_measured(
-            drawn.mapInArrow(partial(contract, links_per_task), schema), "count_if(opens_share) AS shares"
-        )
+        stars = drawn.mapInArrow(partial(contract, links_per_task), schema)
+        stars, measured = materialize_measured(stars, "count_if(opens_share) AS shares", "count(*) AS rays")
         if measured["shares"] <= 1:
             break
+        if measured["rays"] <= links_per_task:
+            links = stars.selectExpr("vertex AS a", "leader AS b").coalesce(1)
+            continue
         merged = materialize(stars.groupBy("vertex").agg(*exprs("min_by(leader, draw) AS target")))
         merges.append(merged)
         links, n_links = materialize_counted(
@@ -74,7 +77,31 @@ def links_by_sharing(members: DataFrame, vertex: str, shared: Sequence[str]) ->
     return members.join(hubs, list(shared)).where(f"a != {vertex}").selectExpr("a", f"{vertex} AS b").distinct()
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, tie: float) -> DataFrame:
+def _gather_borders(edges: DataFrame, sources: DataFrame, edges_per_block: int) -> DataFrame:
+    """Move the edges whose routes can depend on another block into blocks of their own.
+
+    A shortest route never passes a second source, so only edges that reach a shared node without passing a source
+    are affected. Where sources are dense these are few, and later exchanges leave all the other edges alone.
+    """
+    homes = edges.selectExpr("block", "explode(array(a, b)) AS node").distinct()
+    marks = (
+        homes.selectExpr("*", "count(*) OVER (PARTITION BY node) AS n_blocks")
+        .join(sources.selectExpr("node", "true AS listed"), "node", "left")
+        .where("listed OR n_blocks > 1")
+        .selectExpr("block AS home", "node", "listed IS NOT NULL AS is_source")
+    )
+    blocks = edges.groupBy("block").cogroup(marks.groupBy("home"))
+    marked, measured = materialize_measured(
+        blocks.applyInArrow(mark_border_edges, "a bigint, b bigint, length double, block int, at_border boolean"),
+        "count_if(at_border) AS n_edges",
+        "coalesce(max(block), 0) + 1 AS n_blocks",
+    )
+    n_new = math.ceil(measured["n_edges"] / edges_per_block)
+    gathered = f"int(-1 - bigint(block) * {n_new} div {measured['n_blocks']})"
+    return marked.selectExpr("a", "b", "length", f"IF(at_border, {gathered}, block) AS block")
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame, tie: float, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """``node``, ``source`` and ``distance`` along two-way edges for every node that can reach a source ``node``.
 
     Edges have a ``length`` and belong to a ``block`` that fits a task. Each block finds its own shortest routes and
@@ -82,6 +109,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, tie: float) -> DataFra
     that of the block borders on a route, not of its edges, so blocks should hold edges that lie near each other.
     Of sources within ``tie`` of the least distance the smallest wins.
     """
+    sources = materialize(sources)
+    edges = _gather_borders(edges, sources, edges_per_block)
     homes = materialize(edges.selectExpr("block", "explode(array(a, b)) AS node").distinct())
     starts = sources.selectExpr("0D AS distance", "node AS source", "node")
     schema = "distance double, source bigint, node bigint, offered boolean, block int"

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from junctura.functions.geometry import distance, z_order
 from junctura.functions.sql import exprs, literal
-from junctura.operators.graph import links_by_sharing, nearest_sources, with_component
+from junctura.operators.graph import EDGES_PER_BLOCK, links_by_sharing, nearest_sources, with_component
 from junctura.operators.grid import CELL, TIE_FT, point_cells
 from junctura.operators.junctions import located_junctions
 from junctura.operators.lines import SEGMENT_LENGTH, in_plane, measure_lines, way_segments, way_steps
 from junctura.operators.roundabouts import IS_ROUNDABOUT
-from junctura.operators.ways import members_of, street_ways
+from junctura.operators.ways import street_ways
 from junctura.sources.scratch import materialize, materialize_counted
 from junctura.sources.tables import StreetMap
 
-EDGES_PER_BLOCK = 250_000
-
 
 def connected_roads(members: DataFrame) -> DataFrame:
     """Each way with the smallest way and the size of the part of the network that shared nodes link it to."""
@@ -59,7 +57,7 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
     probes = (
         cells.selectExpr("*", f"inline({literal(onward)})")
         .selectExpr(*names, "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "x", "y", "first_id AS a")
-        .join(cells.where("xstr_id = first_id").selectExpr(*names, *CELL, "first_id AS b"), [*names, *CELL])
+        .join(cells.where("xstr_id = first_id").selectExpr(*names, *CELL, "first_id AS b").hint("merge"), [*names, *CELL])
     )
     same_cell = " AND ".join(f"p.{column} = c.{column}" for column in [*names, *CELL])
     in_reach = F.expr(f"{same_cell} AND {distance('p.x - c.x', 'p.y - c.y')} <= {literal(reach_ft)}")
@@ -83,7 +81,7 @@ def road_edges(members: DataFrame, nodes: DataFrame, edges_per_block: int = EDGE
     return materialize(edges.repartitionByRange(n_blocks, "z", "a").selectExpr("a", "b", "length", "spark_partition_id() AS block"))
 
 
-def nearest_junctions(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+def nearest_junctions(edges: DataFrame, pairs: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """For each road node the nearest node junction of the cross streets, by distance along the edges."""
     sources = located_junctions(pairs).where(f"NOT {IS_ROUNDABOUT}").selectExpr("try_cast(xstr_id AS bigint) AS node")
-    return nearest_sources(edges, sources, TIE_FT).toDF("node_id", "junction_node_id", "distance_ft")
+    return nearest_sources(edges, sources, TIE_FT, edges_per_block).toDF("node_id", "junction_node_id", "distance_ft")

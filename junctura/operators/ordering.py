@@ -16,13 +16,20 @@ from junctura.sources.scratch import materialize
 STRETCH = 16384
 
 
+def _by_stretch(rows: DataFrame, key: str, order: str, stretch: int) -> DataFrame:
+    # A window would settle for rows that an earlier join left partitioned by the key alone, so ask for both.
+    return rows.selectExpr("*", f"floor({order} / {stretch}) AS _stretch").repartition(key, "_stretch")
+
+
 def with_previous(rows: DataFrame, key: str, order: str, value: str, stretch: int = STRETCH) -> DataFrame:
     """Add ``previous``, the non-null ``value`` of the row before in the group; NULL for a group's first row.
 
     Rows look back within their stretch. Only the first and last rows of stretches meet in a window over the group.
     """
-    inside = f"OVER (PARTITION BY {key}, floor({order} / {stretch}) ORDER BY {order})"
-    marked = rows.selectExpr("*", f"lag({value}) {inside} AS previous", f"lead({order}) {inside} IS NULL AS _closes")
+    inside = f"OVER (PARTITION BY {key}, _stretch ORDER BY {order})"
+    marked = _by_stretch(rows, key, order, stretch).selectExpr(
+        "* EXCEPT (_stretch)", f"lag({value}) {inside} AS previous", f"lead({order}) {inside} IS NULL AS _closes"
+    )
     openers = (
         marked.where("previous IS NULL OR _closes")
         .selectExpr("*", f"lag({value}) OVER (PARTITION BY {key} ORDER BY {order}) AS _across")
@@ -34,7 +41,7 @@ def with_previous(rows: DataFrame, key: str, order: str, value: str, stretch: in
 
 def with_running_total(rows: DataFrame, key: str, order: str, value: str, stretch: int = STRETCH) -> DataFrame:
     """Add ``running_total``, the sum of ``value`` over the group's rows up to and including this one."""
-    rows = rows.selectExpr("*", f"floor({order} / {stretch}) AS _stretch")
+    rows = _by_stretch(rows, key, order, stretch)
     carried = (
         rows.groupBy(key, "_stretch")
         .agg(*exprs(f"sum({value}) AS total"))

@@ -19,7 +19,7 @@ from junctura.functions.sql import exprs, literal
 from junctura.kernels.rings import trace
 from junctura.kernels.sweep import TILE_KEY, sweep
 from junctura.operators.grid import FANOUT, MAX_SPLITS, column_spans, left_to_right
-from junctura.sources.scratch import materialize
+from junctura.sources.scratch import materialize, materialize_counted
 from junctura.sources.tables import ddl
 
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
@@ -86,9 +86,11 @@ def _deal(edges: DataFrame, size: float, from_tiles: bool) -> DataFrame:
 
 
 def _tiled(edges: DataFrame, size: float, max_vertices: int) -> DataFrame:
+    """Deal edges to tiles of the given size, and again to the parts of each tile that holds too many vertices."""
     key = ["part", "tile_x", "tile_y"]
+    edges, n_edges = materialize_counted(edges)
     tiles, settled = _deal(edges, size, from_tiles=False), []
-    for _ in range(MAX_SPLITS):
+    for _ in range(MAX_SPLITS if n_edges > max_vertices else 0):
         homes = edges.selectExpr("part", f"floor(x1 / {literal(size)}) AS tile_x", f"floor(y1 / {literal(size)}) AS tile_y")
         crowded = homes.groupBy(*key).count().where(f"count > {max_vertices}")
         if crowded.isEmpty():

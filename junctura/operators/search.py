@@ -115,7 +115,7 @@ def suggest_pairs(parsed: DataFrame, pairs: DataFrame, max_distance: int) -> Dat
         .selectExpr("*", f"substr(text, {start} + shift + 1, {stop} - {start}) AS piece")
     )
     closest = (
-        probes.join(pieces, ["side", "anchor", "n_chars", "piece_no", "piece"])
+        probes.join(pieces.hint("merge"), ["side", "anchor", "n_chars", "piece_no", "piece"])
         .selectExpr(*LABELS, f"levenshtein(text, known_text, {k}) AS distance", "pair")
         .where("distance >= 0")
         .groupBy(*LABELS)

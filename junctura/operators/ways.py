@@ -29,6 +29,19 @@ def highway_members(way_nodes: DataFrame, way_tags: DataFrame) -> DataFrame:
     return members_of(way_nodes, tags_with(way_tags, ["highway"]))
 
 
+def way_ends(way_nodes: DataFrame) -> DataFrame:
+    """Per way ``n_members`` and the node and ``sequence_id`` of its first and last member."""
+    return way_nodes.groupBy("way_id").agg(
+        *exprs(
+            "count(*) AS n_members",
+            "min_by(node_id, sequence_id) AS first_node",
+            "max_by(node_id, sequence_id) AS last_node",
+            "min(sequence_id) AS first_place",
+            "max(sequence_id) AS last_place",
+        )
+    )
+
+
 def summarize_ways(way_tags: DataFrame) -> DataFrame:
     """One row per way: its flags, its main ``name`` and ``highway`` value, and all its sorted ``names``."""
     return way_tags.groupBy("way_id").agg(

@@ -130,12 +130,12 @@ def feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
         changes, last_number = export.export_changes(old, new, warehouse.notes(EXPORT)["last_number"])
         if changes.isEmpty():
             return changes.select(*columns).limit(0)
-        stale, current = changes.select("INTERSECTI"), changes.where("action != 'delete'")
+        current = changes.where("action != 'delete'")
         with warehouse.commit(last_number=last_number) as draft:
-            concurrently(
-                spark,
-                lambda: draft.merge(EXPORT, stale, current.select(*EXPORT_COLUMNS)),
-                lambda: draft.merge(EXPORT_SOURCES, stale, current.select("INTERSECTI", *PAIR_KEY)),
-                lambda: draft.replace("export_changes", changes.where("action != 'adjust'")),
+            draft.replace("export_changes", changes.where("action != 'adjust'"))
+            draft.merge_all(
+                changes.select("INTERSECTI"),
+                export=current.select(*EXPORT_COLUMNS),
+                export_sources=current.select("INTERSECTI", *PAIR_KEY),
             )
     return warehouse.read("export_changes").select(*columns)

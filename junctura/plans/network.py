@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from junctura.operators import blocks, network
 from junctura.operators.graph import page_rank
 from junctura.operators.junctions import cross_streets
-from junctura.operators.ways import highway_members, members_of, named_highways
+from junctura.operators.ways import highway_members, named_highways
 from junctura.plans.common import plain_pairs
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
@@ -17,7 +17,7 @@ from junctura.sources.tables import Inputs
 def _blocks_and_classes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     nodes, way_nodes, way_tags = Inputs(spark, data_dir).street_map()
     classes = materialize(named_highways(way_tags).select("way_id", "highway"))
-    return blocks.cut_into_blocks(members_of(way_nodes, classes), nodes), classes
+    return blocks.cut_into_blocks(classes, way_nodes, nodes), classes
 
 
 def street_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from junctura.session import concurrently
 from junctura.sources.warehouse import Draft, Warehouse
 
-# The version applied to each edited way. Deleted ways stay listed, so an older version cannot bring them back.
+# The version applied to each edited way, and the version that deleted a node. With them an older version that
+# arrives late cannot bring an element back.
 WAY_VERSIONS = "way_versions"
+DELETED_NODES = "deleted_nodes"
+
+
+def copy_nodes_once(warehouse: Warehouse, nodes: DataFrame) -> None:
+    """Start the working copy of the nodes, with a flag ``edited``, unless the warehouse has one."""
+    warehouse.declare(DELETED_NODES, "id bigint, version_no int")
+    if "nodes" not in warehouse:
+        warehouse.replace("nodes", nodes.selectExpr("*", "false AS edited"))
+
+
+def node_versions(warehouse: Warehouse) -> DataFrame:
+    """``id`` and ``version_no`` of every stored or deleted node."""
+    return warehouse.read("nodes").select("id", "version_no").union(warehouse.read(DELETED_NODES))
+
+
+def merge_nodes(draft: Draft, changes: DataFrame) -> None:
+    """Insert, update or, where flagged ``deleted``, remove the changed nodes."""
+    alive = changes.where("NOT deleted").selectExpr("* EXCEPT (deleted)", "true AS edited")
+    draft.merge_all(changes.select("id"), nodes=alive, deleted_nodes=changes.where("deleted").select("id", "version_no"))
 
 
 def copy_ways_once(warehouse: Warehouse, way_nodes: DataFrame, way_tags: DataFrame) -> None:
@@ -23,6 +40,4 @@ def copy_ways_once(warehouse: Warehouse, way_nodes: DataFrame, way_tags: DataFra
 
 def merge_ways(draft: Draft, versions: DataFrame, way_nodes: DataFrame, way_tags: DataFrame) -> None:
     """Replace all rows of the ways in ``versions``. The tables change together when the draft is committed."""
-    edited = versions.select("way_id")
-    tables = {"way_nodes": way_nodes, "way_tags": way_tags, WAY_VERSIONS: versions}
-    concurrently(versions.sparkSession, *(partial(draft.merge, name, edited, rows) for name, rows in tables.items()))
+    draft.merge_all(versions.select("way_id"), way_nodes=way_nodes, way_tags=way_tags, way_versions=versions)

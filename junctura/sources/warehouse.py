@@ -159,6 +159,11 @@ class Draft:
             merges = [*stored["merges"], [relative, stale_keys.columns]]
             self.tables[name] = {**stored, "merges": merges, "notes": self.notes}
 
+    def merge_all(self, stale_keys: DataFrame, **tables: DataFrame) -> None:
+        """Merge into several tables that share a key, writing them at the same time."""
+        merges = [partial(self.merge, name, stale_keys, rows) for name, rows in tables.items()]
+        concurrently(self._warehouse.spark, *merges)
+
     def discard(self) -> None:
         for folder in self._made:
             folder.remove()
@@ -166,4 +171,4 @@ class Draft:
 
 def _replace_keys(stored: DataFrame, stale_keys: DataFrame, rows: DataFrame) -> DataFrame:
     kept = stored.join(stale_keys, stale_keys.columns, "left_anti")
-    return kept.selectExpr(*stored.columns).union(rows.selectExpr(*stored.columns))
+    return kept.unionByName(rows, allowMissingColumns=True).selectExpr(*stored.columns)
