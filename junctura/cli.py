@@ -26,7 +26,9 @@ _READERS: dict[str, Callable[[str], object]] = {
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``junctura.plans`` that start from a session, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    modules = [
+        importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)
+    ]
     return {
         name: function
         for module in modules

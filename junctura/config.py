@@ -21,7 +21,8 @@ class Box:
     def extent(self, margin: float) -> Corners:
         """The box grown on each side by a share of its span, as four projected corners joined by straight edges."""
         wider, higher = (self.lon_max - self.lon_min) * margin, (self.lat_max - self.lat_min) * margin
-        west, east, south, north = self.lon_min - wider, self.lon_max + wider, self.lat_min - higher, self.lat_max + higher
+        west, east = self.lon_min - wider, self.lon_max + wider
+        south, north = self.lat_min - higher, self.lat_max + higher
         return tuple(PLANE.point(*corner) for corner in ((west, south), (east, south), (east, north), (west, north)))
 
 

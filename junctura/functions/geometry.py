@@ -82,7 +82,6 @@ def bounds(polygon: str) -> list[str]:
 
 def z_order(cell_x: str, cell_y: str) -> str:
     """Interleave the low bits of two bigint cell numbers, so that near cells mostly get near keys."""
-    return " | ".join(
-        f"(shiftleft({cell_x} & {1 << bit}, {bit}) | shiftleft({cell_y} & {1 << bit}, {bit + 1}))"
-        for bit in range(Z_ORDER_BITS)
-    )
+    # Reading binary digits as digits of base four moves bit i to bit 2i.
+    even, odd = (f"bigint(conv(bin({cell} & {2**Z_ORDER_BITS - 1}), 4, 10))" for cell in (cell_x, cell_y))
+    return f"{even} + 2 * {odd}"

@@ -8,7 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from junctura.functions.sql import literal
+from junctura.functions.sql import bind, literal
 
 DEGREES_SRID = 4326
 
@@ -61,7 +61,8 @@ class LambertConic:
 
     def _radius_sql(self, lat: str) -> str:
         e_sin = f"{literal(self._eccentricity)} * sin(radians({lat}))"
-        t = f"tan(pi() / 4 - radians({lat}) / 2) / pow((1 - {e_sin}) / (1 + {e_sin}), {literal(self._eccentricity / 2)})"
+        flattening = f"pow((1 - {e_sin}) / (1 + {e_sin}), {literal(self._eccentricity / 2)})"
+        t = f"tan(pi() / 4 - radians({lat}) / 2) / {flattening}"
         return f"{literal(self._scale)} * pow({t}, {literal(self._cone)})"
 
     def _angle_sql(self, lon: str) -> str:
@@ -88,7 +89,7 @@ class LambertConic:
             f"IF({is_located(lon, lat)}, {self._radius_sql(lat)}, NULL) AS _radius",
             f"{self._angle_sql(lon)} AS _angle",
         )
-        return polar.drop(x, y).selectExpr("* EXCEPT (_radius, _angle)", f"{east} AS {x}", f"{north} AS {y}")
+        return bind(polar.drop(x, y), **{x: east, y: north}).drop("_radius", "_angle")
 
     def project_points(self, points: str) -> str:
         """SQL that projects an array of points, leaving out those that cannot be projected."""

@@ -50,7 +50,8 @@ def _substitutions(texts: DataFrame) -> DataFrame:
     by_word = f"""IF(
         size(long) = size(short)
             AND forall(arrays_zip(long, short), w -> w.long = w.short OR ({_shortens("w.long", "w.short")})),
-        transform(long, (w, i) -> struct(w AS str, short[i] AS replacement, i = 0 AS leads, i = size(long) - 1 AS ends)),
+        transform(long, (word, i) ->
+            struct(word AS str, short[i] AS replacement, i = 0 AS leads, i = size(long) - 1 AS ends)),
         NULL)"""
     width = "(size(long) - size(short) + 1)"
     phrase = f"slice(long, i + 1, {width})"

@@ -31,7 +31,9 @@ def cut_into_blocks(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) ->
     ).where("block_no > 0")
 
     # A step that passes over a cut without a position belongs to neither block.
-    located = counted.where("x IS NOT NULL").selectExpr("way_id", "sequence_id", "opens", "struct(x, y, running_total) AS here")
+    located = counted.where("x IS NOT NULL").selectExpr(
+        "way_id", "sequence_id", "opens", "struct(x, y, running_total) AS here"
+    )
     steps = (
         with_previous(located, "way_id", "sequence_id", "here")
         .where("previous.running_total = here.running_total - opens")

@@ -26,7 +26,9 @@ def source_features(tables: Mapping[str, DataFrame], families: Sequence[Family]
     layers = [layer for family in families for layer in family.layers]
     for table in dict.fromkeys(layer.table for layer in layers):
         kinds = dict(tables[table].dtypes)
-        texts = {name: name if kind == "string" else f"string(try_cast({name} AS bigint))" for name, kind in kinds.items()}
+        texts = {
+            name: name if kind == "string" else f"string(try_cast({name} AS bigint))" for name, kind in kinds.items()
+        }
         labels = {literal(layer.name): texts.get(layer.column, "''") for layer in layers if layer.table == table}
         label = "CASE layer " + " ".join(f"WHEN {name} THEN {text}" for name, text in labels.items()) + " END"
         rows = tables[table].where(f"layer IN ({', '.join(labels)})")
@@ -115,8 +117,9 @@ def measured(polygons: DataFrame) -> DataFrame:
 
 def compile_layer(features: DataFrame, family: Family, extent: Corners = SERVICE_EXTENT) -> DataFrame:
     """One multipart polygon per winning label of a family, clipped to the extent. No two overlap."""
-    faces = settled_faces(features, [family], extent).selectExpr(f"{family.point_column} AS {family.area_column}", "pieces")
-    return sizeable(dissolve(faces.where(f"{family.area_column} IS NOT NULL"), [family.area_column]))
+    label = family.area_column
+    faces = settled_faces(features, [family], extent).selectExpr(f"{family.point_column} AS {label}", "pieces")
+    return sizeable(dissolve(faces.where(f"{label} IS NOT NULL"), [label]))
 
 
 def index_features(features: DataFrame, families: Sequence[Family], extent: Corners = SERVICE_EXTENT) -> FaceIndex:
@@ -129,7 +132,10 @@ def index_layers(layers: Mapping[Family, DataFrame]) -> FaceIndex:
     """An index of finished layers in the plane. Should polygons overlap, the smallest label wins; NULL counts as ''."""
     parts = [
         layer.selectExpr(
-            f"{literal(family.name)} AS family", f"coalesce({family.area_column}, '') AS label", "xxhash64(geom) AS id", "geom"
+            f"{literal(family.name)} AS family",
+            f"coalesce({family.area_column}, '') AS label",
+            "xxhash64(geom) AS id",
+            "geom",
         )
         for family, layer in layers.items()
     ]

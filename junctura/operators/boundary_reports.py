@@ -12,7 +12,7 @@ from junctura.functions.sql import bind, exprs, literal, lookup
 from junctura.operators.boundaries import FEATURE_KEY, distinct_claims, usable_rings, with_layer_labels, with_winners
 from junctura.operators.grid import crossing_segments
 from junctura.operators.locate import FaceIndex, shapes_at_points
-from junctura.operators.overlay import overlay, ring_edges, shared_borders
+from junctura.operators.overlay import overlay, ring_edges, root_tile, shared_borders
 from junctura.sources.scratch import materialize
 
 _SIZEABLE = f"area >= {literal(MIN_AREA)}"
@@ -78,7 +78,8 @@ def overlapping_features(features: DataFrame) -> DataFrame:
 def crosswalk(index: FaceIndex) -> DataFrame:
     """The area that each named region shares with each ZIP code, and each code's main region."""
     shared = index.faces.groupBy("region", "zip_code").agg(*exprs("sum(area) AS area"))
-    main = "row_number() OVER (PARTITION BY zip_code ORDER BY floor(area) DESC, region) = 1"
+    # Areas are compared in whole square feet, and rounding noise must not push a whole number down by one.
+    main = "row_number() OVER (PARTITION BY zip_code ORDER BY floor(area + 1e-6) DESC, region) = 1"
     return (
         shared.selectExpr(
             "*", "sum(area) OVER (PARTITION BY region) AS of_region", "sum(area) OVER (PARTITION BY zip_code) AS of_zip"
@@ -105,15 +106,19 @@ def coverage(features: DataFrame, tile_ft: float, extent: Corners = SERVICE_EXTE
     """Per square tile its area inside the extent and the parts of that which get a region and a ZIP code."""
     ring = literal([{"x": x, "y": y} for x, y in (*extent, extent[0])])
     # The extent joins the overlay as a polygon, so that tiles which no source reaches are reported too.
-    outline = features.sparkSession.sql(f"SELECT 'extent' AS layer, array({ring}) AS geom, 0L AS feature_id, '' AS label")
-    faces = overlay(distinct_claims(features, FAMILIES).unionByName(outline), window=extent, tile_ft=tile_ft)
-    settled = with_winners(with_layer_labels(faces.where("in_window"), FAMILIES), FAMILIES)
-    areas = {"extent_area": "area", "region_area": "IF(region != '', area, 0D)", "zip_area": "IF(zip_code != '', area, 0D)"}
+    outline = f"SELECT 'extent' AS layer, array({ring}) AS geom, 0L AS feature_id, '' AS label"
+    polygons = distinct_claims(features, FAMILIES).unionByName(features.sparkSession.sql(outline))
+    faces = overlay(polygons, window=extent, tile_ft=tile_ft).where("in_window")
+    index = FaceIndex.of(with_winners(with_layer_labels(faces, FAMILIES), FAMILIES), ["region", "zip_code"])
+
+    def total(name: str, counted: str) -> str:
+        area = f"sum(IF({counted}, area, 0D))"
+        return f"IF({area} < {literal(MIN_AREA)}, 0D, {area}) AS {name}_area"
+
     return (
-        FaceIndex.of(settled, ["region", "zip_code"])
-        .without_specks()
-        .faces.groupBy(*exprs(*(f"floor((tile_{a} + 0.5D) * tile_size / {literal(tile_ft)}) AS tile_{a}" for a in "xy")))
-        .agg(*exprs(*(f"IF(sum({term}) < {literal(MIN_AREA)}, 0D, sum({term})) AS {name}" for name, term in areas.items())))
+        index.without_specks()
+        .faces.groupBy(*exprs(*(f"{root_tile(axis, tile_ft)} AS tile_{axis}" for axis in "xy")))
+        .agg(*exprs(total("extent", "true"), total("region", "region != ''"), total("zip", "zip_code != ''")))
         .where("extent_area > 0")
     )
 
@@ -126,7 +131,9 @@ def source_faces(features: DataFrame, families: Sequence[Family] = FAMILIES) ->
 def conflicts(junctions: DataFrame, sources: FaceIndex, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """One row per junction and layer whose label differs from that of the most trusted layer of its kind there."""
     layers = {
-        layer.name: {"kind": layer.kind, "rank": rank} for family in families for rank, layer in enumerate(family.layers)
+        layer.name: {"kind": layer.kind, "rank": rank}
+        for family in families
+        for rank, layer in enumerate(family.layers)
     }
     most_trusted = "OVER (PARTITION BY xstr_id, source.kind ORDER BY source.rank)"
     return (

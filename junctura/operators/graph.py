@@ -101,7 +101,9 @@ def _gather_borders(edges: DataFrame, sources: DataFrame, edges_per_block: int)
     return marked.selectExpr("a", "b", "length", f"IF(at_border, {gathered}, block) AS block")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, tie: float, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame, sources: DataFrame, tie: float, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """``node``, ``source`` and ``distance`` along two-way edges for every node that can reach a source ``node``.
 
     Edges have a ``length`` and belong to a ``block`` that fits a task. Each block finds its own shortest routes and
@@ -118,7 +120,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, tie: float, edges_per_
     found: list[DataFrame] = []
     while n_offers:
         active = offers.select("block").distinct()
-        known = [r.drop("offered").join(active, "block", "left_semi").selectExpr("*", "false AS offered") for r in found]
+        known = [r.join(active, "block").selectExpr("* EXCEPT (offered)", "false AS offered") for r in found]
         routes = reduce(DataFrame.unionByName, known, offers.selectExpr("*", "true AS offered"))
         blocks = edges.join(active, "block", "left_semi").groupBy("block").cogroup(routes.groupBy("block"))
         news = materialize(blocks.applyInArrow(partial(relax, tie), schema))
@@ -151,7 +153,9 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     for step in range(1, steps + 1):
         # Arcs run both ways, so counting a vertex's incoming shares gives its degree without another join.
         score = f"{literal((1 - damping) / max(n, 1))} + {literal(damping)} * sum(score / degree) AS score"
-        scores = arcs.join(scores, "a").groupBy("b").agg(*exprs(score, "count(*) AS degree")).withColumnRenamed("b", "a")
+        scores = (
+            arcs.join(scores, "a").groupBy("b").agg(*exprs(score, "count(*) AS degree")).withColumnRenamed("b", "a")
+        )
         if step % STEPS_BETWEEN_WRITES == 0 and step < steps:
             scores = materialize(scores)
     return scores.selectExpr("a AS vertex", "degree", "score")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.geometry import distance, is_finite, nearest_fraction, segments_cross
-from junctura.functions.sql import exprs, literal
+from junctura.functions.sql import literal
 from junctura.sources.scratch import materialize, materialize_counted
 
 SEGMENT = ("x1", "y1", "x2", "y2")
@@ -91,8 +91,7 @@ def within(points: DataFrame, segments: DataFrame, radius: float, min_cell_ft: f
     counts_here = f"floor(near_x / {literal(size)}) - cell_x = 0 AND floor(near_y / {literal(size)}) - cell_y = 0"
     reach = radius + TIE_FT
     box_is_near = " AND ".join(
-        f"{axis} >= least({axis}1, {axis}2) - {literal(reach)} AND {axis} <= greatest({axis}1, {axis}2) + {literal(reach)}"
-        for axis in "xy"
+        f"{a} >= least({a}1, {a}2) - {literal(reach)} AND {a} <= greatest({a}1, {a}2) + {literal(reach)}" for a in "xy"
     )
     return (
         point_cells(points, size, reach)
@@ -170,6 +169,8 @@ def crossing_segments(segments: DataFrame, size: str, by: Sequence[str] = (), cr
     return (
         leaves.alias("l")
         .join(leaves.alias("r").hint("merge"), F.expr(f"{same_cell} AND {in_order} AND {segments_cross('l.', 'r.')}"))
-        .select(*exprs(*(f"l.{c}" for c in by), "struct(l.x1, l.y1, l.x2, l.y2) AS a", "struct(r.x1, r.y1, r.x2, r.y2) AS b"))
+        .selectExpr(
+            *(f"l.{c}" for c in by), "struct(l.x1, l.y1, l.x2, l.y2) AS a", "struct(r.x1, r.y1, r.x2, r.y2) AS b"
+        )
         .distinct()
     )

@@ -151,7 +151,9 @@ def order_chains(chains: DataFrame) -> DataFrame:
         if not measured["unfinished"]:
             break
         onward = walks.selectExpr("walk AS ahead", "struct(ahead, reached, n_pieces) AS rest")
-        longer = walks.join(onward, "ahead").selectExpr("walk", "rest.ahead", "rest.reached", "n_pieces + rest.n_pieces")
+        longer = walks.join(onward, "ahead").selectExpr(
+            "walk", "rest.ahead", "rest.reached", "n_pieces + rest.n_pieces"
+        )
         walks = walks.where("ahead IS NULL").union(longer)
 
     # The chain runs away from the smaller end, against the walk that leads there.

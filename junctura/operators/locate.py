@@ -99,7 +99,9 @@ def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: floa
     along a finely drawn outline that miss the lattice are never joined.
     """
     step = literal(tolerance_ft * 1.375)
-    snapped = points.drop(*index.labels).selectExpr("*", f"rint(x / {step}) * {step} AS _x", f"rint(y / {step}) * {step} AS _y")
+    snapped = points.drop(*index.labels).selectExpr(
+        "*", f"rint(x / {step}) * {step} AS _x", f"rint(y / {step}) * {step} AS _y"
+    )
     lattice = distinct_positions(snapped.selectExpr("_x AS x", "_y AS y"))
     labels = (
         index.touching(lattice, only_pieces=f"ceil(x1 / {step}) <= floor(x2 / {step})")
@@ -110,7 +112,7 @@ def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: floa
 
 
 def shapes_at_points(points: DataFrame, index: FaceIndex) -> DataFrame:
-    """One row per point and polygon whose interior holds it, with that polygon's columns, from an index of ``covers``."""
+    """One row per point and polygon whose interior holds it, with the polygon's columns from ``covers``."""
     around = index.touching(distinct_positions(points)).groupBy("x", "y").agg(*exprs("collect_set(covers) AS sides"))
     on_all_sides = "filter(sides[0], shape -> forall(sides, side -> array_contains(side, shape)))"
     return points.join(around.selectExpr("x", "y", f"inline({on_all_sides})"), ["x", "y"])

@@ -31,7 +31,9 @@ def count_rule_use(way_tags: DataFrame, name_rules: DataFrame) -> DataFrame:
         .groupBy("rule_no")
         .agg(*exprs("count(*) AS n", "min(raw_name) AS example"))
     )
-    return name_rules.join(used, "rule_no", "left").selectExpr("rule_no", "rule_set", "coalesce(n, 0) AS n_names", "example")
+    return name_rules.join(used, "rule_no", "left").selectExpr(
+        "rule_no", "rule_set", "coalesce(n, 0) AS n_names", "example"
+    )
 
 
 def untyped_last_words(way_tags: DataFrame, book: RuleBook) -> DataFrame:
@@ -42,7 +44,9 @@ def untyped_last_words(way_tags: DataFrame, book: RuleBook) -> DataFrame:
         .selectExpr("raw_name", "lower(substring_index(name, ' ', -1)) AS word")
         .where(r"word RLIKE '\\A\\p{L}+\\z'")
     )
-    counts = exprs("count(DISTINCT raw_name) AS n_names", "count(DISTINCT way_id) AS n_ways", "min(raw_name) AS example")
+    counts = exprs(
+        "count(DISTINCT raw_name) AS n_names", "count(DISTINCT way_id) AS n_ways", "min(raw_name) AS example"
+    )
     return way_names(way_tags).join(words, "raw_name").groupBy("word").agg(*counts)
 
 
@@ -73,7 +77,9 @@ def _direct_aliases(carried: DataFrame) -> DataFrame:
 
     A name's way with the most names is counted rather than listed, so no way is expanded into all pairs of its names.
     """
-    main = carried.groupBy("raw_name").agg(*exprs("max_by(way_id, struct(n, way_id)) AS main_way", "max(n) - 1 AS on_main"))
+    main = carried.groupBy("raw_name").agg(
+        *exprs("max_by(way_id, struct(n, way_id)) AS main_way", "max(n) - 1 AS on_main")
+    )
     aliases = carried.selectExpr("way_id", "raw_name AS other")
     elsewhere = (
         carried.join(main, "raw_name")
@@ -85,7 +91,9 @@ def _direct_aliases(carried: DataFrame) -> DataFrame:
         .groupBy("raw_name")
         .count()
     )
-    return main.join(elsewhere, "raw_name", "left").selectExpr("raw_name AS name", "on_main + coalesce(count, 0) AS n_direct")
+    return main.join(elsewhere, "raw_name", "left").selectExpr(
+        "raw_name AS name", "on_main + coalesce(count, 0) AS n_direct"
+    )
 
 
 def group_aliases(way_tags: DataFrame) -> DataFrame:
@@ -109,11 +117,8 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     few, so names meet only on a pair of rare trigrams and none is missed. The smaller set needs a shorter prefix.
     """
     t = literal(threshold)
-    grams = (
-        names.where("length(name) >= 3")
-        .distinct()
-        .selectExpr("name", "explode(array_distinct(transform(sequence(1, length(name) - 2), i -> substr(name, i, 3)))) AS gram")
-    )
+    trigrams = "array_distinct(transform(sequence(1, length(name) - 2), i -> substr(name, i, 3)))"
+    grams = names.where("length(name) >= 3").distinct().selectExpr("name", f"explode({trigrams}) AS gram")
     sets = materialize(
         grams.join(grams.groupBy("gram").count(), "gram")
         .groupBy("name")
@@ -124,7 +129,8 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
         """Pairs from the prefix, and single trigrams (as a pair with itself) where one in common can be enough."""
         overlap = f"int(ceil({least_share} * size(grams) - 1e-9))"
         return (
-            sets.selectExpr("name", "size(grams) AS n", f"{overlap} AS needed", f"slice(grams, 1, size(grams) - {overlap} + 2) AS head")
+            sets.selectExpr("name", "size(grams) AS n", f"{overlap} AS needed", "grams")
+            .selectExpr("name", "n", "needed", "slice(grams, 1, n - needed + 2) AS head")
             .selectExpr("*", "posexplode(head) AS (i, first)")
             .selectExpr("name", "n", "first", "explode(slice(head, i + IF(needed > 1, 2, 1), n)) AS second")
             .selectExpr("xxhash64(first, second) AS signature", f"name AS {end}", f"n AS n_{end}")
@@ -141,6 +147,10 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     )
     return (
         bind(candidates, common="size(array_intersect(p, q))")
-        .selectExpr("least(small, large) AS name_a", "greatest(small, large) AS name_b", "common / (size(p) + size(q) - common) AS similarity")
+        .selectExpr(
+            "least(small, large) AS name_a",
+            "greatest(small, large) AS name_b",
+            "common / (size(p) + size(q) - common) AS similarity",
+        )
         .where(f"similarity >= {t}")
     )

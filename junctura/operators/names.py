@@ -87,7 +87,8 @@ def split(names: DataFrame, book: RuleBook) -> DataFrame:
 
     marked = f"regexp_replace(rewritten, {literal(grammar.parts)}, {literal(PARTS_TEMPLATE)})"
     words = f"zip_with({items(1)}, {items(2)}, (word, kind) -> coalesce({spelt(types, 'kind')}, word))"
-    letters = f"transform(regexp_extract_all(_found[4], {literal(grammar.direction)}, 1), d -> {spelt(directions, 'd')})"
+    bearings = f"regexp_extract_all(_found[4], {literal(grammar.direction)}, 1)"
+    letters = f"transform({bearings}, bearing -> {spelt(directions, 'bearing')})"
     return bind(
         bind(names, _found=f"split({marked}, {literal(SEPARATOR)}, 6)"),
         prefix=spelt(directions, "_found[1]"),
@@ -103,7 +104,9 @@ def abbreviate(names: DataFrame, book: RuleBook) -> DataFrame:
     """Shorten ``prefix``, ``type`` and ``suffix``, keeping unknown values, and add ``abbreviation_rules``."""
 
     def chosen(rules: Sequence[Rule], part: str) -> str:
-        table = {form: {"rule_no": rule.rule_no, "short": rule.replacement} for form, rule in abbreviations(rules).items()}
+        table = {
+            form: {"rule_no": rule.rule_no, "short": rule.replacement} for form, rule in abbreviations(rules).items()
+        }
         return lookup(table, "struct<rule_no: bigint, short: string>", f"lower(trim({part}))")
 
     sets = {"prefix": book.directions, "type": book.types, "suffix": book.directions}

@@ -54,10 +54,11 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
     cells = materialize(cells.join(firsts, [*names, *CELL]))
 
     onward = [{"dx": dx, "dy": dy} for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+    occupied = cells.where("xstr_id = first_id").selectExpr(*names, *CELL, "first_id AS b")
     probes = (
         cells.selectExpr("*", f"inline({literal(onward)})")
         .selectExpr(*names, "cell_x + dx AS cell_x", "cell_y + dy AS cell_y", "x", "y", "first_id AS a")
-        .join(cells.where("xstr_id = first_id").selectExpr(*names, *CELL, "first_id AS b").hint("merge"), [*names, *CELL])
+        .join(occupied.hint("merge"), [*names, *CELL])
     )
     same_cell = " AND ".join(f"p.{column} = c.{column}" for column in [*names, *CELL])
     in_reach = F.expr(f"{same_cell} AND {distance('p.x - c.x', 'p.y - c.y')} <= {literal(reach_ft)}")
@@ -66,7 +67,9 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
 
     junctions = with_component(located_junctions(pairs), "xstr_id", links, "cluster_id")
     clusters = junctions.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "avg(x) AS x", "avg(y) AS y"))
-    return junctions.drop("x", "y").join(clusters, "cluster_id").select("xstr_id", "cluster_id", "cluster_size", "x", "y")
+    return (
+        junctions.drop("x", "y").join(clusters, "cluster_id").select("xstr_id", "cluster_id", "cluster_size", "x", "y")
+    )
 
 
 def road_edges(members: DataFrame, nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
@@ -74,11 +77,15 @@ def road_edges(members: DataFrame, nodes: DataFrame, edges_per_block: int = EDGE
     steps = in_plane(way_steps(members, nodes).where("from_node != to_node")).selectExpr(
         "from_node AS a", "to_node AS b", f"{SEGMENT_LENGTH} AS length", "x1 AS x", "y1 AS y"
     )
-    edges, n_edges = materialize_counted(point_cells(steps, 100.0).selectExpr("a", "b", "length", f"{z_order(*CELL)} AS z"))
+    edges, n_edges = materialize_counted(
+        point_cells(steps, 100.0).selectExpr("a", "b", "length", f"{z_order(*CELL)} AS z")
+    )
     # Smaller blocks keep idle cores busy, but each border that a route crosses costs an exchange.
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_edges / edges_per_block), min(cores, 5 * n_edges // edges_per_block), 1)
-    return materialize(edges.repartitionByRange(n_blocks, "z", "a").selectExpr("a", "b", "length", "spark_partition_id() AS block"))
+    return materialize(
+        edges.repartitionByRange(n_blocks, "z", "a").selectExpr("a", "b", "length", "spark_partition_id() AS block")
+    )
 
 
 def nearest_junctions(edges: DataFrame, pairs: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:

@@ -21,6 +21,11 @@ def _by_stretch(rows: DataFrame, key: str, order: str, stretch: int) -> DataFram
     return rows.selectExpr("*", f"floor({order} / {stretch}) AS _stretch").repartition(key, "_stretch")
 
 
+def in_order(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Lay rows out for writing: those of a group together and in order, a very long group in several stretches."""
+    return _by_stretch(rows, key, order, STRETCH).sortWithinPartitions(key, order).drop("_stretch")
+
+
 def with_previous(rows: DataFrame, key: str, order: str, value: str, stretch: int = STRETCH) -> DataFrame:
     """Add ``previous``, the non-null ``value`` of the row before in the group; NULL for a group's first row.
 

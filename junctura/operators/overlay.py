@@ -24,9 +24,10 @@ from junctura.sources.tables import ddl
 
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
 TILE_FT = 26400.0
-VERTICES_PER_TILE = 10_000
+VERTICES_PER_TILE = 20_000
 _PAD_FT = 1e-5
-_PIECE = "struct<x1:double,x2:double,low1:double,low2:double,high1:double,high2:double,low_line:bigint,high_line:bigint>"
+# A trapezoid: its two vertical sides, the heights of its bottom and top there, and the ids of the lines they lie on.
+_PIECE = "x1 double, x2 double, low1 double, low2 double, high1 double, high2 double, low_line long, high_line long"
 
 
 def ring_edges(polygons: DataFrame, *keep: str) -> DataFrame:
@@ -35,7 +36,8 @@ def ring_edges(polygons: DataFrame, *keep: str) -> DataFrame:
         polygons.selectExpr(*keep, "explode_outer(geom) AS ring")
         .where("size(ring) > 1")
         .selectExpr(
-            "* EXCEPT (ring)", "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))) AS (p, q)"
+            "* EXCEPT (ring)",
+            "inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)))) AS (p, q)",
         )
         .selectExpr("* EXCEPT (p, q)", "p.x AS x1", "p.y AS y1", "q.x AS x2", "q.y AS y2")
         .where("x1 != x2 OR y1 != y2")
@@ -91,11 +93,11 @@ def _tiled(edges: DataFrame, size: float, max_vertices: int) -> DataFrame:
     edges, n_edges = materialize_counted(edges)
     tiles, settled = _deal(edges, size, from_tiles=False), []
     for _ in range(MAX_SPLITS if n_edges > max_vertices else 0):
-        homes = edges.selectExpr("part", f"floor(x1 / {literal(size)}) AS tile_x", f"floor(y1 / {literal(size)}) AS tile_y")
-        crowded = homes.groupBy(*key).count().where(f"count > {max_vertices}")
-        if crowded.isEmpty():
+        homes = edges.selectExpr("part", *(f"floor({axis}1 / {literal(size)}) AS tile_{axis}" for axis in "xy"))
+        crowded, n_crowded = materialize_counted(homes.groupBy(*key).count().where(f"count > {max_vertices}"))
+        if not n_crowded:
             break
-        tiles, crowded, size = materialize(tiles), materialize(crowded), size / FANOUT
+        tiles, size = materialize(tiles), size / FANOUT
         settled.append(tiles.join(crowded, key, "left_anti"))
         tiles = _deal(tiles.join(crowded, key, "left_semi"), size, from_tiles=True)
     return reduce(DataFrame.unionByName, settled, tiles)
@@ -120,7 +122,7 @@ def overlay(
     edges = left_to_right(ring_edges(polygons, part, f"struct({', '.join(attributes)}) AS shape"))
     schema = (
         f"tile_size double, tile_x bigint, tile_y bigint, covers array<struct<{ddl(attributes)}>>, "
-        f"in_window boolean, area double, pieces array<{_PIECE}>"
+        f"in_window boolean, area double, pieces array<struct<{_PIECE}>>"
     )
     return (
         _tiled(edges, tile_ft, vertices_per_tile)
@@ -131,6 +133,11 @@ def overlay(
     )
 
 
+def root_tile(axis: str, tile_ft: float) -> str:
+    """SQL for the column or row of the full-size tile from which a face's tile was cut."""
+    return f"floor((tile_{axis} + 0.5D) * tile_size / {literal(tile_ft)})"
+
+
 def covered_faces(polygons: DataFrame, key: Sequence[str], window: Corners = ()) -> DataFrame:
     """The faces of the union of the polygons of each ``key``, with the key as columns."""
     faces = overlay(polygons, apart=key, window=window).where("size(covers) > 0")
@@ -163,7 +170,9 @@ def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     kinds = dict(faces.dtypes)
     schema = ddl({**{column: kinds[column] for column in key}, "geom": POLYGON})
-    return corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, list(key)), schema)
+    return (
+        corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, list(key)), schema)
+    )
 
 
 def shared_borders(
@@ -173,11 +182,10 @@ def shared_borders(
 
     ``with_outside`` adds a row with NULL as ``b`` for the part of an outline that borders no face.
     """
-    side = literal(tile_ft)
     # Level and vertical lines can run across the whole map, so every line is walked one tile's length at a time.
     sides = (
         faces.selectExpr(*apart, f"{label} AS label", "tile_size", "tile_x", "tile_y", "inline(pieces)")
-        .selectExpr("*", *(f"floor((tile_{axis} + 0.5D) * tile_size / {side}) AS reach_{axis}" for axis in "xy"))
+        .selectExpr("*", *(f"{root_tile(axis, tile_ft)} AS reach_{axis}" for axis in "xy"))
         .selectExpr(
             *apart,
             "label",
@@ -198,6 +206,8 @@ def shared_borders(
         sides.selectExpr("*", "stack(2, start, true, stop, false) AS (at, opens)")
         .selectExpr(f"{holder('is_after')} AS p", f"{holder('NOT is_after')} AS q", f"lead(at) {along} - at AS run")
         .where(f"run > 0 AND {'NOT p.label <=> q.label' if with_outside else 'p.label != q.label'}")
-        .groupBy(*exprs("least(p.label, q.label) AS a", "IF(p.label != q.label, greatest(p.label, q.label), NULL) AS b"))
+        .groupBy(
+            *exprs("least(p.label, q.label) AS a", "IF(p.label != q.label, greatest(p.label, q.label), NULL) AS b")
+        )
         .agg(*exprs("sum(run * p.stretch) AS length"))
     )

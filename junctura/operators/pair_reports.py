@@ -27,7 +27,11 @@ def gazetteer(pairs: DataFrame) -> DataFrame:
     # All rows of a junction have one ZIP code, so junctions counted per code add up.
     places = (
         rows.groupBy(*key, "zip_code")
-        .agg(*exprs("count(DISTINCT xstr_id) AS n", *(f"{end}({a}) AS {a}_{end}" for end in ("min", "max") for a in "xy")))
+        .agg(
+            *exprs(
+                "count(DISTINCT xstr_id) AS n", *(f"{end}({a}) AS {a}_{end}" for end in ("min", "max") for a in "xy")
+            )
+        )
         .groupBy(*key)
         .agg(
             *exprs(
@@ -54,7 +58,9 @@ def totals(pairs: DataFrame) -> DataFrame:
         "count(DISTINCT street_1) AS n_streets",
     )
     levels = "stack(2, 'zip', zip_code, 'region', string(NULL)) AS (level, zip_code)"
-    parts = pairs.selectExpr("xstr_id", "street_1", "region", levels).groupBy("level", "region", "zip_code").agg(*counts)
+    parts = (
+        pairs.selectExpr("xstr_id", "street_1", "region", levels).groupBy("level", "region", "zip_code").agg(*counts)
+    )
     return parts.union(pairs.agg(*counts).selectExpr("'all'", "string(NULL)", "string(NULL)", "*"))
 
 
@@ -91,7 +97,9 @@ def search_documents(pairs: DataFrame) -> DataFrame:
     place = ["region", "zip_code", "x", "y"]
     return (
         pairs.where("x IS NOT NULL")
-        .selectExpr("xstr_id", *place, "stack(2, s1_label_text, s1_label, s2_label_text, s2_label) AS (street, is_shown)")
+        .selectExpr(
+            "xstr_id", *place, "stack(2, s1_label_text, s1_label, s2_label_text, s2_label) AS (street, is_shown)"
+        )
         .where("is_shown")
         .groupBy("xstr_id", *place)
         .agg(*exprs("sort_array(collect_set(street)) AS streets"))

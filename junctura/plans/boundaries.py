@@ -190,7 +190,9 @@ def simplify_boundaries(
     return (
         publish(thinned, output, "simplified_boundaries")
         .selectExpr(*FEATURE_KEY, "posexplode(arrays_zip(vertex_nos, geom)) AS (i, ring)")
-        .selectExpr(*FEATURE_KEY, "i + 1 AS ring_no", "inline(arrays_zip(ring.vertex_nos, ring.geom)) AS (vertex_no, p)")
+        .selectExpr(
+            *FEATURE_KEY, "i + 1 AS ring_no", "inline(arrays_zip(ring.vertex_nos, ring.geom)) AS (vertex_no, p)"
+        )
         .selectExpr("* EXCEPT (p)", "p.*")
     )
 

@@ -63,17 +63,29 @@ def _export_of(labelled: DataFrame) -> DataFrame:
     return with_row_numbers(to_search_schema(labelled))[0].selectExpr(*EXPORT_COLUMNS)
 
 
+def _current_export(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(inputs))
+
+
 def table_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the export as the plain Parquet folder ``intersections``, for readers that want a fixed path."""
+    """Replace the plain Parquet folder ``intersections``, for readers that want a fixed path.
+
+    It holds the stored export or, if there is none, one built from the inputs.
+    """
+    warehouse = Warehouse(spark, output)
     with scratch_scope():
-        return with_flat_point(publish(_export_of(labelled_pairs(Inputs(spark, data_dir))), output, "intersections"))
+        table = _current_export(Inputs(spark, data_dir), warehouse)
+        return with_flat_point(publish(table, warehouse.location, "intersections"))
 
 
 def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the point shapefiles ``intersection_shapefiles`` for the search index, and return what they hold."""
+    """Replace the point shapefiles ``intersection_shapefiles`` for the search index, and return what they hold.
+
+    They hold the stored export or, if there is none, one built from the inputs.
+    """
     warehouse = Warehouse(spark, output)
     with scratch_scope(), warehouse.commit() as draft:
-        table = _export_of(labelled_pairs(Inputs(spark, data_dir)))
+        table = _current_export(Inputs(spark, data_dir), warehouse)
         folder = draft.replace_folder("intersection_shapefiles")
         shapefiles.write_shapefiles(table, folder)
     return with_flat_point(shapefiles.read_points(shapefiles.read_file_sets(spark, folder), dict(table.dtypes[1:])))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
 from junctura.operators import junctions, lines, roundabouts
-from junctura.operators.ordering import cluster_spatially
+from junctura.operators.ordering import cluster_spatially, in_order
 from junctura.operators.ways import members_of, named_highways, summarize_ways
 from junctura.plans.common import CROSS_STREETS, rebuild_cross_streets, stored_cross_streets
 from junctura.sources.scratch import materialize, scratch_scope
@@ -41,8 +41,8 @@ def reproject(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def way_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every way's line as segments in order, and return its number of points, length and centre."""
-    way_nodes, nodes = Inputs(spark, data_dir).several("way_nodes", "nodes")
-    return lines.describe_ways(publish(lines.way_segments(way_nodes, nodes), output, "way_lines"))
+    segments = lines.way_segments(*Inputs(spark, data_dir).several("way_nodes", "nodes"))
+    return lines.describe_ways(publish(in_order(segments, "way_id", "sequence_id"), output, "way_lines"))
 
 
 def line_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,9 @@ def node_versions(warehouse: Warehouse) -> DataFrame:
 def merge_nodes(draft: Draft, changes: DataFrame) -> None:
     """Insert, update or, where flagged ``deleted``, remove the changed nodes."""
     alive = changes.where("NOT deleted").selectExpr("* EXCEPT (deleted)", "true AS edited")
-    draft.merge_all(changes.select("id"), nodes=alive, deleted_nodes=changes.where("deleted").select("id", "version_no"))
+    draft.merge_all(
+        changes.select("id"), nodes=alive, deleted_nodes=changes.where("deleted").select("id", "version_no")
+    )
 
 
 def copy_ways_once(warehouse: Warehouse, way_nodes: DataFrame, way_tags: DataFrame) -> None:

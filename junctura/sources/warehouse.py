@@ -12,6 +12,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ class Warehouse:
         self.location = output_folder(spark, location)
         self.files = Files(spark, self.location)
         self._lock = threading.Lock()
+        self._last_used: dict[OwnFolder, int] = {}
         commits = [name for name in self.files.names(f"{self.location}/_commits") if name.endswith(".json")]
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
         self._tables = json.loads(self.files.read_text(self._commit_path(self._version))) if commits else {}
@@ -68,11 +70,23 @@ class Warehouse:
             rows = _replace_keys(rows, changes.where("_stale").select(*key), changes.where("NOT _stale"))
         return rows
 
+    def _in_use(self) -> set[str]:
+        folders = (table["folders"] + [folder for folder, _ in table["merges"]] for table in self._tables.values())
+        return {f"{self.location}/{folder}" for folder in chain.from_iterable(folders)}
+
     def superseded(self) -> list[str]:
         """Folders that the current state does not use, for a retention policy to expire once nobody reads them."""
-        used = {f for table in self._tables.values() for f in table["folders"] + [m[0] for m in table["merges"]]}
-        written = [f"{name}/{child}" for name in self.names() for child in self.files.names(f"{self.location}/{name}")]
-        return [f"{self.location}/{folder}" for folder in written if folder not in used]
+        parents = [f"{self.location}/{name}" for name in self.names()]
+        return sorted(
+            {f"{parent}/{child}" for parent in parents for child in self.files.names(parent)} - self._in_use()
+        )
+
+    def expire_own(self, grace: int) -> None:
+        """Remove the folders written through this object that have been out of use for more than ``grace`` commits."""
+        with self._lock:
+            for folder in [f for f, version in self._last_used.items() if version < self._version - grace]:
+                folder.remove()
+                del self._last_used[folder]
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[Draft]:
@@ -88,6 +102,8 @@ class Warehouse:
             tables = self._tables | {name: {**table, "version": version} for name, table in draft.tables.items()}
             self.files.create_text(self._commit_path(version), json.dumps(tables, indent=1))
             self._tables, self._version = tables, version
+            in_use = self._in_use()
+            self._last_used |= {folder: version for folder in (*self._last_used, *draft.made) if folder.path in in_use}
 
     def declare(self, name: str, schema: str) -> None:
         """Create an empty table unless it exists, so that it can be read before anything is added."""
@@ -107,13 +123,13 @@ class Draft:
 
     def __init__(self, warehouse: Warehouse, notes: dict[str, Any]) -> None:
         self._warehouse = warehouse
-        self._made: list[OwnFolder] = []
+        self.made: list[OwnFolder] = []
         self.notes = notes
         self.tables: dict[str, dict] = {}
 
     def _new_folder(self, name: str) -> tuple[str, str]:
         folder = self._warehouse.files.new_folder(f"{self._warehouse.location}/{name}")
-        self._made.append(folder)
+        self.made.append(folder)
         return folder.path, f"{name}/{folder.name}"
 
     def replace_folder(self, name: str) -> str:
@@ -165,7 +181,7 @@ class Draft:
         concurrently(self._warehouse.spark, *merges)
 
     def discard(self) -> None:
-        for folder in self._made:
+        for folder in self.made:
             folder.remove()
 
 

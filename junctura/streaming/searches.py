@@ -20,7 +20,9 @@ DEVICE_DEMAND = "device_demand"
 LATE_REQUESTS = "late_requests"
 SESSIONS = "search_sessions"
 _SCHEMAS = {
-    RESULTS: "request_id long, requested_at timestamp, status string, n_matches long, xstr_id string, x double, y double",
+    RESULTS: (
+        "request_id long, requested_at timestamp, status string, n_matches long, xstr_id string, x double, y double"
+    ),
     DEVICE_DEMAND: "hour_start timestamp, region string, device_id long, count long",
     SESSIONS: "device_id long, started_at timestamp, ended_at timestamp, n_requests long, n_picked long",
 }

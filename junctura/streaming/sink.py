@@ -12,6 +12,9 @@ from junctura.sources.scratch import materialize_counted, scratch_scope
 from junctura.sources.tables import ddl
 from junctura.sources.warehouse import Draft, Warehouse
 
+# A reader has this many batches to finish with a version before a running stream removes it.
+GRACE_COMMITS = 10
+
 
 def commit_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, Draft], None], mode: str = "append"
@@ -31,6 +34,7 @@ def commit_each_batch(
                 rows = warehouse.spark.read.schema(stored.schema).parquet(*map(unquote, stored.inputFiles()))
                 with warehouse.commit(batch=number) as draft:
                     apply(rows, draft)
+                warehouse.expire_own(GRACE_COMMITS)
 
     checkpoint = f"{warehouse.location}/_checkpoints/{table}"
     return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(commit)

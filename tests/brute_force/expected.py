@@ -96,9 +96,13 @@ class Tables:
     def edited_ways(self):
         last = {way: edits[-1] for way, edits in self.versions("way_edits", "way_id").items()}
         alive = {(way, edit["version_no"]): edit for way, edit in last.items() if edit["edit_kind"] != "delete"}
-        members = {tuple(r.values()): r for r in self.table("way_edit_nodes") if (r["way_id"], r["version_no"]) in alive}
+        members = {
+            tuple(r.values()): r for r in self.table("way_edit_nodes") if (r["way_id"], r["version_no"]) in alive
+        }
         tags = [{"way_id": way, **tag} for (way, _), edit in alive.items() for tag in edit["tags"] or []]
-        old_members, old_tags = ([r for r in self.table(t) if r["way_id"] not in last] for t in ("way_nodes", "way_tags"))
+        old_members, old_tags = (
+            [r for r in self.table(t) if r["way_id"] not in last] for t in ("way_nodes", "way_tags")
+        )
         return old_members + list(members.values()), old_tags + tags
 
     @cached_property
@@ -223,7 +227,18 @@ class MapResults(Tables):
             places, values = [m.place[node] for node in m.located(way)], [v for _, v in m.tags.get(way, [])]
             west, *_, north = bounds(places) if places else (None, None)
             characters = sum(len(value or "") for value in values)
-            rows.append((way, len(m.members.get(way, [])), len(places), west, north, len(values), values.count(None), characters))
+            rows.append(
+                (
+                    way,
+                    len(m.members.get(way, [])),
+                    len(places),
+                    west,
+                    north,
+                    len(values),
+                    values.count(None),
+                    characters,
+                )
+            )
         return rows
 
     def extent_extract(self):
@@ -256,7 +271,9 @@ class MapResults(Tables):
         index = Segments([segment for _, segment in owned])
         met = ((a, s, *owned[i]) for a, s in owned for i in index.meeting(*s))
         counts = Counter((a, b) for a, s, b, t in met if a < b and cross(*s, *t))
-        return [(*ways, n, any(m.values(w, "bridge", "tunnel") - {None, "no"} for w in ways)) for ways, n in counts.items()]
+        return [
+            (*ways, n, any(m.values(w, "bridge", "tunnel") - {None, "no"} for w in ways)) for ways, n in counts.items()
+        ]
 
     def near_miss_ends(self):
         m, rows = self.map, []
@@ -288,7 +305,9 @@ class MapResults(Tables):
 
     def road_components(self):
         m = self.map
-        parts = components(m.highways & m.members.keys(), [m.highways.intersection(ways) for ways in m.ways_at.values()])
+        parts = components(
+            m.highways & m.members.keys(), [m.highways.intersection(ways) for ways in m.ways_at.values()]
+        )
         return [(way, first, len(ways)) for first, ways in parts.items() for way in ways]
 
     def street_chains(self):
@@ -353,7 +372,9 @@ class NameResults(Tables):
             return part, (self.names.rule_for(kind, part) or {"replacement": part})["replacement"]
 
         split = self.name_split()
-        return [(raw, *forms("direction", p), *forms("type", t), *forms("direction", s)) for raw, p, _, t, s, _ in split]
+        return [
+            (raw, *forms("direction", p), *forms("type", t), *forms("direction", s)) for raw, p, _, t, s, _ in split
+        ]
 
     def name_normalize(self):
         return [(raw, *entry[:7]) for raw, entry in self.entries.items()]
@@ -458,7 +479,7 @@ class BoundaryResults(Tables):
                 "repeated_vertex": any(p == q for ring in rings for p, q in steps(ring)),
                 "self_crossing": any(cross(*edge, *edges[i]) for edge in edges for i in index.meeting(*edge)),
                 "no_label": not feature.label,
-                "bad_zip": feature.layer in ZIP_LAYERS and feature.label and not re.fullmatch("9[0-9]{4}", feature.label),
+                "bad_zip": feature.layer in ZIP_LAYERS and not re.fullmatch("(9[0-9]{4})?", feature.label),
             }
             rows += [(feature.layer, feature.id, fault) for fault in filter(faults.get, faults)]
         return rows
@@ -468,7 +489,10 @@ class BoundaryResults(Tables):
             return [(a, b) for a, b in combinations(sorted(covers), 2) if a.layer == b.layer]
 
         own, shared = self.land.own, sizeable(self.land.arrangement.measure(pairs)).items()
-        return [(a.layer, a.id, b.id, m.area, m.area / min(own[a].area, own[b].area), a.label == b.label) for (a, b), m in shared]
+        return [
+            (a.layer, a.id, b.id, m.area, m.area / min(own[a].area, own[b].area), a.label == b.label)
+            for (a, b), m in shared
+        ]
 
     def clip_boundaries(self):
         kept = sizeable(self.land.arrangement.measure(lambda covers: covers - {EXTENT} if EXTENT in covers else ()))
@@ -516,7 +540,9 @@ class BoundaryResults(Tables):
     def region_zip_crosswalk(self):
         region, code = map(self.land.labeller, (REGION_LAYERS, ZIP_LAYERS))
         regions, codes = map(self.land.compiled, (REGION_LAYERS, ZIP_LAYERS))
-        shared = sizeable(self.land.arrangement.measure(lambda c: [(region(c), code(c))] if region(c) and code(c) else ()))
+        shared = sizeable(
+            self.land.arrangement.measure(lambda c: [(region(c), code(c))] if region(c) and code(c) else ())
+        )
         rivals = grouped((z, (-math.floor(m.area + 1e-6), r)) for (r, z), m in shared.items())
         return [
             (r, z, m.area, m.area / regions[r].area, m.area / codes[z].area, r == min(rivals[z])[1])
@@ -614,12 +640,16 @@ class FeedResults(Tables):
     def feed_upsert(self):
         old, new = self.export(self.map), self.export(self.edited_map)
         rows = [(row[-1], "delete", *key, *tracked(row)) for key, row in old.items() if key not in new]
-        rows += [(old[k][-1], "update", *k, *tracked(r)) for k, r in new.items() if tracked(old.get(k, r)) != tracked(r)]
+        rows += [
+            (old[k][-1], "update", *k, *tracked(r)) for k, r in new.items() if tracked(old.get(k, r)) != tracked(r)
+        ]
         inserted = enumerate((key for key in new if key not in old), len(old) + 1)
         return rows + [(number, "insert", *key, *tracked(new[key])) for number, key in inserted]
 
     def street_gazetteer(self):
-        placed = [(j, a, first, second, at, *self.land.labels_at(at)) for j, a, _, first, second, at in self.rich_pairs()]
+        placed = [
+            (j, a, first, second, at, *self.land.labels_at(at)) for j, a, _, first, second, at in self.rich_pairs()
+        ]
         rows = []
         for key, found in grouped(((p[2].label_text, p[5]), p) for p in placed if p[2].label_text and p[5]).items():
             junctions = {p[0]: p[6] for p in found}
@@ -630,7 +660,10 @@ class FeedResults(Tables):
 
     def ambiguous_intersections(self):
         found = grouped(
-            ((*sorted({first.label_text.lower(), second.label_text.lower()}), self.land.labels_at(at)[0]), (junction, at))
+            (
+                (*sorted({first.label_text.lower(), second.label_text.lower()}), self.land.labels_at(at)[0]),
+                (junction, at),
+            )
             for junction, _, _, first, second, at in self.rich_pairs()
             if first.label_text and second.label_text
         )
@@ -640,7 +673,9 @@ class FeedResults(Tables):
 
     def junction_documents(self):
         spots = self.map.spots
-        shown = grouped(sorted({(p[0], entry.label_text) for p in self.rich_pairs() for entry in p[3:5] if entry.label}))
+        shown = grouped(
+            sorted({(p[0], entry.label_text) for p in self.rich_pairs() for entry in p[3:5] if entry.label})
+        )
         return [
             (junction, " & ".join(streets), len(streets), *self.land.labels_at(spots[junction]), *spots[junction])
             for junction, streets in shown.items()
@@ -676,12 +711,16 @@ class SearchResults(Tables):
             if (labels := self._labels(request)) and labels not in self._known:
                 rivals = ((side, pair) for side in (0, 1) for pair in sharing.get((side, labels[1 - side]), ()))
                 close = [(edit_distance(p[s], labels[s]), p) for s, p in rivals if within_edits(p[s], labels[s], 2)]
-                rows += [(request["request_id"], *pair, edits, len(self._known[pair])) for edits, pair in sorted(close)[:1]]
+                rows += [
+                    (request["request_id"], *pair, edits, len(self._known[pair])) for edits, pair in sorted(close)[:1]
+                ]
         return rows
 
     def _nearest(self, segments, radius):
         for request in self.requests:
-            yield request["request_id"], None not in position(request) and nearest(segments.within(position(request), radius))
+            yield request["request_id"], None not in position(request) and nearest(
+                segments.within(position(request), radius)
+            )
 
     def reverse_geocode(self):
         ids, first = sorted(self.map.spots), {key[0]: key for key in reversed(self.map.pairs)}
@@ -716,7 +755,9 @@ class SearchResults(Tables):
     def stream_search_sessions(self):
         sessions = []
         known = [r for r in self.requests if r["device_id"] is not None]
-        for device, at, picked in sorted((r["device_id"], r["requested_at"], r["picked_node_id"] is not None) for r in known):
+        for device, at, picked in sorted(
+            (r["device_id"], r["requested_at"], r["picked_node_id"] is not None) for r in known
+        ):
             if sessions and sessions[-1][0] == device and at - sessions[-1][2] <= timedelta(minutes=30):
                 _, start, _, n, n_picked = sessions.pop()
                 sessions.append((device, start, at, n + 1, n_picked + picked))
@@ -730,7 +771,9 @@ class EditResults(Tables):
         return [(n["id"], n["version_no"], n["tstamp"], *position(n), n["edited"]) for n in self.edited_nodes]
 
     def apply_way_edits(self):
-        m, applied = self.edited_map, {w: edits[-1]["version_no"] for w, edits in self.versions("way_edits", "way_id").items()}
+        m, applied = self.edited_map, {
+            w: edits[-1]["version_no"] for w, edits in self.versions("way_edits", "way_id").items()
+        }
         return [
             (way, applied.get(way), len(m.members.get(way, [])), *(m.members.get(way, [None])[i] for i in (0, -1)))
             + (len(set(m.tags.get(way, []))), least(m.values(way, "name")))
@@ -746,7 +789,9 @@ class EditResults(Tables):
 
     def way_name_history(self):
         def name(edit):
-            return None if edit["edit_kind"] == "delete" else least(t["v"] for t in edit["tags"] or [] if t["k"] == "name")
+            return None if edit["edit_kind"] == "delete" else least(
+                t["v"] for t in edit["tags"] or [] if t["k"] == "name"
+            )
 
         rows = []
         for way, edits in self.versions("way_edits", "way_id").items():
@@ -767,7 +812,9 @@ class EditResults(Tables):
 
     def stream_name_rejects(self):
         edits = [edit for versions in self.versions("way_edits", "way_id").values() for edit in versions]
-        seen = grouped((v, e["tstamp"]) for e in edits for v in {t["v"] for t in e["tags"] or [] if t["k"] in NAME_KEYS} if v)
+        seen = grouped(
+            (v, e["tstamp"]) for e in edits for v in {t["v"] for t in e["tags"] or [] if t["k"] in NAME_KEYS} if v
+        )
         rows = [(raw, self.names.entry(raw).status, len(times), min(times), max(times)) for raw, times in seen.items()]
         return [row for row in rows if row[1] in ("rejected", "truncated")]
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 
@@ -132,10 +133,10 @@ class Arrangement:
         return [part for part in labelled if part[2] != part[3]]
 
     def measure(self, groups):
-        """Area, perimeter and bounds of the ground of each group; ``groups`` gives those of a set of covering shapes."""
-        measures, known = defaultdict(Measure), {}
+        """Area, perimeter and bounds of each group; ``groups`` gives those of a set of covering shapes."""
+        measures, groups_of = defaultdict(Measure), cache(lambda covers: set(groups(covers)))
         for x1, y1, x2, y2, *sides in self._plain:
-            left, right = (known[side] if side in known else known.setdefault(side, set(groups(side))) for side in sides)
+            left, right = map(groups_of, sides)
             for group in left ^ right:
                 measure = measures[group]
                 measure.corners += [(x1, y1), (x2, y2)]

@@ -102,7 +102,9 @@ class Streets:
         for line in self.chains:
             near = ((ids[i], p, q) for p, q in self.chain_segments(line) for i in points.meeting(p, q))
             ends = self.open_ends(line)
-            found[line] = {node for node, p, q in near if lies_on(self.place[node], p, q) and self.place[node] not in ends}
+            found[line] = {
+                node for node, p, q in near if lies_on(self.place[node], p, q) and self.place[node] not in ends
+            }
         return found
 
     def arms(self, line):
@@ -128,7 +130,9 @@ class Streets:
     @cached_property
     def junctions(self):
         """For each junction id its position in degrees, or None, and its ways."""
-        found = {str(node): (self.place.get(node), set(self.ways_at[node])) for node in self.shared if node in self.nodes}
+        found = {
+            str(node): (self.place.get(node), set(self.ways_at[node])) for node in self.shared if node in self.nodes
+        }
         for line in self.chains.keys() - self.named_chains:
             if len(self.arms(line)) > 1:
                 found[f"j{line}"] = (length_and_centre(self.chain_segments(line))[1:], self.arms(line))

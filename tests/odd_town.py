@@ -22,7 +22,8 @@ START = datetime(2024, 3, 1, tzinfo=UTC)
 # Polygons gather over the town, around a corner of four tiles and across the south edge of the service extent.
 SITES = ((7641300.0, 675950.0), (7655700.0, 686100.0), (7642200.0, 358750.0))
 NAMES = [
-    "Southeast Alder Street", "SE Alder St", "se alder st.", "Alder Streat", "Birch Road", "Birch Road N.W.", "Burch Road",
+    "Southeast Alder Street", "SE Alder St", "se alder st.", "Alder Streat",
+    "Birch Road", "Birch Road N.W.", "Burch Road",
     "North Cedar Avenue", "Cedar Avenue", "Cedars Avenue", "Pine Alley", "Unnamed", "Parkway", "Elm/Oak Way", "Crest",
     "South Shore", "Deer Crossing", "Otter Crossing", "Cañon Drive", "Cañon Drive", "Back\\slash\tRoad", "𠮷 Lane",
     "Ｚ Lane", "Long " * 49 + "Ééééé Road", "Northwest State Highway 9", "Aaa Court", "Aaaa Court", " ", "", None,
@@ -100,8 +101,12 @@ def _walk(rng):
 
 
 def _tags(rng):
-    chances = {"highway": 0.85, "name": 0.75, "alt_name": 0.12, "name_1": 0.08, "junction": 0.2, "bridge": 0.1, "Name": 0.1}
-    values = {"highway": ["residential", "service", None], "junction": ["roundabout", "Roundabout"], "bridge": ["yes", "no"]}
+    chances = {
+        "highway": 0.85, "name": 0.75, "alt_name": 0.12, "name_1": 0.08, "junction": 0.2, "bridge": 0.1, "Name": 0.1
+    }
+    values = {
+        "highway": ["residential", "service", None], "junction": ["roundabout", "Roundabout"], "bridge": ["yes", "no"]
+    }
     keys = [key for key, chance in chances.items() if rng.random() < chance]
     tags = [(key, rng.choice(values.get(key, NAMES))) for key in keys + keys[1:2] * (rng.random() < 0.1)]
     return tags + tags[:1] * (rng.random() < 0.2)
@@ -122,7 +127,9 @@ def _map(rng):
         column, row = rng.randrange(SIDE - 2), rng.randrange(SIDE - 2)
         ring = [node_id(column + dx, row + dy) for dx, dy in ((0, 0), (2, 0), (2, 2), (1, 2), (0, 2), (0, 0))]
         cuts = [0, *sorted(rng.sample(range(1, 5), rng.randint(0, 4))), rng.choice([4, 5, 5, 5])]
-        ways += [(ring[a : b + 1][:: rng.choice([1, -1])], [("junction", "roundabout")]) for a, b in zip(cuts, cuts[1:])]
+        ways += [
+            (ring[a : b + 1][:: rng.choice([1, -1])], [("junction", "roundabout")]) for a, b in zip(cuts, cuts[1:])
+        ]
         if rng.random() < 0.4:
             over = [node_id(column + 2, row + 1), ring[2], ring[4], node_id(column + rng.randint(0, 1), row + 1)]
             ways.append((over, [("junction", "roundabout"), ("name", "Ring Circle")]))
@@ -147,9 +154,13 @@ def _boundaries(rng):
         label = "97004.9" if layer == "zip_a" else rng.choice(LABELS[layer[:2]])
         shp, dbf = polygon_files(field, [(label, random_rings(rng, SITES[0], 22)) for _ in range(2)] + [("", [])], {1})
         unlabelled = polygon_files("OTHER", [("x", random_rings(rng, SITES[0]))])
-        broken = rng.choice([(None, dbf), (shp, None), (shp[:-9], dbf), (shp, dbf[:-3]), (shp, unlabelled[1]), unlabelled])
+        broken = rng.choice(
+            [(None, dbf), (shp, None), (shp[:-9], dbf), (shp, dbf[:-3]), (shp, unlabelled[1]), unlabelled]
+        )
         for files in ((shp, dbf), broken):
-            tables["boundary_files"].append((len(tables["boundary_files"]), layer, START, 2913, files[0], None, files[1]))
+            tables["boundary_files"].append(
+                (len(tables["boundary_files"]), layer, START, 2913, files[0], None, files[1])
+            )
     x, y = SITES[1]
     speck = [(x + 10.0, y + 10.0), (x + 10.5, y + 10.0), (x + 10.5, y + 10.5), (x + 10.0, y + 10.5)]
     tables["city_limits"].append((999, "city_a", " A speck", 2913, [speck]))
@@ -160,7 +171,9 @@ def _edits(rng):
     def versions(ids):
         keys = sorted({(rng.choice(ids), rng.randint(1, 5)) for _ in range(60)})
         kinds = ["modify", "modify", "create", "delete"]
-        return [(*key, rng.choice(kinds), START + timedelta(hours=rng.randrange(9)), rng.randint(1, 91)) for key in keys]
+        return [
+            (*key, rng.choice(kinds), START + timedelta(hours=rng.randrange(9)), rng.randint(1, 91)) for key in keys
+        ]
 
     def new_place(kind):
         return None if kind == "delete" or rng.random() < 0.1 else place(rng.randrange(SIDE), rng.randrange(SIDE))
@@ -177,7 +190,9 @@ def _requests(rng):
     def typed():
         name = rng.choice(NAMES) or ""
         at = rng.randrange(len(name) + 1)
-        return rng.choice([name, name, name.lower(), name[:at] + rng.choice(["", "x", "xy"]) + name[at + rng.randint(0, 2) :]])
+        return rng.choice(
+            [name, name, name.lower(), name[:at] + rng.choice(["", "x", "xy"]) + name[at + rng.randint(0, 2) :]]
+        )
 
     rows = []
     for number in range(600):
@@ -185,10 +200,14 @@ def _requests(rng):
         near_node = project(*place(rng.randrange(SIDE) + rng.random() / 3, rng.randrange(SIDE) + rng.random() / 3))
         on_lattice = (x + 25 * rng.randrange(24), y + 25 * rng.randrange(24))
         odd = rng.choice([None, (None, y), (0.0, 0.0), (x + 10.25, y + 10.25), (x - 400, y)])
-        text = rng.choice([None, "no separator", *(typed() + joint + typed() for joint in (" & ", " AND ", "  &  ") * 4)])
+        text = rng.choice(
+            [None, "no separator", *(typed() + joint + typed() for joint in (" & ", " AND ", "  &  ") * 4)]
+        )
         asked = START + timedelta(minutes=30 * rng.randrange(150) + rng.choice([0, 0, 0, 1]))
         received = asked + timedelta(minutes=rng.choice([0, 1, 60, 61, 2000]))
-        hint, picked = rng.choice([None, None, "", "ASH", "ash county"]), rng.choice([None, node_id(1, 1), node_id(2, 3)])
+        hint, picked = rng.choice([None, None, "", "ASH", "ash county"]), rng.choice(
+            [None, node_id(1, 1), node_id(2, 3)]
+        )
         geom = rng.choice([near_node, on_lattice, on_lattice, on_lattice, odd])
         rows.append((number, rng.choice([None, 1, 1, 2, 3, 4]), asked, received, text, hint, geom, picked))
     return {"search_requests": rows + rng.sample(rows, 30)}

@@ -93,11 +93,15 @@ def test_limit_keeps_the_first_pairs(spark):
 
 
 def test_projection_control_points(spark):
-    points = frame(spark, "lon double, lat double", [(-120.5, 43 + 2 / 3), (-122.68, 45.52), (0, 90), (float("nan"), 0)])
+    points = frame(
+        spark, "lon double, lat double", [(-120.5, 43 + 2 / 3), (-122.68, 45.52), (0, 90), (float("nan"), 0)]
+    )
     origin, centre, *unusable = rows_of(PLANE.project(points).select("x", "y"))
     assert (*origin, *centre) == pytest.approx((8202099.74, 0, 7643409.38, 683217.12), abs=0.01)
     assert unusable == [(None, None)] * 2
-    assert SERVICE_EXTENT[0] + SERVICE_EXTENT[2] == pytest.approx((7313254.34, 367807.33, 7976610.99, 799428.65), abs=0.01)
+    assert SERVICE_EXTENT[0] + SERVICE_EXTENT[2] == pytest.approx(
+        (7313254.34, 367807.33, 7976610.99, 799428.65), abs=0.01
+    )
 
 
 def test_projection_reproduces_the_textbook_example():
@@ -119,7 +123,9 @@ def test_chains_are_stored_in_walking_order(spark, town):
     rng = random.Random(3)
     corners = [(i / 100, (i / 100) ** 2) for i in range(70)]
     pieces = zip(rng.sample(range(1000, 2000), 70), steps(corners + corners[:1]))
-    long_ring = lines.merge_lines(frame(spark, SEGMENTS, [(w, 1, *sum(ends[:: rng.choice([1, -1])], ())) for w, ends in pieces]))
+    long_ring = lines.merge_lines(
+        frame(spark, SEGMENTS, [(w, 1, *sum(ends[:: rng.choice([1, -1])], ())) for w, ends in pieces])
+    )
     chains = roundabout_chains(Inputs(spark, town).street_map()).unionByName(long_ring)
 
     ordered = sorted(rows_of(lines.order_chains(chains)))

@@ -91,7 +91,9 @@ def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed):
 
     exact, covered = Arrangement(shapes), index.faces.where("label IS NOT NULL")
     measures = exact.measure(lambda covers: {smallest(covers)} - {None}).items()
-    assert_same_rows(boundaries.measured(dissolve(covered, ["label"])), [(k, m.area, m.perimeter, *m.bounds) for k, m in measures])
+    assert_same_rows(
+        boundaries.measured(dissolve(covered, ["label"])), [(k, m.area, m.perimeter, *m.bounds) for k, m in measures]
+    )
     borders = shared_borders(covered, "label", tile_ft=800.0).where("length > 0.001")
     assert_same_rows(borders, [(*labels, length) for labels, length in exact.borders(smallest).items()])
     points = [(site[0] + 25 * i, site[1] + 25 * j) for i in range(24) for j in range(24)]
@@ -100,7 +102,12 @@ def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed):
 
 
 def test_numeric_and_missing_label_columns(spark):
-    rows = [("zip_a", 1, 97201.9, 2913, []), ("zip_a", 2, 0.0, 2913, []), ("zip_b", 3, 1.0, 2913, []), ("odd", 4, 1.0, 0, [])]
+    rows = [
+        ("zip_a", 1, 97201.9, 2913, []),
+        ("zip_a", 2, 0.0, 2913, []),
+        ("zip_b", 3, 1.0, 2913, []),
+        ("odd", 4, 1.0, 0, []),
+    ]
     source = frame(spark, f"layer string, feature_id long, zipcode double, srid int, geom {POLYGON}", rows)
     labels = boundaries.source_features({"zip_areas": source}, [ZIPS]).select("feature_id", "label")
     assert_same_rows(labels, [(1, "97201"), (2, "0"), (3, "")])
@@ -116,7 +123,9 @@ def test_snapping_lays_a_rough_copy_onto_the_trusted_outline(spark):
     trusted = ring((0, 0), (100, 0), (100, 100), (50, 103), (0, 100))
     rough = ring((-2, 1), (40, -3), (102, -1), (101, 102), (1, 99))
     rows = [("city_a", 1, 1, "Ash", [trusted]), ("city_b", 2, 2, "Ashe", [rough]), ("zip_b", 3, 2, "97001", [rough])]
-    snapped = {row.feature_id: row for row in boundary_cleaning.snap_layers(frame(spark, FEATURES, rows), 5.0).collect()}
+    snapped = {
+        row.feature_id: row for row in boundary_cleaning.snap_layers(frame(spark, FEATURES, rows), 5.0).collect()
+    }
     assert snapped[2].geom == [ring((0, 0), (40, 0), (100, 0), (100, 100), (50, 103), (0, 100))]
     assert [snapped[1].geom, snapped[3].geom] == [[trusted], [rough]]
     assert [snapped[feature].n_snapped for feature in (1, 2, 3)] == [0, 6, 0]
@@ -129,4 +138,6 @@ def test_slivers_go_to_the_neighbour_with_the_longest_border(spark):
         ("city_b", 3, 2, "Ashe", [box(0, 0, 102, 100)]),
         ("city_b", 4, 2, "Lone strip", [box(500, 0, 502, 100)]),
     ]
-    assert_same_rows(conflated(frame(spark, FEATURES, rows)), [("Ash", 10200.0), ("Bay", 5880.0), ("Lone strip", 200.0)])
+    assert_same_rows(
+        conflated(frame(spark, FEATURES, rows)), [("Ash", 10200.0), ("Bay", 5880.0), ("Lone strip", 200.0)]
+    )

@@ -38,8 +38,13 @@ def truth(sample):
 def altered(sample, truth, tmp_path_factory):
     """The sample with other classes and picks for the held-out rows."""
     folder = tmp_path_factory.mktemp("altered")
-    tags = [r | {"v": "other"} if r["k"] == "highway" and r["v"] and r["way_id"] % 5 == 0 else r for r in truth.table("way_tags")]
-    picks = [r | {"picked_node_id": 1} if r["picked_node_id"] and r["request_id"] % 5 == 0 else r for r in truth.requests]
+    tags = [
+        r | {"v": "other"} if r["k"] == "highway" and r["v"] and r["way_id"] % 5 == 0 else r
+        for r in truth.table("way_tags")
+    ]
+    picks = [
+        r | {"picked_node_id": 1} if r["picked_node_id"] and r["request_id"] % 5 == 0 else r for r in truth.requests
+    ]
     write_tables(folder, {"way_tags": [r.values() for r in tags], "search_requests": [r.values() for r in picks]})
     for name in SCHEMAS.keys() - {"way_tags", "search_requests"}:
         (folder / f"{name}.parquet").symlink_to(sample / f"{name}.parquet")
@@ -68,7 +73,11 @@ def test_road_classes(results, truth, altered):
     training = Counter(c for way, c in classes.items() if c is not None and way % 5)
     assert all(predicted in training and 0 <= confidence <= 1 for _, _, predicted, confidence in rows_of(table))
 
-    scored = [(actual == predicted, actual == training.most_common(1)[0][0]) for _, actual, predicted, _ in rows_of(table) if actual]
+    scored = [
+        (actual == predicted, actual == training.most_common(1)[0][0])
+        for _, actual, predicted, _ in rows_of(table)
+        if actual
+    ]
     accuracy, baseline = np.mean(scored, axis=0).tolist()
     assert 1 - accuracy <= (1 - baseline) / 2
     assert_same_rows(warehouse.read("road_class_accuracy"), [(len(scored), accuracy, baseline)])
@@ -89,7 +98,9 @@ def test_search_picks(results, truth, altered):
     accuracy, baseline = np.mean(scored, axis=0).tolist()
     assert 1 - accuracy <= 0.6 * (1 - baseline)
     assert_same_rows(warehouse.read("search_pick_accuracy"), [(len(scored), accuracy, baseline)])
-    assert_same_rows(results("learn_search_pick", altered)[0].drop("picked_node_id"), rows_of(table.drop("picked_node_id")))
+    assert_same_rows(
+        results("learn_search_pick", altered)[0].drop("picked_node_id"), rows_of(table.drop("picked_node_id"))
+    )
 
 
 @pytest.mark.runs("learn_missing_zip")
@@ -104,7 +115,9 @@ def test_missing_zip_codes(results, truth):
     def copied(junction):
         return codes[min(training, key=lambda other: math.dist(spots[junction], spots[other]))]
 
-    scored = [(actual == predicted, actual == copied(junction)) for junction, actual, predicted in rows_of(table) if actual]
+    scored = [
+        (actual == predicted, actual == copied(junction)) for junction, actual, predicted in rows_of(table) if actual
+    ]
     accuracy, baseline = np.mean(scored, axis=0).tolist()
     assert accuracy >= baseline - 0.05
     assert_same_rows(warehouse.read("missing_zip_accuracy"), [(len(scored), accuracy, baseline)])
@@ -162,10 +175,16 @@ def test_density_estimates(results, truth):
 def test_block_length_quantiles(results, truth):
     lengths = grouped((least(truth.map.values(b[0], "highway")), b[-1]) for b in truth.street_blocks() if b[-1] > 0)
     rows = rows_of(results("approx_block_lengths")[0])
-    assert {row[:2] for row in rows} == {(highway, len(feet)) for highway, feet in lengths.items() if highway is not None}
+    assert {row[:2] for row in rows} == {
+        (highway, len(feet)) for highway, feet in lengths.items() if highway is not None
+    }
     for highway, n, *estimates in rows:
         for q, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
-            ranks = [rank for rank, feet in enumerate(sorted(lengths[highway]), 1) if math.isclose(feet, estimate, rel_tol=1e-6)]
+            ranks = [
+                rank
+                for rank, feet in enumerate(sorted(lengths[highway]), 1)
+                if math.isclose(feet, estimate, rel_tol=1e-6)
+            ]
             assert min(abs(rank - q * n) for rank in ranks) <= 0.005 * n + 1
 
 
@@ -186,14 +205,21 @@ def strays(ring, first, last):
 def fewest_vertices(ring):
     counts = [1]
     for last in range(1, len(ring)):
-        counts.append(1 + next(counts[f] for f in sorted(range(last), key=counts.__getitem__) if not strays(ring, f, last)))
+        counts.append(
+            1 + next(counts[f] for f in sorted(range(last), key=counts.__getitem__) if not strays(ring, f, last))
+        )
     return max(counts[-1], 4)
 
 
 @pytest.mark.runs("simplify_boundaries")
 def test_simplified_rings(results, truth):
     shapes = truth.land.shapes.items()
-    rings = {(f.layer, f.id, n): np.array(r) for f, all_rings in shapes for n, r in enumerate(all_rings, 1) if len(set(r)) > 2}
+    rings = {
+        (f.layer, f.id, n): np.array(r)
+        for f, all_rings in shapes
+        for n, r in enumerate(all_rings, 1)
+        if len(set(r)) > 2
+    }
     kept = grouped((row[:3], (row[3] - 1, row[4:])) for row in sorted(rows_of(results("simplify_boundaries")[0])))
     assert kept.keys() == rings.keys()
     for key, ring in rings.items():
@@ -213,5 +239,7 @@ def test_job_matches_its_sql(job, results, sample):
             database.read_parquet(f"{sample}/{name}.parquet").create_view(name)
         stated = database.sql(STATEMENTS[job])
         assert stated.columns == results(job)[0].column_names
-        rows = [tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in stated.fetchall()]
+        rows = [
+            tuple(v.replace(tzinfo=UTC) if isinstance(v, datetime) else v for v in row) for row in stated.fetchall()
+        ]
     assert_same_rows(results(job)[0], rows)
