@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.geometry import distance, is_finite, nearest_fraction, segments_cross
-from junctura.functions.sql import literal
+from junctura.functions.sql import exprs, literal
 from junctura.sources.scratch import materialize, materialize_counted
 
 SEGMENT = ("x1", "y1", "x2", "y2")
@@ -148,29 +148,45 @@ def _finer(cells: DataFrame) -> DataFrame:
     )
 
 
+def _busiest_ends(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per cell the ``hub``, the point at which most of its segments end, and ``n_others`` that do not end there."""
+    return (
+        cells.selectExpr(*key, "count", "explode(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))) AS hub")
+        .groupBy(*key, "hub")
+        .agg(*exprs("max(count) - count(*) AS n_others"))
+        .groupBy(*key)
+        .agg(*exprs("min_by(hub, n_others) AS hub", "min(n_others) AS n_others"))
+    )
+
+
 def crossing_segments(segments: DataFrame, size: str, by: Sequence[str] = (), crowd: int = 512) -> DataFrame:
-    """The pairs of segment shapes ``a`` and ``b``, turned left to right, that cross within a group ``by``.
+    """The pairs of segment shapes ``a < b``, turned left to right, that cross within a group ``by``.
 
     Copies of a segment count once, and cells holding more than ``crowd`` segments are cut finer before the join.
+    No cut separates the spokes of a hub, but they cannot cross each other and are only compared with the rest.
     """
     shapes = left_to_right(segments.selectExpr(*by, *SEGMENT, f"{size} AS cell_size")).distinct()
     key = [*by, "cell_size", *CELL]
-    cells, settled = materialize(segment_cells(shapes, "cell_size")), []
+    cells, settled = materialize(segment_cells(shapes, "cell_size").selectExpr("*", "false AS is_spoke")), []
     for _ in range(MAX_SPLITS):
         crowded, n_crowded = materialize_counted(cells.groupBy(*key).count().where(f"count > {crowd}"))
         if not n_crowded:
             break
+        packed = cells.join(materialize(_busiest_ends(cells.join(crowded, key), key)), key)
+        is_spoke = F.expr("(x1 = hub.x AND y1 = hub.y) OR (x2 = hub.x AND y2 = hub.y)")
         settled.append(cells.join(crowded, key, "left_anti"))
-        cells = materialize(_finer(cells.join(crowded, key, "left_semi")))
+        settled.append(packed.where(f"n_others <= {crowd}").withColumn("is_spoke", is_spoke).drop("hub", "n_others"))
+        cells = materialize(_finer(packed.where(f"n_others > {crowd}").drop("hub", "n_others")))
     leaves = reduce(DataFrame.unionByName, settled, cells)
 
     same_cell = " AND ".join(f"l.{column} = r.{column}" for column in key)
-    in_order = "(l.x1 < r.x1 OR (l.x1 = r.x1 AND l.y1 < r.y1)) AND r.x1 <= l.x2"
+    worth_a_look = "(l.x1 <= r.x1 OR r.is_spoke) AND r.x1 <= l.x2 AND l.x1 <= r.x2"
+    both = "struct(l.x1, l.y1, l.x2, l.y2), struct(r.x1, r.y1, r.x2, r.y2)"
+    crossing = F.expr(f"{same_cell} AND {worth_a_look} AND {segments_cross('l.', 'r.')}")
     return (
-        leaves.alias("l")
-        .join(leaves.alias("r").hint("merge"), F.expr(f"{same_cell} AND {in_order} AND {segments_cross('l.', 'r.')}"))
-        .selectExpr(
-            *(f"l.{c}" for c in by), "struct(l.x1, l.y1, l.x2, l.y2) AS a", "struct(r.x1, r.y1, r.x2, r.y2) AS b"
-        )
+        leaves.where("NOT is_spoke")
+        .alias("l")
+        .join(leaves.alias("r").hint("merge"), crossing)
+        .selectExpr(*(f"l.{column}" for column in by), f"least({both}) AS a", f"greatest({both}) AS b")
         .distinct()
     )

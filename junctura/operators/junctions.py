@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
-from junctura.operators.roundabouts import chain_centres, nodes_on_chains, roundabout_chains, unnamed_chains
+from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.ways import members_of, street_ways
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
@@ -25,7 +25,7 @@ def shared_nodes(members: DataFrame) -> DataFrame:
 
 def name_lists(way_tags: DataFrame) -> DataFrame:
     """The flags and ``names`` of the ways that can take part in a junction."""
-    return street_ways(way_tags).where("is_named OR has_null_name OR size(names) > 0").drop("name", "highway")
+    return street_ways(way_tags).where("has_null_name OR size(names) > 0").drop("name", "highway")
 
 
 def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> Da
     junctions = shared_nodes(members_of(way_nodes, ways.where("is_highway AND is_named"))).select("node_id")
     places = nodes.selectExpr("id AS node_id", "geom.x AS lon", "geom.y AS lat").join(junctions, "node_id")
     return (
-        way_nodes.join(places, "node_id")
+        members_of(way_nodes, ways)
+        .join(places, "node_id")
         .join(ways, "way_id")
         .selectExpr("string(node_id) AS xstr_id", *_JUNCTION_WAY[1:])
     )
@@ -41,9 +42,12 @@ def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> Da
 
 def ways_at_roundabouts(chains: DataFrame, street_map: StreetMap, ways: DataFrame) -> DataFrame:
     """Every named way of ``ways`` that adjoins an unnamed roundabout, placed at its centre."""
-    arms = nodes_on_chains(chains, street_map.nodes).join(street_map.way_nodes, "node_id")
-    centres = chain_centres(unnamed_chains(chains, street_map.way_tags))
-    return arms.join(ways.where("is_named"), "way_id").join(centres, "line_id").selectExpr(*_JUNCTION_WAY)
+    return (
+        junction_nodes(chains, street_map)
+        .join(members_of(street_map.way_nodes, ways), "node_id")
+        .join(ways.where("is_named"), "way_id")
+        .selectExpr(*_JUNCTION_WAY)
+    )
 
 
 def junction_ways(street_map: StreetMap, only_nodes: DataFrame | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from junctura.functions.sql import exprs, literal
 from junctura.operators.grid import CELL, point_cells, segment_cells
 from junctura.operators.lines import located_nodes, measure_lines, merge_lines, way_segments
 from junctura.operators.ways import members_of, tags_with
+from junctura.sources.scratch import materialize
 from junctura.sources.tables import StreetMap
 
 # About 50 by 70 feet: the size of a small roundabout.
@@ -40,10 +41,10 @@ def nodes_on_chains(chains: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _covering_chains(chains: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``line_id`` of chains that run along the whole of a way in ``pieces`` that belongs to another chain."""
+    """The ``line_id`` of chains that run along the whole of a way in ``pieces``."""
     own, other = (segment_cells(segments, literal(CELL_DEGREES)) for segments in (pieces, chains))
     collinear = f"{side('p.', 'c.x1', 'c.y1')} = 0 AND {side('p.', 'c.x2', 'c.y2')} = 0"
-    meets = f"p.cell_x = c.cell_x AND p.cell_y = c.cell_y AND p.line_id != c.line_id AND {collinear}"
+    meets = f"p.cell_x = c.cell_x AND p.cell_y = c.cell_y AND {collinear}"
 
     def along(pick: str, segment: str) -> str:
         return f"IF(p.x1 != p.x2, {pick}({segment}.x1, {segment}.x2), {pick}({segment}.y1, {segment}.y2))"
@@ -78,12 +79,12 @@ def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
     Such a ring is a street itself, and its arms meet it at ordinary junctions.
     """
     named = members_of(chains, tags_with(way_tags, ["name"]))
-    return named.select("line_id").union(_covering_chains(chains, named))
+    return named.select("line_id").union(_covering_chains(chains.join(named, "line_id", "left_anti"), named))
 
 
-def unnamed_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
-    """The segments of the chains that cover no named roundabout way."""
-    return chains.join(named_chains(chains, way_tags), "line_id", "left_anti")
+def without_named_chains(rows: DataFrame, chains: DataFrame, way_tags: DataFrame) -> DataFrame:
+    """The rows whose chain ``line_id`` covers no named roundabout way."""
+    return rows.join(named_chains(chains, way_tags), "line_id", "left_anti")
 
 
 def chain_centres(chains: DataFrame) -> DataFrame:
@@ -104,9 +105,14 @@ def adjoining_ways(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     return on_chains.join(named_memberships(street_map), "node_id").select("line_id", "way_id")
 
 
+def junction_nodes(chains: DataFrame, street_map: StreetMap) -> DataFrame:
+    """Each ``node_id`` on an unnamed roundabout, with the roundabout's ``xstr_id`` and centre ``lon`` and ``lat``."""
+    centres = without_named_chains(chain_centres(chains), chains, street_map.way_tags)
+    return nodes_on_chains(chains, street_map.nodes).join(centres, "line_id").select("xstr_id", "lon", "lat", "node_id")
+
+
 def roundabout_arms(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     """``xstr_id``, ``lon``, ``lat``, ``way_id`` and ``n_arms`` for unnamed roundabouts with at least two arms."""
-    arms = adjoining_ways(chains, street_map).distinct()
-    counts = arms.groupBy("line_id").agg(*exprs("count(*) AS n_arms")).where("n_arms >= 2")
-    centres = chain_centres(unnamed_chains(chains, street_map.way_tags))
-    return arms.join(centres.join(counts, "line_id"), "line_id").drop("line_id")
+    touching = junction_nodes(chains, street_map).join(named_memberships(street_map), "node_id")
+    arms = materialize(touching.select("xstr_id", "lon", "lat", "way_id").distinct())
+    return arms.join(arms.groupBy("xstr_id").agg(*exprs("count(*) AS n_arms")).where("n_arms >= 2"), "xstr_id")

@@ -11,6 +11,8 @@ from junctura.functions.sql import exprs, literal
 # The tag keys whose values are names of a street.
 NAME_KEYS = ("name", "name_1", "alt_name")
 _IS_NAME = f"k IN ({', '.join(map(literal, NAME_KEYS))})"
+_FLAGS = ("bool_or(k = 'highway') AS is_highway", "bool_or(k = 'name') AS is_named")
+_MAIN_VALUES = ("min(IF(k = 'name', v, NULL)) AS name", "min(IF(k = 'highway', v, NULL)) AS highway")
 
 
 def tags_with(way_tags: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
@@ -42,24 +44,27 @@ def way_ends(way_nodes: DataFrame) -> DataFrame:
     )
 
 
-def summarize_ways(way_tags: DataFrame) -> DataFrame:
-    """One row per way: its flags, its main ``name`` and ``highway`` value, and all its sorted ``names``."""
-    return way_tags.groupBy("way_id").agg(
-        *exprs(
-            "bool_or(k = 'highway') AS is_highway",
-            "bool_or(k = 'name') AS is_named",
-            "bool_or(k = 'junction' AND v <=> 'roundabout') AS is_roundabout",
-            "min(IF(k = 'name', v, NULL)) AS name",
-            "min(IF(k = 'highway', v, NULL)) AS highway",
-            f"sort_array(collect_set(IF({_IS_NAME}, v, NULL))) AS names",
-            f"bool_or({_IS_NAME} AND v IS NULL) AS has_null_name",
-        )
+def with_way_count(nodes: DataFrame, way_nodes: DataFrame, name: str) -> DataFrame:
+    """Add the number of distinct ways that hold ``node_id``, counted once per node however often it is asked for."""
+    counts = (
+        way_nodes.join(nodes, "node_id", "left_semi").groupBy("node_id").agg(*exprs("count(DISTINCT way_id) AS _n"))
     )
+    return nodes.join(counts, "node_id", "left").selectExpr(*nodes.columns, f"coalesce(_n, 0) AS {name}")
+
+
+def summarize_ways(way_tags: DataFrame) -> DataFrame:
+    """One row per way: its flags, its main ``name`` and ``highway`` value, and its number of names."""
+    is_roundabout = "bool_or(k = 'junction' AND v <=> 'roundabout') AS is_roundabout"
+    n_names = f"count(DISTINCT IF({_IS_NAME}, v, NULL)) AS n_names"
+    return way_tags.groupBy("way_id").agg(*exprs(*_FLAGS, is_roundabout, *_MAIN_VALUES, n_names))
 
 
 def street_ways(way_tags: DataFrame) -> DataFrame:
-    """``summarize_ways`` for the ways that are highways or have any name, reading no other tags."""
-    return summarize_ways(tags_with(way_tags, ("highway", *NAME_KEYS))).drop("is_roundabout")
+    """The flags, main values and sorted ``names`` of the ways that are highways or have any name."""
+    names = f"sort_array(collect_set(IF({_IS_NAME}, v, NULL))) AS names"
+    has_null_name = f"bool_or({_IS_NAME} AND v IS NULL) AS has_null_name"
+    relevant = tags_with(way_tags, ("highway", *NAME_KEYS))
+    return relevant.groupBy("way_id").agg(*exprs(*_FLAGS, *_MAIN_VALUES, names, has_null_name))
 
 
 def named_highways(way_tags: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
 from junctura.operators import junctions, lines, roundabouts
 from junctura.operators.ordering import cluster_spatially, in_order
-from junctura.operators.ways import members_of, named_highways, summarize_ways
+from junctura.operators.ways import members_of, named_highways, summarize_ways, with_way_count
 from junctura.plans.common import CROSS_STREETS, rebuild_cross_streets, stored_cross_streets
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.tables import Inputs, publish
@@ -17,9 +17,7 @@ from junctura.sources.warehouse import Warehouse
 
 def tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per way: whether it is a highway, named or a roundabout, with its name and road class."""
-    return summarize_ways(Inputs(spark, data_dir)["way_tags"]).selectExpr(
-        "* EXCEPT (names, has_null_name)", "bigint(size(names)) AS n_names"
-    )
+    return summarize_ways(Inputs(spark, data_dir)["way_tags"])
 
 
 def named_highway_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,20 +60,15 @@ def line_merge(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def nodes_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes lying on each roundabout chain, members of its ways or not, and how many named ways hold them."""
     street_map = Inputs(spark, data_dir).street_map()
-    return (
-        roundabouts.nodes_on_chains(roundabouts.roundabout_chains(street_map), street_map.nodes)
-        .join(roundabouts.named_memberships(street_map), "node_id", "left")
-        .groupBy("line_id", "node_id", "at_vertex")
-        .agg(*exprs("count(DISTINCT way_id) AS n_named_ways"))
-    )
+    found = materialize(roundabouts.nodes_on_chains(roundabouts.roundabout_chains(street_map), street_map.nodes))
+    return with_way_count(found, roundabouts.named_memberships(street_map), "n_named_ways")
 
 
 def unnamed_roundabouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roundabout chains that cover no named roundabout way, and so can become one junction."""
     street_map = Inputs(spark, data_dir).street_map()
     chains = roundabouts.roundabout_chains(street_map)
-    named = roundabouts.named_chains(chains, street_map.way_tags)
-    return lines.describe_chains(chains).join(named, "line_id", "left_anti")
+    return roundabouts.without_named_chains(lines.describe_chains(chains), chains, street_map.way_tags)
 
 
 def roundabout_ids(spark: SparkSession, data_dir: str) -> DataFrame:

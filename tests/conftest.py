@@ -17,6 +17,9 @@ def spark():
         # The tests run thousands of tiny Spark jobs, for which the JVM's quick compiler is the better one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        # Small memory pages and short plan descriptions keep the cost of tiny stages down.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

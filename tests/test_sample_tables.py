@@ -203,11 +203,16 @@ def strays(ring, first, last):
 
 
 def fewest_vertices(ring):
-    counts = [1]
-    for last in range(1, len(ring)):
-        counts.append(
-            1 + next(counts[f] for f in sorted(range(last), key=counts.__getitem__) if not strays(ring, f, last))
-        )
+    """A lower bound: a shortcut need only point in a direction that passes within 25 feet of what it skips."""
+    points, counts = ring[:, 0] + 1j * ring[:, 1], np.arange(1, len(ring) + 1)
+    for first in range(len(ring) - 1):
+        ahead = points[first + 1 :] - points[first]
+        is_far = np.abs(ahead) > 25
+        angle = np.angle(ahead / (ahead[is_far][0] if is_far.any() else 1))
+        leeway = np.where(is_far, np.arcsin(25 / np.maximum(np.abs(ahead), 25)), np.inf)
+        allowed = (np.maximum.accumulate(angle - leeway) <= angle) & (angle <= np.minimum.accumulate(angle + leeway))
+        reached = first + 1 + np.flatnonzero(allowed)
+        counts[reached] = np.minimum(counts[reached], counts[first] + 1)
     return max(counts[-1], 4)
 
 
@@ -227,9 +232,7 @@ def test_simplified_rings(results, truth):
         assert (places[0], places[-1]) == (0, len(ring) - 1) and len(set(points)) >= 3
         assert np.allclose(ring[list(places)], points, rtol=0, atol=1e-6)
         assert not any(strays(ring, first, last) for first, last in steps(places))
-    # The search for the fewest vertices takes cubic time, which rules out the handful of huge rings.
-    small = [key for key, ring in rings.items() if len(ring) < 100]
-    assert sum(len(kept[key]) for key in small) <= 2 * sum(fewest_vertices(rings[key]) for key in small)
+    assert sum(map(len, kept.values())) <= 2 * sum(map(fewest_vertices, rings.values()))
 
 
 @pytest.mark.parametrize("job", [pytest.param(job, marks=pytest.mark.runs(job)) for job in sorted(STATEMENTS)])
