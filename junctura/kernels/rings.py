@@ -13,11 +13,32 @@ from junctura.kernels.batches import arrays, polygons, rings_of, run_starts, who
 CORNER_DECIMALS = 6
 
 
+def _without_spikes(walk: np.ndarray) -> np.ndarray:
+    """Drop the points at which a closed walk stands still or turns straight back.
+
+    A nearly vertical edge turns a rounding step in x into a long step in y, so the walk can overshoot along it.
+    """
+    width = 10.0**-CORNER_DECIMALS
+    while len(walk) >= 3:
+        arriving = walk - np.roll(walk, 1)
+        needless = np.abs(arriving) < width
+        if not needless.any():
+            leaving = np.roll(arriving, -1)
+            turn = leaving * arriving.conj()
+            tips = (turn.real < 0) & (np.abs(turn.imag) < width * np.maximum(np.abs(arriving), np.abs(leaving)))
+            if not tips.any():
+                return walk
+            needless = tips if tips.all() else tips & ~np.roll(tips, 1)
+        walk = walk[~needless]
+    return walk[:0]
+
+
 def _simple_loops(walk: np.ndarray) -> list[np.ndarray]:
-    """Cut a closed walk wherever it returns to a corner, so that no ring touches itself."""
-    corner = np.round(walk[:, 0] + 1j * walk[:, 1], CORNER_DECIMALS)
-    moves = corner != np.roll(corner, 1)
-    walk, corners = walk[moves], corner[moves].tolist()
+    """Cut a closed walk of points ``x + y * 1j`` wherever it returns to a corner, so that no ring touches itself."""
+    walk = _without_spikes(walk)
+    corners = np.round(walk, CORNER_DECIMALS).tolist()
+    if len(set(corners)) == len(corners):
+        return [walk]
     loops, path, depth = [], [], {}
     for index, here in enumerate(corners):
         if here in depth:
@@ -29,7 +50,7 @@ def _simple_loops(walk: np.ndarray) -> list[np.ndarray]:
         else:
             depth[here] = len(path)
             path.append(index)
-    return [walk[[*loop, loop[0]]] for loop in [*loops, path] if len(loop) >= 3]
+    return [_without_spikes(walk[loop]) for loop in [*loops, path]]
 
 
 def trace(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +67,7 @@ def trace(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         following = np.empty(len(at), dtype=np.int64)
         following[np.lexsort((y[end], x[end], group[at]))] = np.lexsort((y[start], x[start], group[at]))
 
-        stretches = np.column_stack([x[start], y[start], x[end], y[end]])
+        stretches = (x + 1j * y)[np.column_stack([start, end])]
         shapes: list[list[np.ndarray]] = [[] for _ in range(group[-1] + 1)]
         unvisited = dict(enumerate(following.tolist()))
         for stretch, owner in enumerate(group[at].tolist()):
@@ -55,7 +76,8 @@ def trace(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
                 cycle.append(stretch)
                 stretch = unvisited.pop(stretch)
             if cycle:
-                shapes[owner] += _simple_loops(stretches[cycle].reshape(-1, 2))
+                rings = [np.append(loop, loop[0]) for loop in _simple_loops(stretches[cycle].ravel()) if len(loop)]
+                shapes[owner] += [np.column_stack([ring.real, ring.imag]) for ring in rings]
         yield batch.select(keys).filter(run_starts(group)).append_column("geom", polygons(shapes))
 
 

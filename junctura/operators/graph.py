@@ -91,14 +91,13 @@ def _gather_borders(edges: DataFrame, sources: DataFrame, edges_per_block: int)
         .selectExpr("block AS home", "node", "listed IS NOT NULL AS is_source")
     )
     blocks = edges.groupBy("block").cogroup(marks.groupBy("home"))
-    marked, measured = materialize_measured(
-        blocks.applyInArrow(mark_border_edges, "a bigint, b bigint, length double, block int, at_border boolean"),
-        "count_if(at_border) AS n_edges",
-        "coalesce(max(block), 0) + 1 AS n_blocks",
-    )
-    n_new = math.ceil(measured["n_edges"] / edges_per_block)
-    gathered = f"int(-1 - bigint(block) * {n_new} div {measured['n_blocks']})"
-    return marked.selectExpr("a", "b", "length", f"IF(at_border, {gathered}, block) AS block")
+    schema = "a bigint, b bigint, length double, block int, at_border boolean"
+    marked = materialize(blocks.applyInArrow(mark_border_edges, schema))
+    # Neighbouring blocks pool their border edges until there are enough for a block. This has a row per block.
+    pool = f"int(-1 - (sum(count) OVER (ORDER BY block) - count) div {edges_per_block}) AS pool"
+    pools = materialize(marked.where("at_border").groupBy("block", "at_border").count().selectExpr("*", pool))
+    pooled = marked.join(pools, ["block", "at_border"], "left")
+    return pooled.selectExpr("a", "b", "length", "coalesce(pool, block) AS block")
 
 
 def nearest_sources(
@@ -150,12 +149,10 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     arcs = materialize(links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct())
     degrees, n = materialize_counted(arcs.groupBy("a").agg(*exprs("count(*) AS degree")))
     scores = degrees.selectExpr("*", f"1D / {max(n, 1)} AS score")
+    score = f"{literal((1 - damping) / max(n, 1))} + {literal(damping)} * sum(score / degree) AS score"
     for step in range(1, steps + 1):
         # Arcs run both ways, so counting a vertex's incoming shares gives its degree without another join.
-        score = f"{literal((1 - damping) / max(n, 1))} + {literal(damping)} * sum(score / degree) AS score"
-        scores = (
-            arcs.join(scores, "a").groupBy("b").agg(*exprs(score, "count(*) AS degree")).withColumnRenamed("b", "a")
-        )
+        scores = arcs.join(scores, "a").groupBy(*exprs("b AS a")).agg(*exprs(score, "count(*) AS degree"))
         if step % STEPS_BETWEEN_WRITES == 0 and step < steps:
             scores = materialize(scores)
     return scores.selectExpr("a AS vertex", "degree", "score")

@@ -40,30 +40,21 @@ def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> Da
     )
 
 
-def ways_at_roundabouts(chains: DataFrame, street_map: StreetMap, ways: DataFrame) -> DataFrame:
-    """Every named way of ``ways`` that adjoins an unnamed roundabout, placed at its centre."""
-    return (
-        junction_nodes(chains, street_map)
-        .join(members_of(street_map.way_nodes, ways), "node_id")
-        .join(ways.where("is_named"), "way_id")
-        .selectExpr(*_JUNCTION_WAY)
-    )
-
-
-def junction_ways(street_map: StreetMap, only_nodes: DataFrame | None = None) -> DataFrame:
-    """The ways at junctions of both kinds, once per node that brings them there.
-
-    ``only_nodes`` limits the node junctions, though not the roundabouts, to the given ``node_id`` values.
-    """
-    ways, chains = concurrently(
-        street_map.nodes.sparkSession,
-        lambda: materialize(name_lists(street_map.way_tags)),
-        lambda: roundabout_chains(street_map),
+def ways_at_roundabouts(way_nodes: DataFrame, ring_nodes: DataFrame, ways: DataFrame) -> DataFrame:
+    """Every named way of ``ways`` that holds a node on an unnamed roundabout, placed at the roundabout's centre."""
+    arms = ring_nodes.join(members_of(way_nodes, ways), "node_id")
+    return arms.join(ways.where("is_named"), "way_id").selectExpr(*_JUNCTION_WAY)
+
+
+def junction_ways(street_map: StreetMap) -> DataFrame:
+    """The ways at junctions of both kinds, once per node that brings them there."""
+    nodes, way_nodes, way_tags = street_map
+    ways, ring_nodes = concurrently(
+        nodes.sparkSession,
+        lambda: materialize(name_lists(way_tags)),
+        lambda: junction_nodes(roundabout_chains(street_map), street_map),
     )
-    members = street_map.way_nodes
-    if only_nodes is not None:
-        members = members.join(only_nodes, "node_id", "left_semi")
-    return ways_at_nodes(members, street_map.nodes, ways).union(ways_at_roundabouts(chains, street_map, ways))
+    return ways_at_nodes(way_nodes, nodes, ways).union(ways_at_roundabouts(way_nodes, ring_nodes, ways))
 
 
 def name_points(ways: DataFrame) -> DataFrame:

@@ -170,9 +170,8 @@ def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     kinds = dict(faces.dtypes)
     schema = ddl({**{column: kinds[column] for column in key}, "geom": POLYGON})
-    return (
-        corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, list(key)), schema)
-    )
+    along_lines = corners.repartition(*key).sortWithinPartitions(*key, "line", "x")
+    return along_lines.mapInArrow(partial(trace, list(key)), schema)
 
 
 def shared_borders(

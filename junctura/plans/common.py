@@ -65,11 +65,8 @@ def store_deliveries(boundary_files: DataFrame, warehouse: Warehouse) -> DataFra
 
 
 def map_after_edits(inputs: Inputs) -> tuple[StreetMap, DataFrame]:
-    """The map after all edits and the nodes that they touch, computed once since each is read several times."""
-    street_map, touched = edited_map(inputs.street_map(), *inputs.several("node_edits", "way_edits", "way_edit_nodes"))
-    needed = (street_map.nodes.select("id", "geom"), street_map.way_nodes, street_map.way_tags, touched)
-    *tables, touched = concurrently(inputs.spark, *(partial(materialize, rows) for rows in needed))
-    return StreetMap(*tables), touched
+    """The map after all edits, and the nodes that they touch."""
+    return edited_map(inputs.street_map(), *inputs.several("node_edits", "way_edits", "way_edit_nodes"))
 
 
 def plain_pairs(inputs: Inputs) -> DataFrame:

@@ -18,7 +18,7 @@ from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, STAGES, FeedRun, sto
 from junctura.session import concurrently
 from junctura.sources import shapefiles, snapshots
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, publish
+from junctura.sources.tables import Inputs, StreetMap, publish
 from junctura.sources.warehouse import Warehouse
 
 
@@ -92,7 +92,10 @@ def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def _edited_pairs(inputs: Inputs) -> DataFrame:
-    return named_pairs(inputs, common.map_after_edits(inputs)[0])
+    """The named pairs of the edited map, whose tables are written down first since a full run reads each often."""
+    (nodes, way_nodes, way_tags), _ = common.map_after_edits(inputs)
+    writes = [partial(materialize, rows) for rows in (nodes.select("id", "geom"), way_nodes, way_tags)]
+    return named_pairs(inputs, StreetMap(*concurrently(inputs.spark, *writes)))
 
 
 def snapshot_publish(

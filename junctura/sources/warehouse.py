@@ -77,9 +77,8 @@ class Warehouse:
     def superseded(self) -> list[str]:
         """Folders that the current state does not use, for a retention policy to expire once nobody reads them."""
         parents = [f"{self.location}/{name}" for name in self.names()]
-        return sorted(
-            {f"{parent}/{child}" for parent in parents for child in self.files.names(parent)} - self._in_use()
-        )
+        written = {f"{parent}/{child}" for parent in parents for child in self.files.names(parent)}
+        return sorted(written - self._in_use())
 
     def expire_own(self, grace: int) -> None:
         """Remove the folders written through this object that have been out of use for more than ``grace`` commits."""

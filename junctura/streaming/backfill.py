@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from junctura.sources.tables import SCHEMAS, Inputs, ddl
 # What orders the rows of each archive by arrival, as a whole number.
 ARRIVAL = {"node_edits": "batch_no", "way_edits": "batch_no", "search_requests": "unix_micros(received_at)"}
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -21,6 +23,20 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(ddl(SCHEMAS[table])).parquet(folder)
 
 
+def _session_for_state(spark: SparkSession, n_rows: int) -> SparkSession:
+    """A copy of the session with as many shuffle partitions as the cores or, if more, the stream's state needs.
+
+    A stream keeps the number it first started with and, unlike a batch job, cannot merge partitions as it runs.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if spark.conf.isModifiable(key) or key == "spark.checkpoint.dir":
+            session.conf.set(key, value)
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def backfill(
     inputs: Inputs, table: str, inbox: str, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = DELIVERIES
 ) -> None:
@@ -30,9 +46,9 @@ def backfill(
     the one before. A live job that reads the same inbox goes on from there.
     """
     archive, arrival = inputs[table], ARRIVAL[table]
-    first, last = archive.selectExpr(f"min({arrival})", f"max({arrival})").first()
-    writer = job(read_inbox(inputs.spark, inbox, table)).trigger(availableNow=True)
-    if first is None:
+    n_rows, first, last = archive.selectExpr("count(*)", f"min({arrival})", f"max({arrival})").first()
+    writer = job(read_inbox(_session_for_state(inputs.spark, n_rows), inbox, table)).trigger(availableNow=True)
+    if not n_rows:
         return
     borders = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
     for start, stop in zip(borders, borders[1:]):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -55,7 +53,6 @@ def track_cross_streets(
     way_edits: DataFrame, warehouse: Warehouse, street_map: StreetMap, way_edit_nodes: DataFrame
 ) -> DataStreamWriter:
     """Keep the cross streets and a working copy of the ways current, writing only the rows that a batch changes."""
-    spark = warehouse.spark
 
     def stored_map() -> StreetMap:
         return StreetMap(street_map.nodes, warehouse.read("way_nodes"), warehouse.read("way_tags"))
@@ -63,12 +60,12 @@ def track_cross_streets(
     def apply(batch: DataFrame, draft: Draft) -> None:
         before = stored_map()
         changes = edits.way_changes(batch, way_edit_nodes, warehouse.read(WAY_VERSIONS))
-        after = edits.with_way_changes(before, changes)
-        reused = (after.way_nodes, after.way_tags, edits.touched_by_ways(before.way_nodes, changes))
-        _, way_nodes, way_tags, touched = concurrently(
-            spark, lambda: merge_ways(draft, *changes), *(partial(materialize, rows) for rows in reused)
+        touched = materialize(edits.touched_by_ways(before.way_nodes, changes))
+        _, recomputed = concurrently(
+            warehouse.spark,
+            lambda: merge_ways(draft, *changes),
+            lambda: edits.recomputed_pairs(edits.with_way_changes(before, changes), touched),
         )
-        recomputed = edits.recomputed_pairs(StreetMap(street_map.nodes, way_nodes, way_tags), touched)
         differences = materialize(edits.pair_differences(warehouse.read(LIVE_PAIRS), recomputed, touched))
         draft.merge(LIVE_PAIRS, differences.select(*PAIR_KEY), edits.current_pairs(differences))
 

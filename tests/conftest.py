@@ -23,7 +23,7 @@ def spark():
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

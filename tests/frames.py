@@ -10,7 +10,7 @@ from tests.odd_town import START, arrow_table, node_id, place
 
 def frame(spark, schema, rows):
     kind = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array([tuple(row) for row in rows], kind)))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array([tuple(row) for row in rows], kind)), schema)
 
 
 def table(spark, name, rows):

@@ -1,3 +1,4 @@
+import cmath
 import math
 import random
 
@@ -101,6 +102,37 @@ def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed):
     assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
 
 
+def test_turning_shapes_changes_neither_area_nor_outline(spark):
+    """Turning makes edges that coincided or stood upright differ in their last bits, which must leave no slivers."""
+    rng, pivot = random.Random(4), complex(7656000, 686400)
+    angles = [math.pi / 2, math.pi, 1e-11, 1e-8, 1e-5, 0.01, 1.0, math.atan(2)]
+    rows, wanted = [], []
+    for case in range(25):
+        shapes = {number: [r + r[:1] for r in random_rings(rng, (-200.0, -200.0), span=9)] for number in range(6)}
+        measures = Arrangement(shapes).measure(lambda covers: [min(covers) % 3] if covers else []).items()
+        for angle in angles:
+            name, turn = f"{case} by {angle}", cmath.rect(1, angle)
+            wanted += [(name, label, measure.area, measure.perimeter) for label, measure in measures]
+            for number, rings in shapes.items():
+                turned = [[pivot + complex(*point) * turn for point in corners] for corners in rings]
+                rows.append((number, name, [[(z.real, z.imag) for z in corners] for corners in turned]))
+    faces = overlay(frame(spark, SHAPES, rows), apart=["label"]).where("size(covers) > 0")
+    labelled = faces.selectExpr("covers[0].label AS name", "array_min(covers.id) % 3 AS label", "pieces")
+    found = boundaries.measured(dissolve(labelled, ["name", "label"])).where("area > 0.001")
+    assert_same_rows(found.select("name", "label", "area", "perimeter"), wanted)
+
+
+def test_clipping_again_changes_nothing(spark):
+    rng = random.Random(5)
+    polygons = frame(spark, SHAPES, [(n, "", [r + r[:1] for r in random_rings(rng, SITES[2])]) for n in range(40)])
+
+    def clipped(shapes):
+        return materialize(boundaries.sizeable(dissolve(boundaries.clip(shapes, ["id"]).where("in_window"), ["id"])))
+
+    once = clipped(polygons)
+    assert_same_rows(boundaries.measured(clipped(once)), rows_of(boundaries.measured(once)))
+
+
 def test_numeric_and_missing_label_columns(spark):
     rows = [
         ("zip_a", 1, 97201.9, 2913, []),
