@@ -104,15 +104,16 @@ def settled_faces(features: DataFrame, families: Sequence[Family], extent: Corne
 
 
 def sizeable(polygons: DataFrame) -> DataFrame:
-    """The dissolved polygons that are large enough to keep."""
-    return polygons.where(f"{signed_area('geom')} >= {literal(MIN_AREA)}")
+    """The dissolved polygons that are large enough to keep. A portion of a huge one may hold only its holes."""
+    return polygons.where(f"abs({signed_area('geom')}) >= {literal(MIN_AREA)}")
 
 
-def measured(polygons: DataFrame) -> DataFrame:
-    """Dissolved polygons with ``area``, ``perimeter`` and their bounds in place of ``geom``."""
-    return polygons.selectExpr(
-        "* EXCEPT (geom)", f"{signed_area('geom')} AS area", f"{perimeter('geom')} AS perimeter", *bounds("geom")
-    )
+def measured(polygons: DataFrame, *more: str) -> DataFrame:
+    """One row per dissolved polygon with its ``area``, ``perimeter``, bounds and any ``more`` aggregates."""
+    sums = f"sum({signed_area('geom')}) AS area", f"sum({perimeter('geom')}) AS perimeter"
+    extremes = [f"{end}({axis}_{end}) AS {axis}_{end}" for end in ("min", "max") for axis in "xy"]
+    key = [column for column in polygons.columns if column != "geom"]
+    return polygons.selectExpr("*", *bounds("geom")).groupBy(*key).agg(*exprs(*sums, *extremes, *more))
 
 
 def compile_layer(features: DataFrame, family: Family, extent: Corners = SERVICE_EXTENT) -> DataFrame:
@@ -129,14 +130,12 @@ def index_features(features: DataFrame, families: Sequence[Family], extent: Corn
 
 
 def index_layers(layers: Mapping[Family, DataFrame]) -> FaceIndex:
-    """An index of finished layers in the plane. Should polygons overlap, the smallest label wins; NULL counts as ''."""
+    """An index of finished layers in the plane, in which the rings of all rows with one label form one polygon.
+
+    Should polygons overlap, the smallest label wins. NULL counts as ''.
+    """
     parts = [
-        layer.selectExpr(
-            f"{literal(family.name)} AS family",
-            f"coalesce({family.area_column}, '') AS label",
-            "xxhash64(geom) AS id",
-            "geom",
-        )
+        layer.selectExpr(f"{literal(family.name)} AS family", f"coalesce({family.area_column}, '') AS label", "geom")
         for family, layer in layers.items()
     ]
     labels = {f.point_column: f"array_min(filter(covers, c -> c.family = {literal(f.name)}).label)" for f in layers}

@@ -32,8 +32,9 @@ def whole_streets(street_map: StreetMap) -> DataFrame:
     ways = materialize(street_ways(street_map.way_tags).where("is_highway AND name != ''").select("way_id", "name"))
     members = street_map.way_nodes.join(ways, "way_id")
     links = links_by_sharing(members, "way_id", ["node_id", "name"])
+    drawn = ways.join(street_map.way_nodes.select("way_id").distinct(), "way_id")
     return (
-        with_component(ways.join(street_map.way_nodes, "way_id", "left_semi"), "way_id", links, "street_id")
+        with_component(drawn, "way_id", links, "street_id")
         .join(measure_lines(way_segments(members, street_map.nodes), "way_id"), "way_id", "left")
         .groupBy("street_id", "name")
         .agg(*exprs("count(*) AS n_ways", "coalesce(sum(length_ft), 0D) AS length_ft"))
@@ -67,9 +68,7 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
 
     junctions = with_component(located_junctions(pairs), "xstr_id", links, "cluster_id")
     clusters = junctions.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "avg(x) AS x", "avg(y) AS y"))
-    return (
-        junctions.drop("x", "y").join(clusters, "cluster_id").select("xstr_id", "cluster_id", "cluster_size", "x", "y")
-    )
+    return junctions.select("xstr_id", "cluster_id").join(clusters, "cluster_id").select("xstr_id", *clusters.columns)
 
 
 def road_edges(members: DataFrame, nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:

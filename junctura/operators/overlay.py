@@ -18,6 +18,7 @@ from junctura.functions.geometry import POLYGON
 from junctura.functions.sql import exprs, literal
 from junctura.kernels.rings import trace
 from junctura.kernels.sweep import TILE_KEY, sweep
+from junctura.operators.graph import with_component
 from junctura.operators.grid import FANOUT, MAX_SPLITS, column_spans, left_to_right
 from junctura.sources.scratch import materialize, materialize_counted
 from junctura.sources.tables import ddl
@@ -25,6 +26,7 @@ from junctura.sources.tables import ddl
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
 TILE_FT = 26400.0
 VERTICES_PER_TILE = 20_000
+CORNERS_PER_ROW = 2_000_000
 _PAD_FT = 1e-5
 # A trapezoid: its two vertical sides, the heights of its bottom and top there, and the ids of the lines they lie on.
 _PIECE = "x1 double, x2 double, low1 double, low2 double, high1 double, high2 double, low_line long, high_line long"
@@ -112,7 +114,7 @@ def overlay(
 ) -> DataFrame:
     """Cut polygons into faces.
 
-    ``polygons`` has closed rings in ``geom`` and other columns that together identify a row. A face has its tile
+    ``polygons`` has closed rings in ``geom`` and other columns that identify a polygon. A face has its tile
     (``tile_size``, ``tile_x``, ``tile_y``), ``covers`` (those other columns for each polygon covering it, maybe
     none), ``in_window`` (its side of the ring ``window``), its ``area`` and its trapezoids ``pieces``. Polygons that
     differ in the columns ``apart`` do not meet.
@@ -150,11 +152,34 @@ def with_area(polygons: DataFrame, key: Sequence[str]) -> DataFrame:
     return polygons.join(areas, list(key), "left").selectExpr("* EXCEPT (_area)", "coalesce(_area, 0D) AS area")
 
 
-def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
+def _in_portions(corners: DataFrame, key: Sequence[str], corners_per_row: int) -> DataFrame:
+    """Add ``portion``, which is 0 except that an outline with too many corners is dealt out, ring by ring."""
+    corners, n_corners = materialize_counted(corners)
+    oversized = corners.groupBy(*key).count().where(f"count > {corners_per_row}")
+    if n_corners <= corners_per_row or oversized.isEmpty():
+        return corners.selectExpr("*", "0L AS portion")
+
+    columns = ", ".join(key)
+    large = materialize(corners.join(oversized, list(key)).selectExpr("*", f"xxhash64({columns}, line, x) AS corner"))
+
+    def sides(shared: str, order: str) -> DataFrame:
+        """Two corners in a row on a line are joined by a side wherever the steps so far do not cancel."""
+        along = f"OVER (PARTITION BY {columns}, {shared} ORDER BY {order}, corner)"
+        following = large.selectExpr("corner AS a", f"lead(corner) {along} AS b", f"sum(step) {along} AS balance")
+        return following.where("balance != 0").select("a", "b")
+
+    dealt = with_component(large, "corner", sides("line", "x").union(sides("x", "y")), "ring").selectExpr(
+        *corners.columns, f"pmod(xxhash64(ring), ceil(2 * count / {corners_per_row})) AS portion"
+    )
+    return corners.join(oversized, list(key), "left_anti").selectExpr("*", "0L AS portion").unionByName(dealt)
+
+
+def dissolve(faces: DataFrame, key: Sequence[str], corners_per_row: int = CORNERS_PER_ROW) -> DataFrame:
     """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
 
     The bottom of a trapezoid counts +1 along its line and the top -1, so seams and tile borders cancel in a
-    partial aggregation. Only the corners of the final outline, the content of the output row, reach one task.
+    partial aggregation, and only the corners of the final outline are traced. An outline with more corners than
+    a row should hold comes back as several rows, which together have its rings.
     """
     corners = (
         faces.selectExpr(*key, "inline(pieces)")
@@ -169,9 +194,10 @@ def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
         .where("step != 0")
     )
     kinds = dict(faces.dtypes)
-    schema = ddl({**{column: kinds[column] for column in key}, "geom": POLYGON})
-    along_lines = corners.repartition(*key).sortWithinPartitions(*key, "line", "x")
-    return along_lines.mapInArrow(partial(trace, list(key)), schema)
+    schema = ddl({**{column: kinds[column] for column in key}, "portion": "bigint", "geom": POLYGON})
+    row = [*key, "portion"]
+    along_lines = _in_portions(corners, key, corners_per_row).repartition(*row).sortWithinPartitions(*row, "line", "x")
+    return along_lines.mapInArrow(partial(trace, row), schema).drop("portion")
 
 
 def shared_borders(

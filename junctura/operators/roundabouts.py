@@ -79,7 +79,8 @@ def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
     Such a ring is a street itself, and its arms meet it at ordinary junctions.
     """
     named = members_of(chains, tags_with(way_tags, ["name"]))
-    return named.select("line_id").union(_covering_chains(chains.join(named, "line_id", "left_anti"), named))
+    by_own_piece = named.select("line_id").distinct()
+    return by_own_piece.union(_covering_chains(chains.join(by_own_piece, "line_id", "left_anti"), named))
 
 
 def without_named_chains(rows: DataFrame, chains: DataFrame, way_tags: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ def named_memberships(street_map: StreetMap) -> DataFrame:
 
 
 def adjoining_ways(chains: DataFrame, street_map: StreetMap) -> DataFrame:
-    """``line_id`` and ``way_id``, once per node in common, for the named ways holding a node on a chain."""
+    """``line_id`` and ``way_id`` for the named ways holding a node on a chain."""
     on_chains = nodes_on_chains(chains, street_map.nodes)
-    return on_chains.join(named_memberships(street_map), "node_id").select("line_id", "way_id")
+    return on_chains.join(named_memberships(street_map), "node_id").select("line_id", "way_id").distinct()
 
 
 def junction_nodes(chains: DataFrame, street_map: StreetMap) -> DataFrame:

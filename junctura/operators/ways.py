@@ -47,7 +47,9 @@ def way_ends(way_nodes: DataFrame) -> DataFrame:
 def with_way_count(nodes: DataFrame, way_nodes: DataFrame, name: str) -> DataFrame:
     """Add the number of distinct ways that hold ``node_id``, counted once per node however often it is asked for."""
     counts = (
-        way_nodes.join(nodes, "node_id", "left_semi").groupBy("node_id").agg(*exprs("count(DISTINCT way_id) AS _n"))
+        way_nodes.join(nodes.select("node_id").distinct(), "node_id").groupBy("node_id").agg(
+            *exprs("count(DISTINCT way_id) AS _n")
+        )
     )
     return nodes.join(counts, "node_id", "left").selectExpr(*nodes.columns, f"coalesce(_n, 0) AS {name}")
 

@@ -121,7 +121,8 @@ def dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into how many separate parts and holes the features of each layer and label unite."""
     polygons = boundaries.dissolve_labels(boundary_features(Inputs(spark, data_dir)))
     n_parts = f"size(filter(geom, outline -> {signed_area('array(outline)')} > 0))"
-    return polygons.selectExpr("layer", "label", f"{n_parts} AS n_parts", "size(geom) - n_parts AS n_holes")
+    counts = exprs(f"sum({n_parts}) AS n_parts", f"sum(size(geom)) - sum({n_parts}) AS n_holes")
+    return polygons.groupBy("layer", "label").agg(*counts)
 
 
 def dissolve_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -156,7 +157,10 @@ def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str |
     def export(family: Family) -> DataFrame:
         with scratch_scope(), warehouse.commit() as draft:
             folder = draft.replace_folder(f"{family.name}_shapefiles")
-            shapefiles.write_shapefiles(boundaries.compile_layer(boundary_features(inputs, [family]), family), folder)
+            layer = boundaries.compile_layer(boundary_features(inputs, [family]), family)
+            # The format wants holes in one record with their outer ring, even for an area stored in portions.
+            records = layer.groupBy(family.area_column).agg(*exprs("flatten(collect_list(geom)) AS geom"))
+            shapefiles.write_shapefiles(records, folder)
             files = shapefiles.read_file_sets(spark, folder).selectExpr("*", f"'{family.area_column}' AS label_field")
             label = "IF(is_broken, raise_error(problem), label) AS label"
             draft.replace(f"{family.name}_shapes", shapefiles.read_polygons(files).selectExpr(label, "geom"))
@@ -209,5 +213,5 @@ def conflate_boundaries(
     faces = materialize(boundary_cleaning.absorb_slivers(publish(snapped, output, "snapped_boundaries"), tolerance_ft))
     stored = publish(sizeable(overlay.dissolve(faces, key)), output, "conflated_layers")
     gains = faces.groupBy(*key).agg(*exprs("sum(IF(absorbed, area, 0D)) AS absorbed_area"))
-    areas = measured(stored.selectExpr("*", "size(geom) AS n_rings"))
+    areas = measured(stored, "sum(size(geom)) AS n_rings")
     return areas.join(gains, key).select(*key, "area", "perimeter", "n_rings", "absorbed_area")

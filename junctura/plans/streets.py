@@ -77,14 +77,10 @@ def roundabout_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roundabout_way_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted ids, joined by commas, of the named ways that adjoin each roundabout chain."""
+    """The distinct named ways that adjoin each roundabout chain, sorted, one row each."""
     street_map = Inputs(spark, data_dir).street_map()
-    return (
-        roundabouts.adjoining_ways(roundabouts.roundabout_chains(street_map), street_map)
-        .groupBy("line_id")
-        .agg(*exprs("sort_array(collect_set(way_id)) AS ways"))
-        .selectExpr("line_id", "size(ways) AS n_ways", "array_join(CAST(ways AS array<string>), ',') AS way_ids")
-    )
+    ways = roundabouts.adjoining_ways(roundabouts.roundabout_chains(street_map), street_map)
+    return ways.orderBy("line_id", "way_id")
 
 
 def roundabout_arms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -156,8 +156,7 @@ class MapResults(Tables):
         return [(line, f"j{line}", lon, lat) for line, *_, lon, lat in self.line_merge()]
 
     def roundabout_way_sets(self):
-        arms = {line: sorted(self.map.arms(line)) for line in self.map.chains}
-        return [(line, len(ways), ",".join(map(str, ways))) for line, ways in arms.items() if ways]
+        return [(line, way) for line in self.map.chains for way in self.map.arms(line)]
 
     def nodes_on_line(self):
         m = self.map

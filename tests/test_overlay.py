@@ -19,11 +19,15 @@ SHAPES = f"id long, label string, geom {POLYGON}"
 FEATURES = f"layer string, feature_id long, priority int, label string, geom {POLYGON}"
 
 
+def smallest(covers):
+    return min((label for _, label in covers), default=None)
+
+
 def united(spark, rows, **options):
     """Label, number of rings, area and perimeter of the ground on which each label is the smallest."""
     faces = overlay(frame(spark, SHAPES, rows), **options).selectExpr("array_min(covers.label) AS label", "*")
     polygons = dissolve(faces.where("label IS NOT NULL" + " AND in_window" * ("window" in options)), ["label"])
-    return boundaries.measured(polygons.selectExpr("*", "size(geom) AS n")).select("label", "n", "area", "perimeter")
+    return boundaries.measured(polygons, "sum(size(geom)) AS n").select("label", "n", "area", "perimeter")
 
 
 def test_overlapping_squares_give_three_faces(spark):
@@ -87,9 +91,6 @@ def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed):
     index = FaceIndex.of(faces, ["label"])
     assert len(index.tile_sizes) > 1
 
-    def smallest(covers):
-        return min((label for _, label in covers), default=None)
-
     exact, covered = Arrangement(shapes), index.faces.where("label IS NOT NULL")
     measures = exact.measure(lambda covers: {smallest(covers)} - {None}).items()
     assert_same_rows(
@@ -122,6 +123,25 @@ def test_turning_shapes_changes_neither_area_nor_outline(spark):
     assert_same_rows(found.select("name", "label", "area", "perimeter"), wanted)
 
 
+def test_a_huge_outline_is_dealt_out_ring_by_ring(spark):
+    rng = random.Random(6)
+    islands = [box(x, y, x + 30, y + 30) for x in range(1000, 1500, 50) for y in range(0, 500, 50)]
+    shapes = {(n, rng.choice("ab")): [r + r[:1] for r in random_rings(rng, (0.0, 0.0))] for n in range(12)}
+    shapes |= {(20, "a"): islands, (21, "county"): [box(-100, -100, 2000, 700)], (22, "small"): [box(-900, 0, -800, 9)]}
+    faces = overlay(frame(spark, SHAPES, [(*key, rings) for key, rings in shapes.items()])).where("size(covers) > 0")
+    named = faces.selectExpr("array_min(covers.label) AS reg_name", "pieces")
+    layer = materialize(boundaries.sizeable(dissolve(named, ["reg_name"], corners_per_row=60)))
+    n_rows = dict(rows_of(layer.groupBy("reg_name").count()))
+    assert n_rows["a"] > 5 and n_rows["county"] > 5 and n_rows["small"] == 1
+
+    exact = Arrangement(shapes)
+    measures = exact.measure(lambda covers: {smallest(covers)} - {None}).items()
+    assert_same_rows(boundaries.measured(layer), [(label, m.area, m.perimeter, *m.bounds) for label, m in measures])
+    points = [(25.0 * i, 25.0 * j) for i in range(64) for j in range(24)]
+    labelled = label_points(frame(spark, "x double, y double", points), boundaries.index_layers({REGIONS: layer}))
+    assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
+
+
 def test_clipping_again_changes_nothing(spark):
     rng = random.Random(5)
     polygons = frame(spark, SHAPES, [(n, "", [r + r[:1] for r in random_rings(rng, SITES[2])]) for n in range(40)])
