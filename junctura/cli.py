@@ -52,8 +52,14 @@ def _parser() -> argparse.ArgumentParser:
             if option.annotation == "bool":
                 command.add_argument(flag, action="store_true")
             elif option.name != "output":
-                reader = _READERS.get(option.annotation, json.loads)
-                command.add_argument(flag, type=reader, default=option.default, help="default: %(default)s")
+                is_required = option.default is option.empty
+                command.add_argument(
+                    flag,
+                    type=_READERS.get(option.annotation, json.loads),
+                    required=is_required,
+                    default=option.default,
+                    help=None if is_required else "default: %(default)s",
+                )
     return parser
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from junctura.functions.sql import bind, exprs, lookup
+from junctura.functions.sql import bind, exprs, literal, lookup
 from junctura.operators.search import distinct_requests, with_sides
 from junctura.operators.ways import street_ways
-from junctura.rules import RuleBook, abbreviations
+from junctura.rules import RuleBook, abbreviations, keywords
+from junctura.sources.scratch import materialize
 
 SOURCES = ("aliases", "adjoining", "searches")
 
@@ -37,66 +38,86 @@ def _shortens(long: str, short: str) -> str:
     return f"length({short}) <= length({long}) - 2 AND left({short}, 1) = left({long}, 1) AND {found} = length({short})"
 
 
-def _substitutions(texts: DataFrame) -> DataFrame:
-    """The words, or the one phrase, in which two otherwise equal texts differ by abbreviation."""
-
-    def words(text: str) -> str:
-        return rf"regexp_extract_all({text}, '[^\\s.]+', 0)"
-
-    split = bind(texts, p=words("a"), q=words("b")).where("arrays_overlap(p, q)")
-    is_longer = "length(array_join(p, '')) > length(array_join(q, ''))"
-    ordered = bind(split, long=f"IF({is_longer}, p, q)", short=f"IF({is_longer}, q, p)")
-
-    by_word = f"""IF(
-        size(long) = size(short)
-            AND forall(arrays_zip(long, short), w -> w.long = w.short OR ({_shortens("w.long", "w.short")})),
-        transform(long, (word, i) ->
-            struct(word AS str, short[i] AS replacement, i = 0 AS leads, i = size(long) - 1 AS ends)),
-        NULL)"""
-    width = "(size(long) - size(short) + 1)"
-    phrase = f"slice(long, i + 1, {width})"
-    by_initials = f"""IF(
-        size(long) > size(short),
-        transform(short, (word, i) -> IF(
-            word = array_join(transform({phrase}, w -> left(w, 1)), '')
-                AND slice(long, 1, i) = slice(short, 1, i)
-                AND slice(long, i + {width} + 1, size(long)) = slice(short, i + 2, size(short)),
-            struct(array_join({phrase}, ' ') AS str, word AS replacement, false AS leads, false AS ends), NULL)),
-        NULL)"""
-    found = ordered.selectExpr("source", "long AS name", f"inline(coalesce({by_word}, {by_initials}))")
-    return found.where(r"str != replacement AND replacement RLIKE '\\A\\p{L}+\\z'")
+def _garbles(wrong: str, right: str) -> str:
+    """Whether one slip, or letters that changed places, turned a word of some length into another."""
+    same_letters = f"sort_array(split({wrong}, '')) = sort_array(split({right}, ''))"
+    return f"least(length({wrong}), length({right})) >= 4 AND levenshtein({wrong}, {right}) <= 1 + int({same_letters})"
+
+
+def _changed_words(texts: DataFrame, kind: str, explains: str) -> DataFrame:
+    """The differing words of equally long texts, if ``explains`` holds for each such pair ``w.given``, ``w.wanted``."""
+    return (
+        texts.where("size(given) = size(wanted)")
+        .where(f"forall(arrays_zip(given, wanted), w -> w.given = w.wanted OR ({explains}))")
+        .selectExpr("source", "given", f"'{kind}' AS kind", "posexplode(arrays_zip(given, wanted)) AS (place, w)")
+        .selectExpr("* EXCEPT (w)", "w.given AS str", "w.wanted AS replacement")
+        .where("str != replacement")
+    )
+
+
+def _initials(texts: DataFrame) -> DataFrame:
+    """The phrase of a text that an otherwise equal text gives by its initials."""
+    width = "greatest(size(given) - size(wanted) + 1, 1)"
+    rebuilt = f"concat(slice(given, 1, place), array(replacement), slice(given, place + {width} + 1, size(given)))"
+    return (
+        texts.where("size(given) > size(wanted)")
+        .selectExpr("*", "posexplode(wanted) AS (place, replacement)")
+        .selectExpr("*", f"slice(given, place + 1, {width}) AS phrase")
+        .where(f"replacement = array_join(transform(phrase, word -> left(word, 1)), '') AND {rebuilt} = wanted")
+        .selectExpr("source", "given", "'initials' AS kind", "place", "array_join(phrase, ' ') AS str", "replacement")
+    )
+
+
+def _substitutions(texts: DataFrame, book: RuleBook) -> DataFrame:
+    """What turns one text of a pair into the other: short forms, initials, or the correction of a keyword."""
+    words = {end: rf"regexp_extract_all({text}, '[^\\s.]+', 0)" for end, text in (("p", "a"), ("q", "b"))}
+    both_ways = materialize(
+        bind(texts, **words).where("arrays_overlap(p, q)").selectExpr(
+            "source", "stack(2, p, q, q, p) AS (given, wanted)"
+        )
+    )
+    known = f"CAST({literal(list(keywords(book.types + book.directions)))} AS array<string>)"
+    corrects = f"array_contains({known}, w.wanted) AND NOT array_contains({known}, w.given)"
+    return (
+        _changed_words(both_ways, "short form", _shortens("w.given", "w.wanted"))
+        .union(_changed_words(both_ways, "misspelling", f"{corrects} AND {_garbles('w.given', 'w.wanted')}"))
+        .union(_initials(both_ways))
+        .where(r"replacement RLIKE '\\A\\p{L}+\\z'")
+    )
 
 
 def propose_rules(texts: DataFrame, book: RuleBook, min_names: int) -> DataFrame:
     """The substitutions seen in at least ``min_names`` different names, as rows for the rule table.
 
-    ``confidence`` is the replacement's share among all seen for the text. ``is_known`` says that the rule book
-    already treats both alike, so the other rows are the new ones.
+    ``confidence`` is the replacement's share among all of its kind seen for the text. ``is_known`` says that the
+    rule book already treats both alike, so the other rows are the new ones.
     """
     forms = {
-        form: {"rule_set": rule.rule_set, "short": rule.replacement.lower()}
+        form: {"rule_set": rule.rule_set, "short": rule.replacement}
         for rules in (book.rewrites, book.directions, book.types)
         for form, rule in abbreviations(rules).items()
     }
     entry = "struct<rule_set: string, short: string>"
-    flags = {"leads": "leads", "ends": "ends", **{source: f"source = '{source}'" for source in SOURCES}}
+    flags = {"leads": "place = 0", "ends": "place = size(given) - 1", **{s: f"source = '{s}'" for s in SOURCES}}
     seen = (
-        _substitutions(texts)
-        .groupBy("str", "replacement", "name")
+        _substitutions(texts, book)
+        .groupBy("kind", "str", "replacement", "given")
         .agg(*exprs(*(f"bool_or({test}) AS {flag}" for flag, test in flags.items())))
-        .groupBy("str", "replacement")
+        .groupBy("kind", "str", "replacement")
         .agg(*exprs("count(*) AS n_names", *(f"count_if({flag}) AS n_{flag}" for flag in flags)))
-        .selectExpr("*", "n_names / sum(n_names) OVER (PARTITION BY str) AS confidence")
+        .selectExpr("*", "n_names / sum(n_names) OVER (PARTITION BY kind, str) AS confidence")
         .where(f"n_names >= {min_names}")
     )
     by_place = """CASE WHEN 2 * n_ends > n_names THEN 'type'
         WHEN 2 * n_leads > n_names AND length(replacement) <= 2 THEN 'direction' ELSE 'rewrite' END"""
-    return bind(seen, long=lookup(forms, entry, "str"), short=lookup(forms, entry, "replacement")).selectExpr(
-        f"coalesce(long.rule_set, short.rule_set, {by_place}) AS rule_set",
+    capitalised = "IF(rule_set = 'direction' OR kind = 'initials', upper(replacement), initcap(replacement))"
+    return bind(seen, old=lookup(forms, entry, "str"), new=lookup(forms, entry, "replacement")).selectExpr(
+        f"IF(kind = 'initials', 'rewrite', coalesce(old.rule_set, new.rule_set, {by_place})) AS rule_set",
         "initcap(str) AS str",
-        "IF(rule_set = 'direction' OR contains(str, ' '), upper(replacement), initcap(replacement)) AS replacement",
+        f"coalesce(new.short, {capitalised}) AS replacement",
+        "kind",
         "n_names",
         *(f"n_{source}" for source in SOURCES),
         "confidence",
-        "coalesce(long.short = short.short, false) AS is_known",
+        "coalesce(old.short = new.short, false) AS is_known",
     )

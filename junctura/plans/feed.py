@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from junctura.config import EXTENT_MARGIN, SERVICE_BOX, Box
 from junctura.functions.sql import exprs
 from junctura.operators import export
 from junctura.operators.export import EXPORT_COLUMNS, PLACE_COLUMNS, to_search_schema, with_flat_point, with_row_numbers
@@ -23,10 +24,10 @@ from junctura.sources.warehouse import Warehouse
 
 
 def intersection_feed(
-    spark: SparkSession, data_dir: str, output: str | None = None, reuse_layers: bool = False
+    spark: SparkSession, data_dir: str, output: str | None = None, reuse_layers: bool = False, box: Box = SERVICE_BOX
 ) -> DataFrame:
     """The whole run, from map tables, name rules and boundary layers to the export. A stopped run is resumed."""
-    return with_flat_point(FeedRun(spark, data_dir, output, reuse_layers).run())
+    return with_flat_point(FeedRun(spark, data_dir, output, reuse_layers, box.extent(EXTENT_MARGIN)).run())
 
 
 def export_projection(spark: SparkSession, data_dir: str) -> DataFrame:

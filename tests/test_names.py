@@ -2,6 +2,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from junctura.learning.abbreviations import propose_rules
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import grammar_keywords, name_dictionary
 from junctura.rules import MAX_RULES, Rule, RuleBook
@@ -116,6 +117,30 @@ def test_keywords_in_order_of_appearance(spark, expected):
     assert_same_rows(grammar_keywords(table(spark, "name_rules", standard_rules())), expected.grammar_keywords())
 
 
+def test_rules_are_learned_from_two_spellings_of_a_name(spark):
+    spellings = [
+        ("aliases", "inner {} crescent", "in {} cres."),
+        ("adjoining", "{} steret", "{} street"),
+        ("searches", "{} pr loop", "{} park ride loop"),
+        ("aliases", "{} st", "{} street"),
+        ("adjoining", "{} road", "{} court"),
+        ("searches", "{} lame", "{} lane"),
+    ]
+    rows = [(source, a.format(name), b.format(name)) for source, a, b in spellings for name in ("elm", "oak")]
+    texts = frame(spark, "source string, a string, b string", [*rows, ("aliases", "ash gardens", "ash gdns")])
+    proposed = propose_rules(texts, RuleBook.of([Rule(1, "type", "Street", "St")]), min_names=2)
+    assert_same_rows(
+        proposed.select("rule_set", "str", "replacement", "kind", "is_known"),
+        [
+            ("direction", "Inner", "IN", "short form", False),
+            ("type", "Crescent", "Cres", "short form", False),
+            ("type", "Steret", "St", "misspelling", False),
+            ("rewrite", "Park Ride", "PR", "initials", False),
+            ("type", "Street", "St", "short form", True),
+        ],
+    )
+
+
 def test_oversized_rule_table_is_refused(spark):
     rules = table(spark, "name_rules", [Rule(number, "type", "a", "b") for number in range(MAX_RULES + 1)])
     with pytest.raises(ValueError, match="name rules"):

@@ -125,8 +125,8 @@ def test_missing_zip_codes(results, truth):
 
 @pytest.mark.runs("learn_abbreviations")
 def test_learned_abbreviations_agree_with_the_rules(results):
-    """The rule table only marks proposals as known; it has no part in finding them."""
-    table, _ = results("learn_abbreviations")
+    """The rule table only marks short forms as known; it has no part in finding them."""
+    table = results("learn_abbreviations")[0].filter(pc.field("kind") == "short form")
     assert {("type", "Street", "St"), ("direction", "Southwest", "SW")} <= {row[:3] for row in rows_of(table)}
     assert pc.mean(table["is_known"]).as_py() >= 0.8
 
