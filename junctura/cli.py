@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from junctura import plans
 from junctura.config import Box
 from junctura.session import build_session
-from junctura.sources.tables import publish
+from junctura.sources.warehouse import publish
 
 # How the text of an option becomes a value, by the annotation of its parameter. Anything else is read as JSON.
 _READERS: dict[str, Callable[[str], object]] = {
@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a job and show its first rows. The result of a job that stores nothing itself goes to ``<output>/<job>``."""
+    """Run a job and show its first rows. A job that stores nothing itself has its result stored under its name."""
     options = vars(_parser().parse_args(argv))
     name, folder = options.pop("job"), options.pop("input")
     job = jobs()[name]

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame
 
 from junctura.config import Corners
 from junctura.functions.geometry import POLYGON
-from junctura.functions.sql import exprs, literal
+from junctura.functions.sql import ddl, exprs, literal
 from junctura.kernels.rings import trace
 from junctura.kernels.sweep import TILE_KEY, sweep
 from junctura.operators.graph import with_component
 from junctura.operators.grid import FANOUT, MAX_SPLITS, column_spans, left_to_right
 from junctura.sources.scratch import materialize, materialize_counted
-from junctura.sources.tables import ddl
 
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
 TILE_FT = 26400.0

@@ -17,8 +17,8 @@ from junctura.plans.common import boundary_features, boundary_index, boundary_so
 from junctura.session import concurrently
 from junctura.sources import shapefiles
 from junctura.sources.scratch import materialize, output_folder, scratch_scope
-from junctura.sources.tables import Inputs, publish
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.tables import Inputs
+from junctura.sources.warehouse import Warehouse, publish
 
 _SIZEABLE = f"area >= {literal(MIN_AREA)}"
 

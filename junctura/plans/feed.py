@@ -19,8 +19,8 @@ from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, STAGES, FeedRun, sto
 from junctura.session import concurrently
 from junctura.sources import shapefiles, snapshots
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, StreetMap, publish
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.tables import Inputs, StreetMap
+from junctura.sources.warehouse import Warehouse, publish
 
 
 def intersection_feed(
@@ -64,19 +64,10 @@ def _export_of(labelled: DataFrame) -> DataFrame:
     return with_row_numbers(to_search_schema(labelled))[0].selectExpr(*EXPORT_COLUMNS)
 
 
-def _current_export(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(inputs))
-
-
 def table_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the plain Parquet folder ``intersections``, for readers that want a fixed path.
-
-    It holds the stored export or, if there is none, one built from the inputs.
-    """
-    warehouse = Warehouse(spark, output)
+    """Replace the table ``intersections`` with the export, built in one go without storing its stages."""
     with scratch_scope():
-        table = _current_export(Inputs(spark, data_dir), warehouse)
-        return with_flat_point(publish(table, warehouse.location, "intersections"))
+        return with_flat_point(publish(_export_of(labelled_pairs(Inputs(spark, data_dir))), output, "intersections"))
 
 
 def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,7 +77,7 @@ def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = No
     """
     warehouse = Warehouse(spark, output)
     with scratch_scope(), warehouse.commit() as draft:
-        table = _current_export(Inputs(spark, data_dir), warehouse)
+        table = warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(Inputs(spark, data_dir)))
         folder = draft.replace_folder("intersection_shapefiles")
         shapefiles.write_shapefiles(table, folder)
     return with_flat_point(shapefiles.read_points(shapefiles.read_file_sets(spark, folder), dict(table.dtypes[1:])))

@@ -10,8 +10,8 @@ from junctura.learning.evaluation import accuracy_report, save_and_reload
 from junctura.plans.common import labelled_pairs, named_pairs, plain_pairs, rule_book
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize, materialize_measured, scratch_scope
-from junctura.sources.tables import Inputs, publish
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.tables import Inputs
+from junctura.sources.warehouse import Warehouse, publish
 
 
 def _store(warehouse: Warehouse, name: str, predictions: DataFrame, *compared: str) -> DataFrame:

@@ -9,8 +9,8 @@ from junctura.operators.junctions import PAIR_KEY, cross_streets
 from junctura.plans.common import CROSS_STREETS, rule_book, stored_cross_streets
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, publish
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.tables import Inputs
+from junctura.sources.warehouse import Warehouse, publish
 
 
 def _names_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleBook]:

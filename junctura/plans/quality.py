@@ -9,7 +9,8 @@ from junctura.operators import map_checks, pair_reports
 from junctura.operators.junctions import cross_streets
 from junctura.plans.common import labelled_pairs, named_pairs
 from junctura.sources.scratch import materialize
-from junctura.sources.tables import Inputs, publish
+from junctura.sources.tables import Inputs
+from junctura.sources.warehouse import publish
 
 
 def osm_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,8 @@ from junctura.operators.ways import members_of, named_highways
 from junctura.plans.common import labelled_pairs, named_pairs, rule_book
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, StreetMap, publish
+from junctura.sources.tables import Inputs, StreetMap
+from junctura.sources.warehouse import Warehouse
 
 
 def street_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,11 @@ def street_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def junction_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace a folder of JSON lines with one search document per junction, naming all its streets."""
-    with scratch_scope():
+    with scratch_scope(), Warehouse(spark, output).commit() as draft:
         documents = pair_reports.search_documents(labelled_pairs(Inputs(spark, data_dir)))
-        return publish(documents, output, "junction_documents", "json")
+        folder = draft.replace_folder("junction_documents")
+        documents.write.json(folder)
+    return spark.read.schema(documents.schema).json(folder)
 
 
 def autocomplete_prefixes(spark: SparkSession, data_dir: str, max_prefix: int = 6, top: int = 5) -> DataFrame:

@@ -11,8 +11,8 @@ from junctura.operators.ordering import cluster_spatially, in_order
 from junctura.operators.ways import members_of, named_highways, summarize_ways, with_way_count
 from junctura.plans.common import CROSS_STREETS, rebuild_cross_streets, stored_cross_streets
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, publish
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.tables import Inputs
+from junctura.sources.warehouse import Warehouse, publish
 
 
 def tag_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from junctura.config import FAMILIES, Family
 from junctura.functions.geometry import POINT, POLYGON
 from junctura.functions.projection import PLANE_WKT
-from junctura.functions.sql import lookup
+from junctura.functions.sql import ddl, lookup
 from junctura.kernels import shapefile
 from junctura.sources.files import Files
 from junctura.sources.scratch import materialize
-from junctura.sources.tables import SchemaError, ddl
+from junctura.sources.tables import SchemaError
 
 # Far below the format's limit of 2 GB, since a task holds a whole file set in memory.
 FILE_BYTES = 512 * 2**20

@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.functions.geometry import POINT, POLYGON
-from junctura.functions.sql import exprs, literal
+from junctura.functions.sql import ddl, exprs, literal
 from junctura.session import concurrently
-from junctura.sources.scratch import output_folder
+from junctura.sources.warehouse import Warehouse
 
 _EDIT = {"version_no": "int", "edit_kind": "string", "tstamp": "timestamp", "batch_no": "int"}
 _FEATURE = {"feature_id": "bigint", "layer": "string"}
@@ -73,9 +73,9 @@ class StreetMap(NamedTuple):
     way_tags: DataFrame
 
 
-def ddl(columns: dict[str, str]) -> str:
-    """A schema in the text form that readers accept."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+def as_input(table: str) -> str:
+    """The name under which a loading job stores a table for other jobs to read."""
+    return f"inputs/{table}"
 
 
 def require_columns(rows: DataFrame, columns: dict[str, str], table: str) -> DataFrame:
@@ -92,15 +92,20 @@ def require_columns(rows: DataFrame, columns: dict[str, str], table: str) -> Dat
 
 
 class Inputs:
-    """The tables ``<folder>/<name>.parquet``, each checked on first use and read with its declared schema."""
+    """The input tables of a folder, each checked on first use and read with its declared schema.
+
+    A table is ``<folder>/<name>.parquet`` unless a loading job has stored one of that name there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._stored = Warehouse(spark, folder)
         self._tables: dict[str, DataFrame] = {}
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        if as_input(name) in self._stored:
+            return self._stored.folder(as_input(name))
+        return f"{self._stored.location}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -125,11 +130,3 @@ class Inputs:
         ]
         files = reduce(DataFrame.union, listings)
         return dict(files.groupBy("name").agg(*exprs("bit_xor(xxhash64(path, length, modificationTime))")).collect())
-
-
-def publish(rows: DataFrame, output: str | None, name: str, file_format: str = "parquet") -> DataFrame:
-    """Write the rows as the result table ``<output>/<name>``, in place of an earlier result, and read them back."""
-    spark = rows.sparkSession
-    path = f"{output_folder(spark, output)}/{name}"
-    rows.write.format(file_format).mode("overwrite").save(path)
-    return spark.read.format(file_format).schema(rows.schema).load(path)

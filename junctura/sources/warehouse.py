@@ -1,4 +1,4 @@
-"""Parquet tables that jobs update while others read them.
+"""Result tables that jobs replace and update while others read them.
 
 Data is only ever written to new folders. A commit then adds one small file that says which folders make up each
 table, so several tables change together and a job that stops leaves the previous state readable. A merge writes
@@ -17,10 +17,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from junctura.functions.sql import ddl
 from junctura.session import concurrently
 from junctura.sources.files import Files, OwnFolder
 from junctura.sources.scratch import output_folder
-from junctura.sources.tables import ddl
 
 # Readers apply each pending merge with an anti join; beyond this many, the table is rewritten.
 MAX_PENDING_MERGES = 4
@@ -184,6 +184,11 @@ class Draft:
             folder.remove()
 
 
+def publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Replace one table at an output location and read it back."""
+    return Warehouse(rows.sparkSession, output).replace(name, rows)
+
+
 def _replace_keys(stored: DataFrame, stale_keys: DataFrame, rows: DataFrame) -> DataFrame:
     kept = stored.join(stale_keys, stale_keys.columns, "left_anti")
     return kept.unionByName(rows, allowMissingColumns=True).selectExpr(*stored.columns)

@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from junctura.functions.sql import ddl
 from junctura.sources.files import Files
-from junctura.sources.tables import SCHEMAS, Inputs, ddl
+from junctura.sources.tables import SCHEMAS, Inputs
 
 # What orders the rows of each archive by arrival, as a whole number.
 ARRIVAL = {"node_edits": "batch_no", "way_edits": "batch_no", "search_requests": "unix_micros(received_at)"}

@@ -8,8 +8,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from junctura.functions.sql import ddl
 from junctura.sources.scratch import materialize_counted, scratch_scope
-from junctura.sources.tables import ddl
 from junctura.sources.warehouse import Draft, Warehouse
 
 # A reader has this many batches to finish with a version before a running stream removes it.
