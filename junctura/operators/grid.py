@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from junctura.functions.geometry import distance, is_finite, nearest_fraction, segments_cross
 from junctura.functions.sql import exprs, literal
-from junctura.sources.scratch import materialize, materialize_counted
+from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 SEGMENT = ("x1", "y1", "x2", "y2")
 CELL = ["cell_x", "cell_y"]
@@ -19,6 +19,8 @@ TIE_FT = 1e-6
 # A crowded cell is cut into this many columns and rows, at most this many times over.
 FANOUT = 4
 MAX_SPLITS = 6
+# No real segment is this many feet long, but one misplaced node can make a segment thousands of times longer.
+OVERLONG_FT = 1e6
 
 
 def left_to_right(segments: DataFrame) -> DataFrame:
@@ -105,6 +107,27 @@ def within(points: DataFrame, segments: DataFrame, radius: float, min_cell_ft: f
     )
 
 
+def _within_sight(points: DataFrame, segments: DataFrame, radius: float) -> DataFrame:
+    """Store the segments, keeping of overlong ones only the pieces that pass anywhere near a point."""
+    length = distance("x2 - x1", "y2 - y1")
+    is_overlong = f"{length} > {literal(OVERLONG_FT)}"
+    segments, measured = materialize_measured(segments, f"count_if({is_overlong}) AS overlong")
+    if not measured["overlong"]:
+        return segments
+    piece_ft = max(OVERLONG_FT / 10, radius)
+    ends = [f"{a}1 * (1 - t{end}) + {a}2 * t{end} AS {a}{end}" for end in (1, 2) for a in "xy"]
+    pieces = (
+        segments.where(is_overlong)
+        .selectExpr("*", f"ceil({length} / {literal(piece_ft)}) AS n_pieces")
+        .selectExpr("*", "explode(sequence(1, n_pieces)) AS piece_no")
+        .selectExpr("* EXCEPT (n_pieces, piece_no)", "(piece_no - 1) / n_pieces AS t1", "piece_no / n_pieces AS t2")
+        .selectExpr("* EXCEPT (x1, y1, x2, y2, t1, t2)", *ends)
+    )
+    in_sight = point_cells(points, piece_ft, piece_ft + radius).select(*CELL).distinct()
+    seen = point_cells(pieces, piece_ft, x="x1", y="y1").join(in_sight, CELL, "left_semi").drop(*CELL)
+    return segments.where(f"NOT {is_overlong}").unionByName(materialize(seen))
+
+
 def nearest(
     points: DataFrame, segments: DataFrame, radii: Sequence[float], prefer: Sequence[str], allowed: str = "true"
 ) -> DataFrame:
@@ -115,14 +138,14 @@ def nearest(
     """
     key = points.columns
     per_point = f"PARTITION BY {', '.join(key)}"
-    answers = []
+    segments, answers = _within_sight(points, segments, radii[-1]), []
     for radius in radii:
         found = (
             within(points, segments, radius)
             .where(allowed)
             .selectExpr("*", f"min(distance) OVER ({per_point}) AS _least")
             .where(f"distance <= _least + {literal(TIE_FT)}")
-            .selectExpr("*", f"row_number() OVER ({per_point} ORDER BY {', '.join(prefer)}) AS _rank")
+            .selectExpr("*", f"row_number() OVER ({per_point} ORDER BY {', '.join(prefer)}, distance) AS _rank")
             .where("_rank = 1")
         )
         if radius != radii[-1]:

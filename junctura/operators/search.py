@@ -133,14 +133,13 @@ def _widening(radius: float) -> list[float]:
 def nearest_intersections(points: DataFrame, pairs: DataFrame, radius_ft: float) -> DataFrame:
     """Add the nearest junction within the radius, its first name pair and ``distance_ft``; NULL if there is none."""
     spots = pairs.groupBy("x", "y").agg(*exprs("min(struct(xstr_id, street_1, street_2)) AS first"))
-    targets = materialize(as_segments(spots))
-    found = nearest(distinct_positions(points), targets, _widening(radius_ft), ["first.xstr_id"])
+    found = nearest(distinct_positions(points), as_segments(spots), _widening(radius_ft), ["first.xstr_id"])
     return points.join(found.selectExpr("x", "y", "first.*", "round(distance, 2) AS distance_ft"), ["x", "y"], "left")
 
 
 def snap_points(points: DataFrame, segments: DataFrame, radius_ft: float) -> DataFrame:
     """Add the nearest way within the radius, ``distance_ft`` and the point ``snap_x, snap_y`` on it, or NULLs."""
-    targets = materialize(segments.groupBy(*SEGMENT).agg(*exprs("min(struct(way_id, sequence_id)) AS first")))
+    targets = segments.groupBy(*SEGMENT).agg(*exprs("min(struct(way_id, sequence_id)) AS first"))
     found = nearest(distinct_positions(points), targets, _widening(radius_ft), ["first"]).selectExpr(
         "x", "y", "first.way_id", "round(distance, 2) AS distance_ft", "near_x AS snap_x", "near_y AS snap_y"
     )
