@@ -10,6 +10,7 @@ from junctura.functions.sql import exprs, literal
 from junctura.learning.evaluation import is_held_out
 from junctura.operators.grid import as_segments, distinct_positions, nearest, within
 from junctura.operators.roundabouts import ID_PREFIX
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_measured
 
 VOTE_RADIUS_FT = 150.0
@@ -44,14 +45,13 @@ def _coarse_guesses(spots: DataFrame, known: DataFrame) -> DataFrame:
         .agg(*exprs("min(struct(-n, code, x, y)) AS c"))
     )
     around = [{"dx": dx, "dy": dy} for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
-    return (
+    probes = (
         spots.selectExpr("*", sizes)
         .selectExpr("*", f"inline({literal(around)})")
         .selectExpr("x", "y", "size", "floor(x / size) + dx AS cell_x", "floor(y / size) + dy AS cell_y")
-        .join(centres.hint("merge"), cell)
-        .groupBy("x", "y")
-        .agg(*exprs(f"min_by(c.code, struct({distance('x - c.x', 'y - c.y')}, c.code)) AS guessed"))
     )
+    guessed = f"min_by(c.code, struct({distance('x - c.x', 'y - c.y')}, c.code)) AS guessed"
+    return join_spread(probes.hint("merge"), centres, cell).groupBy("x", "y").agg(*exprs(guessed))
 
 
 def infer_zip_codes(junctions: DataFrame) -> DataFrame:

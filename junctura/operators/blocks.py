@@ -10,6 +10,7 @@ from junctura.functions.sql import exprs, literal
 from junctura.operators.junctions import shared_nodes
 from junctura.operators.lines import located_nodes
 from junctura.operators.ordering import with_previous, with_running_total
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import members_of, way_ends
 from junctura.sources.scratch import materialize
 
@@ -19,12 +20,10 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def cut_into_blocks(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Cut the given ways at their ends and at the nodes that they share. A cut belongs to the blocks on both sides."""
     opens = "sequence_id != last_place AND (sequence_id = first_place OR n_memberships IS NOT NULL)"
-    marked = materialize(
-        way_nodes.join(members_of(way_ends(way_nodes).where("n_members > 1"), ways), "way_id")
-        .join(shared_nodes(members_of(way_nodes, ways)), "node_id", "left")
-        .join(PLANE.project(located_nodes(nodes)), "node_id", "left")
-        .selectExpr("way_id", "sequence_id", "node_id", "x", "y", f"int({opens}) AS opens")
-    )
+    members = join_spread(way_nodes, members_of(way_ends(way_nodes).where("n_members > 1"), ways), "way_id")
+    places = shared_nodes(members_of(way_nodes, ways)).join(located_nodes(nodes), "node_id", "full")
+    placed = PLANE.project(join_spread(members, places, "node_id", "left"))
+    marked = materialize(placed.selectExpr("way_id", "sequence_id", "node_id", "x", "y", f"int({opens}) AS opens"))
     counted = materialize(with_running_total(marked, "way_id", "sequence_id", "opens"))
     rows = counted.selectExpr(
         "way_id", "explode(sequence(running_total - opens, running_total)) AS block_no", "sequence_id", "node_id"

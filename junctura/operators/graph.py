@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs, literal
 from junctura.kernels.graph import contract, mark_border_edges, relax
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 LINKS_PER_TASK = 1_000_000
@@ -60,7 +61,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         )
     labels = materialize(labels)
     smallest = labels.groupBy("component").agg(*exprs("min(vertex) AS smallest"))
-    return labels.join(smallest, "component").selectExpr("vertex", "smallest AS component")
+    return join_spread(labels, smallest, "component").selectExpr("vertex", "smallest AS component")
 
 
 def with_component(rows: DataFrame, vertex: str, links: DataFrame, name: str) -> DataFrame:
@@ -74,7 +75,7 @@ def with_component(rows: DataFrame, vertex: str, links: DataFrame, name: str) ->
 def links_by_sharing(members: DataFrame, vertex: str, shared: Sequence[str]) -> DataFrame:
     """Link the vertices that have equal ``shared`` columns: each to its group's smallest, not all to all."""
     hubs = members.groupBy(*shared).agg(*exprs(f"min({vertex}) AS a", f"max({vertex}) AS last")).where("a != last")
-    return members.join(hubs, list(shared)).where(f"a != {vertex}").selectExpr("a", f"{vertex} AS b").distinct()
+    return join_spread(members, hubs, shared).where(f"a != {vertex}").selectExpr("a", f"{vertex} AS b").distinct()
 
 
 def _gather_borders(edges: DataFrame, sources: DataFrame, edges_per_block: int) -> DataFrame:
@@ -152,7 +153,7 @@ def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
     score = f"{literal((1 - damping) / max(n, 1))} + {literal(damping)} * sum(score / degree) AS score"
     for step in range(1, steps + 1):
         # Arcs run both ways, so counting a vertex's incoming shares gives its degree without another join.
-        scores = arcs.join(scores, "a").groupBy(*exprs("b AS a")).agg(*exprs(score, "count(*) AS degree"))
+        scores = join_spread(arcs, scores, "a").groupBy(*exprs("b AS a")).agg(*exprs(score, "count(*) AS degree"))
         if step % STEPS_BETWEEN_WRITES == 0 and step < steps:
             scores = materialize(scores)
     return scores.selectExpr("a AS vertex", "degree", "score")

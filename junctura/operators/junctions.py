@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import members_of, street_ways
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
@@ -33,8 +34,7 @@ def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> Da
     junctions = shared_nodes(members_of(way_nodes, ways.where("is_highway AND is_named"))).select("node_id")
     places = nodes.selectExpr("id AS node_id", "geom.x AS lon", "geom.y AS lat").join(junctions, "node_id")
     return (
-        members_of(way_nodes, ways)
-        .join(places, "node_id")
+        join_spread(members_of(way_nodes, ways), places, "node_id")
         .join(ways, "way_id")
         .selectExpr("string(node_id) AS xstr_id", *_JUNCTION_WAY[1:])
     )

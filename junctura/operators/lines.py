@@ -9,6 +9,7 @@ from junctura.functions.projection import PLANE, is_located
 from junctura.functions.sql import exprs
 from junctura.operators.graph import with_component
 from junctura.operators.ordering import with_previous
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_measured
 
 SEGMENT_LENGTH = distance("x2 - x1", "y2 - y1")
@@ -140,7 +141,7 @@ def order_chains(chains: DataFrame) -> DataFrame:
     )
     rings = walks.groupBy("line_id").agg(*exprs("count(ahead) = count(*) AS is_ring"))
     at_opening = "is_ring AND ((ahead.way_id = line_id AND ahead.forward) OR (way_id = line_id AND NOT forward))"
-    walks = walks.join(rings, "line_id").selectExpr(
+    walks = join_spread(walks, rings, "line_id").selectExpr(
         "struct(way_id, forward) AS walk",
         f"IF({at_opening}, NULL, ahead) AS ahead",
         "struct(way_id, forward) AS reached",
@@ -161,7 +162,7 @@ def order_chains(chains: DataFrame) -> DataFrame:
         *exprs("min_by(n_pieces, reached) AS piece_no", "min_by(walk.forward, reached) AS reversed")
     )
     ends = {"x1": "x2", "y1": "y2", "x2": "x1", "y2": "y1"}
-    return chains.join(places, "way_id").selectExpr(
+    return join_spread(chains, places, "way_id").selectExpr(
         "line_id",
         "piece_no",
         "IF(reversed, -1L, 1L) * sequence_id AS step_no",

@@ -11,6 +11,7 @@ from junctura.config import MIN_AREA
 from junctura.functions.sql import exprs, literal
 from junctura.operators.grid import FANOUT, distinct_positions
 from junctura.operators.overlay import TILE_FT
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize_measured
 
 # A point is compared with the trapezoids in one narrow upright strip of its tile.
@@ -89,7 +90,7 @@ def label_points(points: DataFrame, index: FaceIndex) -> DataFrame:
     points = points.drop(*index.labels)
     agreed = [f"IF(count({c}) = count(*) AND min({c}) = max({c}), min({c}), NULL) AS {c}" for c in index.labels]
     labels = index.touching(distinct_positions(points)).groupBy("x", "y").agg(*exprs(*agreed))
-    return points.join(labels, ["x", "y"], "left").selectExpr(*points.columns, *index.labels)
+    return join_spread(points, labels, ["x", "y"], "left").selectExpr(*points.columns, *index.labels)
 
 
 def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: float) -> DataFrame:
@@ -108,7 +109,7 @@ def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: floa
         .groupBy(*exprs("x AS _x", "y AS _y"))
         .agg(*exprs(*(f"min({label}) AS {label}" for label in index.labels)))
     )
-    return snapped.join(labels, ["_x", "_y"], "left").drop("_x", "_y")
+    return join_spread(snapped, labels, ["_x", "_y"], "left").drop("_x", "_y")
 
 
 def shapes_at_points(points: DataFrame, index: FaceIndex) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from junctura.functions.sql import bind, exprs, literal
 from junctura.operators.graph import connected_components, links_by_sharing
 from junctura.operators.names import IS_FAULTY, normalize, raw_names
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import way_names, ways_per_name
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize
@@ -47,7 +48,7 @@ def untyped_last_words(way_tags: DataFrame, book: RuleBook) -> DataFrame:
     counts = exprs(
         "count(DISTINCT raw_name) AS n_names", "count(DISTINCT way_id) AS n_ways", "min(raw_name) AS example"
     )
-    return way_names(way_tags).join(words, "raw_name").groupBy("word").agg(*counts)
+    return join_spread(way_names(way_tags), words, "raw_name").groupBy("word").agg(*counts)
 
 
 def colliding_spellings(way_tags: DataFrame, book: RuleBook) -> DataFrame:
@@ -57,7 +58,7 @@ def colliding_spellings(way_tags: DataFrame, book: RuleBook) -> DataFrame:
     groups = spellings.groupBy("label_key").agg(
         *exprs("count(*) AS n_spellings", "min_by(raw_name, struct(-n_ways, raw_name)) AS main_spelling")
     )
-    return spellings.join(groups.where("n_spellings > 1"), "label_key").select(
+    return join_spread(spellings, groups.where("n_spellings > 1"), "label_key").select(
         "raw_name", "label_key", "n_spellings", "n_ways", "main_spelling"
     )
 
@@ -82,7 +83,7 @@ def _direct_aliases(carried: DataFrame) -> DataFrame:
     )
     aliases = carried.selectExpr("way_id", "raw_name AS other")
     elsewhere = (
-        carried.join(main, "raw_name")
+        join_spread(carried, main, "raw_name")
         .where("way_id != main_way")
         .join(aliases, "way_id")
         .select("raw_name", "main_way", "other")
@@ -99,11 +100,12 @@ def _direct_aliases(carried: DataFrame) -> DataFrame:
 def group_aliases(way_tags: DataFrame) -> DataFrame:
     """The names that share a way with another, grouped over any number of such steps."""
     names = way_names(way_tags).distinct()
-    carried = materialize(names.join(names.groupBy("way_id").agg(*exprs("count(*) AS n")).where("n > 1"), "way_id"))
+    counts = names.groupBy("way_id").agg(*exprs("count(*) AS n"))
+    carried = materialize(join_spread(names, counts.where("n > 1"), "way_id"))
     members = connected_components(links_by_sharing(carried, "raw_name", ["way_id"])).toDF("name", "group_name")
     sizes = members.groupBy("group_name").agg(*exprs("count(*) AS group_size"))
     return (
-        members.join(sizes, "group_name")
+        join_spread(members, sizes, "group_name")
         .join(_direct_aliases(carried), "name")
         .select("name", "group_name", "group_size", "n_direct")
     )
@@ -120,7 +122,7 @@ def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     trigrams = "array_distinct(transform(sequence(1, length(name) - 2), i -> substr(name, i, 3)))"
     grams = names.where("length(name) >= 3").distinct().selectExpr("name", f"explode({trigrams}) AS gram")
     sets = materialize(
-        grams.join(grams.groupBy("gram").count(), "gram")
+        join_spread(grams, grams.groupBy("gram").count(), "gram")
         .groupBy("name")
         .agg(*exprs("sort_array(collect_list(struct(count, gram))).gram AS grams"))
     )

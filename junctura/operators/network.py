@@ -14,6 +14,7 @@ from junctura.operators.grid import CELL, TIE_FT, point_cells
 from junctura.operators.junctions import located_junctions
 from junctura.operators.lines import SEGMENT_LENGTH, in_plane, measure_lines, way_segments, way_steps
 from junctura.operators.roundabouts import IS_ROUNDABOUT
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import street_ways
 from junctura.sources.scratch import materialize, materialize_counted
 from junctura.sources.tables import StreetMap
@@ -24,7 +25,7 @@ def connected_roads(members: DataFrame) -> DataFrame:
     links = links_by_sharing(members, "way_id", ["node_id"])
     ways = with_component(members.select("way_id").distinct(), "way_id", links, "component_id")
     sizes = ways.groupBy("component_id").agg(*exprs("count(*) AS component_size"))
-    return ways.join(sizes, "component_id").select("way_id", "component_id", "component_size")
+    return join_spread(ways, sizes, "component_id").select("way_id", "component_id", "component_size")
 
 
 def whole_streets(street_map: StreetMap) -> DataFrame:
@@ -50,9 +51,9 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
     names = ["street_1", "street_2"]
     placed = pairs.where("x IS NOT NULL")
     recurring = placed.groupBy(*names).count().where("count > 1")
-    cells = point_cells(placed.join(recurring, names, "left_semi"), reach_ft * 0.7)
+    cells = point_cells(join_spread(placed, recurring, names, "left_semi"), reach_ft * 0.7)
     firsts = cells.groupBy(*names, *CELL).agg(*exprs("min(xstr_id) AS first_id"))
-    cells = materialize(cells.join(firsts, [*names, *CELL]))
+    cells = materialize(join_spread(cells, firsts, [*names, *CELL]))
 
     onward = [{"dx": dx, "dy": dy} for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
     occupied = cells.where("xstr_id = first_id").selectExpr(*names, *CELL, "first_id AS b")
@@ -68,7 +69,7 @@ def junction_clusters(pairs: DataFrame, reach_ft: float) -> DataFrame:
 
     junctions = with_component(located_junctions(pairs), "xstr_id", links, "cluster_id")
     clusters = junctions.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "avg(x) AS x", "avg(y) AS y"))
-    return junctions.select("xstr_id", "cluster_id").join(clusters, "cluster_id").select("xstr_id", *clusters.columns)
+    return join_spread(junctions.drop("x", "y"), clusters, "cluster_id").select("xstr_id", *clusters.columns)
 
 
 def road_edges(members: DataFrame, nodes: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:

@@ -9,6 +9,7 @@ from junctura.functions.geometry import on_segment, side
 from junctura.functions.sql import exprs, literal
 from junctura.operators.grid import CELL, point_cells, segment_cells
 from junctura.operators.lines import located_nodes, measure_lines, merge_lines, way_segments
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import members_of, tags_with
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import StreetMap
@@ -80,7 +81,7 @@ def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
     """
     named = members_of(chains, tags_with(way_tags, ["name"]))
     by_own_piece = named.select("line_id").distinct()
-    return by_own_piece.union(_covering_chains(chains.join(by_own_piece, "line_id", "left_anti"), named))
+    return by_own_piece.union(_covering_chains(join_spread(chains, by_own_piece, "line_id", "left_anti"), named))
 
 
 def without_named_chains(rows: DataFrame, chains: DataFrame, way_tags: DataFrame) -> DataFrame:
@@ -109,11 +110,12 @@ def adjoining_ways(chains: DataFrame, street_map: StreetMap) -> DataFrame:
 def junction_nodes(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     """Each ``node_id`` on an unnamed roundabout, with the roundabout's ``xstr_id`` and centre ``lon`` and ``lat``."""
     centres = without_named_chains(chain_centres(chains), chains, street_map.way_tags)
-    return nodes_on_chains(chains, street_map.nodes).join(centres, "line_id").select("xstr_id", "lon", "lat", "node_id")
+    on_chains = nodes_on_chains(chains, street_map.nodes)
+    return join_spread(on_chains, centres, "line_id").select("xstr_id", "lon", "lat", "node_id")
 
 
 def roundabout_arms(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     """``xstr_id``, ``lon``, ``lat``, ``way_id`` and ``n_arms`` for unnamed roundabouts with at least two arms."""
     touching = junction_nodes(chains, street_map).join(named_memberships(street_map), "node_id")
     arms = materialize(touching.select("xstr_id", "lon", "lat", "way_id").distinct())
-    return arms.join(arms.groupBy("xstr_id").agg(*exprs("count(*) AS n_arms")).where("n_arms >= 2"), "xstr_id")
+    return join_spread(arms, arms.groupBy("xstr_id").agg(*exprs("count(*) AS n_arms")).where("n_arms >= 2"), "xstr_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from junctura.functions.sql import bind, exprs, literal
 from junctura.operators.grid import SEGMENT, as_segments, distinct_positions, nearest
 from junctura.operators.names import normalize
+from junctura.operators.skew import join_spread
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize
 
@@ -68,11 +69,9 @@ def geocode(parsed: DataFrame, index: DataFrame) -> DataFrame:
     status = """CASE WHEN label_1 IS NULL OR label_2 IS NULL THEN 'unparsed' WHEN n IS NULL THEN 'none'
         WHEN n = 1 THEN 'unique' ELSE 'ambiguous' END"""
     kept = [column for column in parsed.columns if column not in (*LABELS, "city_hint")]
-    return (
-        parsed.selectExpr("*", "lower(coalesce(city_hint, '')) AS hint")
-        .join(index, [*LABELS, "hint"], "left")
-        .selectExpr(*kept, f"{status} AS status", "coalesce(n, 0) AS n_matches", "first.*")
-    )
+    hinted = parsed.selectExpr("*", "lower(coalesce(city_hint, '')) AS hint")
+    answered = join_spread(hinted, index, [*LABELS, "hint"], "left")
+    return answered.selectExpr(*kept, f"{status} AS status", "coalesce(n, 0) AS n_matches", "first.*")
 
 
 def _each_side(pairs: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def suggest_pairs(parsed: DataFrame, pairs: DataFrame, max_distance: int) -> Dat
         .groupBy(*LABELS)
         .agg(*exprs("min(struct(distance, pair)) AS best"))
     )
-    return misses.join(closest, LABELS).selectExpr(
+    return join_spread(misses, closest, LABELS).selectExpr(
         "request_id", "best.pair.label_1", "best.pair.label_2", "best.distance", "best.pair.n_junctions"
     )
 

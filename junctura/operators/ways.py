@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs, literal
+from junctura.operators.skew import join_spread
 
 # The tag keys whose values are names of a street.
 NAME_KEYS = ("name", "name_1", "alt_name")
@@ -23,7 +24,7 @@ def tags_with(way_tags: DataFrame, keys: Sequence[str], value: str | None = None
 
 def members_of(way_nodes: DataFrame, ways: DataFrame) -> DataFrame:
     """The memberships of the ways that occur in ``ways``, however often they do."""
-    return way_nodes.join(ways, "way_id", "left_semi")
+    return join_spread(way_nodes, ways, "way_id", "left_semi")
 
 
 def highway_members(way_nodes: DataFrame, way_tags: DataFrame) -> DataFrame:
@@ -46,11 +47,8 @@ def way_ends(way_nodes: DataFrame) -> DataFrame:
 
 def with_way_count(nodes: DataFrame, way_nodes: DataFrame, name: str) -> DataFrame:
     """Add the number of distinct ways that hold ``node_id``, counted once per node however often it is asked for."""
-    counts = (
-        way_nodes.join(nodes.select("node_id").distinct(), "node_id").groupBy("node_id").agg(
-            *exprs("count(DISTINCT way_id) AS _n")
-        )
-    )
+    held = join_spread(way_nodes, nodes.select("node_id").distinct(), "node_id")
+    counts = held.groupBy("node_id").agg(*exprs("count(DISTINCT way_id) AS _n"))
     return nodes.join(counts, "node_id", "left").selectExpr(*nodes.columns, f"coalesce(_n, 0) AS {name}")
 
 

@@ -3,8 +3,10 @@
 import pytest
 
 from junctura.cli import jobs
+from junctura.sources.tables import SCHEMAS
 from tests.brute_force.expected import Expected
 from tests.compare import assert_same_rows
+from tests.odd_town import write_tables
 
 JOBS = jobs()
 EXACT = sorted(name for name in JOBS if hasattr(Expected, name))
@@ -27,3 +29,9 @@ def test_job_matches_brute_force(job, outcomes, expected):
     assert table.num_rows, "the town should give every job something to report"
     assert_same_rows(table, getattr(expected, job)())
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+def test_models_and_loops_cope_with_empty_tables(spark, pool, tmp_path):
+    folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, ()))
+    names = [name for name in JOBS if name.startswith("learn_")] + ["intersection_feed", "network_nearest_junction"]
+    assert not any(pool.map(lambda name: JOBS[name](spark, folder).count(), names))

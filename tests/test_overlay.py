@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from junctura.cli import jobs
 from junctura.config import REGIONS, ZIPS
 from junctura.functions.geometry import POLYGON
 from junctura.operators import boundaries, boundary_cleaning
@@ -13,7 +14,7 @@ from junctura.sources.scratch import materialize
 from tests.brute_force.shapes import Arrangement
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import box, frame, ring
-from tests.odd_town import SITES, random_rings
+from tests.odd_town import SITES, random_rings, write_tables
 
 SHAPES = f"id long, label string, geom {POLYGON}"
 FEATURES = f"layer string, feature_id long, priority int, label string, geom {POLYGON}"
@@ -53,6 +54,17 @@ def test_dissolve_removes_seams_and_keeps_holes_and_parts(spark):
     assert_same_rows(united(spark, rows), [*wanted, ("hole at the rim", 2, 7.0, 16.0)])
 
 
+def test_parts_and_holes_are_counted_per_layer_and_label(spark, tmp_path):
+    cities = [
+        (1, "city_a", "Ash", 2913, [box(0, 0, 9, 9), box(1, 1, 2, 2), box(4, 4, 5, 5)]),
+        (2, "city_a", "Ash", 2913, [box(3, 3, 12, 6), box(50, 50, 60, 60)]),
+        (3, "city_b", "Ash", 2913, [box(0, 0, 9, 9)[:4]]),
+        (4, "city_b", None, 2913, None),
+    ]
+    folder = write_tables(tmp_path, {"city_limits": cities, "county_lines": [], "zip_areas": []})
+    assert_same_rows(jobs()["dissolve"](spark, folder), [("city_a", "Ash", 2, 1), ("city_b", "Ash", 1, 0)])
+
+
 def test_area_follows_the_even_odd_rule(spark):
     shapes = {
         "bow tie": ([ring((0, 0), (4, 4), (4, 0), (0, 4))], 8.0),
