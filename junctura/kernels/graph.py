@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from junctura.kernels.batches import arrays
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
+    """For each vertex, numbered from 0, the smallest one that the links from ``a`` to ``b`` connect it to."""
     root = np.arange(n_vertices)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -28,7 +29,7 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     ends = pa.concat_arrays([links["a"], links["b"]])
     vertices = pc.unique(ends).sort()
     number = pc.index_in(ends, value_set=vertices).to_numpy()
-    smallest = _smallest_connected(number[: len(links)], number[len(links) :], len(vertices))
+    smallest = smallest_connected(number[: len(links)], number[len(links) :], len(vertices))
     draw = np.empty(len(vertices), dtype=np.int64)
     draw[number] = np.concatenate(arrays(links, "draw_a", "draw_b"))
     by_draw = np.lexsort((draw, smallest))
@@ -65,7 +66,7 @@ def mark_border_edges(edges: pa.Table, marks: pa.Table) -> pa.Table:
     a, b = ends.reshape(2, -1)
     stops = np.isin(nodes, marked[is_source])
     passable = ~(stops[a] | stops[b])
-    part = _smallest_connected(a[passable], b[passable], len(nodes))
+    part = smallest_connected(a[passable], b[passable], len(nodes))
     is_open = np.isin(part, part[np.isin(nodes, marked[~is_source])])
     return edges.append_column("at_border", pa.array(is_open[a] | is_open[b]))
 
