@@ -57,6 +57,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# Rows of a log that are equal in these columns are copies.
+ROW_KEYS = {
+    "node_edits": ["node_id", "version_no"],
+    "way_edits": ["way_id", "version_no"],
+    "search_requests": ["request_id"],
+}
+
 # Stored types that Parquet reads as the declared type without loss.
 _READABLE_AS = {("int", "bigint"), ("timestamp_ntz", "timestamp")}
 
@@ -95,10 +102,12 @@ class Inputs:
     """The input tables of a folder, each checked on first use and read with its declared schema.
 
     A table is ``<folder>/<name>.parquet`` unless a loading job has stored one of that name there.
+    ``stored`` is the output location of earlier jobs, whose results then need not be worked out again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None) -> None:
         self.spark = spark
+        self._results = Warehouse(spark, stored) if stored else None
         self._stored = Warehouse(spark, folder)
         self._tables: dict[str, DataFrame] = {}
 
@@ -114,6 +123,10 @@ class Inputs:
             self._tables[name] = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
         return self._tables[name]
 
+    def result(self, name: str) -> DataFrame | None:
+        """The table that an earlier job stored under this name, if there is one."""
+        return self._results.read(name) if self._results is not None and name in self._results else None
+
     def several(self, *names: str) -> list[DataFrame]:
         """Open several tables, listing their files at the same time."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))

@@ -16,6 +16,7 @@ from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from junctura.functions.sql import ddl
 from junctura.session import concurrently
@@ -24,6 +25,8 @@ from junctura.sources.scratch import output_folder
 
 # Readers apply each pending merge with an anti join; beyond this many, the table is rewritten.
 MAX_PENDING_MERGES = 4
+# So many appended folders of one generation become one.
+FOLDERS_PER_MERGE = 4
 
 
 class Warehouse:
@@ -145,25 +148,40 @@ class Draft:
         """Replace several tables, writing them at the same time."""
         concurrently(self._warehouse.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+    def _stored_like(self, name: str, rows: DataFrame) -> dict | None:
+        """The entry of a table that has data. New rows must have its columns, or they would read back as NULL."""
         stored = self._warehouse._tables.get(name)
         if not (stored and stored["folders"]):
+            return None
+        if differing := set(StructType.fromDDL(stored["schema"]).names) ^ set(rows.columns):
+            raise ValueError(f"the new rows and the stored {name} differ in the columns {sorted(differing)}")
+        return stored
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be.
+
+        The newest folders are merged as the digits of a counter carry, so both the number of folders and the number
+        of times that a row is written grow only with the logarithm of the number of appends.
+        """
+        stored = self._stored_like(name, rows)
+        if not stored:
             self.replace(name, rows)
         elif stored["merges"]:
             self.replace(name, self._warehouse.read(name).unionByName(rows))
         else:
+            folders, appends = list(stored["folders"]), stored.get("appends", 1) + 1
+            carries, reader = appends, self._warehouse.spark.read.schema(stored["schema"])
+            while carries % FOLDERS_PER_MERGE == 0:
+                newest = [f"{self._warehouse.location}/{folders.pop()}" for _ in range(FOLDERS_PER_MERGE - 1)]
+                rows, carries = rows.unionByName(reader.parquet(*newest)), carries // FOLDERS_PER_MERGE
             path, relative = self._new_folder(name)
             rows.write.parquet(path)
-            self.tables[name] = {**stored, "folders": [*stored["folders"], relative], "notes": self.notes}
+            self.tables[name] = {**stored, "folders": [*folders, relative], "appends": appends, "notes": self.notes}
 
     def merge(self, name: str, stale_keys: DataFrame, rows: DataFrame) -> None:
-        """Drop the stored rows that match ``stale_keys`` and add ``rows``, creating the table if need be.
-
-        Stored columns that the new rows lack are NULL in them.
-        """
-        stored = self._warehouse._tables.get(name)
-        if not (stored and stored["folders"]):
+        """Drop the stored rows that match ``stale_keys`` and add ``rows``, creating the table if need be."""
+        stored = self._stored_like(name, rows)
+        if not stored:
             self.replace(name, rows)
         elif len(stored["merges"]) >= MAX_PENDING_MERGES:
             self.replace(name, _replace_keys(self._warehouse.read(name), stale_keys, rows))
@@ -191,4 +209,4 @@ def publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def _replace_keys(stored: DataFrame, stale_keys: DataFrame, rows: DataFrame) -> DataFrame:
     kept = stored.join(stale_keys, stale_keys.columns, "left_anti")
-    return kept.unionByName(rows, allowMissingColumns=True).selectExpr(*stored.columns)
+    return kept.select(*stored.columns).union(rows.select(*stored.columns))

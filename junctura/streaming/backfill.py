@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from junctura.functions.sql import ddl
 from junctura.sources.files import Files
-from junctura.sources.tables import SCHEMAS, Inputs
+from junctura.sources.tables import ROW_KEYS, SCHEMAS, Inputs
 
 # What orders the rows of each archive by arrival, as a whole number.
 ARRIVAL = {"node_edits": "batch_no", "way_edits": "batch_no", "search_requests": "unix_micros(received_at)"}
 DELIVERIES = 3
-ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a table."""
     Files(spark, folder).make_folder(folder)
-    return spark.readStream.schema(ddl(SCHEMAS[table])).parquet(folder)
-
-
-def _session_for_state(spark: SparkSession, n_rows: int) -> SparkSession:
-    """A copy of the session with as many shuffle partitions as the cores or, if more, the stream's state needs.
-
-    A stream keeps the number it first started with and, unlike a batch job, cannot merge partitions as it runs.
-    """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        if spark.conf.isModifiable(key) or key == "spark.checkpoint.dir":
-            session.conf.set(key, value)
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_STATE_PARTITION))
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session
+    # By default Spark passes over a file that was last modified a week before the newest one.
+    return spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", "36500d").parquet(folder)
 
 
 def backfill(
@@ -44,14 +29,19 @@ def backfill(
     """Deliver an archive to a job's inbox in order of arrival, over periods of equal length.
 
     The job runs after each delivery and stops when it has caught up, so each run resumes from the checkpoint of
-    the one before. A live job that reads the same inbox goes on from there.
+    the one before. A live job that reads the same inbox goes on from there. The inbox is also the record of what
+    has been delivered: a second call adds only the rows that the archive has gained, however old they are.
     """
-    archive, arrival = inputs[table], ARRIVAL[table]
-    n_rows, first, last = archive.selectExpr("count(*)", f"min({arrival})", f"max({arrival})").first()
-    writer = job(read_inbox(_session_for_state(inputs.spark, n_rows), inbox, table)).trigger(availableNow=True)
-    if not n_rows:
+    spark, arrival = inputs.spark, ARRIVAL[table]
+    writer = job(read_inbox(spark, inbox, table)).trigger(availableNow=True)
+    due, delivered = inputs[table], spark.read.schema(ddl(SCHEMAS[table])).parquet(inbox)
+    if delivered.inputFiles():
+        writer.start().awaitTermination()
+        due = due.join(delivered, ROW_KEYS[table], "left_anti")
+    first, last = due.selectExpr(f"min({arrival})", f"max({arrival})").first()
+    if first is None:
         return
     borders = sorted({first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)})
     for start, stop in zip(borders, borders[1:]):
-        archive.where(f"{arrival} >= {start} AND {arrival} < {stop}").write.mode("append").parquet(inbox)
+        due.where(f"{arrival} >= {start} AND {arrival} < {stop}").write.mode("append").parquet(inbox)
         writer.start().awaitTermination()

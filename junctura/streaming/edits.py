@@ -14,39 +14,53 @@ from junctura.rules import RuleBook
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.stored_map import WAY_VERSIONS, copy_ways_once, merge_ways
-from junctura.sources.tables import StreetMap
+from junctura.sources.tables import ROW_KEYS, StreetMap
 from junctura.sources.warehouse import Draft, Warehouse
-from junctura.streaming.sink import commit_each_batch, upsert_aggregates
+from junctura.streaming.sink import commit_each_batch, merge_aggregates
 
 NODE_STATES = "node_states"
 FAULTY_NAMES = "faulty_edit_names"
 LIVE_PAIRS = "live_cross_streets"
+_SCHEMAS = {
+    NODE_STATES: (
+        "node_id long, version_no int, tstamp timestamp, deleted boolean, lon double, lat double, n_versions long"
+    ),
+    FAULTY_NAMES: "raw_name string, reason string, n_versions long, first_seen timestamp, last_seen timestamp",
+}
 
 
 def track_nodes(node_edits: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the latest version of every edited node. Deleted nodes keep a row, so a late edit cannot revive them."""
-    latest = "max(struct(version_no, tstamp, edit_kind = 'delete' AS deleted, geom.x AS lon, geom.y AS lat)) AS latest"
-    states = (
-        node_edits.dropDuplicates(["node_id", "version_no"])
-        .groupBy("node_id")
-        .agg(*exprs(latest, "count(*) AS n_versions"))
-        .selectExpr("node_id", "latest.*", "n_versions")
-    )
-    return upsert_aggregates(states, warehouse, NODE_STATES, "node_id")
+
+    def combine(states: DataFrame) -> DataFrame:
+        folded = exprs("max(struct(version_no, tstamp, deleted, lon, lat)) AS latest", "sum(n_versions) AS n_versions")
+        return states.groupBy("node_id").agg(*folded).select("node_id", "latest.*", "n_versions")
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        state = "edit_kind = 'delete' AS deleted", "geom.x AS lon", "geom.y AS lat", "1L AS n_versions"
+        states = batch.selectExpr("node_id", "version_no", "tstamp", *state)
+        merge_aggregates(states, "node_id", combine, warehouse, NODE_STATES, draft)
+
+    warehouse.declare(NODE_STATES, _SCHEMAS[NODE_STATES])
+    return commit_each_batch(node_edits, ROW_KEYS["node_edits"], warehouse, NODE_STATES, apply)
 
 
 def watch_names(way_edits: DataFrame, warehouse: Warehouse, book: RuleBook) -> DataStreamWriter:
     """Keep a report of the names in any version of a way that the parser rejects or cuts short."""
-    names = way_names(way_edits.selectExpr("way_id", "version_no", "tstamp", "inline(tags)"))
-    report = (
-        normalize(names, book)
-        .where(IS_FAULTY)
-        .selectExpr("raw_name", "status AS reason", "way_id", "version_no", "tstamp")
-        .dropDuplicates(["raw_name", "way_id", "version_no"])
-        .groupBy("raw_name", "reason")
-        .agg(*exprs("count(*) AS n_versions", "min(tstamp) AS first_seen", "max(tstamp) AS last_seen"))
-    )
-    return upsert_aggregates(report, warehouse, FAULTY_NAMES, "raw_name")
+
+    def combine(sightings: DataFrame) -> DataFrame:
+        folded = "sum(n_versions) AS n_versions", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen"
+        return sightings.groupBy("raw_name").agg(*exprs("max_by(reason, last_seen) AS reason", *folded))
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        names = way_names(batch.selectExpr("way_id", "version_no", "tstamp", "inline(tags)")).distinct()
+        counted = exprs("count(*) AS n_versions", "min(tstamp) AS first_seen", "max(tstamp) AS last_seen")
+        faulty = normalize(names.groupBy("raw_name").agg(*counted), book).where(IS_FAULTY)
+        sightings = faulty.selectExpr("raw_name", "status AS reason", "n_versions", "first_seen", "last_seen")
+        merge_aggregates(materialize(sightings), "raw_name", combine, warehouse, FAULTY_NAMES, draft)
+
+    warehouse.declare(FAULTY_NAMES, _SCHEMAS[FAULTY_NAMES])
+    return commit_each_batch(way_edits, ROW_KEYS["way_edits"], warehouse, FAULTY_NAMES, apply)
 
 
 def track_cross_streets(
@@ -73,4 +87,4 @@ def track_cross_streets(
     if LIVE_PAIRS not in warehouse:
         with scratch_scope():
             warehouse.replace(LIVE_PAIRS, cross_streets(stored_map()))
-    return commit_each_batch(way_edits, warehouse, LIVE_PAIRS, apply)
+    return commit_each_batch(way_edits, ROW_KEYS["way_edits"], warehouse, LIVE_PAIRS, apply)

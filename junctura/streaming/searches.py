@@ -1,4 +1,4 @@
-"""Streams of search requests. Each request counts once, however often it arrives."""
+"""Streams of search requests. Each request counts once, however late or often it arrives."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from junctura.operators.locate import FaceIndex, label_points
 from junctura.operators.search import geocode, parse_searches
 from junctura.operators.sessions import as_sessions, join_sessions
 from junctura.rules import RuleBook
+from junctura.sources.tables import ROW_KEYS
 from junctura.sources.warehouse import Draft, Warehouse
 from junctura.streaming.sink import commit_each_batch
 
@@ -27,6 +28,7 @@ _SCHEMAS = {
     SESSIONS: "device_id long, started_at timestamp, ended_at timestamp, n_requests long, n_picked long",
 }
 _MICROSECOND = timedelta(microseconds=1)
+_REQUEST = ROW_KEYS["search_requests"]
 
 
 def resolve_searches(requests: DataFrame, warehouse: Warehouse, index: DataFrame, book: RuleBook) -> DataStreamWriter:
@@ -36,8 +38,8 @@ def resolve_searches(requests: DataFrame, warehouse: Warehouse, index: DataFrame
         draft.append(RESULTS, geocode(parse_searches(batch, book), index))
 
     warehouse.declare(RESULTS, _SCHEMAS[RESULTS])
-    fresh = requests.select("request_id", "requested_at", "query_text", "city_hint").dropDuplicates(["request_id"])
-    return commit_each_batch(fresh, warehouse, RESULTS, apply)
+    needed = requests.select("request_id", "requested_at", "query_text", "city_hint")
+    return commit_each_batch(needed, _REQUEST, warehouse, RESULTS, apply)
 
 
 def hourly_hit_rate(warehouse: Warehouse) -> DataFrame:
@@ -53,10 +55,7 @@ def hourly_hit_rate(warehouse: Warehouse) -> DataFrame:
 def count_demand(
     requests: DataFrame, warehouse: Warehouse, regions: FaceIndex, max_delay: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
-    """Store request counts per hour, region and device, and put requests that took too long in a side table.
-
-    Requests must come in the order they were received, give or take a day. That bounds the state that finds copies.
-    """
+    """Store request counts per hour, region and device, and put requests that took too long in a side table."""
     is_late = f"unix_micros(received_at) - unix_micros(requested_at) > {max_delay // _MICROSECOND}"
     hour = f"{utc_hour('requested_at')} AS hour_start"
 
@@ -66,8 +65,7 @@ def count_demand(
         draft.append(LATE_REQUESTS, batch.where(is_late))
 
     warehouse.declare(DEVICE_DEMAND, _SCHEMAS[DEVICE_DEMAND])
-    fresh = requests.withWatermark("received_at", "1 day").dropDuplicates(["request_id", "received_at"])
-    return commit_each_batch(fresh, warehouse, DEVICE_DEMAND, apply)
+    return commit_each_batch(requests, _REQUEST, warehouse, DEVICE_DEMAND, apply)
 
 
 def hourly_demand(warehouse: Warehouse) -> DataFrame:
@@ -98,5 +96,5 @@ def track_sessions(
         draft.merge(SESSIONS, in_reach.select("device_id", "started_at"), joined)
 
     warehouse.declare(SESSIONS, _SCHEMAS[SESSIONS])
-    fresh = requests.select("request_id", "device_id", "requested_at", "picked_node_id").dropDuplicates(["request_id"])
-    return commit_each_batch(fresh, warehouse, SESSIONS, apply)
+    needed = requests.select("request_id", "device_id", "requested_at", "picked_node_id")
+    return commit_each_batch(needed, _REQUEST, warehouse, SESSIONS, apply)

@@ -1,15 +1,16 @@
-"""Applying each micro-batch to a warehouse exactly once."""
+"""Applying each row of a stream to a warehouse exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from junctura.functions.sql import ddl
-from junctura.sources.scratch import materialize_counted, scratch_scope
+from junctura.session import concurrently
+from junctura.sources.scratch import materialize_counted, materialize_measured, scratch_scope
 from junctura.sources.warehouse import Draft, Warehouse
 
 # A reader has this many batches to finish with a version before a running stream removes it.
@@ -17,32 +18,39 @@ GRACE_COMMITS = 10
 
 
 def commit_each_batch(
-    stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[DataFrame, Draft], None], mode: str = "append"
+    stream: DataFrame, key: Sequence[str], warehouse: Warehouse, name: str, apply: Callable[[DataFrame, Draft], None]
 ) -> DataStreamWriter:
-    """A writer that commits what ``apply`` makes of each batch. Choose a trigger and start it.
+    """A writer that commits what ``apply`` makes of the new rows of each batch. Choose a trigger and start it.
 
-    ``apply`` must write to ``table``, whose note then records the batch's number in the same commit. A batch that
-    Spark runs again after a stop is recognised by that number and skipped.
+    The ``key`` of every applied row is stored in the same commit, in the table ``<name>_keys``. Copies are found
+    against that table however late they come, and so is a batch that Spark runs again after a stop. The stream
+    itself holds no state.
     """
+    key, applied = list(key), f"{name}_keys"
+    warehouse.declare(applied, ddl(dict(stream.select(*key).dtypes)))
 
     def commit(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            # This also runs a skipped batch through the stream's state, which has to see it again.
-            stored, n_rows = materialize_counted(batch)
-            if n_rows and number > warehouse.notes(table).get("batch", -1):
-                # A stream's own session has adaptive execution, and so the splitting of hot keys, switched off.
-                rows = warehouse.spark.read.schema(stored.schema).parquet(*map(unquote, stored.inputFiles()))
+            stored, span = materialize_measured(batch, f"min({key[0]}) AS low", f"max({key[0]}) AS high")
+            if span["low"] is None:
+                return
+            # A stream's own session has adaptive execution, and so the splitting of hot keys, switched off.
+            rows = warehouse.spark.read.schema(stored.schema).parquet(*map(unquote, stored.inputFiles()))
+            # The range lets the scan skip the files of keys that lie outside this batch's.
+            known = warehouse.read(applied).where(f"{key[0]} BETWEEN {span['low']} AND {span['high']}")
+            fresh, n_fresh = materialize_counted(rows.dropDuplicates(key).join(known, key, "left_anti"))
+            if n_fresh:
                 with warehouse.commit(batch=number) as draft:
-                    apply(rows, draft)
+                    keys = fresh.select(*key).sortWithinPartitions(*key)
+                    concurrently(warehouse.spark, lambda: apply(fresh, draft), lambda: draft.append(applied, keys))
                 warehouse.expire_own(GRACE_COMMITS)
 
-    checkpoint = f"{warehouse.location}/_checkpoints/{table}"
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(commit)
+    return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}").foreachBatch(commit)
 
 
-def upsert_aggregates(aggregates: DataFrame, warehouse: Warehouse, table: str, key: str) -> DataStreamWriter:
-    """A writer that merges the rows of a streaming aggregation that each batch changed into a table."""
-    warehouse.declare(table, ddl(dict(aggregates.dtypes)))
-    return commit_each_batch(
-        aggregates, warehouse, table, lambda rows, draft: draft.merge(table, rows.select(key), rows), mode="update"
-    )
+def merge_aggregates(
+    rows: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], warehouse: Warehouse, table: str, draft: Draft
+) -> None:
+    """Fold rows into a table with one row per ``key``. ``combine`` makes one such row of several."""
+    affected = warehouse.read(table).join(rows.select(key).distinct(), key, "left_semi")
+    draft.merge(table, affected.select(key), combine(affected.unionByName(rows)))
