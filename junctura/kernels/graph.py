@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from junctura.kernels.batches import arrays
+from junctura.kernels.batches import arrays, expand, run_starts
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
@@ -71,44 +69,53 @@ def mark_border_edges(edges: pa.Table, marks: pa.Table) -> pa.Table:
     return edges.append_column("at_border", pa.array(is_open[a] | is_open[b]))
 
 
+class _BestRoutes:
+    """Each node's least distance with its smallest source, and the few routes from smaller sources that nearly tie."""
+
+    def __init__(self, n_nodes: int, tie: float) -> None:
+        self.tie, self.distance = tie, np.full(n_nodes, np.inf)
+        self._source = np.zeros(n_nodes, dtype=np.int64)
+        self._near_ties: dict[tuple[int, int], float] = {}
+
+    def admit(self, routes: np.ndarray) -> np.ndarray:
+        """Take note of the routes, and return those that are news."""
+        routes = routes[np.lexsort((routes["source"], routes["distance"], routes["node"]))]
+        distance, source, node = routes["distance"], routes["source"], routes["node"]
+        wins_tie = (distance == self.distance[node]) & (source < self._source[node])
+        is_news = run_starts(node) & ((distance < self.distance[node]) | wins_tie)
+        self.distance[node[is_news]], self._source[node[is_news]] = distance[is_news], source[is_news]
+        for at in np.flatnonzero((distance <= self.distance[node] + self.tie) & (source < self._source[node])):
+            if distance[at] < self._near_ties.get((node[at], source[at]), np.inf):
+                self._near_ties[node[at], source[at]], is_news[at] = distance[at], True
+        return routes[is_news]
+
+
 def relax(tie: float, edges: pa.Table, routes: pa.Table) -> pa.Table:
-    """Extend the offered routes through one block of edges (Dijkstra) and return those that are news to it.
+    """Extend the offered routes through one block of edges, a whole frontier at a time, and return those that are news.
 
     A route is news unless its node has one that is shorter by more than ``tie``, or no longer and from a source
     that is no greater. Near ties are carried along so that the smallest source can win them in the end.
     """
     a, b, lengths = arrays(edges, "a", "b", "length")
-    tails = np.concatenate([a, b])
+    nodes, tails = np.unique(np.concatenate([a, b]), return_inverse=True)
     order = np.argsort(tails, kind="stable")
-    heads, steps = np.concatenate([b, a])[order].tolist(), np.concatenate([lengths, lengths])[order].tolist()
-    nodes, first, degree = np.unique(tails[order], return_index=True, return_counts=True)
-    outgoing = dict(zip(nodes.tolist(), map(range, first.tolist(), (first + degree).tolist())))
-
-    known: dict[int, list[tuple[float, int]]] = defaultdict(list)
-    queue = []
-    for route in zip(*(column.tolist() for column in arrays(routes, "distance", "source", "node", "offered"))):
-        if route[3]:
-            queue.append(route)
-        else:
-            known[route[2]].append(route[:2])
-
-    def is_news(distance: float, source: int, node: int) -> bool:
-        for other_distance, other_source in known[node]:
-            if other_distance < distance - tie or (other_distance <= distance and other_source <= source):
-                return False
-        return True
-
-    heapq.heapify(queue)
-    found = []
-    while queue:
-        distance, source, node, _ = route = heapq.heappop(queue)
-        if is_news(distance, source, node):
-            known[node].append((distance, source))
-            found.append(route)
-            for edge in outgoing.get(node, ()):
-                if is_news(distance + steps[edge], source, heads[edge]):
-                    heapq.heappush(queue, (distance + steps[edge], source, heads[edge], False))
-
-    kinds = {"distance": pa.float64(), "source": pa.int64(), "node": pa.int64(), "offered": pa.bool_()}
-    news = pa.Table.from_struct_array(pa.array(found, pa.struct(kinds)))
-    return news.append_column("block", routes["block"].take(np.zeros(len(found), dtype=np.int64)))
+    heads, steps = np.roll(tails, len(a))[order], np.tile(lengths, 2)[order]
+    first_edge = np.searchsorted(tails[order], np.arange(len(nodes) + 1))
+
+    columns = ("distance", "source", "node", "offered")
+    given = np.rec.fromarrays(arrays(routes, *columns), names=columns).view(np.ndarray)
+    given["node"] = np.searchsorted(nodes, given["node"])
+    best = _BestRoutes(len(nodes), tie)
+    best.admit(given[~given["offered"]])
+    found = [best.admit(given[given["offered"]])]
+    while len(frontier := found[-1]):
+        route, edge = expand(first_edge[frontier["node"]], first_edge[frontier["node"] + 1])
+        longer = frontier[route]
+        longer["distance"], longer["node"], longer["offered"] = longer["distance"] + steps[edge], heads[edge], False
+        found.append(best.admit(longer))
+
+    news = np.concatenate(found)
+    news = news[news["distance"] <= best.distance[news["node"]] + tie]
+    news["node"] = nodes[news["node"]]
+    block = routes["block"].take(np.zeros(len(news), dtype=np.int64))
+    return pa.table({**{name: news[name].copy() for name in columns}, "block": block})
