@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from junctura.functions.geometry import distance
 from junctura.functions.sql import exprs, literal
 from junctura.learning.evaluation import is_held_out
-from junctura.operators.grid import as_segments, distinct_positions, nearest, within
+from junctura.operators.grid import as_segments, distinct_positions, nearest_far_away, within
 from junctura.operators.roundabouts import ID_PREFIX
 from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_measured
@@ -68,7 +68,7 @@ def infer_zip_codes(junctions: DataFrame) -> DataFrame:
 
     guesses = _coarse_guesses(distinct_positions(wanted.where("voted IS NULL")), known)
     if measured["remote"]:
-        copies = nearest(distinct_positions(wanted.where(is_remote)), as_segments(known), CELL_SIZES_FT[2::2], ["code"])
+        copies = nearest_far_away(distinct_positions(wanted.where(is_remote)), known, CELL_SIZES_FT[::2], "code")
         wanted = wanted.join(copies, ["x", "y"], "left").withColumn("closest", F.expr("coalesce(closest, code)"))
     return (
         wanted.join(guesses, ["x", "y"], "left")

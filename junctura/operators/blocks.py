@@ -20,8 +20,9 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def cut_into_blocks(ways: DataFrame, way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Cut the given ways at their ends and at the nodes that they share. A cut belongs to the blocks on both sides."""
     opens = "sequence_id != last_place AND (sequence_id = first_place OR n_memberships IS NOT NULL)"
-    members = join_spread(way_nodes, members_of(way_ends(way_nodes).where("n_members > 1"), ways), "way_id")
-    places = shared_nodes(members_of(way_nodes, ways)).join(located_nodes(nodes), "node_id", "full")
+    way_nodes = materialize(members_of(way_nodes, ways))
+    members = join_spread(way_nodes, way_ends(way_nodes).where("n_members > 1"), "way_id")
+    places = shared_nodes(way_nodes).join(located_nodes(nodes), "node_id", "full")
     placed = PLANE.project(join_spread(members, places, "node_id", "left"))
     marked = materialize(placed.selectExpr("way_id", "sequence_id", "node_id", "x", "y", f"int({opens}) AS opens"))
     counted = materialize(with_running_total(marked, "way_id", "sequence_id", "opens"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.geometry import distance, is_finite, nearest_fraction, segments_cross
 from junctura.functions.sql import exprs, literal
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 SEGMENT = ("x1", "y1", "x2", "y2")
@@ -19,6 +21,8 @@ TIE_FT = 1e-6
 # A crowded cell is cut into this many columns and rows, at most this many times over.
 FANOUT = 4
 MAX_SPLITS = 6
+# So many cells lie along the side of a block, by which empty ground is ruled out first.
+CELLS_PER_BLOCK = 16
 # No real segment is this many feet long, but one misplaced node can make a segment thousands of times longer.
 OVERLONG_FT = 1e6
 
@@ -155,22 +159,67 @@ def nearest(
     return reduce(DataFrame.unionByName, answers)
 
 
-def _finer(cells: DataFrame) -> DataFrame:
+def _finer(cells: DataFrame, fanout: int = FANOUT) -> DataFrame:
     """Hand the segments of cells on to those of the cells' parts that they pass through."""
     parts = cells.selectExpr(
         "* EXCEPT (cell_size, cell_x, cell_y)",
-        f"cell_size / {FANOUT} AS cell_size",
-        f"cell_x * {FANOUT} AS first_x",
-        f"cell_y * {FANOUT} AS first_y",
+        f"cell_size / {fanout} AS cell_size",
+        f"cell_x * {fanout} AS first_x",
+        f"cell_y * {fanout} AS first_y",
     )
     return (
-        column_spans(parts, "cell_size", "cell_size * 1e-4", "first_x", f"first_x + {FANOUT - 1}")
-        .selectExpr("*", f"explode(sequence(first_y, first_y + {FANOUT - 1})) AS cell_y")
+        column_spans(parts, "cell_size", "cell_size * 1e-4", "first_x", f"first_x + {fanout - 1}")
+        .selectExpr("*", f"explode(sequence(first_y, first_y + {fanout - 1})) AS cell_y")
         .where("cell_y >= low_y AND cell_y <= high_y")
         .drop("first_x", "first_y", "low_y", "high_y")
     )
 
 
+def cells_in_common(segments: DataFrame, points: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
+    """The cells of segments and those of points, leaving out many that the other side cannot have.
+
+    Only the points in blocks that a segment passes through are kept. If a misplaced node has made any segment
+    long, segments in turn enter the cells of only those blocks that hold a point.
+    """
+    block = size * CELLS_PER_BLOCK
+    is_long = f"{distance('x2 - x1', 'y2 - y1')} > {literal(block * CELLS_PER_BLOCK)}"
+    blocks, measured = materialize_measured(segment_cells(segments, literal(block)), f"count_if({is_long}) AS long")
+    near = join_spread(point_cells(points, block), blocks.select(*CELL).distinct(), CELL, "left_semi")
+    if measured["long"]:
+        near = materialize(near)
+        occupied = join_spread(blocks, near.select(*CELL).distinct(), CELL, "left_semi")
+        cells = _finer(occupied.selectExpr("*", f"{literal(block)} AS cell_size"), CELLS_PER_BLOCK).drop("cell_size")
+    else:
+        cells = segment_cells(segments, literal(size))
+    return cells, point_cells(near.drop(*CELL), size)
+
+
+def nearest_far_away(points: DataFrame, targets: DataFrame, sizes: Sequence[float], value: str) -> DataFrame:
+    """Distinct points ``x, y`` with the ``value`` of their nearest target within the largest size; ties go to the least.
+
+    The search descends through grids of the given sizes, each a whole multiple of the next smaller. A point goes on
+    only into the cells that can still hold its nearest target, so it never meets all targets of a large cell.
+    """
+    sizes = sorted(sizes, reverse=True)
+    targets = targets.selectExpr(value, "x AS near_x", "y AS near_y")
+    box = exprs(*(f"{end}(near_{axis}) AS {axis}_{end}" for axis in "xy" for end in ("min", "max")))
+    closest = distance(*(f"greatest({a}_min - {a}, {a} - {a}_max, 0)" for a in "xy"))
+    farthest = distance(*(f"greatest({a} - {a}_min, {a}_max - {a})" for a in "xy"))
+    probes = point_cells(points.select("x", "y"), sizes[0], sizes[0])
+    for size, finer in pairwise(sizes):
+        parts = exprs(*(f"floor(near_{axis} / {literal(finer)}) AS part_{axis}" for axis in "xy"))
+        boxes = point_cells(targets, size, x="near_x", y="near_y").groupBy(*CELL, *parts).agg(*box)
+        probes = (
+            join_spread(probes, boxes, CELL)
+            .selectExpr("*", f"min({farthest}) OVER (PARTITION BY x, y) AS bound")
+            .where(f"{closest} <= bound")
+            .selectExpr("x", "y", "part_x AS cell_x", "part_y AS cell_y")
+        )
+    met = join_spread(probes, point_cells(targets, sizes[-1], x="near_x", y="near_y"), CELL)
+    winner = f"min_by({value}, struct({distance('x - near_x', 'y - near_y')}, {value})) AS {value}"
+    return met.groupBy("x", "y").agg(*exprs(winner))
+
+
 def _busiest_ends(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per cell the ``hub``, the point at which most of its segments end, and ``n_others`` that do not end there."""
     return (

@@ -8,14 +8,16 @@ from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.skew import join_spread
-from junctura.operators.ways import members_of, street_ways
+from junctura.operators.ways import street_ways
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import StreetMap
 
 PAIR_KEY = ["xstr_id", "street_1", "street_2"]
 NAME_ORDER = ["street_1", "street_2", "xstr_id"]
-_JUNCTION_WAY = ("xstr_id", "lon", "lat", "way_id", "names", "has_null_name")
+# The pairs of a junction are built for so many first names at a time.
+NAMES_PER_SHARE = 16
+_VISIT = ("xstr_id", "lon", "lat", "way_id")
 
 
 def shared_nodes(members: DataFrame) -> DataFrame:
@@ -29,32 +31,40 @@ def name_lists(way_tags: DataFrame) -> DataFrame:
     return street_ways(way_tags).where("has_null_name OR size(names) > 0").drop("name", "highway")
 
 
-def ways_at_nodes(way_nodes: DataFrame, nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """Every way of ``ways``, highway or not, through a known node that named highways share."""
-    junctions = shared_nodes(members_of(way_nodes, ways.where("is_highway AND is_named"))).select("node_id")
+def flagged_members(way_nodes: DataFrame, ways: DataFrame) -> DataFrame:
+    """The memberships of the ways that can take part in a junction, with the flags of their way."""
+    return join_spread(way_nodes.select("way_id", "node_id"), ways.select("way_id", "is_highway", "is_named"), "way_id")
+
+
+def ways_at_nodes(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every way of the flagged members, highway or not, through a known node that named highways share."""
+    junctions = members.where("is_highway AND is_named").groupBy("node_id").count().where("count >= 2")
     places = nodes.selectExpr("id AS node_id", "geom.x AS lon", "geom.y AS lat").join(junctions, "node_id")
-    return (
-        join_spread(members_of(way_nodes, ways), places, "node_id")
-        .join(ways, "way_id")
-        .selectExpr("string(node_id) AS xstr_id", *_JUNCTION_WAY[1:])
-    )
+    return join_spread(members, places, "node_id").selectExpr("string(node_id) AS xstr_id", *_VISIT[1:])
 
 
-def ways_at_roundabouts(way_nodes: DataFrame, ring_nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """Every named way of ``ways`` that holds a node on an unnamed roundabout, placed at the roundabout's centre."""
-    arms = ring_nodes.join(members_of(way_nodes, ways), "node_id")
-    return arms.join(ways.where("is_named"), "way_id").selectExpr(*_JUNCTION_WAY)
+def ways_at_roundabouts(members: DataFrame, ring_nodes: DataFrame) -> DataFrame:
+    """Every named way of the flagged members that holds a node on an unnamed roundabout, placed at its centre."""
+    return ring_nodes.join(members.where("is_named"), "node_id").select(*_VISIT)
+
+
+def with_names(visits: DataFrame, ways: DataFrame) -> DataFrame:
+    return visits.join(ways, "way_id").select(*_VISIT, "names", "has_null_name")
 
 
 def junction_ways(street_map: StreetMap) -> DataFrame:
-    """The ways at junctions of both kinds, once per node that brings them there."""
+    """The ways at junctions of both kinds with their names, once per node that brings them there."""
     nodes, way_nodes, way_tags = street_map
-    ways, ring_nodes = concurrently(
-        nodes.sparkSession,
-        lambda: materialize(name_lists(way_tags)),
-        lambda: junction_nodes(roundabout_chains(street_map), street_map),
+
+    def streets() -> tuple[DataFrame, DataFrame, DataFrame]:
+        ways = materialize(name_lists(way_tags))
+        members = materialize(flagged_members(way_nodes, ways))
+        return ways, members, materialize(ways_at_nodes(members, nodes))
+
+    (ways, members, at_nodes), ring_nodes = concurrently(
+        nodes.sparkSession, streets, lambda: junction_nodes(roundabout_chains(street_map), street_map)
     )
-    return ways_at_nodes(way_nodes, nodes, ways).union(ways_at_roundabouts(way_nodes, ring_nodes, ways))
+    return with_names(at_nodes.union(ways_at_roundabouts(members, ring_nodes)), ways)
 
 
 def name_points(ways: DataFrame) -> DataFrame:
@@ -68,18 +78,24 @@ def street_pairs(ways: DataFrame) -> DataFrame:
 
     Any name at a junction is paired with each name of a way that does not carry it too, so a merely split street
     gives nothing. A way with a NULL name is never second. Ways with equal names collapse before the shuffle; what
-    a junction keeps is its distinct name lists, and it yields about the square of that in rows.
+    a junction keeps is its distinct name lists, and it yields about the square of that in rows. So its first
+    names are dealt out in shares, and the pairs of a crowded junction are built by many tasks.
     """
     junctions = ways.groupBy("xstr_id").agg(
         *exprs("first(lon) AS lon", "first(lat) AS lat", "collect_set(struct(names, has_null_name)) AS lists")
     )
     return (
         PLANE.project(junctions.where("size(lists) > 1"))
-        .selectExpr("xstr_id", "x", "y", "flatten(lists.names) AS present", "inline(lists)")
+        .selectExpr("xstr_id", "x", "y", "lists", "sort_array(array_distinct(flatten(lists.names))) AS present")
+        .selectExpr("*", f"explode(sequence(1, greatest(size(present), 1), {NAMES_PER_SHARE})) AS share")
+        .selectExpr("* EXCEPT (present)", f"slice(present, share, {NAMES_PER_SHARE}) AS firsts")
+        .repartition("xstr_id", "share")
+        .selectExpr("* EXCEPT (lists)", "inline(lists)")
         .where("NOT has_null_name")
-        .selectExpr("xstr_id", "explode(array_except(present, names)) AS street_1", "names", "x", "y")
-        .selectExpr("xstr_id", "street_1", "explode(names) AS street_2", "x", "y")
+        .selectExpr("xstr_id", "share", "explode(array_except(firsts, names)) AS street_1", "names", "x", "y")
+        .selectExpr("xstr_id", "share", "street_1", "explode(names) AS street_2", "x", "y")
         .distinct()
+        .drop("share")
     )
 
 

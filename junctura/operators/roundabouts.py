@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.geometry import on_segment, side
-from junctura.functions.sql import exprs, literal
-from junctura.operators.grid import CELL, point_cells, segment_cells
+from junctura.functions.sql import exprs
+from junctura.operators.grid import CELL, cells_in_common
 from junctura.operators.lines import located_nodes, measure_lines, merge_lines, way_segments
 from junctura.operators.skew import join_spread
 from junctura.operators.ways import members_of, tags_with
+from junctura.session import concurrently
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import StreetMap
 
@@ -30,20 +31,20 @@ def roundabout_chains(street_map: StreetMap) -> DataFrame:
 
 def nodes_on_chains(chains: DataFrame, nodes: DataFrame) -> DataFrame:
     """``line_id``, ``node_id`` and ``at_vertex`` for the nodes lying on a chain, except at an open chain's ends."""
-    points = point_cells(located_nodes(nodes), CELL_DEGREES, x="lon", y="lat")
+    cells, points = cells_in_common(chains, located_nodes(nodes).toDF("node_id", "x", "y"), CELL_DEGREES)
+    # The planner does not see how far segments multiply into cells, so it must not broadcast them.
     return (
-        points.join(segment_cells(chains, literal(CELL_DEGREES)), CELL)
-        .where(on_segment("", "lon", "lat"))
+        points.join(cells.hint("merge"), CELL)
+        .where(on_segment("", "x", "y"))
         .groupBy("line_id", "node_id")
-        .agg(*exprs("count_if((lon = x1 AND lat = y1) OR (lon = x2 AND lat = y2)) AS n_segment_ends"))
+        .agg(*exprs("count_if((x = x1 AND y = y1) OR (x = x2 AND y = y2)) AS n_segment_ends"))
         .where("n_segment_ends % 2 = 0")
         .selectExpr("line_id", "node_id", "n_segment_ends > 0 AS at_vertex")
     )
 
 
-def _covering_chains(chains: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``line_id`` of chains that run along the whole of a way in ``pieces``."""
-    own, other = (segment_cells(segments, literal(CELL_DEGREES)) for segments in (pieces, chains))
+def _covering_chains(chain_cells: DataFrame, piece_cells: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``line_id`` of chains that run along the whole of a way in ``pieces``, given the cells of both."""
     collinear = f"{side('p.', 'c.x1', 'c.y1')} = 0 AND {side('p.', 'c.x2', 'c.y2')} = 0"
     meets = f"p.cell_x = c.cell_x AND p.cell_y = c.cell_y AND {collinear}"
 
@@ -52,8 +53,8 @@ def _covering_chains(chains: DataFrame, pieces: DataFrame) -> DataFrame:
 
     earlier = "PARTITION BY line_id, way_id, sequence_id ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     covered = (
-        own.alias("p")
-        .join(other.alias("c"), F.expr(meets))
+        piece_cells.alias("p")
+        .join(chain_cells.alias("c").hint("merge"), F.expr(meets))
         .selectExpr(
             "c.line_id",
             "p.way_id",
@@ -79,9 +80,13 @@ def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
 
     Such a ring is a street itself, and its arms meet it at ordinary junctions.
     """
-    named = members_of(chains, tags_with(way_tags, ["name"]))
+    # Of two segments that run along each other one ends on the other, so they meet in a cell with a vertex.
+    vertices = chains.selectExpr("inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
+    cells, _ = cells_in_common(chains, vertices, CELL_DEGREES)
+    named, named_cells = (members_of(rows, tags_with(way_tags, ["name"])) for rows in (chains, cells))
     by_own_piece = named.select("line_id").distinct()
-    return by_own_piece.union(_covering_chains(join_spread(chains, by_own_piece, "line_id", "left_anti"), named))
+    unnamed_cells = join_spread(cells, by_own_piece, "line_id", "left_anti")
+    return by_own_piece.union(_covering_chains(unnamed_cells, named_cells, named))
 
 
 def without_named_chains(rows: DataFrame, chains: DataFrame, way_tags: DataFrame) -> DataFrame:
@@ -109,8 +114,11 @@ def adjoining_ways(chains: DataFrame, street_map: StreetMap) -> DataFrame:
 
 def junction_nodes(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     """Each ``node_id`` on an unnamed roundabout, with the roundabout's ``xstr_id`` and centre ``lon`` and ``lat``."""
-    centres = without_named_chains(chain_centres(chains), chains, street_map.way_tags)
-    on_chains = nodes_on_chains(chains, street_map.nodes)
+    centres, on_chains = concurrently(
+        chains.sparkSession,
+        lambda: without_named_chains(chain_centres(chains), chains, street_map.way_tags),
+        lambda: nodes_on_chains(chains, street_map.nodes),
+    )
     return join_spread(on_chains, centres, "line_id").select("xstr_id", "lon", "lat", "node_id")
 
 

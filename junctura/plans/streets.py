@@ -93,7 +93,9 @@ def roundabout_arms(spark: SparkSession, data_dir: str) -> DataFrame:
 def junction_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name of every way through a node junction."""
     nodes, way_nodes, way_tags = Inputs(spark, data_dir).street_map()
-    return junctions.name_points(junctions.ways_at_nodes(way_nodes, nodes, materialize(junctions.name_lists(way_tags))))
+    ways = materialize(junctions.name_lists(way_tags))
+    visits = junctions.ways_at_nodes(junctions.flagged_members(way_nodes, ways), nodes)
+    return junctions.name_points(junctions.with_names(visits, ways))
 
 
 def roundabout_names(spark: SparkSession, data_dir: str) -> DataFrame:
