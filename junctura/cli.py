@@ -19,6 +19,7 @@ from junctura.sources.warehouse import publish
 # How the text of an option becomes a value, by the annotation of its parameter. Anything else is read as JSON.
 _READERS: dict[str, Callable[[str], object]] = {
     "str": str,
+    "str | None": str,
     "float": float,
     "Box": lambda text: Box(*map(float, text.split(","))),
 }

@@ -4,12 +4,18 @@ Vertical lines through all vertices and crossings divide a tile into slabs. No t
 stack from bottom to top, and walking up the stack enters or leaves one shape at every edge. Every shape has a random
 bit pattern, its mark; the running XOR of the marks identifies the set of shapes at that height.
 
+Every crossing adds a slab, so the stacks of overlapping shapes grow with the cube of their number. Their size is
+therefore checked before they are built: a tile that needs too much is handed back to be cut finer, and a tile of the
+finest size is swept in upright panes, one after another.
+
 A cut is held as the complex number ``tile + x * 1j``, which NumPy sorts by tile and then by x.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +28,15 @@ COINCIDENT = 1e-7
 # The two lowest bits of a mark stand for the tile itself and for the clip window.
 IN_TILE, IN_WINDOW = 1, 2
 TILE_KEY = ("part", "tile_size", "tile_x", "tile_y")
+# A sweep takes about 140 bytes for each edge in each slab.
+MAX_STACKED = 1_500_000
+NARROWEST_PANE = 1e-3
+
+Window = Sequence[tuple[float, float]]
+
+
+class Overloaded(Exception):
+    """The stacks would be too large. The argument is the x of every cut found so far."""
 
 
 class Edges(NamedTuple):
@@ -62,7 +77,7 @@ def _line_ids(x1: np.ndarray, y1: np.ndarray, x2: np.ndarray, y2: np.ndarray) ->
     return np.where(y1 == y2, (y1 + 0.0).view(np.int64), mixed.view(np.int64))
 
 
-def _edges(batch: pa.RecordBatch, tile: np.ndarray, box: np.ndarray, window: Sequence[tuple[float, float]]) -> Edges:
+def _edges(batch: pa.RecordBatch, tile: np.ndarray, box: np.ndarray, window: Window) -> Edges:
     """The batch's edges, with the bottom and top of every tile and the sides of the window added."""
     left, bottom, right, top = box
     tiles = np.arange(len(left))
@@ -106,19 +121,26 @@ def _crossings(edges: Edges, cuts: np.ndarray, stack: Stack) -> np.ndarray:
     return np.unique(cuts.real[slab[inside]] + 1j * x[inside])
 
 
-def _untangled(edges: Edges, box: np.ndarray) -> tuple[np.ndarray, Stack]:
+def _untangled(edges: Edges, box: np.ndarray, max_stacked: float) -> tuple[np.ndarray, Stack]:
     """Cut at all vertices, then go on cutting the slabs in which edges cross until there are none."""
     left, right = box[0][edges.tile], box[2][edges.tile]
     x = np.clip([edges.x1, edges.x2], left, right)
     ends = edges.tile + 1j * np.where(x >= right - 2 * COINCIDENT, right, x)
     cuts = np.unique(ends)
     cuts = cuts[np.concatenate([[True], np.abs(np.diff(cuts)) > COINCIDENT])]
+
+    def check_load() -> None:
+        if np.diff(np.searchsorted(cuts, ends, side="right"), axis=0).sum() > max_stacked:
+            raise Overloaded(cuts.imag)
+
+    check_load()
     stack = _stack(edges, ends, cuts, np.arange(len(cuts)))
     added = _crossings(edges, cuts, stack)
     if not len(added):
         return cuts, stack
     while len(added):
         cuts = np.insert(cuts, np.searchsorted(cuts, added), added)
+        check_load()
         at = np.searchsorted(cuts, added)
         added = _crossings(edges, cuts, _stack(edges, ends, cuts, np.union1d(at - 1, at)))
     return cuts, _stack(edges, ends, cuts, np.arange(len(cuts)))
@@ -163,30 +185,74 @@ def _covering_rows(edges: Edges, stack: Stack, position: np.ndarray) -> tuple[np
     return face[odd], edges.row[edge[odd]]
 
 
-def sweep(window: Sequence[tuple[float, float]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From edges sorted by tile to one row per tile, set of covering shapes and side of the window."""
-    for batch, tile in whole_groups(batches, TILE_KEY):
-        size, column, row = (a[run_starts(tile)] for a in arrays(batch, "tile_size", "tile_x", "tile_y"))
-        box = np.array([column, row, column + 1, row + 1]) * size
-        edges = _edges(batch, tile, box, window)
-        cuts, stack = _untangled(edges, box)
-        position, state, corners = _trapezoids(edges, cuts, stack)
-
-        owner = edges.tile[stack.edge[position]]
-        order = np.lexsort((state, owner))
-        starts = run_starts(owner[order], state[order])
-        face, sample = np.cumsum(starts) - 1, order[starts]
-        pieces = {name: values[order] for name, values in corners.items()}
-        heights = (pieces["high1"] - pieces["low1"]) + (pieces["high2"] - pieces["low2"])
-        covered_face, shape_row = _covering_rows(edges, stack, position[sample])
-        yield pa.record_batch(
-            {
-                "tile_size": size[owner[sample]],
-                "tile_x": column[owner[sample]],
-                "tile_y": row[owner[sample]],
-                "covers": nest(covered_face, len(sample), batch["shape"].take(shape_row)),
-                "in_window": (state[sample] & IN_WINDOW) != 0,
-                "area": np.bincount(face, (pieces["x2"] - pieces["x1"]) * heights / 2),
-                "pieces": nest(face, len(sample), pa.record_batch(pieces).to_struct_array()),
-            }
-        )
+def _faces(
+    batch: pa.RecordBatch, tile: np.ndarray, box: np.ndarray, window: Window, max_stacked: float
+) -> Iterator[pa.RecordBatch]:
+    """One row per tile, set of covering shapes and side of the window. Raises ``Overloaded`` before the first."""
+    edges = _edges(batch, tile, box, window)
+    cuts, stack = _untangled(edges, box, max_stacked)
+    position, state, corners = _trapezoids(edges, cuts, stack)
+
+    owner = edges.tile[stack.edge[position]]
+    order = np.lexsort((state, owner))
+    starts = run_starts(owner[order], state[order])
+    face, sample = np.cumsum(starts) - 1, order[starts]
+    pieces = {name: values[order] for name, values in corners.items()}
+    heights = (pieces["high1"] - pieces["low1"]) + (pieces["high2"] - pieces["low2"])
+    tiles = batch.select(TILE_KEY).filter(run_starts(tile)).take(owner[sample])
+    faces = pa.record_batch(
+        {
+            **dict(zip(TILE_KEY, tiles.columns)),
+            "in_window": (state[sample] & IN_WINDOW) != 0,
+            "area": np.bincount(face, (pieces["x2"] - pieces["x1"]) * heights / 2),
+            "pieces": nest(face, len(sample), pa.record_batch(pieces).to_struct_array()),
+        }
+    )
+    position = position[sample]
+    edges_below = np.cumsum(position - np.searchsorted(stack.slab, stack.slab[position]))
+    borders = [*np.flatnonzero(run_starts(edges_below // min(max_stacked, MAX_STACKED))), len(position)]
+    for start, stop in pairwise(borders):
+        covered_face, shape_row = _covering_rows(edges, stack, position[start:stop])
+        yield faces[start:stop].append_column("covers", nest(covered_face, stop - start, batch["shape"].take(shape_row)))
+
+
+def _in_panes(batch: pa.RecordBatch, box: np.ndarray, window: Window, max_stacked: int) -> Iterator[pa.RecordBatch]:
+    """The faces of one tile, which is halved between two cuts until each part can be swept."""
+    tile, panes = np.zeros(len(batch), dtype=np.int64), [(box[0, 0], box[2, 0])]
+    while panes:
+        left, right = panes.pop()
+        pane = np.array([[left], box[1], [right], box[3]])
+        try:
+            yield from _faces(batch, tile, pane, window, max_stacked)
+            continue
+        except Overloaded as overload:
+            (cuts,) = overload.args
+        central = cuts[len(cuts) // 4 : len(cuts) - len(cuts) // 4]
+        widest = np.diff(central).argmax()
+        middle = central[widest : widest + 2].mean()
+        if len(cuts) < 8 or min(middle - left, right - middle) < NARROWEST_PANE:
+            yield from _faces(batch, tile, pane, window, np.inf)
+        else:
+            panes += [(middle, right), (left, middle)]
+
+
+def sweep(
+    window: Window, finest_size: float, max_stacked: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From edges sorted by tile to their faces. A tile that is handed back gives one row with nothing but its key."""
+    for group in whole_groups(batches, TILE_KEY):
+        waiting = [group]
+        while waiting:
+            batch, tile = waiting.pop()
+            size, column, row = (a[run_starts(tile)] for a in arrays(batch, "tile_size", "tile_x", "tile_y"))
+            box = np.array([column, row, column + 1, row + 1]) * size
+            with suppress(Overloaded):
+                yield from _faces(batch, tile, box, window, max_stacked)
+                continue
+            if len(size) > 1:
+                half = np.searchsorted(tile, len(size) // 2)
+                waiting += [(batch[half:], tile[half:] - tile[half]), (batch[:half], tile[:half])]
+            elif size[0] > finest_size:
+                yield pa.RecordBatch.from_pylist(batch.select(TILE_KEY)[:1].to_pylist(), schema)
+            else:
+                yield from _in_panes(batch, box, window, max_stacked)

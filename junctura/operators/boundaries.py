@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,12 +12,22 @@ from junctura.config import EXTENT_MARGIN, FAMILIES, MIN_AREA, SERVICE_EXTENT, C
 from junctura.functions.geometry import POLYGON, bounds, closed_ring, is_finite, perimeter, signed_area
 from junctura.functions.projection import DEGREES_SRID, PLANE
 from junctura.functions.sql import bind, exprs, literal, lookup
-from junctura.operators.locate import FaceIndex
+from junctura.operators.grid import distinct_positions
+from junctura.operators.locate import FaceIndex, shapes_at_points, without_specks
 from junctura.operators.overlay import covered_faces, dissolve, overlay
+from junctura.operators.skew import join_spread
+from junctura.session import concurrently
 
 FEATURE_KEY = ["layer", "feature_id"]
 
 
+class CompiledLayer(NamedTuple):
+    """A family's polygons, and the faces that they were traced from, by which points are labelled."""
+
+    polygons: DataFrame
+    faces: DataFrame
+
+
 def source_features(tables: Mapping[str, DataFrame], families: Sequence[Family] = FAMILIES) -> DataFrame:
     """All layers as ``layer, feature_id, label, srid, geom``, in their stored coordinates.
 
@@ -104,23 +115,26 @@ def settled_faces(features: DataFrame, families: Sequence[Family], extent: Corne
 
 
 def sizeable(polygons: DataFrame) -> DataFrame:
-    """The dissolved polygons that are large enough to keep. A portion of a huge one may hold only its holes."""
-    return polygons.where(f"abs({signed_area('geom')}) >= {literal(MIN_AREA)}")
+    """The dissolved polygons that are large enough to keep."""
+    return polygons.where(f"{signed_area('geom')} >= {literal(MIN_AREA)}")
 
 
 def measured(polygons: DataFrame, *more: str) -> DataFrame:
-    """One row per dissolved polygon with its ``area``, ``perimeter``, bounds and any ``more`` aggregates."""
-    sums = f"sum({signed_area('geom')}) AS area", f"sum({perimeter('geom')}) AS perimeter"
-    extremes = [f"{end}({axis}_{end}) AS {axis}_{end}" for end in ("min", "max") for axis in "xy"]
-    key = [column for column in polygons.columns if column != "geom"]
-    return polygons.selectExpr("*", *bounds("geom")).groupBy(*key).agg(*exprs(*sums, *extremes, *more))
+    """Replace the ``geom`` of dissolved polygons by its ``area``, ``perimeter``, bounds and any ``more`` expressions."""
+    sizes = f"{signed_area('geom')} AS area", f"{perimeter('geom')} AS perimeter"
+    return polygons.selectExpr("* EXCEPT (geom)", *sizes, *bounds("geom"), *more)
+
+
+def faces_of(faces: DataFrame, family: Family) -> DataFrame:
+    """What labelling points with one family needs of the faces."""
+    return faces.select("tile_size", "tile_x", "tile_y", family.point_column, "area", "pieces")
 
 
-def compile_layer(features: DataFrame, family: Family, extent: Corners = SERVICE_EXTENT) -> DataFrame:
+def compile_layer(features: DataFrame, family: Family, extent: Corners = SERVICE_EXTENT) -> CompiledLayer:
     """One multipart polygon per winning label of a family, clipped to the extent. No two overlap."""
-    label = family.area_column
-    faces = settled_faces(features, [family], extent).selectExpr(f"{family.point_column} AS {label}", "pieces")
-    return sizeable(dissolve(faces.where(f"{label} IS NOT NULL"), [label]))
+    label, faces = family.area_column, faces_of(settled_faces(features, [family], extent), family)
+    labelled = faces.selectExpr(f"{family.point_column} AS {label}", "pieces").where(f"{label} IS NOT NULL")
+    return CompiledLayer(sizeable(dissolve(labelled, [label])), without_specks(faces, [family.point_column]))
 
 
 def index_features(features: DataFrame, families: Sequence[Family], extent: Corners = SERVICE_EXTENT) -> FaceIndex:
@@ -129,17 +143,30 @@ def index_features(features: DataFrame, families: Sequence[Family], extent: Corn
     return FaceIndex.of(faces, [family.point_column for family in families]).without_specks()
 
 
-def index_layers(layers: Mapping[Family, DataFrame]) -> FaceIndex:
-    """An index of finished layers in the plane, in which the rings of all rows with one label form one polygon.
+def index_faces(faces: Mapping[Family, DataFrame]) -> FaceIndex:
+    """One index of the faces of several compiled layers."""
+    lookups = [partial(FaceIndex.of, own, [family.point_column]) for family, own in faces.items()]
+    return FaceIndex.combined(concurrently(next(iter(faces.values())).sparkSession, *lookups))
 
-    Should polygons overlap, the smallest label wins. NULL counts as ''.
-    """
+
+def overlay_finished(layers: Mapping[Family, DataFrame]) -> DataFrame:
+    """The faces of finished layers in the plane, with each family's smallest covering label. NULL counts as ''."""
     parts = [
         layer.selectExpr(f"{literal(family.name)} AS family", f"coalesce({family.area_column}, '') AS label", "geom")
         for family, layer in layers.items()
     ]
+    records = reduce(DataFrame.union, parts).distinct().selectExpr("*", "xxhash64(geom) AS record")
     labels = {f.point_column: f"array_min(filter(covers, c -> c.family = {literal(f.name)}).label)" for f in layers}
-    return FaceIndex.of(bind(overlay(reduce(DataFrame.union, parts)), **labels), list(labels))
+    return bind(overlay(records), **labels)
+
+
+def label_by_records(points: DataFrame, finished: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
+    """Give each point the smallest label among each family's finished polygons whose interior holds it."""
+    points = points.drop(*(family.point_column for family in families))
+    smallest = [f"min(IF(family = {literal(f.name)}, label, NULL)) AS {f.point_column}" for f in families]
+    holders = shapes_at_points(distinct_positions(points), FaceIndex.of(finished, ["covers"]))
+    labelled = join_spread(points, holders.groupBy("x", "y").agg(*exprs(*smallest)), ["x", "y"], "left")
+    return labelled.select(*points.columns, *(family.point_column for family in families))
 
 
 def clip(features: DataFrame, key: Sequence[str], extent: Corners = SERVICE_EXTENT) -> DataFrame:

@@ -4,25 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from junctura.config import MIN_AREA
-from junctura.functions.sql import exprs, literal
-from junctura.operators.grid import FANOUT, distinct_positions
+from junctura.functions.geometry import distance, is_finite
+from junctura.functions.sql import bind, exprs, literal
+from junctura.operators.grid import CELL, distinct_positions, segment_cells
 from junctura.operators.overlay import TILE_FT
 from junctura.operators.skew import join_spread
-from junctura.sources.scratch import materialize_measured
+from junctura.sources.scratch import materialize
 
-# A point is compared with the trapezoids in one narrow upright strip of its tile.
+# Trapezoids are looked up by the narrow upright strips of their tile.
 STRIPS_PER_TILE = 128
 # A point this close to a side, in feet, is on it.
 ON_OUTLINE_FT = 1e-6
 
+_SLACK = literal(ON_OUTLINE_FT)
+_STRIP_FT = f"(tile_size / {STRIPS_PER_TILE})"
+_STRIP = ["strip", "tile_y", "tile_size"]
+
+
+def _height(edge: str, x: str) -> str:
+    """SQL for the y of the bottom or top of the trapezoid ``p`` at an x, or at its nearer end."""
+    return f"(p.{edge}1 + (p.{edge}2 - p.{edge}1) * least(1D, greatest(0D, ({x} - p.x1) / (p.x2 - p.x1))))"
+
+
+def _holds_point() -> str:
+    """SQL for whether the trapezoid ``p`` holds the point ``x, y`` or has it on a side."""
+
+    def clears(edge: str, sign: str) -> str:
+        steepness = f"abs(p.{edge}2 - p.{edge}1) * least(1D, {_SLACK} / (p.x2 - p.x1))"
+        return f"{sign}(y - {_height(edge, 'x')}) >= -{_SLACK} - {steepness}"
+
+    return f"x >= p.x1 - {_SLACK} AND x <= p.x2 + {_SLACK} AND {clears('low', '+')} AND {clears('high', '-')}"
+
 
 @dataclass(frozen=True)
 class FaceIndex:
-    """Stored faces with their label columns, and the tile sizes among them. A label is NULL where nothing covers."""
+    """Stored faces with their label columns, and the tile sizes among them. A label is NULL where nothing covers.
+
+    The faces may come from several overlays. ``speaks_for`` names the labels that a face's own overlay gives.
+    """
 
     faces: DataFrame
     labels: tuple[str, ...]
@@ -31,66 +55,133 @@ class FaceIndex:
     @classmethod
     def of(cls, faces: DataFrame, labels: Sequence[str]) -> FaceIndex:
         """Index all faces of an overlay. The uncovered ones are needed to tell that a point is on an outline."""
-        stored, measured = materialize_measured(
-            faces.selectExpr("tile_size", "tile_x", "tile_y", *labels, "area", "pieces"),
-            f"coalesce(max(tile_size), {literal(TILE_FT)}) AS largest",
-            f"coalesce(min(tile_size), {literal(TILE_FT)}) AS smallest",
-        )
-        sizes = [measured["largest"]]
-        while sizes[-1] > measured["smallest"]:
-            sizes.append(sizes[-1] / FANOUT)
-        return cls(stored, tuple(labels), tuple(sizes))
-
-    def without_specks(self, min_area: float = MIN_AREA) -> FaceIndex:
-        """Blank the labels whose faces total less than ``min_area``, as a compiled layer leaves them out."""
-        faces = self.faces
-        for label in self.labels:
-            totals = self.faces.groupBy(label).agg(*exprs("sum(area) AS speck"))
-            faces = faces.join(totals.where(f"speck < {literal(min_area)}"), label, "left").selectExpr(
-                f"* EXCEPT ({label}, speck)", f"IF(speck IS NULL, {label}, NULL) AS {label}"
-            )
-        return FaceIndex(faces, self.labels, self.tile_sizes)
+        (sizes,) = faces.selectExpr("sort_array(collect_set(tile_size))").first()
+        speaks_for = f"{literal(labels)} AS speaks_for"
+        faces = faces.selectExpr("tile_size", "tile_x", "tile_y", *labels, speaks_for, "area", "pieces")
+        return cls(faces, tuple(labels), tuple(sizes or [TILE_FT]))
 
-    def touching(self, positions: DataFrame, only_pieces: str = "true") -> DataFrame:
-        """``x``, ``y`` and the labels of each trapezoid that holds a position or has it on a side."""
-        slack, width = literal(ON_OUTLINE_FT), f"(tile_size / {STRIPS_PER_TILE})"
-
-        def span(axis: str, step: str) -> str:
-            return f"explode(sequence(floor(({axis} - {slack}) / {step}), floor(({axis} + {slack}) / {step})))"
+    @classmethod
+    def combined(cls, indexes: Sequence[FaceIndex]) -> FaceIndex:
+        """Indexes of different labels as one, so that a single join looks them all up."""
+        faces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (index.faces for index in indexes))
+        labels = tuple(label for index in indexes for label in index.labels)
+        return cls(faces, labels, tuple(sorted({size for index in indexes for size in index.tile_sizes})))
+
+    def without_specks(self) -> FaceIndex:
+        return FaceIndex(without_specks(self.faces, self.labels), self.labels, self.tile_sizes)
+
+    def _with_pieces(self, probes: DataFrame, only_pieces: str = "true") -> DataFrame:
+        """Pair each probe with the trapezoids ``p`` in its strip, and with the labels ``side`` of their faces."""
+        strips = f"explode(sequence(floor((p.x1 - {_SLACK}) / {_STRIP_FT}), floor((p.x2 + {_SLACK}) / {_STRIP_FT})))"
+        side = f"struct(speaks_for, {', '.join(self.labels)}) AS side"
+        pieces = self.faces.selectExpr("tile_size", "tile_y", side, "explode(pieces) AS p").where(only_pieces)
+        # The planner does not see how far faces multiply into strips, so it must not broadcast them.
+        return probes.join(pieces.selectExpr("*", f"{strips} AS strip").hint("merge"), _STRIP)
 
-        def clears(edge: str, sign: str) -> str:
-            rise = f"({edge}2 - {edge}1)"
-            height = f"{edge}1 + {rise} * least(1D, greatest(0D, (x - x1) / (x2 - x1)))"
-            return f"{sign}(y - ({height})) >= -{slack} - abs({rise}) * least(1D, {slack} / (x2 - x1))"
+    def _probes(self, rows: DataFrame, x: str, low: str, high: str) -> DataFrame:
+        tile_rows = f"explode(sequence(floor(({low}) / tile_size), floor(({high}) / tile_size)))"
+        sized = rows.selectExpr("*", f"explode({literal(self.tile_sizes)}) AS tile_size")
+        return sized.selectExpr("*", f"floor({x} / {_STRIP_FT}) AS strip", f"{tile_rows} AS tile_y")
 
-        probes = (
-            positions.selectExpr("x", "y", f"explode({literal(self.tile_sizes)}) AS tile_size")
-            .selectExpr("*", f"{span('x', width)} AS strip")
-            .selectExpr("*", f"{span('y', 'tile_size')} AS tile_y")
+    def touching(self, positions: DataFrame, only_pieces: str = "true") -> DataFrame:
+        """``x``, ``y`` and the labels of each trapezoid ``p`` that holds a position or has it on a side."""
+        probes = self._probes(positions.select("x", "y"), "x", f"y - {_SLACK}", f"y + {_SLACK}")
+        found = self._with_pieces(probes, only_pieces).where(_holds_point())
+        return found.select("x", "y", *(f"side.{label}" for label in self.labels))
+
+    def in_cells(self, cells: DataFrame, cell_ft: float) -> DataFrame:
+        """The distinct ``sides`` in each cell ``_column, _row``, and its trapezoids if it is a ``border`` cell."""
+        size, pad = literal(cell_ft), f"2 * {_SLACK}"
+        boxes = cells.selectExpr(
+            "*",
+            f"_column * {size} - {pad} AS west",
+            f"(_column + 1D) * {size} + {pad} AS east",
+            f"_row * {size} - {pad} AS south",
+            f"(_row + 1D) * {size} + {pad} AS north",
         )
-        strips = (
-            self.faces.selectExpr("tile_size", "tile_y", *self.labels, "inline(pieces)")
-            .where(only_pieces)
-            .selectExpr("*", f"explode(sequence(floor(x1 / {width}), ceil(x2 / {width}) - 1)) AS strip")
+        lowest, highest = (", ".join(_height(edge, x) for x in ("west", "east")) for edge in ("low", "high"))
+        is_interior = "size(sides) = size(array_distinct(sides.speaks_for))"
+        return (
+            self._with_pieces(self._probes(boxes, "(west + east) / 2", "south", "north"))
+            .where(f"p.x1 <= east AND p.x2 >= west AND least({lowest}) <= north AND greatest({highest}) >= south")
+            .groupBy("_column", "_row")
+            .agg(*exprs("collect_list(struct(side, p.x1, p.x2, p.low1, p.low2, p.high1, p.high2)) AS pieces"))
+            .selectExpr("*", "array_distinct(pieces.side) AS sides")
+            .selectExpr("* EXCEPT (pieces)", f"IF({is_interior}, NULL, pieces) AS border")
         )
-        # The planner does not see how far faces multiply into strips, so it must not broadcast them.
+
+    def crossings(self, segments: DataFrame) -> DataFrame:
+        """Each segment with every share ``along`` it, between 0 and 1, at which it meets a side of a trapezoid."""
+        tiles = self.faces.selectExpr("tile_size", "tile_x AS cell_x", "tile_y AS cell_y").distinct()
+        sized = segments.selectExpr("*", f"explode({literal(self.tile_sizes)}) AS tile_size")
+        first = f"greatest(floor(least(x1, x2) / {_STRIP_FT}), cell_x * {STRIPS_PER_TILE})"
+        last = f"least(floor(greatest(x1, x2) / {_STRIP_FT}), (cell_x + 1) * {STRIPS_PER_TILE} - 1)"
+        probes = join_spread(segment_cells(sized, "tile_size"), tiles, ["tile_size", *CELL], "left_semi").selectExpr(
+            "*", "cell_y AS tile_y", f"explode(sequence({first}, {last})) AS strip"
+        )
+
+        def meets(edge: str) -> str:
+            slope = f"(p.{edge}2 - p.{edge}1) / (p.x2 - p.x1)"
+            return f"try_divide(p.{edge}1 + (x1 - p.x1) * {slope} - y1, y2 - y1 - (x2 - x1) * {slope})"
+
+        shares = ["try_divide(p.x1 - x1, x2 - x1)", "try_divide(p.x2 - x1, x2 - x1)", meets("low"), meets("high")]
         return (
-            probes.join(strips.hint("merge"), ["strip", "tile_y", "tile_size"])
-            .where(f"x >= x1 - {slack} AND x <= x2 + {slack} AND {clears('low', '+')} AND {clears('high', '-')}")
-            .selectExpr("x", "y", *self.labels)
+            self._with_pieces(probes)
+            .where(f"least(p.low1, p.low2) <= greatest(y1, y2) + {_SLACK}")
+            .where(f"greatest(p.high1, p.high2) >= least(y1, y2) - {_SLACK}")
+            .selectExpr("*", f"explode(array({', '.join(shares)})) AS along")
+            .where("along > 0 AND along < 1")
+            .selectExpr("*", "x1 + along * (x2 - x1) AS x", "y1 + along * (y2 - y1) AS y")
+            .where(_holds_point())
+            .select(*segments.columns, "along")
         )
 
 
+def without_specks(faces: DataFrame, labels: Sequence[str], min_area: float = MIN_AREA) -> DataFrame:
+    """Blank the labels whose faces total less than ``min_area``, as a compiled layer leaves them out."""
+    blanked = faces
+    for label in labels:
+        totals = faces.groupBy(label).agg(*exprs("sum(area) AS speck"))
+        blanked = blanked.join(totals.where(f"speck < {literal(min_area)}"), label, "left").selectExpr(
+            f"* EXCEPT ({label}, speck)", f"IF(speck IS NULL, {label}, NULL) AS {label}"
+        )
+    return blanked
+
+
 def label_points(points: DataFrame, index: FaceIndex) -> DataFrame:
     """Set the index's label columns on rows with ``x`` and ``y``, keeping every row exactly once.
 
     A point takes a label if all faces around it agree on it. So a seam between two faces of one label is interior,
     while a point on an outline, outside all polygons or without a position gets NULL.
+
+    Only the grid cells that hold a point are looked up. One join on the cell then labels the points, and those in a
+    cell that no outline passes through need no further test.
     """
-    points = points.drop(*index.labels)
-    agreed = [f"IF(count({c}) = count(*) AND min({c}) = max({c}), min({c}), NULL) AS {c}" for c in index.labels]
-    labels = index.touching(distinct_positions(points)).groupBy("x", "y").agg(*exprs(*agreed))
-    return join_spread(points, labels, ["x", "y"], "left").selectExpr(*points.columns, *index.labels)
+    points, cell_ft = points.drop(*index.labels), min(index.tile_sizes) / STRIPS_PER_TILE
+    cell = {"_column": "x", "_row": "y"}
+    placed = points.selectExpr(
+        "*", *(f"IF({is_finite('x', 'y')}, floor({a} / {literal(cell_ft)}), NULL) AS {name}" for name, a in cell.items())
+    )
+    cells = index.in_cells(placed.where("_row IS NOT NULL").select(*cell).distinct(), cell_ft)
+    around = f"IF(border IS NULL, sides, filter(border, p -> {_holds_point()}).side)"
+    offers = {
+        f"_{label}": f"array_distinct(filter(_around, side -> array_contains(side.speaks_for, '{label}')).{label})"
+        for label in index.labels
+    }
+    offered = bind(bind(join_spread(placed, cells, list(cell), "left"), _around=around), **offers)
+    return offered.selectExpr(*points.columns, *(f"IF(size(_{c}) = 1, _{c}[0], NULL) AS {c}" for c in index.labels))
+
+
+def label_stretches(segments: DataFrame, key: Sequence[str], index: FaceIndex) -> DataFrame:
+    """Cut segments, each with its own ``key``, into stretches with a ``length_ft`` and the labels of their points."""
+    cuts = index.crossings(segments).union(segments.selectExpr("*", "0D AS along")).distinct()
+    until = f"lead(along, 1, 1D) OVER (PARTITION BY {', '.join(key)} ORDER BY along) AS until"
+    stretches = cuts.selectExpr("*", until).selectExpr(
+        *key,
+        f"(until - along) * {distance('x2 - x1', 'y2 - y1')} AS length_ft",
+        *(f"{a}1 + (along + until) / 2 * ({a}2 - {a}1) AS {a}" for a in "xy"),
+    )
+    return label_points(materialize(stretches), index).drop("x", "y")
 
 
 def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: float) -> DataFrame:
@@ -105,7 +196,7 @@ def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: floa
     )
     lattice = distinct_positions(snapped.selectExpr("_x AS x", "_y AS y"))
     labels = (
-        index.touching(lattice, only_pieces=f"ceil(x1 / {step}) <= floor(x2 / {step})")
+        index.touching(lattice, only_pieces=f"ceil(p.x1 / {step}) <= floor(p.x2 / {step})")
         .groupBy(*exprs("x AS _x", "y AS _y"))
         .agg(*exprs(*(f"min({label}) AS {label}" for label in index.labels)))
     )

@@ -12,20 +12,20 @@ from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from junctura.config import Corners
 from junctura.functions.geometry import POLYGON
 from junctura.functions.sql import ddl, exprs, literal
 from junctura.kernels.rings import trace
-from junctura.kernels.sweep import TILE_KEY, sweep
-from junctura.operators.graph import with_component
+from junctura.kernels.sweep import MAX_STACKED, TILE_KEY, sweep
 from junctura.operators.grid import FANOUT, MAX_SPLITS, column_spans, left_to_right
-from junctura.sources.scratch import materialize, materialize_counted
+from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
 TILE_FT = 26400.0
 VERTICES_PER_TILE = 20_000
-CORNERS_PER_ROW = 2_000_000
 _PAD_FT = 1e-5
 # A trapezoid: its two vertical sides, the heights of its bottom and top there, and the ids of the lines they lie on.
 _PIECE = "x1 double, x2 double, low1 double, low2 double, high1 double, high2 double, low_line long, high_line long"
@@ -45,23 +45,24 @@ def ring_edges(polygons: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _deal(edges: DataFrame, size: float, from_tiles: bool) -> DataFrame:
+def _deal(edges: DataFrame, size: float | None = None) -> DataFrame:
     """Deal edges to tiles so that, within a tile, a polygon covers the points with an odd number of its edges below.
 
     Edges that pass under a tile are not copied into it. Level stand-ins take their place: one across the whole tile
     if an odd number of them enter the column from the left, and one from each vertex where the tile's own edges
-    continue below it. A tile can be dealt again to its parts, with ``from_tiles``.
+    continue below it. Without a ``size`` the edges are those of tiles, and are dealt to the parts of these.
     """
-    side = literal(size)
+    from_tiles, side = size is None, "tile_size"
+    sized = f"tile_size / {FANOUT}" if from_tiles else literal(size)
     limits = [
         f"{f'tile_{axis} * {FANOUT} + {offset}' if from_tiles else 'bigint(NULL)'} AS {end}_{axis}"
         for axis in "xy"
         for end, offset in (("first", 0), ("last", FANOUT - 1))
     ]
-    edges = edges.selectExpr("part", "shape", "x1", "y1", "x2", "y2", *limits)
+    edges = edges.selectExpr("part", "shape", "x1", "y1", "x2", "y2", f"{sized} AS tile_size", *limits)
     spans = column_spans(edges, side, literal(_PAD_FT), "first_x", "last_x")
     left, right, bottom = f"cell_x * {side}", f"(cell_x + 1) * {side}", f"cell_y * {side}"
-    tile = ("part", f"{side} AS tile_size", "cell_x AS tile_x", "cell_y AS tile_y", "shape")
+    tile = ("part", "tile_size", "cell_x AS tile_x", "cell_y AS tile_y", "shape")
 
     def each_row(rows: DataFrame, low: str, high: str) -> DataFrame:
         low, high = f"greatest({low}, first_y)", f"least({high}, last_y)"
@@ -76,7 +77,7 @@ def _deal(edges: DataFrame, size: float, from_tiles: bool) -> DataFrame:
         .selectExpr(*tile, f"inline(array(struct(x1, y1, x2, y2), {stand_in('x1', 'y1')}, {stand_in('x2', 'y2')}))")
         .where("x1 IS NOT NULL")
     )
-    upwards = "OVER (PARTITION BY shape, cell_x, first_y ORDER BY high_y)"
+    upwards = "OVER (PARTITION BY shape, tile_size, cell_x, first_y ORDER BY high_y)"
     entering = (
         spans.where(f"x1 < {left} AND x2 >= {left}")
         .selectExpr("*", f"row_number() {upwards} AS n_below", f"lead(high_y) {upwards} AS next_y")
@@ -92,7 +93,7 @@ def _tiled(edges: DataFrame, size: float, max_vertices: int) -> DataFrame:
     """Deal edges to tiles of the given size, and again to the parts of each tile that holds too many vertices."""
     key = ["part", "tile_x", "tile_y"]
     edges, n_edges = materialize_counted(edges)
-    tiles, settled = _deal(edges, size, from_tiles=False), []
+    tiles, settled = _deal(edges, size), []
     for _ in range(MAX_SPLITS if n_edges > max_vertices else 0):
         homes = edges.selectExpr("part", *(f"floor({axis}1 / {literal(size)}) AS tile_{axis}" for axis in "xy"))
         crowded, n_crowded = materialize_counted(homes.groupBy(*key).count().where(f"count > {max_vertices}"))
@@ -100,7 +101,7 @@ def _tiled(edges: DataFrame, size: float, max_vertices: int) -> DataFrame:
             break
         tiles, size = materialize(tiles), size / FANOUT
         settled.append(tiles.join(crowded, key, "left_anti"))
-        tiles = _deal(tiles.join(crowded, key, "left_semi"), size, from_tiles=True)
+        tiles = _deal(tiles.join(crowded, key, "left_semi"))
     return reduce(DataFrame.unionByName, settled, tiles)
 
 
@@ -110,28 +111,34 @@ def overlay(
     window: Corners = (),
     tile_ft: float = TILE_FT,
     vertices_per_tile: int = VERTICES_PER_TILE,
+    max_stacked: int = MAX_STACKED,
 ) -> DataFrame:
-    """Cut polygons into faces.
+    """Cut polygons into faces, which are stored as an intermediate table.
 
     ``polygons`` has closed rings in ``geom`` and other columns that identify a polygon. A face has its tile
     (``tile_size``, ``tile_x``, ``tile_y``), ``covers`` (those other columns for each polygon covering it, maybe
     none), ``in_window`` (its side of the ring ``window``), its ``area`` and its trapezoids ``pieces``. Polygons that
     differ in the columns ``apart`` do not meet.
+
+    A tile is cut finer if it holds more than ``vertices_per_tile`` vertices, or if its sweep finds that its edges
+    times the slabs between its vertices and crossings come to more than ``max_stacked``.
     """
     attributes = {name: kind for name, kind in polygons.dtypes if name != "geom"}
     part = f"xxhash64({', '.join(['0', *apart])}) AS part"
     edges = left_to_right(ring_edges(polygons, part, f"struct({', '.join(attributes)}) AS shape"))
-    schema = (
-        f"tile_size double, tile_x bigint, tile_y bigint, covers array<struct<{ddl(attributes)}>>, "
-        f"in_window boolean, area double, pieces array<struct<{_PIECE}>>"
-    )
-    return (
-        _tiled(edges, tile_ft, vertices_per_tile)
-        .repartition(*TILE_KEY)
-        .sortWithinPartitions(*TILE_KEY)
-        .selectExpr("*", "xxhash64(shape) AS mark")
-        .mapInArrow(partial(sweep, window), schema)
+    schema = StructType.fromDDL(
+        "part bigint, tile_size double, tile_x bigint, tile_y bigint, in_window boolean, area double, "
+        f"pieces array<struct<{_PIECE}>>, covers array<struct<{ddl(attributes)}>>"
     )
+    kernel = partial(sweep, window, tile_ft / FANOUT**MAX_SPLITS, max_stacked, to_arrow_schema(schema))
+    tiles, faces = _tiled(edges, tile_ft, vertices_per_tile), []
+    while True:
+        marked = tiles.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY).selectExpr("*", "xxhash64(shape) AS mark")
+        swept, measured = materialize_measured(marked.mapInArrow(kernel, schema), "count_if(area IS NULL) AS refused")
+        faces.append(swept.where("area IS NOT NULL").drop("part"))
+        if not measured["refused"]:
+            return reduce(DataFrame.union, faces)
+        tiles = materialize(_deal(tiles.join(swept.where("area IS NULL"), list(TILE_KEY), "left_semi")))
 
 
 def root_tile(axis: str, tile_ft: float) -> str:
@@ -151,34 +158,11 @@ def with_area(polygons: DataFrame, key: Sequence[str]) -> DataFrame:
     return polygons.join(areas, list(key), "left").selectExpr("* EXCEPT (_area)", "coalesce(_area, 0D) AS area")
 
 
-def _in_portions(corners: DataFrame, key: Sequence[str], corners_per_row: int) -> DataFrame:
-    """Add ``portion``, which is 0 except that an outline with too many corners is dealt out, ring by ring."""
-    corners, n_corners = materialize_counted(corners)
-    oversized = corners.groupBy(*key).count().where(f"count > {corners_per_row}")
-    if n_corners <= corners_per_row or oversized.isEmpty():
-        return corners.selectExpr("*", "0L AS portion")
-
-    columns = ", ".join(key)
-    large = materialize(corners.join(oversized, list(key)).selectExpr("*", f"xxhash64({columns}, line, x) AS corner"))
-
-    def sides(shared: str, order: str) -> DataFrame:
-        """Two corners in a row on a line are joined by a side wherever the steps so far do not cancel."""
-        along = f"OVER (PARTITION BY {columns}, {shared} ORDER BY {order}, corner)"
-        following = large.selectExpr("corner AS a", f"lead(corner) {along} AS b", f"sum(step) {along} AS balance")
-        return following.where("balance != 0").select("a", "b")
-
-    dealt = with_component(large, "corner", sides("line", "x").union(sides("x", "y")), "ring").selectExpr(
-        *corners.columns, f"pmod(xxhash64(ring), ceil(2 * count / {corners_per_row})) AS portion"
-    )
-    return corners.join(oversized, list(key), "left_anti").selectExpr("*", "0L AS portion").unionByName(dealt)
-
-
-def dissolve(faces: DataFrame, key: Sequence[str], corners_per_row: int = CORNERS_PER_ROW) -> DataFrame:
+def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
     """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
 
     The bottom of a trapezoid counts +1 along its line and the top -1, so seams and tile borders cancel in a
-    partial aggregation, and only the corners of the final outline are traced. An outline with more corners than
-    a row should hold comes back as several rows, which together have its rings.
+    partial aggregation, and only the corners of the final outline are traced.
     """
     corners = (
         faces.selectExpr(*key, "inline(pieces)")
@@ -193,10 +177,8 @@ def dissolve(faces: DataFrame, key: Sequence[str], corners_per_row: int = CORNER
         .where("step != 0")
     )
     kinds = dict(faces.dtypes)
-    schema = ddl({**{column: kinds[column] for column in key}, "portion": "bigint", "geom": POLYGON})
-    row = [*key, "portion"]
-    along_lines = _in_portions(corners, key, corners_per_row).repartition(*row).sortWithinPartitions(*row, "line", "x")
-    return along_lines.mapInArrow(partial(trace, row), schema).drop("portion")
+    schema = ddl({**{column: kinds[column] for column in key}, "geom": POLYGON})
+    return corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, key), schema)
 
 
 def shared_borders(

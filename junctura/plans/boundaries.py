@@ -13,6 +13,7 @@ from junctura.functions.sql import exprs, literal
 from junctura.operators import boundaries, boundary_cleaning, boundary_reports, overlay
 from junctura.operators.boundaries import FEATURE_KEY, measured, sizeable
 from junctura.operators.lines import located_nodes
+from junctura.plans import common
 from junctura.plans.common import boundary_features, boundary_index, boundary_sources, compiled_table, store_deliveries
 from junctura.session import concurrently
 from junctura.sources import shapefiles
@@ -68,7 +69,7 @@ def extent_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
 def clip_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every feature clipped to the service extent, and return what it keeps."""
     key = [*FEATURE_KEY, "label"]
-    faces = materialize(boundaries.clip(boundary_features(Inputs(spark, data_dir)), key))
+    faces = boundaries.clip(boundary_features(Inputs(spark, data_dir)), key)
     stored = publish(sizeable(overlay.dissolve(faces.where("in_window"), key)), output, "clipped_boundaries")
     shares = faces.groupBy(*key).agg(*exprs("try_divide(sum(IF(in_window, area, 0D)), sum(area)) AS kept_share"))
     return measured(stored).join(shares, key).select(*key, "area", "kept_share", "x_min", "y_min", "x_max", "y_max")
@@ -121,8 +122,7 @@ def dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Into how many separate parts and holes the features of each layer and label unite."""
     polygons = boundaries.dissolve_labels(boundary_features(Inputs(spark, data_dir)))
     n_parts = f"size(filter(geom, outline -> {signed_area('array(outline)')} > 0))"
-    counts = exprs(f"sum({n_parts}) AS n_parts", f"sum(size(geom)) - sum({n_parts}) AS n_holes")
-    return polygons.groupBy("layer", "label").agg(*counts)
+    return polygons.selectExpr("layer", "label", f"bigint({n_parts}) AS n_parts", "size(geom) - n_parts AS n_holes")
 
 
 def dissolve_layers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -135,9 +135,9 @@ def dissolve_layers(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _compile(inputs: Inputs, warehouse: Warehouse, family: Family) -> DataFrame:
-    with scratch_scope():
-        layer = boundaries.compile_layer(boundary_features(inputs, [family]), family)
-        return warehouse.replace(compiled_table(family), layer)
+    with scratch_scope(), warehouse.commit() as draft:
+        common.store_layer(boundaries.compile_layer(boundary_features(inputs, [family]), family), family, draft)
+    return warehouse.read(compiled_table(family))
 
 
 def compile_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,20 +151,20 @@ def compile_zips(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the compiled region and ZIP layers as polygon shapefiles, load them again and measure what came back."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    """Write the compiled region and ZIP layers as polygon shapefiles, load them again and measure what came back.
+
+    The files replace those in ``region_shapefiles`` and ``zip_shapefiles``, which move to ``old``. Layers that are
+    stored at the output location are not compiled again.
+    """
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
 
     def export(family: Family) -> DataFrame:
-        with scratch_scope(), warehouse.commit() as draft:
-            folder = draft.replace_folder(f"{family.name}_shapefiles")
-            layer = boundaries.compile_layer(boundary_features(inputs, [family]), family)
-            # The format wants holes in one record with their outer ring, even for an area stored in portions.
-            records = layer.groupBy(family.area_column).agg(*exprs("flatten(collect_list(geom)) AS geom"))
-            shapefiles.write_shapefiles(records, folder)
-            files = shapefiles.read_file_sets(spark, folder).selectExpr("*", f"'{family.area_column}' AS label_field")
-            label = "IF(is_broken, raise_error(problem), label) AS label"
-            draft.replace(f"{family.name}_shapes", shapefiles.read_polygons(files).selectExpr(label, "geom"))
-        return warehouse.read(f"{family.name}_shapes").selectExpr(f"'{family.name}' AS family", "*")
+        with scratch_scope(), common.layer_folder(warehouse, family).replace() as folder:
+            if (layer := inputs.result(compiled_table(family))) is None:
+                layer = boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons
+            shapefiles.write_shapefiles(layer, folder, family.name)
+        loaded = common.load_finished_layer(warehouse, warehouse.location, family)
+        return loaded.selectExpr(f"'{family.name}' AS family", f"{family.area_column} AS label", "geom")
 
     regions, zips = concurrently(spark, *(partial(export, family) for family in FAMILIES))
     measures = f"-{signed_area('geom')} AS area", f"{perimeter('geom')} AS perimeter"
@@ -213,5 +213,5 @@ def conflate_boundaries(
     faces = materialize(boundary_cleaning.absorb_slivers(publish(snapped, output, "snapped_boundaries"), tolerance_ft))
     stored = publish(sizeable(overlay.dissolve(faces, key)), output, "conflated_layers")
     gains = faces.groupBy(*key).agg(*exprs("sum(IF(absorbed, area, 0D)) AS absorbed_area"))
-    areas = measured(stored, "sum(size(geom)) AS n_rings")
+    areas = measured(stored, "bigint(size(geom)) AS n_rings")
     return areas.join(gains, key).select(*key, "area", "perimeter", "n_rings", "absorbed_area")

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from junctura.config import FAMILIES, Family
 from junctura.operators import junctions
-from junctura.operators.boundaries import harmonize, index_features, source_features
+from junctura.operators.boundaries import CompiledLayer, harmonize, index_faces, index_features, source_features
 from junctura.operators.edits import edited_map
 from junctura.operators.locate import FaceIndex, label_points
-from junctura.operators.names import attach_parts, name_dictionary, raw_names
+from junctura.operators.names import SIDE_COLUMNS, attach_parts, name_dictionary, paired_names, raw_names
 from junctura.rules import RuleBook
 from junctura.session import concurrently
+from junctura.sources.fixed_folder import FixedFolder
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.shapefiles import load_deliveries
+from junctura.sources.shapefiles import load_deliveries, read_file_sets, read_polygons
 from junctura.sources.tables import Inputs, StreetMap
-from junctura.sources.warehouse import Warehouse
+from junctura.sources.warehouse import Draft, Warehouse
 
+# The one table of pairs that the whole run and all single steps read and update, with whatever columns it has so far.
 CROSS_STREETS = "cross_streets"
+_PAIR_COLUMNS = [*junctions.PAIR_KEY, "x", "y"]
 
 
 def rule_book(inputs: Inputs) -> RuleBook:
@@ -37,6 +41,15 @@ def compiled_table(family: Family) -> str:
     return f"{family.name}_layer"
 
 
+def faces_table(family: Family) -> str:
+    """The name under which the faces are stored by which points get a family's label."""
+    return f"{family.name}_faces"
+
+
+def store_layer(layer: CompiledLayer, family: Family, draft: Draft) -> None:
+    draft.replace_all(**{compiled_table(family): layer.polygons, faces_table(family): layer.faces})
+
+
 def boundary_sources(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """The features of the families in their stored coordinates."""
     names = layer_tables(families)
@@ -49,7 +62,12 @@ def boundary_features(inputs: Inputs, families: Sequence[Family] = FAMILIES) ->
 
 
 def boundary_index(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> FaceIndex:
-    return index_features(boundary_features(inputs, families), families)
+    """An index of the families' stored layers. Those that are not stored are overlaid from their sources."""
+    stored = {family: faces for family in families if (faces := inputs.result(faces_table(family))) is not None}
+    indexes = [index_faces(stored)] if stored else []
+    if missing := [family for family in families if family not in stored]:
+        indexes.append(index_features(boundary_features(inputs, missing), missing))
+    return replace(FaceIndex.combined(indexes), labels=tuple(family.point_column for family in families))
 
 
 def store_deliveries(boundary_files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -64,19 +82,48 @@ def store_deliveries(boundary_files: DataFrame, warehouse: Warehouse) -> DataFra
     return warehouse.read("delivered_boundaries")
 
 
+def layer_folder(warehouse: Warehouse, family: Family) -> FixedFolder:
+    """Where a family's finished shapefiles lie."""
+    return FixedFolder(warehouse.spark, warehouse.location, f"{family.name}_shapefiles", family.name)
+
+
+def load_finished_layer(warehouse: Warehouse, location: str, family: Family) -> DataFrame:
+    """Replace the table ``<family>_shapes`` by the finished shapefiles at a location. A broken file stops the job."""
+    files = read_file_sets(warehouse.spark, layer_folder(Warehouse(warehouse.spark, location), family).path)
+    records = read_polygons(files.selectExpr("*", f"'{family.area_column}' AS label_field"))
+    label = f"IF(problem IS NULL, label, raise_error(problem)) AS {family.area_column}"
+    return warehouse.replace(f"{family.name}_shapes", records.selectExpr(label, "geom"))
+
+
 def map_after_edits(inputs: Inputs) -> tuple[StreetMap, DataFrame]:
     """The map after all edits, and the nodes that they touch."""
     return edited_map(inputs.street_map(), *inputs.several("node_edits", "way_edits", "way_edit_nodes"))
 
 
+def settled_map(inputs: Inputs) -> StreetMap:
+    """The map after all edits, written down for a full run, which reads each table several times."""
+    (nodes, way_nodes, way_tags), _ = map_after_edits(inputs)
+    writes = [partial(materialize, rows) for rows in (nodes.select("id", "geom"), way_nodes, way_tags)]
+    return StreetMap(*concurrently(inputs.spark, *writes))
+
+
+def _stored_pairs(inputs: Inputs, *columns: str) -> DataFrame | None:
+    stored = inputs.result(CROSS_STREETS)
+    return stored.select(*_PAIR_COLUMNS, *columns) if stored is not None and {*columns} <= {*stored.columns} else None
+
+
 def plain_pairs(inputs: Inputs) -> DataFrame:
-    """The cross streets, computed once for a job that reads them several times."""
-    return materialize(junctions.cross_streets(inputs.street_map()))
+    """The cross streets as stored, or else computed once for a job that reads them several times."""
+    stored = _stored_pairs(inputs)
+    return materialize(junctions.cross_streets(inputs.street_map())) if stored is None else stored
 
 
-def named_pairs(inputs: Inputs, street_map: StreetMap | None = None) -> DataFrame:
-    """The cross streets of a map, by default that of the inputs, with the parts of both names."""
-    street_map = street_map or inputs.street_map()
+def with_name_parts(pairs: DataFrame, inputs: Inputs) -> DataFrame:
+    return attach_parts(pairs, materialize(name_dictionary(paired_names(pairs), rule_book(inputs))))
+
+
+def named_pairs_of(street_map: StreetMap, inputs: Inputs) -> DataFrame:
+    """The cross streets of a map with the parts of both names."""
     pairs, dictionary = concurrently(
         inputs.spark,
         lambda: materialize(junctions.cross_streets(street_map)),
@@ -85,8 +132,19 @@ def named_pairs(inputs: Inputs, street_map: StreetMap | None = None) -> DataFram
     return attach_parts(pairs, dictionary)
 
 
+def named_pairs(inputs: Inputs) -> DataFrame:
+    """The cross streets with the parts of both names. Only what is not stored is computed."""
+    if (named := _stored_pairs(inputs, *SIDE_COLUMNS)) is not None:
+        return named
+    plain = _stored_pairs(inputs)
+    return named_pairs_of(inputs.street_map(), inputs) if plain is None else with_name_parts(plain, inputs)
+
+
 def labelled_pairs(inputs: Inputs, families: Sequence[Family] = FAMILIES, with_names: bool = True) -> DataFrame:
     """The cross streets with the labels of the families and, unless declined, the parts of both names."""
+    stored = _stored_pairs(inputs, *(SIDE_COLUMNS if with_names else []), *(f.point_column for f in families))
+    if stored is not None:
+        return stored
     find_pairs = partial(named_pairs if with_names else plain_pairs, inputs)
     return label_points(*concurrently(inputs.spark, find_pairs, lambda: boundary_index(inputs, families)))
 

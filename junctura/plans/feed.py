@@ -13,13 +13,14 @@ from junctura.operators import export
 from junctura.operators.export import EXPORT_COLUMNS, PLACE_COLUMNS, to_search_schema, with_flat_point, with_row_numbers
 from junctura.operators.junctions import PAIR_KEY
 from junctura.operators.locate import label_points
-from junctura.plans import common
+from junctura.plans import common, edits, labels
 from junctura.plans.common import CROSS_STREETS, boundary_index, labelled_pairs, named_pairs
-from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, STAGES, FeedRun, store_export
+from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, FeedRun, store_export
 from junctura.session import concurrently
 from junctura.sources import shapefiles, snapshots
+from junctura.sources.fixed_folder import FixedFolder
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.tables import Inputs, StreetMap
+from junctura.sources.tables import Inputs
 from junctura.sources.warehouse import Warehouse, publish
 
 
@@ -46,7 +47,7 @@ def _linked_export(warehouse: Warehouse) -> DataFrame:
 
 
 def export_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the export from the cross streets stored last, and return the link from each number to its source.
+    """Replace the export from the stored cross streets, and return the link from each number to its source.
 
     Stored cross streets must carry name parts, region and ZIP code. If there are none they are built first.
     """
@@ -54,12 +55,24 @@ def export_table(spark: SparkSession, data_dir: str, output: str | None = None)
     with scratch_scope():
         if CROSS_STREETS not in warehouse:
             warehouse.replace(CROSS_STREETS, labelled_pairs(Inputs(spark, data_dir)))
-        stored = [name for name in (CROSS_STREETS, STAGES["assign_jurisdictions"].table) if name in warehouse]
         with warehouse.commit() as draft:
-            store_export(warehouse.read(max(stored, key=warehouse.version)), draft)
+            store_export(warehouse.read(CROSS_STREETS), draft)
     return _linked_export(warehouse).select("INTERSECTI", *PAIR_KEY, *PLACE_COLUMNS)
 
 
+def feed_catch_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry a stored run through the map edits and the boundary deliveries, and publish its export anew.
+
+    The result equals a whole run on the edited map and the enlarged layers. If nothing is stored, a run comes first.
+    """
+    warehouse = Warehouse(spark, output)
+    first = [] if EXPORT in warehouse else [intersection_feed]
+    for job in [*first, edits.cross_streets_refresh, labels.relabel_after_delivery, export_table]:
+        with scratch_scope():
+            job(spark, data_dir, warehouse.location)
+    return with_flat_point(Warehouse(spark, warehouse.location).read(EXPORT))
+
+
 def _export_of(labelled: DataFrame) -> DataFrame:
     return with_row_numbers(to_search_schema(labelled))[0].selectExpr(*EXPORT_COLUMNS)
 
@@ -70,24 +83,44 @@ def table_publish(spark: SparkSession, data_dir: str, output: str | None = None)
         return with_flat_point(publish(_export_of(labelled_pairs(Inputs(spark, data_dir))), output, "intersections"))
 
 
-def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the point shapefiles ``intersection_shapefiles`` for the search index, and return what they hold.
+def _edited_pairs(inputs: Inputs) -> DataFrame:
+    return common.named_pairs_of(common.settled_map(inputs), inputs)
+
+
+def edited_export(inputs: Inputs) -> DataFrame:
+    """The export of the map after all edits, built in one go."""
+    pairs, index = concurrently(inputs.spark, lambda: _edited_pairs(inputs), lambda: boundary_index(inputs))
+    return _export_of(label_points(pairs, index))
 
-    They hold the stored export or, if there is none, one built from the inputs.
+
+def export_folder(warehouse: Warehouse) -> FixedFolder:
+    """Where the search index collects the shapefiles."""
+    return FixedFolder(warehouse.spark, warehouse.location, "intersection_shapefiles", "intersection")
+
+
+def shapefile_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, date: str = "", with_edits: bool = False
+) -> DataFrame:
+    """Deliver an export as shapefiles in ``intersection_shapefiles``, moving the previous one to ``old`` by its month.
+
+    It is the stored export or, if there is none, one built from the inputs; with ``with_edits`` that of the edited
+    map. ``date`` is its date as YYYY-MM-DD, by default today's. Returns what the delivered files hold.
     """
-    warehouse = Warehouse(spark, output)
-    with scratch_scope(), warehouse.commit() as draft:
-        table = warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(Inputs(spark, data_dir)))
-        folder = draft.replace_folder("intersection_shapefiles")
-        shapefiles.write_shapefiles(table, folder)
-    return with_flat_point(shapefiles.read_points(shapefiles.read_file_sets(spark, folder), dict(table.dtypes[1:])))
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
+    delivery = export_folder(warehouse)
+    with scratch_scope(), delivery.replace(datetime.date.fromisoformat(date) if date else None) as folder:
+        if with_edits:
+            table = edited_export(inputs)
+        else:
+            table = warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(inputs))
+        shapefiles.write_shapefiles(table, folder, delivery.stem)
+    delivered = shapefiles.read_points(shapefiles.read_file_sets(spark, delivery.path), export.FIELD_TYPES)
+    return with_flat_point(delivered.drop("stem"))
 
 
-def _edited_pairs(inputs: Inputs) -> DataFrame:
-    """The named pairs of the edited map, whose tables are written down first since a full run reads each often."""
-    (nodes, way_nodes, way_tags), _ = common.map_after_edits(inputs)
-    writes = [partial(materialize, rows) for rows in (nodes.select("id", "geom"), way_nodes, way_tags)]
-    return named_pairs(inputs, StreetMap(*concurrently(inputs.spark, *writes)))
+def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replace the point shapefiles for the search index by today's export, and return what they hold."""
+    return shapefile_publish(spark, data_dir, output)
 
 
 def snapshot_publish(
@@ -119,9 +152,9 @@ def snapshot_publish(
 def feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the edited map into the stored export, keeping row numbers, and list the changes for the search index.
 
-    If nothing is published yet, the export of the unedited map is published first.
+    If nothing is published yet, the export of the stored cross streets or the unedited map is published first.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
     branches = [boundary_index, _edited_pairs] + ([] if EXPORT in warehouse else [named_pairs])
     columns = ["INTERSECTI", "action", *PAIR_KEY, *PLACE_COLUMNS]
     with scratch_scope():

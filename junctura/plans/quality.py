@@ -1,4 +1,7 @@
-"""Jobs that check the map and a run's result before it is published."""
+"""Jobs that check the map and a run's result before it is published.
+
+``stored`` is the output location of a run. With it a job checks the cross streets there instead of building them.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.config import REGIONS
 from junctura.operators import map_checks, pair_reports
-from junctura.operators.junctions import cross_streets
-from junctura.plans.common import labelled_pairs, named_pairs
+from junctura.plans.common import labelled_pairs, named_pairs, plain_pairs
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import Inputs
 from junctura.sources.warehouse import publish
@@ -38,23 +40,26 @@ def roundabout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_checks.audit_roundabouts(Inputs(spark, data_dir).street_map())
 
 
-def suspect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_pairs(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The cross streets that would make poor search entries, with the reasons."""
-    return pair_reports.flag_suspects(named_pairs(Inputs(spark, data_dir)))
+    return pair_reports.flag_suspects(named_pairs(Inputs(spark, data_dir, stored)))
 
 
-def ambiguous_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_intersections(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """The street pairs that name more than one junction of a region, which a search cannot tell apart."""
-    return pair_reports.ambiguous_pairs(labelled_pairs(Inputs(spark, data_dir), [REGIONS]))
+    return pair_reports.ambiguous_pairs(labelled_pairs(Inputs(spark, data_dir, stored), [REGIONS]))
 
 
-def jurisdiction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def jurisdiction_totals(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Junctions and pairs by region and ZIP code with subtotals, to check a run's coverage."""
-    return pair_reports.totals(materialize(labelled_pairs(Inputs(spark, data_dir), with_names=False)))
+    return pair_reports.totals(materialize(labelled_pairs(Inputs(spark, data_dir, stored), with_names=False)))
 
 
 def approx_junction_density(
-    spark: SparkSession, data_dir: str, tile_sizes_ft: tuple[int, ...] = (2640, 26400, 264000)
+    spark: SparkSession,
+    data_dir: str,
+    tile_sizes_ft: tuple[int, ...] = (2640, 26400, 264000),
+    stored: str | None = None,
 ) -> DataFrame:
     """Estimates of the distinct junctions and street names per map tile, at three zoom levels."""
-    return pair_reports.density(cross_streets(Inputs(spark, data_dir).street_map()), tile_sizes_ft)
+    return pair_reports.density(plain_pairs(Inputs(spark, data_dir, stored)), tile_sizes_ft)

@@ -1,4 +1,7 @@
-"""Jobs that feed an intersection search or answer a log of searches in bulk."""
+"""Jobs that feed an intersection search or answer a log of searches in bulk.
+
+``stored`` is the output location of a run. With it a job reads the cross streets there instead of building them.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.config import REGIONS
 from junctura.operators import pair_reports, search
-from junctura.operators.junctions import cross_streets
 from junctura.operators.lines import in_plane, way_segments
 from junctura.operators.ways import members_of, named_highways
-from junctura.plans.common import labelled_pairs, named_pairs, rule_book
+from junctura.plans.common import labelled_pairs, named_pairs, plain_pairs, rule_book
 from junctura.session import concurrently
-from junctura.sources.scratch import materialize, scratch_scope
+from junctura.sources.fixed_folder import FixedFolder
+from junctura.sources.scratch import materialize, output_folder, scratch_scope
 from junctura.sources.tables import Inputs, StreetMap
-from junctura.sources.warehouse import Warehouse
 
 
-def street_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_gazetteer(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Every street of every region with its numbers of junctions and cross streets and its main ZIP code."""
-    return pair_reports.gazetteer(labelled_pairs(Inputs(spark, data_dir)))
+    return pair_reports.gazetteer(labelled_pairs(Inputs(spark, data_dir, stored)))
 
 
 def junction_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace a folder of JSON lines with one search document per junction, naming all its streets."""
-    with scratch_scope(), Warehouse(spark, output).commit() as draft:
-        documents = pair_reports.search_documents(labelled_pairs(Inputs(spark, data_dir)))
-        folder = draft.replace_folder("junction_documents")
+    """Replace the JSON lines in ``junction_documents``: one search document per junction, naming all its streets."""
+    delivery = FixedFolder(spark, output_folder(spark, output), "junction_documents", "junctions", date_file="_date")
+    with scratch_scope(), delivery.replace() as folder:
+        documents = pair_reports.search_documents(labelled_pairs(Inputs(spark, data_dir, output)))
         documents.write.json(folder)
-    return spark.read.schema(documents.schema).json(folder)
+    return spark.read.schema(documents.schema).json(delivery.path)
 
 
-def autocomplete_prefixes(spark: SparkSession, data_dir: str, max_prefix: int = 6, top: int = 5) -> DataFrame:
+def autocomplete_prefixes(
+    spark: SparkSession, data_dir: str, max_prefix: int = 6, top: int = 5, stored: str | None = None
+) -> DataFrame:
     """The best street suggestions for every short typed prefix."""
-    return search.suggestions(named_pairs(Inputs(spark, data_dir)), max_prefix, top)
+    return search.suggestions(named_pairs(Inputs(spark, data_dir, stored)), max_prefix, top)
 
 
 def _parsed_requests(inputs: Inputs) -> DataFrame:
@@ -40,25 +44,27 @@ def _parsed_requests(inputs: Inputs) -> DataFrame:
     return materialize(search.parse_searches(requests, rule_book(inputs)))
 
 
-def geocode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def geocode_requests(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Resolve typed intersection searches against the cross streets."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stored)
     requests, pairs = concurrently(spark, lambda: _parsed_requests(inputs), lambda: labelled_pairs(inputs, [REGIONS]))
     return search.geocode(requests, search.search_index(pairs))
 
 
-def geocode_fuzzy(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+def geocode_fuzzy(spark: SparkSession, data_dir: str, max_distance: int = 2, stored: str | None = None) -> DataFrame:
     """The closest known street pair for searches that found nothing because one name is misspelt."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stored)
     requests, pairs = concurrently(spark, lambda: _parsed_requests(inputs), lambda: named_pairs(inputs))
     return search.suggest_pairs(requests, pairs, max_distance)
 
 
-def reverse_geocode(spark: SparkSession, data_dir: str, radius_ft: float = 500.0) -> DataFrame:
+def reverse_geocode(
+    spark: SparkSession, data_dir: str, radius_ft: float = 500.0, stored: str | None = None
+) -> DataFrame:
     """The nearest intersection for the position of every search."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, stored)
     points = search.request_positions(inputs["search_requests"])
-    return search.nearest_intersections(points, cross_streets(inputs.street_map()), radius_ft).drop("x", "y")
+    return search.nearest_intersections(points, plain_pairs(inputs), radius_ft).drop("x", "y")
 
 
 def snap_to_street(spark: SparkSession, data_dir: str, radius_ft: float = 200.0) -> DataFrame:

@@ -50,7 +50,7 @@ def stream_name_rejects(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_geocode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Resolve intersection searches as they arrive and return the hourly hit rate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     with scratch_scope():
         static = materialize(search_index(labelled_pairs(inputs, [REGIONS]))), rule_book(inputs)
         warehouse = _catch_up(inputs, "search_requests", output, searches.resolve_searches, *static)
@@ -59,7 +59,7 @@ def stream_geocode(spark: SparkSession, data_dir: str, output: str | None = None
 
 def stream_region_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count searches per region and hour as they arrive, setting late ones aside."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, output)
     with scratch_scope():
         regions = boundary_index(inputs, [REGIONS])
         warehouse = _catch_up(inputs, "search_requests", output, searches.count_demand, regions)

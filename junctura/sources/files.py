@@ -18,9 +18,12 @@ class Files:
         """The path with its scheme and authority spelt out."""
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        if not self._fs.exists(self._path(folder)):
+        if not self.exists(folder):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
@@ -36,7 +39,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear with its whole content. Fails if the path is taken."""
-        if self._fs.exists(self._path(path)):
+        if self.exists(path):
             raise FileExistsError(path)
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._path(draft), False)

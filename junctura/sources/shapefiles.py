@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -31,11 +30,13 @@ class Deliveries(NamedTuple):
     unlabelled: DataFrame
 
 
-def write_shapefiles(rows: DataFrame, folder: str, wkt: str = PLANE_WKT, file_bytes: int = FILE_BYTES) -> None:
+def write_shapefiles(
+    rows: DataFrame, folder: str, stem: str = "part", wkt: str = PLANE_WKT, file_bytes: int = FILE_BYTES
+) -> None:
     """Write points or dissolved polygons ``geom`` with their text and integer columns into an empty folder.
 
     Tasks write under unique names, and only the sets of the attempts that Spark accepted are moved into place, so
-    a lost or repeated task leaves nothing behind. Use ``Draft.replace_folder`` to replace an earlier export.
+    a lost or repeated task leaves nothing behind. Use ``FixedFolder`` to replace an earlier export.
     """
     fields = dict(rows.dtypes)
     shape = fields.pop("geom", None)
@@ -51,32 +52,37 @@ def write_shapefiles(rows: DataFrame, folder: str, wkt: str = PLANE_WKT, file_by
     attempts = files.new_folder(folder)
     files.make_folder(attempts.path)
     try:
-        write = partial(shapefile.write_sets, re.sub(r"^s3a:", "s3:", files.uri(attempts.path)), wkt, file_bytes)
+        write = partial(shapefile.write_sets, files.uri(attempts.path), wkt, file_bytes)
         accepted = rows.mapInArrow(write, "stem string, suffixes array<string>").collect()
-        for number, (stem, suffixes) in enumerate(accepted):
+        for number, (attempt, suffixes) in enumerate(accepted):
             for suffix in suffixes:
-                files.rename(f"{attempts.path}/{stem}.{suffix}", f"{folder}/part-{number:05d}.{suffix}")
+                files.rename(f"{attempts.path}/{attempt}.{suffix}", f"{folder}/{stem}-{number:05d}.{suffix}")
     finally:
         attempts.remove()
 
 
 def read_file_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """``stem``, ``shp`` and ``dbf`` of every file set in or below a folder; a missing file is NULL."""
+    """``stem``, ``shp`` and ``dbf`` of every file set in or below a folder; a missing file is NULL.
 
-    def contents(suffix: str) -> DataFrame:
+    Only paths are shuffled to pair the files. Each set is then opened by the task that decodes it.
+    """
+
+    def listing(suffix: str) -> DataFrame:
         any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
         found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
-        return found.selectExpr("left(path, length(path) - 4) AS stem", f"content AS {suffix}")
+        return found.selectExpr("left(path, length(path) - 4) AS stem", f"_metadata.file_path AS {suffix}")
 
-    return contents("shp").join(contents("dbf"), "stem", "full")
+    shapes = listing("shp")
+    paired = shapes.join(listing("dbf"), "stem", "full").repartition(max(len(shapes.inputFiles()), 1))
+    return paired.mapInArrow(shapefile.open_sets, "stem string, shp binary, dbf binary")
 
 
 def read_points(file_sets: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """``geom`` and the declared fields of point files. Blank values are NULL, and a broken file stops the job."""
-    schema = ddl({"geom": POINT, **dict.fromkeys(fields, "string")})
-    texts = file_sets.select("shp", "dbf").mapInArrow(partial(shapefile.read_points, list(fields)), schema)
+    """``geom``, the declared fields and the ``stem`` of point files. Blanks are NULL; a broken file stops the job."""
+    schema = ddl({"geom": POINT, **dict.fromkeys([*fields, "stem"], "string")})
+    texts = file_sets.select("stem", "shp", "dbf").mapInArrow(partial(shapefile.read_points, list(fields)), schema)
     typed = [f"CAST(nullif({name}, '') AS {kind}) AS {name}" for name, kind in fields.items()]
-    return texts.selectExpr("geom", *typed)
+    return texts.selectExpr("geom", *typed, "stem")
 
 
 def read_polygons(file_sets: DataFrame) -> DataFrame:
@@ -90,24 +96,29 @@ def read_polygons(file_sets: DataFrame) -> DataFrame:
 
 
 def deliveries_in_folder(spark: SparkSession, folder: str, srids: Mapping[str, int]) -> DataFrame:
-    """The files ``<folder>/<layer>/*.shp`` like rows of ``boundary_files``, for the layers with a declared SRID."""
+    """The files ``<folder>/<layer>/*.shp`` like rows of ``boundary_files``. An undeclared layer has no SRID."""
     return (
         read_file_sets(spark, folder)
         .selectExpr("*", "substring_index(stem, '/', -2) AS name")
         .selectExpr("xxhash64(name) AS file_id", "substring_index(name, '/', 1) AS layer", "stem", "shp", "dbf")
         .selectExpr("*", f"{lookup(dict(srids), 'int', 'layer')} AS srid")
-        .where("srid IS NOT NULL")
     )
 
 
 def load_deliveries(boundary_files: DataFrame, families: Sequence[Family] = FAMILIES) -> Deliveries:
-    """Decode delivered polygon files, each with the label field of its layer. Broken files keep their content."""
+    """Decode delivered polygon files, each with the label field of its layer. Broken files keep their content.
+
+    A file without SRID cannot be placed, and counts as broken.
+    """
     fields = {layer.name: layer.shapefile_field for family in families for layer in family.layers}
     label_field = f"{lookup(fields, 'string', 'layer')} AS label_field"
     file_sets = boundary_files.selectExpr("file_id", "layer", "srid", "shp", "dbf", label_field)
-    decoded = materialize(read_polygons(file_sets))
+    decoded = materialize(read_polygons(file_sets.where("srid IS NOT NULL")))
+    faults = decoded.where("is_broken").select("file_id", "problem")
+    reason = "IF(srid IS NULL, 'layer is not declared', problem) AS reason"
+    judged = boundary_files.join(materialize(faults), "file_id", "left").selectExpr("* EXCEPT (problem)", reason)
     return Deliveries(
         decoded.where("problem IS NULL").select("file_id", "record_no", "layer", "label", "srid", "geom"),
-        boundary_files.join(decoded.where("is_broken").selectExpr("file_id", "problem AS reason"), "file_id"),
+        judged.where("reason IS NOT NULL"),
         decoded.where("problem IS NOT NULL AND NOT is_broken").selectExpr("file_id", "layer", "problem AS reason"),
     )

@@ -113,10 +113,14 @@ class Tables:
         """Junction, both raw names, both entries and the position of each pair."""
         return [(*key, self.names.entry(key[1]), self.names.entry(key[2]), at) for key, at in self.map.pairs.items()]
 
-    def export(self, streets):
-        rows = {}
+    @cached_property
+    def enlarged_land(self):
+        return Boundaries(self.land.shapes | {feature: rings for feature, (_, rings) in self.delivered.items()})
+
+    def export(self, streets, land=None):
+        rows, land = {}, land or self.land
         for number, (key, at) in enumerate(streets.pairs.items(), 1):
-            (region, code), first, second = self.land.labels_at(at), *(self.names.entry(name)[:4] for name in key[1:])
+            (region, code), first, second = land.labels_at(at), *(self.names.entry(name)[:4] for name in key[1:])
             rows[key] = (*at, *first, region, *second, region, code, *(c and round(c) for c in at), number)
         return rows
 
@@ -589,10 +593,18 @@ class BoundaryResults(Tables):
         return rows
 
     def relabel_after_delivery(self):
-        enlarged = Boundaries(self.land.shapes | {feature: rings for feature, (_, rings) in self.delivered.items()})
-        labels = [(j, self.land.labels_at(at), enlarged.labels_at(at)) for j, at in self.map.spots.items()]
+        labels = [(j, self.land.labels_at(at), self.enlarged_land.labels_at(at)) for j, at in self.map.spots.items()]
         return [(junction, old[0], new[0], old[1], new[1]) for junction, old, new in labels if old != new]
 
+    def street_jurisdiction_lengths(self):
+        totals = Counter()
+        for way in self.map.named_highways:
+            for p, q in self.map.lines.get(way, ()):
+                for a, b in self.land.arrangement.split(project(*p), project(*q)):
+                    labels = self.land.labels_at(((a[0] + b[0]) / 2, (a[1] + b[1]) / 2))
+                    totals[way, *labels, least(self.map.values(way, "name"))] += math.dist(a, b)
+        return [(*key, length) for key, length in totals.items() if length >= 1]
+
     def jurisdiction_totals(self):
         levels = {("all", None, None): []} | grouped(
             (level, (junction, street))
@@ -629,6 +641,11 @@ class FeedResults(Tables):
     def shapefile_export(self):
         return [tuple(map(as_stored, row)) for row in self.intersection_feed()]
 
+    shapefile_publish = shapefile_export
+
+    def feed_catch_up(self):
+        return list(self.export(self.edited_map, self.enlarged_land).values())
+
     def snapshot_publish(self):
         return [
             (month, region, month == "2024_03", len(numbers), min(numbers), max(numbers))

@@ -86,7 +86,7 @@ class Arrangement:
         self.owners = [owners[edge] for edge in self.edges]
         self.segments = Segments(self.edges)
 
-        self.parts_of = [self._split(p, q) for p, q in self.edges]
+        self.parts_of = [self.split(p, q) for p, q in self.edges]
         flips = defaultdict(frozenset)
         for parts, owner in zip(self.parts_of, self.owners):
             for part in parts:
@@ -98,7 +98,7 @@ class Arrangement:
             self.sides[p, q] = (right ^ flip, right)
         self._plain = [(*map(float, p), *map(float, q), *sides) for (p, q), sides in self.sides.items()]
 
-    def _split(self, p, q):
+    def split(self, p, q):
         stops = {exact(p), exact(q)}
         for r, s in (self.edges[other] for other in self.segments.meeting(p, q)):
             stops.update(exact(end) for end in (r, s) if end not in (p, q) and lies_on(end, p, q))

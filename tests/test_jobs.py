@@ -1,6 +1,10 @@
-"""Every job with an exact result against its brute-force version, on the untidy town."""
+"""Every job on the untidy town: its columns, the plans that it runs and, where it has one, its exact result."""
+
+from contextvars import ContextVar
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from junctura.cli import jobs
 from junctura.sources.tables import SCHEMAS
@@ -10,25 +14,49 @@ from tests.odd_town import write_tables
 
 JOBS = jobs()
 EXACT = sorted(name for name in JOBS if hasattr(Expected, name))
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("job_columns.txt").read_text().splitlines())
+NEED_OWN_FILES = {"label_from_stored_layers", "load_dump", "load_layers", "load_rules", "load_standard_rules"}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().sparkPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, town, pool):
+    """Each job's rows, its columns, and the plans of its result and of every table that it writes on the way."""
+    plans, write = ContextVar("plans"), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        # The batches of a stream are written from a thread of Spark's own, and count for every job.
+        plans.get(of_streams).append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
     def run(name):
+        plans.set([])
         frame = JOBS[name](spark, town)
-        return frame.toArrow(), frame._jdf.queryExecution().executedPlan().toString()
+        return frame.toArrow(), frame.dtypes, [plan_of(frame), *plans.get(), *of_streams]
 
+    of_streams = []
     chosen = [item.callspec.params["job"] for item in request.session.items if "outcomes" in item.fixturenames]
-    return {name: pool.submit(run, name) for name in chosen}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(chosen)}
 
 
 @pytest.mark.parametrize("job", EXACT)
 def test_job_matches_brute_force(job, outcomes, expected):
-    table, plan = outcomes[job].result()
+    table, _, _ = outcomes[job].result()
     assert table.num_rows, "the town should give every job something to report"
     assert_same_rows(table, getattr(expected, job)())
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - NEED_OWN_FILES))
+def test_job_keeps_its_columns_and_has_scalable_plans(job, outcomes):
+    _, columns, plans = outcomes[job].result()
+    assert ", ".join(map(" ".join, columns)) == COLUMNS[job]
+    assert not [operator for operator in UNSCALABLE_OPERATORS for plan in plans if operator in plan]
 
 
 def test_models_and_loops_cope_with_empty_tables(spark, pool, tmp_path):

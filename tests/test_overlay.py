@@ -1,14 +1,17 @@
 import cmath
 import math
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from junctura.cli import jobs
 from junctura.config import REGIONS, ZIPS
 from junctura.functions.geometry import POLYGON
+from junctura.kernels.sweep import sweep
 from junctura.operators import boundaries, boundary_cleaning
-from junctura.operators.locate import FaceIndex, label_points
+from junctura.operators.locate import FaceIndex, label_points, label_stretches
 from junctura.operators.overlay import dissolve, overlay, shared_borders, with_area
 from junctura.sources.scratch import materialize
 from tests.brute_force.shapes import Arrangement
@@ -28,7 +31,7 @@ def united(spark, rows, **options):
     """Label, number of rings, area and perimeter of the ground on which each label is the smallest."""
     faces = overlay(frame(spark, SHAPES, rows), **options).selectExpr("array_min(covers.label) AS label", "*")
     polygons = dissolve(faces.where("label IS NOT NULL" + " AND in_window" * ("window" in options)), ["label"])
-    return boundaries.measured(polygons, "sum(size(geom)) AS n").select("label", "n", "area", "perimeter")
+    return boundaries.measured(polygons, "size(geom) AS n").select("label", "n", "area", "perimeter")
 
 
 def test_overlapping_squares_give_three_faces(spark):
@@ -88,18 +91,68 @@ def test_points_on_outlines_in_holes_and_in_overlaps(spark):
     wanted = {(2, 2): "square", (2, 4): "square", (102, 2): "triangle", (205, 5): "", (305, 5): "a"}
     unlabelled = [(5, 5), (0, 5), (5, 0), (0, 0), (4, 5), (4, 4), (11, 5), (105, 5), (108, 8), (None, 1), (math.inf, 1)]
     points = [*wanted, *unlabelled, (2, 2), (1e300, -1e300)]
-    index = boundaries.index_layers({REGIONS: frame(spark, f"reg_name string, geom {POLYGON}", layer)})
-    labelled = rows_of(label_points(frame(spark, "x double, y double", points), index))
-    assert len(labelled) == len(points)
-    assert {(x, y): label for x, y, label in labelled if label is not None} == wanted
-
-
-@pytest.mark.parametrize("seed", [1, 2])
-def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed):
+    faces = boundaries.overlay_finished({REGIONS: frame(spark, f"reg_name string, geom {POLYGON}", layer)})
+    rows = frame(spark, "x double, y double", points)
+    for result in (label_points(rows, FaceIndex.of(faces, ["region"])), boundaries.label_by_records(rows, faces, [REGIONS])):
+        labelled = rows_of(result)
+        assert len(labelled) == len(points)
+        assert {(x, y): label for x, y, label in labelled if label is not None} == wanted
+
+
+def test_stretches_along_outlines_and_seams(spark):
+    squares = [(1, "a", [box(0, 0, 10, 10)]), (2, "a", [box(10, 0, 20, 10)]), (3, "b", [box(20, 0, 30, 10)])]
+    faces = overlay(frame(spark, SHAPES, squares)).selectExpr("array_min(covers.label) AS label", "*")
+    lines = {"through": (-5, 5, 60000, 5), "seam": (10, -1, 10, 12), "border": (20, 2, 20, 9), "rim": (-1, 0, 31, 0)}
+    segments = frame(spark, "id string, x1 double, y1 double, x2 double, y2 double", [(k, *v) for k, v in lines.items()])
+    totals = label_stretches(segments, ["id"], FaceIndex.of(faces, ["label"])).groupBy("id", "label").sum("length_ft")
+    wanted = [("through", "a", 20.0), ("through", "b", 10.0), ("through", None, 59975.0), ("seam", "a", 10.0)]
+    assert_same_rows(totals, [*wanted, ("seam", None, 3.0), ("border", None, 7.0), ("rim", None, 32.0)])
+
+
+def fan_of_squares(n_squares):
+    """Squares turned evenly about one centre, with the areas that all of them and any of them cover."""
+    turns = [math.pi / 2 * (n + 0.3) / n_squares for n in range(n_squares)]
+    corners = [[9000 + 9000j + cmath.rect(700, turn + k * math.pi / 2) for k in range(4)] for turn in turns]
+    inradius, half_step = 700 / math.sqrt(2), math.pi / (4 * n_squares)
+    common = 4 * n_squares * inradius**2 * math.tan(half_step)
+    united = 4 * n_squares * inradius**2 * (1 - math.tan(math.pi / 4 - half_step))
+    return [ring(*((z.real, z.imag) for z in square)) for square in corners], common, united
+
+
+def test_a_tile_with_few_vertices_and_many_crossings_is_cut_finer(spark):
+    squares, common, united = fan_of_squares(200)
+    faces = overlay(frame(spark, f"id int, geom {POLYGON}", [(n, [square]) for n, square in enumerate(squares)]))
+    areas = [f"sum(area * {weight})" for weight in ("int(size(covers) = 200)", "int(size(covers) > 0)", "size(covers)")]
+    *found, smallest_tile = faces.selectExpr(*areas, "min(tile_size)").first()
+    assert found == pytest.approx([common, united, 200 * 2 * 700**2], rel=1e-9)
+    assert smallest_tile < 1400
+
+
+def test_a_tile_that_cannot_be_cut_is_swept_in_bounded_memory():
+    squares, common, united = fan_of_squares(50)
+    tile = {"part": 0, "tile_size": 26400.0, "tile_x": 0, "tile_y": 0}
+    edges = [
+        tile | dict(zip(("x1", "y1", "x2", "y2"), min(p, q) + max(p, q)), shape=n, mark=random.Random(n).getrandbits(60))
+        for n, square in enumerate(squares)
+        for p, q in zip(square, square[1:])
+    ]
+    tracemalloc.start()
+    faces = pa.Table.from_batches(list(sweep((), 26400.0, 50_000, None, [pa.RecordBatch.from_pylist(edges)])))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    depths = [(len(covers), area) for covers, area in rows_of(faces.select(["covers", "area"]))]
+    assert [sum(area for depth, area in depths if depth >= least) for least in (50, 1)] == pytest.approx([common, united])
+    assert peak < 20 * 2**20
+
+
+@pytest.mark.parametrize(
+    ("seed", "limit"), [(1, {"vertices_per_tile": 12}), (2, {"vertices_per_tile": 12}), (3, {"max_stacked": 500})]
+)
+def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed, limit):
     rng, site = random.Random(seed), SITES[1]
     shapes = {(number, rng.choice("abcd")): [r + r[:1] for r in random_rings(rng, site)] for number in range(25)}
     polygons = frame(spark, SHAPES, [(*key, rings) for key, rings in shapes.items()])
-    faces = overlay(polygons, tile_ft=800.0, vertices_per_tile=12).selectExpr("array_min(covers.label) AS label", "*")
+    faces = overlay(polygons, tile_ft=800.0, **limit).selectExpr("array_min(covers.label) AS label", "*")
     index = FaceIndex.of(faces, ["label"])
     assert len(index.tile_sizes) > 1
 
@@ -135,22 +188,24 @@ def test_turning_shapes_changes_neither_area_nor_outline(spark):
     assert_same_rows(found.select("name", "label", "area", "perimeter"), wanted)
 
 
-def test_a_huge_outline_is_dealt_out_ring_by_ring(spark):
+def test_a_label_with_many_parts_and_holes_is_one_polygon(spark):
     rng = random.Random(6)
     islands = [box(x, y, x + 30, y + 30) for x in range(1000, 1500, 50) for y in range(0, 500, 50)]
     shapes = {(n, rng.choice("ab")): [r + r[:1] for r in random_rings(rng, (0.0, 0.0))] for n in range(12)}
     shapes |= {(20, "a"): islands, (21, "county"): [box(-100, -100, 2000, 700)], (22, "small"): [box(-900, 0, -800, 9)]}
+    shapes[23, "hole and island"] = [box(0, 900, 300, 1200), box(50, 950, 60, 960), box(1000, 950, 1010, 960)]
     faces = overlay(frame(spark, SHAPES, [(*key, rings) for key, rings in shapes.items()])).where("size(covers) > 0")
     named = faces.selectExpr("array_min(covers.label) AS reg_name", "pieces")
-    layer = materialize(boundaries.sizeable(dissolve(named, ["reg_name"], corners_per_row=60)))
+    layer = materialize(boundaries.sizeable(dissolve(named, ["reg_name"])))
     n_rows = dict(rows_of(layer.groupBy("reg_name").count()))
-    assert n_rows["a"] > 5 and n_rows["county"] > 5 and n_rows["small"] == 1
+    assert n_rows == {label: 1 for _, label in shapes}
 
     exact = Arrangement(shapes)
     measures = exact.measure(lambda covers: {smallest(covers)} - {None}).items()
     assert_same_rows(boundaries.measured(layer), [(label, m.area, m.perimeter, *m.bounds) for label, m in measures])
     points = [(25.0 * i, 25.0 * j) for i in range(64) for j in range(24)]
-    labelled = label_points(frame(spark, "x double, y double", points), boundaries.index_layers({REGIONS: layer}))
+    index = FaceIndex.of(boundaries.overlay_finished({REGIONS: layer}), ["region"])
+    labelled = label_points(frame(spark, "x double, y double", points), index)
     assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
 
 

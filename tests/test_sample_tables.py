@@ -142,6 +142,10 @@ def test_conflation_keeps_the_ground_and_shortens_outlines(results, truth):
         area, perimeter = np.sum([row[2:4] for row in rows if row[0] == family], axis=0)
         assert area == pytest.approx(sum(row[1] for row in plain), rel=0.01)
         assert perimeter < sum(row[2] for row in plain)
+        # No outline moves by more than the tolerance of five feet, so no label gains or loses more than that band.
+        conflated = {label: area for own, label, area, *_ in rows if own == family}
+        for label, area, perimeter, *_ in plain:
+            assert conflated.get(label, 0) == pytest.approx(area, abs=5 * perimeter), label
 
 
 @pytest.mark.parametrize("job", [pytest.param(job, marks=pytest.mark.runs(job)) for job in sorted(STATEMENTS)])
