@@ -79,6 +79,13 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return sieve.stopped(docs, "bigint(doc_id)").union(cleared)
 
 
+def drawn(rows: DataFrame, key: str, bound: int) -> DataFrame:
+    """The ``bound`` rows whose keys have the lowest hashes. Only a few more than that reach the task that picks them."""
+    share = (1.2 * bound + 100) / max(rows.count(), 1)
+    draw = f"(xxhash64({key}) / pow(2, 64) + 0.5)"
+    return rows.where(f"{draw} <= {literal(share)}").orderBy(F.expr(draw)).limit(bound)
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, with all columns. Where no id repeats, only the ids are read to find that out."""
     named = docs.where("doc_id IS NOT NULL")

@@ -60,6 +60,13 @@ def count_known_cues(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> It
     yield pa.record_batch({"cue": known[counts > 0], "n_docs": counts[counts > 0]})
 
 
+def nominate(ranked: np.ndarray, per_document: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranks of the cues that are among the best ranked of some document."""
+    for docs in slices(batches):
+        row, rank, _ = _features(docs["text"], ranked)
+        yield pa.record_batch({"rank": np.unique(rank[np.arange(len(row)) - np.searchsorted(row, row) < per_document])})
+
+
 def list_features(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
         row, column, value = _features(docs["text"], known)

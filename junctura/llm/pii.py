@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from junctura.functions.sql import literal
-from junctura.llm.corpus import stage, texts_of
+from junctura.llm.corpus import drawn, stage, texts_of
 from junctura.llm.kernels.labelers import LABELERS, N_FEATURES, find_candidates
 from junctura.llm.learning import SparseRows, descend, logit, sigmoid
 
@@ -45,8 +45,7 @@ def _fit_classifier(spans: DataFrame, max_spans: int) -> tuple[np.ndarray, np.nd
     patterns = spans.groupBy("votes").count().toArrow()
     trust = logit(estimate_reliabilities(_vote_matrix(patterns["votes"]), patterns["count"].to_numpy()))
 
-    drawn = spans.where("exists(votes, vote -> vote != 0)").selectExpr("*", "xxhash64(doc_id, start, kind) AS draw")
-    sample = drawn.orderBy("draw").limit(max_spans).select("votes", "features").toArrow()
+    sample = drawn(spans.where("exists(votes, vote -> vote != 0)"), "doc_id, start, kind", max_spans).toArrow()
     votes, column = _vote_matrix(sample["votes"]), pc.list_flatten(sample["features"]).to_numpy()
     row = np.repeat(np.arange(len(votes)), pc.list_value_length(sample["features"]).to_numpy())
     features = SparseRows(row, column, np.ones(len(row)), len(votes), N_FEATURES)

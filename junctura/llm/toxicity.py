@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from junctura.functions.sql import exprs, literal
 from junctura.kernels.batches import arrays
-from junctura.llm.corpus import among, stage, texts_of
+from junctura.llm.corpus import among, drawn, stage, texts_of
 from junctura.llm.kernels import cues
 from junctura.llm.learning import SparseRows, descend, logit, sigmoid
 
@@ -24,6 +24,8 @@ MAX_CONFIRMED = 10_000
 MAX_UNLABELLED = 40_000
 MAX_CANDIDATE_CUES = 100_000
 MAX_CUES = 1000
+# A confirmed document puts forward only so many cues, or the copies of one text would crowd out all others.
+CUES_PER_DOCUMENT = 8
 STEPS = 400
 # How strongly each weight is drawn to zero, in misjudged confirmed documents per unit of weight.
 SPARSITY = 0.02
@@ -36,7 +38,7 @@ class ToxicityModel(NamedTuple):
 
 
 def _draw(ids: DataFrame, bound: int) -> DataFrame:
-    return stage(ids.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound))
+    return stage(drawn(ids.select("doc_id"), "doc_id", bound))
 
 
 def _document_counts(texts: DataFrame, kernel) -> DataFrame:
@@ -55,7 +57,9 @@ def _telling_cues(toxic: DataFrame, texts: DataFrame, prior: float) -> np.ndarra
     surprise = seen * np.log(seen / expected) - (seen - expected)
     toxic_share = prior * seen / expected
     telling = np.flatnonzero((toxic_share >= prior + (1 - prior) / 3) & (surprise >= np.log(len(known)) / 2))
-    return known[telling[np.argsort(-surprise[telling], kind="stable")[:MAX_CUES]]]
+    ranked = known[telling[np.argsort(-surprise[telling], kind="stable")]]
+    nominated = toxic.mapInArrow(partial(cues.nominate, ranked, CUES_PER_DOCUMENT), "rank bigint").distinct().toArrow()
+    return ranked[np.sort(nominated["rank"].to_numpy())[:MAX_CUES]]
 
 
 def _feature_rows(texts: DataFrame, known: np.ndarray) -> SparseRows:
