@@ -22,6 +22,8 @@ def shared_entries(rows: DataFrame, make_entries: Callable, holder: str, n_expec
     Entries are shuffled as one array per bucket. Of each million, only two per key go to the key's own bucket,
     so a key that a third of the corpus holds makes no task larger than the others.
     """
+    # Which bucket an entry goes to depends on the order of the rows, which a repeated task must therefore find again.
+    rows = rows.sortWithinPartitions("doc_id")
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(BUCKETS_PER_PARTITION * n_partitions, round(n_expected / ENTRIES_PER_BUCKET))
     entry = f"key bigint, {holder}"
