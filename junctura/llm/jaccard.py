@@ -26,6 +26,8 @@ from junctura.sources.scratch import materialize_counted, materialize_measured
 
 SHINGLES_PER_BLOCK = 65_536
 SETS_PER_BLOCK = 1024
+# Where a signature leaves more blocks than this to be paired, it pays to rule out hopeless sets first.
+CROWDED_BLOCKS = 16
 
 
 class _Candidates(NamedTuple):
@@ -114,15 +116,30 @@ def _star_tiles(probes: DataFrame) -> DataFrame:
     return _tiles(choices.groupBy("block").agg(*exprs("max(struct(crowd, key, other)).other AS other")))
 
 
-def _open_tiles(probes: DataFrame, components: DataFrame) -> DataFrame:
-    """All tiles in which two sets share a signature and are not connected yet."""
-    labelled = probes.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
-    component = "coalesce(component, doc_id)"
-    held = labelled.groupBy("key", "block").agg(
-        *exprs(f"min({component}) AS low", f"max({component}) AS high", "count(*) AS count")
+def _contested(labelled: DataFrame) -> DataFrame:
+    """The blocks of the signatures whose sets are in several blocks and components, with the range of the latter."""
+    held = labelled.groupBy("key", "block").agg(*exprs("min(component) AS low", "max(component) AS high", "count(*) AS n"))
+    summary = exprs("max(struct(n, low)).low AS main", "count(*) AS n_blocks", "min(low) != max(high) AS is_open")
+    return join_spread(held, held.groupBy("key").agg(*summary).where("is_open AND n_blocks > 1"), "key")
+
+
+def _with_enough_in_common(blocks: DataFrame, percent: int) -> DataFrame:
+    """The ``doc_id`` of the sets of which all the others together hold ``percent``. No other set can have a partner."""
+    sets = blocks.selectExpr("inline(sets)")
+    sizes, total = materialize_measured(sets.selectExpr("doc_id", "length(shingles) div 8 AS size"), "sum(size) AS n")
+    shared = shared_entries(sets, partenum.list_shingles, "doc_id bigint", total["n"]).groupBy("doc_id").count()
+    return sizes.join(shared, "doc_id").where(f"100 * count >= {percent} * size").select("doc_id")
+
+
+def _open_tiles(probes: DataFrame, blocks: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """All tiles in which two sets share a signature, are not connected yet and may be similar."""
+    labelled = probes.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").selectExpr(
+        "key", "block", "doc_id", "coalesce(component, doc_id) AS component"
     )
-    summary = exprs("max(struct(count, low)).low AS main", "min(low) != max(high) AND count(*) > 1 AS is_open")
-    contested = stage(join_spread(held, held.groupBy("key").agg(*summary).where("is_open"), "key"))
+    contested, measured = materialize_measured(_contested(labelled), f"count_if(n_blocks > {CROWDED_BLOCKS}) AS crowded")
+    if measured["crowded"]:
+        hopeful = _with_enough_in_common(blocks.join(contested.select("block").distinct(), "block", "left_semi"), percent)
+        contested = stage(_contested(labelled.join(hopeful, "doc_id")))
     others = contested.selectExpr("key", "block AS other", "low AS other_low", "high AS other_high")
     pairs = contested.where("low != main OR high != main").join(others, "key")
     return _tiles(pairs.where("block != other AND (low != other_high OR high != other_low)"))
@@ -141,7 +158,8 @@ def jaccard_groups(
     connect = partial(_compare, blocks=blocks, kernel=partial(partenum.spanning_links, percent), schema="a long, b long")
     stars = stage(_star_tiles(probes))
     components = connected_components(stage(connect(stars, within=True)))
-    rest, n_tiles = materialize_counted(_open_tiles(probes, components).join(stars, ["block", "other"], "left_anti"))
+    open_tiles = _open_tiles(probes, blocks, components, percent)
+    rest, n_tiles = materialize_counted(open_tiles.join(stars, ["block", "other"], "left_anti"))
     if n_tiles:
         components = connected_components(stage(connect(rest, within=False)).union(components))
     labelled = join_spread(documents, components.withColumnRenamed("vertex", "representative"), "representative", "left")

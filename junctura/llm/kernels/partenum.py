@@ -120,6 +120,14 @@ def list_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield docs.drop_columns("text").append_column("shingles", packed)
 
 
+def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each hash in ``shingles`` as a ``key`` of its ``doc_id``."""
+    for batch in batches:
+        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
+            keys = np.frombuffer(shingles.as_py(), dtype=np.int64)
+            yield pa.record_batch({"key": keys, "doc_id": pa.repeat(doc_id, len(keys))})
+
+
 def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """The intersection sizes of two ranges of sets, as a product of their incidence matrices."""
     order = np.argsort(shingles, kind="stable")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from junctura.llm import jaccard
 from junctura.llm.jaccard import jaccard_groups, jaccard_pairs
 from junctura.llm.kernels.partenum import BAND_MASK, Scheme
 from tests.llm.corpora import ODD_TEXTS, by_document, documents, edited, prose
@@ -55,6 +56,21 @@ def test_groups_equal_those_of_all_pairs_however_sets_are_packed(spark, shingles
     assert by_document(found, "n_shingles", "component_id") == list(zip(sizes, components_of(len(TEXTS), similar_pairs(TEXTS))))
 
 
+def test_crowds_of_near_copies_and_of_boilerplate_take_few_tiles(spark, monkeypatch):
+    rng, compare, sizes = random.Random(8), jaccard._compare, []
+    original, boilerplate = prose(rng, 200), prose(rng, 150)
+    texts = [edited(rng, original, 1) for _ in range(1500)] + [boilerplate + prose(rng, 50) for _ in range(1500)]
+
+    def counting(tiles, blocks, **options):
+        sizes.append((tiles.count(), blocks.count()))
+        return compare(tiles, blocks, **options)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    found = jaccard_groups(documents(spark, [" ".join(words) for words in texts]), shingles_per_block=4000)
+    assert by_document(found, "component_id") == [0] * 1500 + list(range(1500, 3000))
+    assert sizes[0][1] > 100 and sum(n_tiles for n_tiles, _ in sizes) < 2 * sizes[0][1]
+
+
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 35)])
 def test_pairs_are_all_links_between_different_sets(spark, width, percent):
     pairs, membership = jaccard_pairs(documents(spark, TEXTS), width, percent, shingles_per_block=2000)
