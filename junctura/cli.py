@@ -7,7 +7,7 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,10 +40,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="junctura", description="Street-network and boundary jobs on Spark.")
+def _add_jobs(parser: argparse.ArgumentParser, offered: Mapping[str, Callable[..., DataFrame]]) -> None:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(offered.items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input", help="the folder of the input tables or files")
@@ -61,14 +60,20 @@ def _parser() -> argparse.ArgumentParser:
                     default=option.default,
                     help=None if is_required else "default: %(default)s",
                 )
-    return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run_job(
+    parser: argparse.ArgumentParser, offered: Mapping[str, Callable[..., DataFrame]], argv: Sequence[str] | None
+) -> None:
     """Run a job and show its first rows. A job that stores nothing itself has its result stored under its name."""
-    options = vars(_parser().parse_args(argv))
+    _add_jobs(parser, offered)
+    options = vars(parser.parse_args(argv))
     name, folder = options.pop("job"), options.pop("input")
-    job = jobs()[name]
+    job = offered[name]
     output = None if "output" in inspect.signature(job).parameters else options.pop("output")
     result = job(build_session(), folder, **options)
     (publish(result, output, name) if output else result).show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run_job(argparse.ArgumentParser("junctura", description="Street-network and boundary jobs on Spark."), jobs(), argv)

@@ -213,7 +213,8 @@ def _faces(
     borders = [*np.flatnonzero(run_starts(edges_below // min(max_stacked, MAX_STACKED))), len(position)]
     for start, stop in pairwise(borders):
         covered_face, shape_row = _covering_rows(edges, stack, position[start:stop])
-        yield faces[start:stop].append_column("covers", nest(covered_face, stop - start, batch["shape"].take(shape_row)))
+        covers = nest(covered_face, stop - start, batch["shape"].take(shape_row))
+        yield faces[start:stop].append_column("covers", covers)
 
 
 def _in_panes(batch: pa.RecordBatch, box: np.ndarray, window: Window, max_stacked: int) -> Iterator[pa.RecordBatch]:

@@ -120,7 +120,7 @@ def sizeable(polygons: DataFrame) -> DataFrame:
 
 
 def measured(polygons: DataFrame, *more: str) -> DataFrame:
-    """Replace the ``geom`` of dissolved polygons by its ``area``, ``perimeter``, bounds and any ``more`` expressions."""
+    """Replace the ``geom`` of dissolved polygons by its ``area``, ``perimeter``, bounds and ``more`` columns."""
     sizes = f"{signed_area('geom')} AS area", f"{perimeter('geom')} AS perimeter"
     return polygons.selectExpr("* EXCEPT (geom)", *sizes, *bounds("geom"), *more)
 

@@ -195,7 +195,7 @@ def cells_in_common(segments: DataFrame, points: DataFrame, size: float) -> tupl
 
 
 def nearest_far_away(points: DataFrame, targets: DataFrame, sizes: Sequence[float], value: str) -> DataFrame:
-    """Distinct points ``x, y`` with the ``value`` of their nearest target within the largest size; ties go to the least.
+    """Distinct points ``x, y`` with the least ``value`` among their nearest targets within the largest size.
 
     The search descends through grids of the given sizes, each a whole multiple of the next smaller. A point goes on
     only into the cells that can still hold its nearest target, so it never meets all targets of a large cell.

@@ -159,9 +159,8 @@ def label_points(points: DataFrame, index: FaceIndex) -> DataFrame:
     """
     points, cell_ft = points.drop(*index.labels), min(index.tile_sizes) / STRIPS_PER_TILE
     cell = {"_column": "x", "_row": "y"}
-    placed = points.selectExpr(
-        "*", *(f"IF({is_finite('x', 'y')}, floor({a} / {literal(cell_ft)}), NULL) AS {name}" for name, a in cell.items())
-    )
+    numbers = (f"IF({is_finite('x', 'y')}, floor({a} / {literal(cell_ft)}), NULL) AS {c}" for c, a in cell.items())
+    placed = points.selectExpr("*", *numbers)
     cells = index.in_cells(placed.where("_row IS NOT NULL").select(*cell).distinct(), cell_ft)
     around = f"IF(border IS NULL, sides, filter(border, p -> {_holds_point()}).side)"
     offers = {

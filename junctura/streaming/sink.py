@@ -45,7 +45,8 @@ def commit_each_batch(
                     concurrently(warehouse.spark, lambda: apply(fresh, draft), lambda: draft.append(applied, keys))
                 warehouse.expire_own(GRACE_COMMITS)
 
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}").foreachBatch(commit)
+    checkpoint = f"{warehouse.location}/_checkpoints/{name}"
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
 
 
 def merge_aggregates(

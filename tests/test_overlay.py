@@ -92,8 +92,8 @@ def test_points_on_outlines_in_holes_and_in_overlaps(spark):
     unlabelled = [(5, 5), (0, 5), (5, 0), (0, 0), (4, 5), (4, 4), (11, 5), (105, 5), (108, 8), (None, 1), (math.inf, 1)]
     points = [*wanted, *unlabelled, (2, 2), (1e300, -1e300)]
     faces = boundaries.overlay_finished({REGIONS: frame(spark, f"reg_name string, geom {POLYGON}", layer)})
-    rows = frame(spark, "x double, y double", points)
-    for result in (label_points(rows, FaceIndex.of(faces, ["region"])), boundaries.label_by_records(rows, faces, [REGIONS])):
+    rows, index = frame(spark, "x double, y double", points), FaceIndex.of(faces, ["region"])
+    for result in (label_points(rows, index), boundaries.label_by_records(rows, faces, [REGIONS])):
         labelled = rows_of(result)
         assert len(labelled) == len(points)
         assert {(x, y): label for x, y, label in labelled if label is not None} == wanted
@@ -103,7 +103,8 @@ def test_stretches_along_outlines_and_seams(spark):
     squares = [(1, "a", [box(0, 0, 10, 10)]), (2, "a", [box(10, 0, 20, 10)]), (3, "b", [box(20, 0, 30, 10)])]
     faces = overlay(frame(spark, SHAPES, squares)).selectExpr("array_min(covers.label) AS label", "*")
     lines = {"through": (-5, 5, 60000, 5), "seam": (10, -1, 10, 12), "border": (20, 2, 20, 9), "rim": (-1, 0, 31, 0)}
-    segments = frame(spark, "id string, x1 double, y1 double, x2 double, y2 double", [(k, *v) for k, v in lines.items()])
+    rows = [(name, *ends) for name, ends in lines.items()]
+    segments = frame(spark, "id string, x1 double, y1 double, x2 double, y2 double", rows)
     totals = label_stretches(segments, ["id"], FaceIndex.of(faces, ["label"])).groupBy("id", "label").sum("length_ft")
     wanted = [("through", "a", 20.0), ("through", "b", 10.0), ("through", None, 59975.0), ("seam", "a", 10.0)]
     assert_same_rows(totals, [*wanted, ("seam", None, 3.0), ("border", None, 7.0), ("rim", None, 32.0)])
@@ -131,8 +132,9 @@ def test_a_tile_with_few_vertices_and_many_crossings_is_cut_finer(spark):
 def test_a_tile_that_cannot_be_cut_is_swept_in_bounded_memory():
     squares, common, united = fan_of_squares(50)
     tile = {"part": 0, "tile_size": 26400.0, "tile_x": 0, "tile_y": 0}
+    marks = random.Random(1).sample(range(2**60), len(squares))
     edges = [
-        tile | dict(zip(("x1", "y1", "x2", "y2"), min(p, q) + max(p, q)), shape=n, mark=random.Random(n).getrandbits(60))
+        tile | dict(zip(("x1", "y1", "x2", "y2"), min(p, q) + max(p, q)), shape=n, mark=marks[n])
         for n, square in enumerate(squares)
         for p, q in zip(square, square[1:])
     ]
@@ -141,7 +143,8 @@ def test_a_tile_that_cannot_be_cut_is_swept_in_bounded_memory():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     depths = [(len(covers), area) for covers, area in rows_of(faces.select(["covers", "area"]))]
-    assert [sum(area for depth, area in depths if depth >= least) for least in (50, 1)] == pytest.approx([common, united])
+    areas = [sum(area for depth, area in depths if depth >= least) for least in (50, 1)]
+    assert areas == pytest.approx([common, united])
     assert peak < 20 * 2**20
 
 
