@@ -80,7 +80,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drawn(rows: DataFrame, key: str, bound: int) -> DataFrame:
-    """The ``bound`` rows whose keys have the lowest hashes. Only a few more than that reach the task that picks them."""
+    """The ``bound`` rows whose keys have the lowest hashes. Only a few more reach the task that picks them."""
     share = (1.2 * bound + 100) / max(rows.count(), 1)
     draw = f"(xxhash64({key}) / pow(2, 64) + 0.5)"
     return rows.where(f"{draw} <= {literal(share)}").orderBy(F.expr(draw)).limit(bound)

@@ -78,7 +78,8 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
-    return pieces.encode(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL, tokenizer_dir), verify=True)
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    return pieces.encode(read_table(spark, folder, "documents"), model, verify=True)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

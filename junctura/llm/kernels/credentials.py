@@ -116,7 +116,8 @@ def _keys(text: str) -> Iterator[Span]:
     claimed = bytearray(len(text))
     for pattern in (_ARMOURED, _WRAPPED, _ENCODED):
         for match in pattern.finditer(text):
-            if not claimed[match.start()] and (kind := _key_kind(re.sub(r"\s|\\[nr]", "", match[match.lastindex or 0]))):
+            encoded = re.sub(r"\s|\\[nr]", "", match[match.lastindex or 0])
+            if not claimed[match.start()] and (kind := _key_kind(encoded)):
                 claimed[match.start() : match.end()] = b"\1" * len(match[0])
                 yield kind, *match.span()
 

@@ -49,7 +49,8 @@ def count_all_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for docs in slices(batches):
         owner, hashes = _cues(Words(docs["text"], BETWEEN_PUNCTUATION, fold_case=True))
         coded = pa.array(hashes).dictionary_encode()
-        yield pa.record_batch({"cue": coded.dictionary, "n_docs": np.bincount(_cells(owner, coded.indices.to_numpy())[1])})
+        _, number, _ = _cells(owner, coded.indices.to_numpy())
+        yield pa.record_batch({"cue": coded.dictionary, "n_docs": np.bincount(number)})
 
 
 def count_known_cues(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +71,8 @@ def nominate(ranked: np.ndarray, per_document: int, batches: Iterable[pa.RecordB
 def list_features(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
         row, column, value = _features(docs["text"], known)
-        cells = {"columns": nest(row, len(docs), column.astype(np.int16)), "values": nest(row, len(docs), value.astype(np.float32))}
-        yield pa.record_batch({"doc_id": docs["doc_id"], **cells})
+        columns, values = (nest(row, len(docs), cells) for cells in (column.astype(np.int16), value.astype(np.float32)))
+        yield pa.record_batch({"doc_id": docs["doc_id"], "columns": columns, "values": values})
 
 
 def list_margins(known: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,6 +65,7 @@ _STREET = "|".join(sorted(word.title() for word in gazetteers.STREET_TYPES))
 _ADDRESS = rf"[0-9]{{1,5}} (?:[A-Z][A-Za-z]{{0,20}} ){{1,3}}(?:{_STREET})"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 _DATE = r"[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3}"
+_IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4}"
 _SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _IPV6 = "(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
 
@@ -77,7 +78,7 @@ FORMS = (
     Form("email", r"[\[(]at[\])]", r"\b([\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)\w{1,63})+)"),
     Form("ip", _IPV6, f"({_IPV6})", bool),
     Form("phone", _LOCAL_PHONE, f"({_LOCAL_PHONE})", lambda text: min(_digits(text)[0:4:3]) >= "2"),
-    Form("iban", "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4})\b", _is_iban),
+    Form("iban", _IBAN, rf"\b({_IBAN})\b", _is_iban),
     Form("ssn", _SSN, f"({_SSN})", lambda text: not re.search("^(000|666|9)|-00-|0000$", text)),
     Form("birth_date", _DATE, f"({_DATE})"),
     Form("address", _ADDRESS, rf"\b({_ADDRESS})\b"),
@@ -140,7 +141,11 @@ def unsupported(span: Candidate) -> int:
 
 
 # Each votes 1 for personal data, -1 against, or 0 to abstain.
-LABELERS = (well_formed, monotonous, embedded, listed_start, listed_end, impersonal, announced, explained_away, unsupported)
+LABELERS = (
+    *(well_formed, monotonous, embedded),
+    *(listed_start, listed_end, impersonal),
+    *(announced, explained_away, unsupported),
+)
 
 
 def _features(span: Candidate) -> list[int]:

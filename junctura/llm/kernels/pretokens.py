@@ -25,10 +25,10 @@ def added_strings(definition: bytes) -> list[str]:
     """The strings that a tokenizer takes as one token wherever they stand. Refuses one that splits in another way."""
     tokenizer = json.loads(definition)
     splitter, added = tokenizer.get("pre_tokenizer") or {}, tokenizer.get("added_tokens", [])
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     strips = any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    if not is_plain or strips or tokenizer.get("normalizer"):
-        raise ValueError("only byte-level tokenizers without normaliser, prefix space or stripping tokens are supported")
+    if not by_pattern or splitter["add_prefix_space"] or strips or tokenizer.get("normalizer"):
+        raise ValueError("the tokenizer must be byte-level, without normaliser, prefix space or stripping tokens")
     return sorted((token["content"] for token in added), key=len, reverse=True)
 
 
@@ -72,7 +72,7 @@ def list_postings(added: list[str], batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def count_pieces(definition: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``n_pieces`` to each ``pretoken``. A worker keeps the broadcast value, and the tokenizer in it, between tasks."""
+    """Add ``n_pieces`` to each ``pretoken``. A worker keeps the broadcast value, and the tokenizer in it."""
     shared = definition.value
     if "tokenizer" not in shared:
         shared["tokenizer"] = Tokenizer.from_buffer(shared["definition"])

@@ -62,7 +62,7 @@ def _merged_diagonals(votes: DataFrame, templates: DataFrame, gram_words: int, m
         .groupBy("doc_id", "template", F.expr("position - place AS diagonal"))
         .agg(*exprs("collect_list(struct(position, place, agrees)) AS votes"))
         .join(F.broadcast(templates), "template")
-        .selectExpr("doc_id", "template", "diagonal", "votes", f"size(votes) > size(wording) - {gram_words} AS is_whole")
+        .selectExpr("*", f"size(votes) > size(wording) - {gram_words} AS is_whole")
         .selectExpr("*", f"{opens_run} AS opens_run")
         .selectExpr("*", f"count_if(opens_run) {along} AS run")
         .groupBy("doc_id", "template", "run")

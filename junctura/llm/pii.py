@@ -91,4 +91,5 @@ def find_personal_data(
     terms = f"zip_with(c.votes, {by_vote}, (v, w) -> v * w) || transform(c.features, f -> {by_feature}[f])"
     probability = f"1 / (1 + exp(-aggregate({terms}, 0D, (total, term) -> total + term)))"
     scored = f"transform(candidates, c -> struct(c.kind, c.start, c.end, c.is_base, {probability} AS probability))"
-    return voted.selectExpr("doc_id", f"filter({scored}, s -> s.is_base OR s.probability >= {literal(threshold)}) AS spans")
+    is_reported = f"s.is_base OR s.probability >= {literal(threshold)}"
+    return voted.selectExpr("doc_id", f"filter({scored}, s -> {is_reported}) AS spans")

@@ -128,5 +128,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts score as any text without cues does; for other odd rows see ``junctura.llm``.
     """
-    margins = texts_of(docs).mapInArrow(partial(cues.list_margins, model.cues, model.weights), "doc_id long, margin double")
+    weigh = partial(cues.list_margins, model.cues, model.weights)
+    margins = texts_of(docs).mapInArrow(weigh, "doc_id bigint, margin double")
     return margins.selectExpr("doc_id", f"1 / (1 + exp(-margin - {literal(model.bias)})) AS score")

@@ -36,5 +36,6 @@ def test_hits_equal_a_search_for_every_window(spark, window, shingle):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    found = find_contamination(documents(spark, ["a b", None]), spark.createDataFrame([], "item_id string, text string"))
+    benchmark = spark.createDataFrame([], "item_id string, text string")
+    found = find_contamination(documents(spark, ["a b", None]), benchmark)
     assert by_document(found, "n_words", "hit_words", "item_ids") == [(2, [], []), (0, [], [])]

@@ -19,7 +19,8 @@ def shingles_of(text, width=5):
 
 def similar_pairs(texts, width=5, percent=80):
     pairs = combinations(enumerate(shingles_of(text, width) for text in texts), 2)
-    return {(i, j): len(a & b) / len(a | b) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)}
+    sizes = {(i, j): (len(a & b), len(a | b)) for (i, a), (j, b) in pairs if not a.isdisjoint(b)}
+    return {pair: common / union for pair, (common, union) in sizes.items() if 100 * common >= percent * union}
 
 
 def components_of(n_documents, links):
@@ -52,8 +53,8 @@ TEXTS = _corpus()
 @pytest.mark.parametrize("shingles_per_block", [65_536, 400])
 def test_groups_equal_those_of_all_pairs_however_sets_are_packed(spark, shingles_per_block):
     found = jaccard_groups(documents(spark, TEXTS), shingles_per_block=shingles_per_block)
-    sizes = [len(shingles_of(text)) for text in TEXTS]
-    assert by_document(found, "n_shingles", "component_id") == list(zip(sizes, components_of(len(TEXTS), similar_pairs(TEXTS))))
+    sizes, components = [len(shingles_of(text)) for text in TEXTS], components_of(len(TEXTS), similar_pairs(TEXTS))
+    assert by_document(found, "n_shingles", "component_id") == list(zip(sizes, components))
 
 
 def test_crowds_of_near_copies_and_of_boilerplate_take_few_tiles(spark, monkeypatch):

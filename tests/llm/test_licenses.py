@@ -15,7 +15,8 @@ def plain_words(text):
 
 def test_base_phrases_are_found_at_every_place(spark, tmp_path):
     rng = random.Random(4)
-    scraps = ["cc by nc", "CC-BY", "nc", "under the MIT", "the mit license", "License", "Apache License, Version", "2.0", "é"]
+    scraps = ["cc by nc", "CC-BY", "nc", "under the MIT", "the mit license", "License", "é"]
+    scraps += ["Apache License, Version", "2.0"]
     texts = ODD_TEXTS + ["cc by nc " * 40, "cc by ncé"] + [" ".join(rng.choices(scraps, k=n % 25)) for n in range(150)]
     wanted = []
     for words in map(plain_words, texts):
@@ -35,8 +36,8 @@ def test_reworded_notices_are_found_across_diagonals(spark):
     notice = {template.label: template.text for template in NOTICES}
     reworded = notice["mit"].replace("any person", "absolutely any kind of person").replace(" and associated", "")
     scattered = " and then a very long aside about other things ".join(notice["mit"].split(", "))
-    texts = [f"Intro. {reworded}", notice["gpl-2"], notice["gpl-3"].replace("GNU", "GNU Lesser"), scattered, notice["bsd"] + ". "]
-    spans = by_document(scan_licenses(documents(spark, [*texts[:4], texts[4] * 2])), "spans")
+    texts = [f"Intro. {reworded}", notice["gpl-2"], notice["gpl-3"].replace("GNU", "GNU Lesser"), scattered]
+    spans = by_document(scan_licenses(documents(spark, [*texts, f"{notice['bsd']}. " * 2])), "spans")
     assert [[span["label"] for span in own] for own in spans] == [["mit"], ["gpl-2"], ["lgpl"], [], ["bsd", "bsd"]]
     assert (spans[0][0]["first_word"], spans[0][0]["last_word"]) == (1, len(plain_words(reworded)))
     assert 0.7 <= spans[0][0]["score"] < spans[1][0]["score"] == 1

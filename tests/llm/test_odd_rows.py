@@ -66,8 +66,8 @@ def results(spark, pool, folders):
 
 
 @pytest.mark.parametrize("job", SCHEMAS, ids=lambda job: job.__name__)
-def test_untidy_rows_give_what_their_tidy_form_gives(results, job):
-    (types, tidy), (_, untidy), (empty_types, empty) = (results[job, name].result() for name in ("tidy", "untidy", "empty"))
+def test_untidy_rows_give_what_their_tidy_form_gives(results, folders, job):
+    (types, tidy), (_, untidy), (empty_types, empty) = (results[job, name].result() for name in folders)
     assert ", ".join(map(" ".join, types)) == f"doc_id bigint, {SCHEMAS[job]}"
     assert tidy["doc_id"].to_pylist() == [doc_id for doc_id, _ in TIDY]
     assert untidy.to_pylist() == tidy.to_pylist()

@@ -7,6 +7,8 @@ import pytest
 
 import corpus_pipeline
 from junctura.llm import jobs
+from junctura.llm.__main__ import main
+from junctura.sources.warehouse import Warehouse
 from tests.llm.corpora import by_document
 from tests.llm.test_jaccard import components_of, similar_pairs
 
@@ -30,7 +32,8 @@ def test_job_equals_its_sql(spark, sample_data, name):
 
 def test_toxicity_is_accurate_on_held_out_documents(spark, sample_data):
     folder = sample_data / "sf0.1"
-    judged = jobs.toxicity_scores(spark, folder).where("held_out").join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    labels = jobs.read_table(spark, folder, "labels")
+    judged = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     found, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert found / flagged >= 0.9
     assert found / toxic >= 0.85
@@ -39,15 +42,24 @@ def test_toxicity_is_accurate_on_held_out_documents(spark, sample_data):
 def test_pipeline_applies_each_stage_to_what_the_one_before_kept(spark, sample_data):
     folder = sample_data / "sf0.001"
     database = _database(folder)
-    toxic = by_document(jobs.toxicity_scores(spark, folder).where("predicted = 1"), "doc_id")
-    database.execute("DELETE FROM documents WHERE list_contains(?, doc_id)", [toxic])
-    for name, condition in [("exact_dedup", "NOT kept"), (None, None), ("benchmark_contamination", "contaminated")]:
-        if name:
-            gone = [row[0] for row in database.sql(f"FROM ({STATEMENTS[name].read_text()}) WHERE {condition}").fetchall()]
-        else:
-            ids, texts = zip(*database.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
-            gone = [ids[n] for n, first in enumerate(components_of(len(ids), similar_pairs(texts))) if first != n]
-        assert gone
-        database.execute("DELETE FROM documents WHERE list_contains(?, doc_id)", [gone])
+
+    def drop(ids):
+        assert ids
+        database.execute("DELETE FROM documents WHERE list_contains(?, doc_id)", [ids])
+
+    def selected(job, condition):
+        return [row[0] for row in database.sql(f"FROM ({STATEMENTS[job].read_text()}) WHERE {condition}").fetchall()]
+
+    drop(by_document(jobs.toxicity_scores(spark, folder).where("predicted = 1"), "doc_id"))
+    drop(selected("exact_dedup", "NOT kept"))
+    ids, texts = zip(*database.sql("SELECT doc_id, text FROM documents ORDER BY doc_id").fetchall())
+    drop([ids[n] for n, first in enumerate(components_of(len(ids), similar_pairs(texts))) if first != n])
+    drop(selected("benchmark_contamination", "contaminated"))
     kept = [(doc_id, True) for (doc_id,) in database.sql("SELECT doc_id FROM documents ORDER BY doc_id").fetchall()]
     assert by_document(corpus_pipeline.run(spark, folder), "doc_id", "round_trip") == kept
+
+
+def test_the_command_line_stores_a_report(spark, sample_data, tmp_path):
+    main(["secret_spans", str(sample_data / "sf0.001"), "--output", str(tmp_path)])
+    wanted = by_document(jobs.secret_spans(spark, sample_data / "sf0.001"), "spans")
+    assert any(wanted) and by_document(Warehouse(spark, tmp_path).read("secret_spans"), "spans") == wanted

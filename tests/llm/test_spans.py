@@ -43,31 +43,38 @@ def _assert_base_spans(job, spark, folder, kinds, scraps):
     texts = ODD_TEXTS + ["".join(random.Random(n).choices(scraps, k=n % 30)) for n in range(1500)]
     wanted = []
     for text in texts:
-        found = {kind: list(filter(holds, re.finditer(pattern, text or ""))) for kind, (pattern, holds) in kinds.items()}
+        found = {kind: list(filter(holds, re.finditer(form, text or ""))) for kind, (form, holds) in kinds.items()}
         spans = sorted(((kind, *match.span()) for kind in found for match in found[kind]), key=lambda span: span[1])
         written = ",".join(":".join(map(str, span)) for span in spans)
         wanted.append((*map(len, found.values()), hashlib.sha256(written.encode()).hexdigest()))
     assert all(sum(counts) > 20 for counts in list(zip(*wanted))[:-1])
-    assert by_document(job(spark, write_documents(folder, texts)), *(f"n_{kind}" for kind in kinds), "base_sha256") == wanted
+    report = job(spark, write_documents(folder, texts))
+    assert by_document(report, *(f"n_{kind}" for kind in kinds), "base_sha256") == wanted
 
 
 def _found(result, texts):
-    return [[(s["kind"], text[s["start"] : s["end"]]) for s in own if not s["is_base"]] for text, own in zip(texts, by_document(result, "spans"))]
+    return [
+        [(span["kind"], text[span["start"] : span["end"]]) for span in spans if not span["is_base"]]
+        for text, spans in zip(texts, by_document(result, "spans"))
+    ]
 
 
 def test_base_secrets_equal_plain_pattern_matching(spark, tmp_path):
-    scraps = ["password", "API_KEY=", "token\" : '", "toKen=", "=", " ", "\n", "😀", "AKIA", "EXAMPLE", "0123456", "abcdef01", "x"]
+    scraps = ["password", "API_KEY=", "token\" : '", "toKen=", "=", " ", "\n", "😀"]
+    scraps += ["AKIA", "EXAMPLE", "0123456", "abcdef01", "x"]
     _assert_base_spans(secret_spans, spark, tmp_path, SECRETS, scraps)
 
 
 def test_base_personal_data_equals_plain_pattern_matching(spark, tmp_path):
-    scraps = ["a@b.c", "@", "_x", ".", "1.2.", "255.0", "256", "0007", "4111 1111-1111 1111", "+1 (", "555) 010", "0", " ", "-", "😀", "٣"]
+    scraps = ["a@b.c", "@", "_x", ".", "1.2.", "255.0", "256", "0007", "4111 1111-1111 1111"]
+    scraps += ["+1 (", "555) 010", "0", " ", "-", "😀", "٣"]
     _assert_base_spans(personal_data_spans, spark, tmp_path, PERSONAL, scraps)
 
 
 def _element(tag, *parts):
     content = b"".join(parts)
-    return bytes([tag, len(content)]) + content if len(content) < 128 else bytes([tag, 0x82]) + len(content).to_bytes(2) + content
+    length = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2)
+    return bytes([tag]) + length + content
 
 
 def _numbers(*values):
@@ -118,7 +125,8 @@ def test_keys_and_tokens_are_reported_only_if_they_parse(spark):
         *(_base64(b"\x30" + random.Random(n).randbytes(n)) for n in range(30, 400)),
     ]
     texts = [f"😀 {value}." for value in [*(value for _, value in secrets), *look_alikes]]
-    assert _found(scan_secrets(documents(spark, texts)), texts) == [[secret] for secret in secrets] + [[]] * len(look_alikes)
+    wanted = [[secret] for secret in secrets] + [[]] * len(look_alikes)
+    assert _found(scan_secrets(documents(spark, texts)), texts) == wanted
 
 
 def test_expectation_maximisation_recovers_reliabilities_without_labels():
@@ -139,8 +147,8 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
         ("a letter from {} came", "name", "Jane Doe"),
         ("write to {} soon", "email", "someone [at] example [dot] org"),
     ]
-    clean = ["order 503-555-0142-77 left", "released on 2020-05-17", "Anna Anna Anna", "the Charles Bridge", "1.2.3.999"]
-    clean += ["see 4111111111111112 there", "+1 (503) 555-0142", "9" * 200_000, "a" * 200_000 + "@"]
+    clean = ["order 503-555-0142-77 left", "released on 2020-05-17", "Anna Anna Anna", "the Charles Bridge"]
+    clean += ["1.2.3.999", "see 4111111111111112 there", "+1 (503) 555-0142", "9" * 200_000, "a" * 200_000 + "@"]
     texts = [frame.format(value) for frame, _, value in personal] + clean
     wanted = [[(kind, value)] for _, kind, value in personal] + [[]] * len(clean)
     assert _found(find_personal_data(documents(spark, texts)), texts) == wanted
