@@ -21,6 +21,8 @@ TIE_FT = 1e-6
 # A crowded cell is cut into this many columns and rows, at most this many times over.
 FANOUT = 4
 MAX_SPLITS = 6
+# A cell in which more points and segments than this would be paired is crowded.
+PAIRS_PER_CELL = 5_000_000
 # So many cells lie along the side of a block, by which empty ground is ruled out first.
 CELLS_PER_BLOCK = 16
 # No real segment is this many feet long, but one misplaced node can make a segment thousands of times longer.
@@ -88,26 +90,61 @@ def distinct_positions(points: DataFrame) -> DataFrame:
     return points.where(is_finite("x", "y")).select("x", "y").distinct()
 
 
-def within(points: DataFrame, segments: DataFrame, radius: float, min_cell_ft: float = 100.0) -> DataFrame:
+def _crowded_cells(probes: DataFrame, targets: DataFrame, max_pairs: int) -> tuple[DataFrame, int]:
+    """The cells with too many pairs, with the ``n_shares`` that each needs, and the total of those."""
+    both = probes.selectExpr(*CELL, "true AS is_probe").union(targets.selectExpr(*CELL, "false"))
+    n_shares = f"ceil(double(count_if(is_probe)) * count_if(NOT is_probe) / {max_pairs}) AS n_shares"
+    crowded = both.groupBy(*CELL).agg(*exprs(n_shares)).where("n_shares > 1")
+    crowded, measured = materialize_measured(crowded, "coalesce(sum(n_shares), 0) AS total")
+    return crowded, measured["total"]
+
+
+def _meetings(points: DataFrame, segments: DataFrame, reach: float, size: float, max_pairs: int) -> DataFrame:
+    """Join points to the segments in the cells within reach, with the ``cell_size`` at which they met.
+
+    A crowded cell is cut finer as long as that separates anything, and after that its points are dealt out in shares.
+    """
+    targets, joined = segment_cells(segments.selectExpr("*", f"{literal(size)} AS cell_size"), "cell_size"), []
+    for splits_left in range(MAX_SPLITS, -1, -1):
+        probes = point_cells(points, size, reach)
+        crowded, n_shares = _crowded_cells(probes, targets, max_pairs)
+        # The planner does not see how far long segments multiply into cells, so it must not broadcast them.
+        sparse = join_spread(targets, crowded, CELL, "left_anti") if n_shares else targets
+        joined.append(probes.join(sparse.hint("merge"), CELL))
+        if not n_shares:
+            break
+        if splits_left and size / FANOUT >= reach:
+            targets, size = materialize(_finer(join_spread(targets, crowded, CELL, "left_semi"))), size / FANOUT
+            continue
+        own_share = f"pmod(xxhash64({', '.join(points.columns)}), n_shares) AS _share"
+        key = [*CELL, "_share"]
+        dealt, copied = (
+            join_spread(rows, crowded, CELL).selectExpr("* EXCEPT (n_shares)", share).repartition(n_shares, *key)
+            for rows, share in ((probes, own_share), (targets, "explode(sequence(0, n_shares - 1)) AS _share"))
+        )
+        joined.append(dealt.join(copied.hint("merge"), key).drop("_share"))
+        break
+    return reduce(DataFrame.unionByName, joined)
+
+
+def within(
+    points: DataFrame, segments: DataFrame, radius: float, min_cell_ft: float = 100.0, max_pairs: int = PAIRS_PER_CELL
+) -> DataFrame:
     """Pair points with the segments at most ``radius`` away, adding ``distance``, ``near_x`` and ``near_y``."""
-    size = max(radius, min_cell_ft)
-    # The planner does not see how far long segments multiply into cells, so it must not broadcast them.
-    targets = segment_cells(segments, literal(size)).hint("merge")
     # A pair meets in several cells and counts in the one that holds the nearest point.
-    counts_here = f"floor(near_x / {literal(size)}) - cell_x = 0 AND floor(near_y / {literal(size)}) - cell_y = 0"
+    counts_here = "floor(near_x / cell_size) - cell_x = 0 AND floor(near_y / cell_size) - cell_y = 0"
     reach = radius + TIE_FT
     box_is_near = " AND ".join(
         f"{a} >= least({a}1, {a}2) - {literal(reach)} AND {a} <= greatest({a}1, {a}2) + {literal(reach)}" for a in "xy"
     )
     return (
-        point_cells(points, size, reach)
-        .join(targets, CELL)
+        _meetings(points, segments, reach, max(radius, min_cell_ft), max_pairs)
         .where(box_is_near)
         .selectExpr("*", f"{nearest_fraction('x', 'y')} AS _along")
         .selectExpr("* EXCEPT (_along)", "x1 + _along * (x2 - x1) AS near_x", "y1 + _along * (y2 - y1) AS near_y")
         .selectExpr("*", f"{distance('x - near_x', 'y - near_y')} AS distance")
         .where(f"distance <= {literal(radius)} AND {counts_here}")
-        .drop(*CELL)
+        .drop("cell_size", *CELL)
     )
 
 
