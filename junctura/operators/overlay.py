@@ -206,7 +206,9 @@ def shared_borders(
     along = f"OVER (PARTITION BY {', '.join([*apart, 'line', 'reach'])} ORDER BY at, opens)"
 
     def holder(which: str) -> str:
-        return f"last(IF({which}, struct(IF(opens, label, NULL) AS label, stretch), NULL), true) {along}"
+        # Where two edges cross, rounding lets sides overlap a little. The one that reaches farthest is the present one.
+        farthest = f"(max(IF({which} AND opens, struct(stop, label, stretch), NULL)) {along})"
+        return f"struct(IF({farthest}.stop > at, {farthest}.label, NULL) AS label, {farthest}.stretch AS stretch)"
 
     return (
         sides.selectExpr("*", "stack(2, start, true, stop, false) AS (at, opens)")
@@ -215,5 +217,5 @@ def shared_borders(
         .groupBy(
             *exprs("least(p.label, q.label) AS a", "IF(p.label != q.label, greatest(p.label, q.label), NULL) AS b")
         )
-        .agg(*exprs("sum(run * p.stretch) AS length"))
+        .agg(*exprs("sum(run * coalesce(p.stretch, q.stretch)) AS length"))
     )

@@ -263,3 +263,12 @@ def test_slivers_go_to_the_neighbour_with_the_longest_border(spark):
     assert_same_rows(
         conflated(frame(spark, FEATURES, rows)), [("Ash", 10200.0), ("Bay", 5880.0), ("Lone strip", 200.0)]
     )
+
+
+def test_thin_gaps_are_closed_but_ponds_stay(spark):
+    notched = ring((100, 0), (200, 0), (200, 100), (100, 100), (100, 90), (103, 50), (100, 10))
+    rows = [
+        ("city_a", 1, 1, "Ash", [box(0, 0, 100, 100), box(10, 10, 40, 40), box(70, 70, 71, 71)]),
+        ("city_b", 2, 2, "Bay", [notched]),
+    ]
+    assert_same_rows(conflated(frame(spark, FEATURES, rows)), [("Ash", 9100.0), ("Bay", 10000.0)])
