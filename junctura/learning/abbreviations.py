@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from junctura.functions.sql import bind, exprs, literal, lookup
 from junctura.operators.search import distinct_requests, with_sides
+from junctura.operators.skew import join_spread
 from junctura.operators.ways import street_ways
 from junctura.rules import RuleBook, abbreviations, keywords
 from junctura.sources.scratch import materialize
@@ -32,6 +33,17 @@ def spelling_pairs(way_tags: DataFrame, pairs: DataFrame, requests: DataFrame) -
     return texts.selectExpr("source", "lower(least(a, b)) AS a", "lower(greatest(a, b)) AS b").distinct()
 
 
+def variant_pairs(way_tags: DataFrame, variants: DataFrame) -> DataFrame:
+    """The distinct ``way_id``, its name ``a`` and another way ``b`` of writing it, with the ``source`` of that."""
+    written = variants.selectExpr("way_id", "IF(source = 'alias', 'aliases', 'searches') AS source", "variant")
+    named = join_spread(written.distinct(), street_ways(way_tags), "way_id")
+    return named.selectExpr("way_id", "source", "lower(name) AS a", "lower(variant) AS b").where("a != b").distinct()
+
+
+def _words(text: str) -> str:
+    return rf"regexp_extract_all({text}, '[^\\s.]+', 0)"
+
+
 def _shortens(long: str, short: str) -> str:
     """Whether a word starts like another and keeps some of its letters in order. One letter less is a typo."""
     found = f"aggregate(split({long}, ''), 0, (n, letter) -> n + int(letter = substr({short}, n + 1, 1)))"
@@ -70,12 +82,8 @@ def _initials(texts: DataFrame) -> DataFrame:
 
 def _substitutions(texts: DataFrame, book: RuleBook) -> DataFrame:
     """What turns one text of a pair into the other: short forms, initials, or the correction of a keyword."""
-    words = {end: rf"regexp_extract_all({text}, '[^\\s.]+', 0)" for end, text in (("p", "a"), ("q", "b"))}
-    both_ways = materialize(
-        bind(texts, **words).where("arrays_overlap(p, q)").selectExpr(
-            "source", "stack(2, p, q, q, p) AS (given, wanted)"
-        )
-    )
+    related = bind(texts, p=_words("a"), q=_words("b")).where("arrays_overlap(p, q)")
+    both_ways = materialize(related.selectExpr("source", "stack(2, p, q, q, p) AS (given, wanted)"))
     known = f"CAST({literal(list(keywords(book.types + book.directions)))} AS array<string>)"
     corrects = f"array_contains({known}, w.wanted) AND NOT array_contains({known}, w.given)"
     return (
@@ -121,3 +129,23 @@ def propose_rules(texts: DataFrame, book: RuleBook, min_names: int) -> DataFrame
         "confidence",
         "coalesce(old.short = new.short, false) AS is_known",
     )
+
+
+def explained_shares(texts: DataFrame, proposed: DataFrame, book: RuleBook) -> DataFrame:
+    """How many pairs differ word for word, and which share the rule book reconciles with and without the proposals."""
+    short = {form: rule.replacement.lower() for form, rule in abbreviations(book.types + book.directions).items()}
+    differing = (
+        bind(texts.select("a", "b").distinct(), given=_words("a"), wanted=_words("b"))
+        .where("size(given) = size(wanted) AND arrays_overlap(given, wanted)")
+        .selectExpr("a", "b", "inline(arrays_zip(given, wanted))")
+        .where("given != wanted")
+        .selectExpr("a", "b", "given", f"coalesce({lookup(short, 'string', 'wanted')}, wanted) AS wanted")
+        .selectExpr("*", f"{lookup(short, 'string', 'given')} <=> wanted AS is_listed")
+    )
+    rules = proposed.selectExpr("lower(str) AS given", "lower(replacement) AS wanted", "true AS is_proposed").distinct()
+    return (
+        join_spread(differing, rules, ["given", "wanted"], "left")
+        .groupBy("a", "b")
+        .agg(*exprs("min(int(is_listed OR is_proposed IS NOT NULL)) AS after", "min(int(is_listed)) AS before"))
+        .selectExpr("count(*) AS n_held_out", "avg(after) AS accuracy", "avg(before) AS baseline_accuracy")
+    )

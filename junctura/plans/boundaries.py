@@ -215,3 +215,25 @@ def conflate_boundaries(
     gains = faces.groupBy(*key).agg(*exprs("sum(IF(absorbed, area, 0D)) AS absorbed_area"))
     areas = measured(stored, "bigint(size(geom)) AS n_rings")
     return areas.join(gains, key).select(*key, "area", "perimeter", "n_rings", "absorbed_area")
+
+
+def conflate_zip_surveys(
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance_ft: float = 5.0
+) -> DataFrame:
+    """Make one clean layer of the separately traced postal districts in ``zip_surveys``, stored as ``survey_layer``.
+
+    Returns each code's area, outline and number of rings, beside those that it has without conflation.
+    """
+    features = boundaries.harmonize(
+        boundaries.source_features({"zip_areas": Inputs(spark, data_dir)["zip_surveys"]}, [ZIPS]), [ZIPS]
+    )
+
+    def conflate() -> DataFrame:
+        snapped = materialize(boundary_cleaning.snap_layers(features, tolerance_ft, [ZIPS]))
+        faces = boundary_cleaning.absorb_slivers(snapped, tolerance_ft, [ZIPS]).withColumnRenamed("label", "zip_code")
+        return publish(sizeable(overlay.dissolve(faces, ["zip_code"])), output, "survey_layer")
+
+    clean, raw = concurrently(spark, conflate, lambda: boundaries.compile_layer(features, ZIPS).polygons)
+    measures = ["area", "perimeter", "n_rings"]
+    after, before = (measured(layer, "size(geom) AS n_rings").select("zip_code", *measures) for layer in (clean, raw))
+    return after.join(before.toDF("zip_code", *(f"raw_{name}" for name in measures)), "zip_code", "full")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.config import ZIPS
 from junctura.learning import abbreviations, missing_zip, road_class, search_pick
-from junctura.learning.evaluation import accuracy_report, save_and_reload
+from junctura.learning.evaluation import accuracy_report, is_held_out, save_and_reload
 from junctura.plans.common import labelled_pairs, named_pairs, plain_pairs, rule_book
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -69,3 +69,15 @@ def learn_abbreviations(spark: SparkSession, data_dir: str, output: str | None =
     with scratch_scope():
         texts = abbreviations.spelling_pairs(inputs["way_tags"], plain_pairs(inputs), inputs["search_requests"])
         return publish(abbreviations.propose_rules(texts, rule_book(inputs), min_names), output, "proposed_rules")
+
+
+def learn_variant_rules(spark: SparkSession, data_dir: str, output: str | None = None, min_names: int = 2) -> DataFrame:
+    """Propose the short forms and initials that people use in ``name_variants``, and try them on held-out ways."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
+    book, held_out = rule_book(inputs), is_held_out("way_id")
+    with scratch_scope():
+        texts = materialize(abbreviations.variant_pairs(*inputs.several("way_tags", "name_variants")))
+        proposals = abbreviations.propose_rules(texts.where(f"NOT {held_out}"), book, min_names)
+        stored = warehouse.replace("variant_rules", proposals)
+        warehouse.replace("variant_rules_accuracy", abbreviations.explained_shares(texts.where(held_out), stored, book))
+    return stored

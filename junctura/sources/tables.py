@@ -33,6 +33,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "city_limits": {**_FEATURE, "city_name": "string", **_SHAPE},
     "county_lines": {**_FEATURE, "county": "string", **_SHAPE},
     "zip_areas": {**_FEATURE, "zipcode": "int", "zip": "string", **_SHAPE},
+    "zip_surveys": {**_FEATURE, "zipcode": "int", "zip": "string", **_SHAPE},
+    "name_variants": {"variant_id": "bigint", "way_id": "bigint", "source": "string", "variant": "string"},
     "boundary_files": {
         "file_id": "bigint",
         "layer": "string",

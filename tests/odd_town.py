@@ -217,4 +217,9 @@ def build(seed):
     """The rows of all input tables, in no particular order."""
     rng = random.Random(seed)
     tables = {"name_rules": standard_rules(), **_map(rng), **_boundaries(rng), **_edits(rng), **_requests(rng)}
+    tables["zip_surveys"] = tables["zip_areas"]
+    names = [(way, value) for way, key, value in tables["way_tags"] if key == "name"] + [(None, "No Street")]
+    tables["name_variants"] = [
+        (n, way, "alias", name and name.replace("Street", "Strt.")) for n, (way, name) in enumerate(names)
+    ]
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}

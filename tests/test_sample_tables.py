@@ -130,6 +130,21 @@ def test_learned_abbreviations_agree_with_the_rules(results):
     assert pc.mean(table["is_known"]).as_py() >= 0.8
 
 
+@pytest.mark.runs("learn_variant_rules")
+def test_rules_learnt_from_variants_explain_those_of_held_out_ways(results):
+    table, warehouse = results("learn_variant_rules")
+    ((n_held_out, accuracy, baseline),) = rows_of(warehouse.read("variant_rules_accuracy"))
+    assert n_held_out > 200 and accuracy >= baseline + 0.25
+    assert not pc.all(table["is_known"]).as_py()
+
+
+@pytest.mark.runs("conflate_zip_surveys")
+def test_conflated_surveys_have_fewer_rings_and_every_code_keeps_its_ground(results):
+    rows = results("conflate_zip_surveys")[0].to_pandas().fillna(0)
+    assert rows.n_rings.sum() < 0.8 * rows.raw_n_rings.sum() and rows.perimeter.sum() < rows.raw_perimeter.sum()
+    assert ((rows.area - rows.raw_area).abs() <= 5 * rows.raw_perimeter).all()
+
+
 @pytest.mark.runs("intersection_feed")
 def test_whole_run(results, truth):
     assert_same_rows(results("intersection_feed")[0], truth.intersection_feed())
