@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,15 @@ from sentencepiece import SentencePieceProcessor
 from junctura.llm.kernels.text import bounds_of, slices
 
 SPACE = "▁"
-MEMO_ENTRIES = 300_000
-MEMO_KEY_CHARS = 64
+ENCODE_BYTES = 4 << 20
+MEMO_ENTRIES = 600_000
+# Segments of up to so many characters are read side by side, and steps from longer windows are not remembered.
+SHORT_CHARS = 48
 # What a unigram model takes off its lowest score for an unknown character.
 UNKNOWN_PENALTY = 10.0
 IDS_PER_STEP = 1 << 20
+# Stands for the end of a segment among code points.
+_END = 0x110000
 
 # Field numbers and values in the protocol buffer of a model.
 _PIECES, _TRAINER, _NORMALIZER, _PIECE_TYPE, _MODEL_TYPE, _DUMMY_PREFIX, _TRIMS = 1, 2, 3, 3, 3, 3, 4
@@ -49,18 +54,63 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class _Memo(dict):
-    """The results of a function for short keys. It starts anew when full."""
+    """The results of a function by its argument. It starts anew when full."""
 
     def __init__(self, function: Callable) -> None:
         self._function = function
 
     def __missing__(self, key):
-        value = self._function(key)
-        if len(key) <= MEMO_KEY_CHARS:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+        if len(self) >= MEMO_ENTRIES:
+            self.clear()
+        return self.setdefault(key, self._function(key))
+
+
+class _Numbering(dict):
+    """Consecutive numbers for the values that are looked up, which ``listed`` holds in order."""
+
+    def __init__(self) -> None:
+        self.listed: list = []
+
+    def __missing__(self, value) -> int:
+        self.listed.append(value)
+        return self.setdefault(value, len(self))
+
+
+class _Lanes:
+    """Streams many short segments side by side, one character of each per pass.
+
+    A window is the whole state of the search, so each step from a window and a character to the ids that it commits
+    and the window that remains is worked out once, and from then on only looked up.
+    """
+
+    def __init__(self, commit: Callable[[str], tuple[bytes, str]], finish: Callable[[str], bytes]) -> None:
+        self._commit, self._finish = commit, finish
+        self._forget()
+
+    def _forget(self) -> None:
+        self._windows, self._outputs, self._steps = _Numbering(), _Numbering(), _Memo(self._step)
+
+    def _step(self, key: int) -> int:
+        window, character = self._windows.listed[key >> 32], key & 0xFFFFFFFF
+        ids, rest = (self._finish(window), "") if character == _END else self._commit(window + chr(character))
+        return self._windows[rest] << 32 | self._outputs[ids]
+
+    def read(self, segments: pa.Array) -> pa.ListArray:
+        if len(self._windows) + len(self._outputs) > MEMO_ENTRIES:
+            self._forget()
+        ends = np.cumsum(pc.utf8_length(segments).to_numpy())
+        characters = np.insert(np.frombuffer("".join(segments.to_pylist()).encode("utf-32-le"), "<i4"), ends, _END)
+        bounds = np.append(0, ends) + np.arange(len(ends) + 1)
+        at, windows, committed = bounds[:-1], self._windows[""], np.zeros(len(characters), dtype=np.int32)
+        while len(at):
+            keys = pa.array(windows << 32 | characters[at].astype(np.int64)).dictionary_encode()
+            steps = np.fromiter(map(self._steps.__getitem__, keys.dictionary.to_numpy().tolist()), np.int64)
+            steps, goes_on = steps[keys.indices.to_numpy()], characters[at] != _END
+            committed[at] = steps & 0xFFFFFFFF
+            at, windows = at[goes_on] + 1, steps[goes_on] >> 32
+        _, offsets, content = pa.array(self._outputs.listed, pa.binary()).take(committed).buffers()
+        id_bounds = np.frombuffer(offsets, np.int32)[bounds] // 4
+        return pa.ListArray.from_arrays(id_bounds, np.frombuffer(content, np.int32, id_bounds[-1]))
 
 
 class Codec:
@@ -91,13 +141,18 @@ class Codec:
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._unfinished = {piece[:n] for piece in self._scores for n in range(len(piece))}
         self._gains = _Memo(self._bpe_gain if kind == _BPE else self._unigram_gain)
-        self._after_character = _Memo(self._commit)
-        self._after_word = _Memo(self._stream)
+        self._commits, self._lanes = _Memo(self._commit), _Lanes(self._commit, self._finish)
+        # Between two bytes that are neighbours in no piece and no character, all paths converge whatever came before.
+        self._separates = np.ones((256, 256), dtype=bool)
+        self._separates[:, 0x80:0xC0] = False
+        for neighbours in {pair for piece in self._scores for pair in pairwise(piece.encode())}:
+            self._separates[neighbours] = False
 
         def surface(number: int) -> bytes:
             if library.is_byte(number):
                 return bytes.fromhex(pieces[number][3:5])
-            return (pieces[number].replace(SPACE, " ") if types[number] == _NORMAL else library.decode([number])).encode()
+            text = pieces[number].replace(SPACE, " ") if types[number] == _NORMAL else library.decode([number])
+            return text.encode()
 
         self._surfaces = pa.array(map(surface, range(len(pieces))), pa.binary())
         drops_space = bool(normalizer.get(_DUMMY_PREFIX, 1) or normalizer.get(_TRIMS, 1))
@@ -155,31 +210,44 @@ class Codec:
         boundary = paths.pop()
         return self._path_ids(window, back, boundary), window[boundary:]
 
-    def _stream(self, text: str) -> tuple[bytes, str]:
-        """Read on from a boundary, character by character. The window is the whole state, so steps are remembered."""
-        ids, window, step, patience = [], "", self._after_character, 0
-        for character in text:
+    def _finish(self, window: str) -> bytes:
+        return self._path_ids(window, self._search(window)[0], len(window))
+
+    def _stream(self, segment: str) -> np.ndarray:
+        """The ids of one segment of any length."""
+        ids, window, patience = [], "", 0
+        for character in segment:
             window += character
             if len(window) > patience:
-                committed, window = step[window]
+                committed, window = self._commit(window) if patience else self._commits[window]
                 ids.append(committed)
                 # Tied paths through a run of one character can stay apart; searching ever less often keeps that linear.
-                patience = 2 * len(window) if len(window) > MEMO_KEY_CHARS else 0
-        return b"".join(ids), window
-
-    def encode(self, text: str) -> np.ndarray:
-        *words, last = self._normalize(text).split(SPACE)
-        parts, window, step = [], "", self._after_word
-        for word in words:
-            committed, window = step[f"{window}{word}{SPACE}"]
-            parts.append(committed)
-        committed, window = step[window + last]
-        parts += [committed, self._path_ids(window, self._search(window)[0], len(window))]
-        ids = np.frombuffer(b"".join(parts), dtype=np.int32)
-        if self._byte_ids:
-            return ids
-        # A run of unknown characters is one unknown piece.
-        return ids[(ids != self._unknown_id) | (np.diff(ids, prepend=-1) != 0)]
+                patience = 2 * len(window) if len(window) > SHORT_CHARS else 0
+        return np.frombuffer(b"".join([*ids, self._finish(window)]), dtype=np.int32)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Cut the texts where paths converge in any case, and stream each distinct segment once."""
+        normalized = [self._normalize(text).encode() for text in texts.to_pylist()]
+        content, text_bounds = np.frombuffer(b"".join(normalized), np.uint8), bounds_of(list(map(len, normalized)))
+        is_cut = np.zeros(len(content) + 1, dtype=bool)
+        is_cut[1:-1] = self._separates[content[:-1], content[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        segments = segments.dictionary_encode()
+
+        is_long = pc.utf8_length(segments.dictionary).to_numpy() > SHORT_CHARS
+        short = self._lanes.read(segments.dictionary.filter(~is_long))
+        long = pa.array(map(self._stream, segments.dictionary.filter(is_long).to_pylist()), short.type)
+        place = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        encoded = pa.concat_arrays([short, long]).take(place[segments.indices.to_numpy()])
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        if not self._byte_ids:
+            # A run of unknown characters is one unknown piece.
+            repeats = np.flatnonzero((ids[1:] == self._unknown_id) & (ids[:-1] == self._unknown_id)) + 1
+            repeats = np.setdiff1d(repeats, bounds)
+            ids, bounds = np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -208,12 +276,10 @@ def _codec(shared: Broadcast) -> Codec:
 
 
 def encode_texts(shared: Broadcast, verify: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches):
+    for docs in slices(batches, ENCODE_BYTES):
         codec = _codec(shared)
-        encoded = [codec.encode(text) for text in docs["text"].to_pylist()]
-        sizes = np.array([len(ids) for ids in encoded])
-        ids = pa.ListArray.from_arrays(pa.array(bounds_of(sizes), pa.int32()), np.concatenate(encoded))
-        result = pa.record_batch({"doc_id": docs["doc_id"], "n_tokens": sizes, "ids": ids})
+        ids = codec.encode(docs["text"])
+        result = pa.record_batch({"doc_id": docs["doc_id"], "n_tokens": ids.value_lengths().cast("int64"), "ids": ids})
         yield result.append_column("round_trip", pc.equal(codec.decode(ids), docs["text"])) if verify else result
 
 
