@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -12,40 +13,45 @@ from junctura.functions.sql import exprs
 from junctura.llm.corpus import stage, texts_of
 from junctura.llm.kernels import pretokens
 from junctura.llm.vocabularies import read_vocabulary
-from junctura.sources.scratch import materialize_measured
 
 # At most so many pre-tokens of at most so many bytes are broadcast.
 COMMON_PRETOKENS = 500_000
 COMMON_BYTES = 32
 
 
+def _least_common_level(vocabulary: DataFrame, max_common: int) -> int:
+    """The lowest ``level`` of frequency that, with all higher ones, holds at most ``max_common`` pre-tokens."""
+    levels = sorted(vocabulary.where("level > 0").groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(count for _, count in levels)
+    return next((level + 1 for (level, _), total in zip(levels, totals) if total > max_common), 1)
+
+
+def _per_document(postings: DataFrame) -> DataFrame:
+    entries = postings.selectExpr("*", "posexplode(doc_ids) AS (entry, doc_id)")
+    return entries.selectExpr("* EXCEPT (doc_ids, frequencies, entry)", "frequencies[entry] AS frequency")
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path, max_common: int = COMMON_PRETOKENS) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for every document, as a byte-level BPE tokenizer (.json) counts them.
 
     The pieces of each distinct pre-token in the corpus are counted once and joined to its frequency in each document.
-    Pre-tokens with at least one ``max_common``-th of all those entries, of which there cannot be more than
-    ``max_common``, are joined by broadcast. That leaves the shuffle the rare ones, and no hot key.
+    The most frequent pre-tokens, at most ``max_common``, are joined by broadcast, and only the rare ones are shuffled.
 
     No special tokens are added, but their strings in a text count as one token. Null and empty texts count 0; for
     other odd rows see ``junctura.llm``.
     """
     definition = read_vocabulary(tokenizer_path)
     split = partial(pretokens.list_postings, pretokens.added_strings(definition))
-    postings, total = materialize_measured(
-        texts_of(docs).mapInArrow(split, "pretoken string, doc_ids array<bigint>, frequencies array<int>"),
-        "sum(size(doc_ids)) AS entries",
-    )
+    postings = stage(texts_of(docs).mapInArrow(split, "pretoken string, doc_ids array<bigint>, frequencies array<int>"))
     count = partial(pretokens.count_pieces, docs.sparkSession.sparkContext.broadcast({"definition": definition}))
-    is_common = f"sum(size(doc_ids)) >= {(total['entries'] or 0) / max_common} AND octet_length(pretoken) <= {COMMON_BYTES}"
-    distinct = postings.groupBy("pretoken").agg(*exprs(f"{is_common} AS is_common"))
-    vocabulary = stage(distinct.mapInArrow(count, "pretoken string, is_common boolean, n_pieces bigint"))
-
-    common = F.broadcast(vocabulary.where("is_common"))
-    rare = postings.join(common, "pretoken", "left_anti").join(vocabulary.where("NOT is_common"), "pretoken")
-    return (
-        postings.join(common, "pretoken")
-        .union(rare)
-        .selectExpr("*", "bigint(octet_length(pretoken)) AS n_bytes", "posexplode(doc_ids) AS (entry, doc_id)")
-        .groupBy("doc_id")
-        .agg(*exprs("sum(frequencies[entry] * n_bytes) AS n_bytes", "sum(frequencies[entry] * n_pieces) AS n_tokens"))
-    )
+    # Four levels for each doubling of the documents that hold a pre-token, so a few hundred at most.
+    level = f"IF(octet_length(pretoken) <= {COMMON_BYTES}, int(4 * log2(sum(size(doc_ids)))), 0) AS level"
+    distinct = postings.groupBy("pretoken").agg(*exprs(level))
+    vocabulary = stage(distinct.mapInArrow(count, "pretoken string, level int, n_pieces bigint"))
+
+    is_common = f"level >= {_least_common_level(vocabulary, max_common)}"
+    common = F.broadcast(vocabulary.where(is_common).drop("level"))
+    entries = _per_document(postings.join(common, "pretoken", "left"))
+    rare = entries.where("n_pieces IS NULL").drop("n_pieces").join(vocabulary.where(f"NOT {is_common}"), "pretoken")
+    sums = "sum(bigint(frequency) * octet_length(pretoken)) AS n_bytes", "sum(frequency * n_pieces) AS n_tokens"
+    return entries.where("n_pieces IS NOT NULL").unionByName(rare.drop("level")).groupBy("doc_id").agg(*exprs(*sums))
