@@ -265,7 +265,7 @@ def _as_text(content: memoryview) -> str:
     try:
         return str(content, "utf-8")
     except UnicodeDecodeError:
-        return re.sub(r"[\udc80-\udcff]", "�", str(content, "utf-8", "surrogateescape"))
+        return re.sub(r"[\udc80-\udcff]", "\ufffd", str(content, "utf-8", "surrogateescape"))
 
 
 def _codec(shared: Broadcast) -> Codec:

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "Émile émile İstanbul STRASSE Straße",
-    "no break space\x1cseparator\x00zero",
-    "😀 日本語のテキスト 🇺🇳 é",
+    "no\u00a0break\u2003space\x1cseparator\x00zero",
+    "😀 日本語のテキスト 🇺🇳 e\u0301",
     "x" * 5000,
     "la " * 300,
 ]
