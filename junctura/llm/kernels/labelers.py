@@ -63,6 +63,7 @@ _GIVEN = "|".join(sorted(name.title() for name in gazetteers.GIVEN_NAMES))
 _NAME_LEAD = r"(?:Mrs?\.?|Ms\.?|Dr\.|Prof\.|Herr|Frau|Mme|Señora?|[Nn]ame is|Name:) "
 _STREET = "|".join(sorted(word.title() for word in gazetteers.STREET_TYPES))
 _ADDRESS = rf"[0-9]{{1,5}} (?:[A-Z][A-Za-z]{{0,20}} ){{1,3}}(?:{_STREET})"
+_GROUPED_CARD = "[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 _DATE = r"[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3}"
 _IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4}"
@@ -77,6 +78,7 @@ FORMS = (
     Form("phone", r"\+[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])", lambda text: 9 <= len(_digits(text)) <= 15, True),
     Form("email", r"[\[(]at[\])]", r"\b([\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)\w{1,63})+)"),
     Form("ip", _IPV6, f"({_IPV6})", bool),
+    Form("card", _GROUPED_CARD, f"(?<![0-9])({_GROUPED_CARD})(?![0-9])", _is_card),
     Form("phone", _LOCAL_PHONE, f"({_LOCAL_PHONE})", lambda text: min(_digits(text)[0:4:3]) >= "2"),
     Form("iban", _IBAN, rf"\b({_IBAN})\b", _is_iban),
     Form("ssn", _SSN, f"({_SSN})", lambda text: not re.search("^(000|666|9)|-00-|0000$", text)),

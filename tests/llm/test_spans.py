@@ -139,6 +139,7 @@ def test_expectation_maximisation_recovers_reliabilities_without_labels():
 def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
     personal = [
         ("Call me on {} today", "phone", "(503) 555-0142"),
+        ("paid by {} 12 27 yesterday", "card", "4111 1111 1111 1111"),
         ("My SSN is {}.", "ssn", "123-45-6789"),
         ("to the account {} please", "iban", "GB82 WEST 1234 5698 7654 32"),
         ("born on {} in a village", "birth_date", "1984-02-29"),
