@@ -77,7 +77,7 @@ def _candidates(docs: DataFrame, shingle_words: int, percent: int, shingles_per_
     documents = stage(_with_representatives(sets))
 
     sign = partial(partenum.sign_sets, shingle_words, scheme)
-    holders = shared_entries(texts, sign, "set_id bigint", total["shingles"] or 0)
+    holders = shared_entries(texts, sign, {"set_id": "bigint"}, total["shingles"] or 0)
     signed = stage(_without_most_common(stage(holders.select("key", "set_id").distinct()), scheme))
     members = stage(_block_members(signed, documents, shingles_per_block))
     blocks = (
@@ -118,7 +118,8 @@ def _star_tiles(probes: DataFrame) -> DataFrame:
 
 def _contested(labelled: DataFrame) -> DataFrame:
     """The blocks of the signatures whose sets are in several blocks and components, with the range of the latter."""
-    held = labelled.groupBy("key", "block").agg(*exprs("min(component) AS low", "max(component) AS high", "count(*) AS n"))
+    spanned = exprs("min(component) AS low", "max(component) AS high", "count(*) AS n")
+    held = labelled.groupBy("key", "block").agg(*spanned)
     summary = exprs("max(struct(n, low)).low AS main", "count(*) AS n_blocks", "min(low) != max(high) AS is_open")
     return join_spread(held, held.groupBy("key").agg(*summary).where("is_open AND n_blocks > 1"), "key")
 
@@ -127,7 +128,7 @@ def _with_enough_in_common(blocks: DataFrame, percent: int) -> DataFrame:
     """The ``doc_id`` of the sets of which all the others together hold ``percent``. No other set can have a partner."""
     sets = blocks.selectExpr("inline(sets)")
     sizes, total = materialize_measured(sets.selectExpr("doc_id", "length(shingles) div 8 AS size"), "sum(size) AS n")
-    shared = shared_entries(sets, partenum.list_shingles, "doc_id bigint", total["n"]).groupBy("doc_id").count()
+    shared = shared_entries(sets, partenum.list_shingles, {"doc_id": "bigint"}, total["n"]).groupBy("doc_id").count()
     return sizes.join(shared, "doc_id").where(f"100 * count >= {percent} * size").select("doc_id")
 
 
@@ -136,10 +137,10 @@ def _open_tiles(probes: DataFrame, blocks: DataFrame, components: DataFrame, per
     labelled = probes.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").selectExpr(
         "key", "block", "doc_id", "coalesce(component, doc_id) AS component"
     )
-    contested, measured = materialize_measured(_contested(labelled), f"count_if(n_blocks > {CROWDED_BLOCKS}) AS crowded")
-    if measured["crowded"]:
-        hopeful = _with_enough_in_common(blocks.join(contested.select("block").distinct(), "block", "left_semi"), percent)
-        contested = stage(_contested(labelled.join(hopeful, "doc_id")))
+    contested, crowded = materialize_measured(_contested(labelled), f"count_if(n_blocks > {CROWDED_BLOCKS}) AS n")
+    if crowded["n"]:
+        involved = blocks.join(contested.select("block").distinct(), "block", "left_semi")
+        contested = stage(_contested(labelled.join(_with_enough_in_common(involved, percent), "doc_id")))
     others = contested.selectExpr("key", "block AS other", "low AS other_low", "high AS other_high")
     pairs = contested.where("low != main OR high != main").join(others, "key")
     return _tiles(pairs.where("block != other AND (low != other_high OR high != other_low)"))
@@ -155,15 +156,16 @@ def jaccard_groups(
     which connects a group of near copies in linear work. Then every tile that can still connect anything follows.
     """
     documents, probes, blocks = _candidates(docs, shingle_words, percent, shingles_per_block)
-    connect = partial(_compare, blocks=blocks, kernel=partial(partenum.spanning_links, percent), schema="a long, b long")
+    kernel = partial(partenum.spanning_links, percent)
+    connect = partial(_compare, blocks=blocks, kernel=kernel, schema="a long, b long")
     stars = stage(_star_tiles(probes))
     components = connected_components(stage(connect(stars, within=True)))
     open_tiles = _open_tiles(probes, blocks, components, percent)
     rest, n_tiles = materialize_counted(open_tiles.join(stars, ["block", "other"], "left_anti"))
     if n_tiles:
         components = connected_components(stage(connect(rest, within=False)).union(components))
-    labelled = join_spread(documents, components.withColumnRenamed("vertex", "representative"), "representative", "left")
-    return labelled.selectExpr(
+    components = components.withColumnRenamed("vertex", "representative")
+    return join_spread(documents, components, "representative", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, representative) AS component_id", "representative"
     )
 

@@ -44,8 +44,14 @@ def _thin(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
 def _parcels(entries: pa.RecordBatch, bucket: np.ndarray, settled: bool) -> pa.RecordBatch:
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     opens = run_starts(bucket[order])
-    contents = nest(np.cumsum(opens) - 1, opens.sum(), entries.take(order).to_struct_array())
-    return pa.record_batch({"bucket": bucket[order][opens], "settled": np.full(len(contents), settled), "entries": contents})
+    parcel, n_parcels = np.cumsum(opens) - 1, opens.sum()
+    contents = {name: nest(parcel, n_parcels, entries[name].take(order)) for name in entries.schema.names}
+    return pa.record_batch({"bucket": bucket[order][opens], "settled": np.full(n_parcels, settled), **contents})
+
+
+def _unpacked(parcels: pa.RecordBatch) -> pa.RecordBatch:
+    contents = parcels.drop_columns(["bucket", "settled"])
+    return pa.record_batch([column.flatten() for column in contents.columns], contents.schema.names)
 
 
 def deal(
@@ -67,7 +73,7 @@ def _flagged(entries: pa.RecordBatch, is_first: bool) -> pa.RecordBatch:
 def keep_shared(group: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shared entries of one bucket. At most two entries per key are held while the bucket streams past."""
     front = None
-    for pile in _piles(pa.RecordBatch.from_struct_array(batch["entries"].flatten()) for batch in parcels):
+    for pile in _piles(map(_unpacked, parcels)):
         if not group[1].as_py():
             front, pile = _thin(pile if front is None else pa.concat_batches([front, pile]))
         yield _flagged(pile, False)

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from junctura.functions.sql import ddl
 from junctura.llm.kernels.shared_keys import deal, keep_shared
 
 ENTRIES_PER_BUCKET = 500_000
 BUCKETS_PER_PARTITION = 4
 
 
-def shared_entries(rows: DataFrame, make_entries: Callable, holder: str, n_expected: float) -> DataFrame:
+def shared_entries(rows: DataFrame, make_entries: Callable, holder: Mapping[str, str], n_expected: float) -> DataFrame:
     """``key``, the ``holder`` columns and ``is_first`` for each entry whose key has another holder too.
 
     ``make_entries`` maps Arrow batches of the rows to batches of entries, about ``n_expected`` in all. ``is_first``
     marks a key's smallest holder. An entry that is made several times counts once, but may be returned repeatedly.
 
-    Entries are shuffled as one array per bucket. Of each million, only two per key go to the key's own bucket,
-    so a key that a third of the corpus holds makes no task larger than the others.
+    Entries are shuffled as one array per bucket and column. Of each million, only two per key go to the key's own
+    bucket, so a key that a third of the corpus holds makes no task larger than the others.
     """
     # Which bucket an entry goes to depends on the order of the rows, which a repeated task must therefore find again.
     rows = rows.sortWithinPartitions("doc_id")
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(BUCKETS_PER_PARTITION * n_partitions, round(n_expected / ENTRIES_PER_BUCKET))
-    entry = f"key bigint, {holder}"
-    parcel = f"bucket bigint, settled boolean, entries array<struct<{entry}>>"
+    entry = {"key": "bigint", **holder}
+    parcel = ddl({"bucket": "bigint", "settled": "boolean"} | {name: f"array<{kind}>" for name, kind in entry.items()})
     parcels = rows.mapInArrow(partial(deal, make_entries, n_buckets), parcel)
     # A stated count keeps adaptive execution from merging partitions, whose packed rows look smaller than they are.
     buckets = parcels.repartition(n_buckets // BUCKETS_PER_PARTITION, "bucket").groupBy("bucket", "settled")
-    return buckets.applyInArrow(keep_shared, f"{entry}, is_first boolean")
+    return buckets.applyInArrow(keep_shared, ddl(entry | {"is_first": "boolean"}))

@@ -26,7 +26,7 @@ def _seeds(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     n_words = (texts.selectExpr("sum(octet_length(text))").first()[0] or 0) / BYTES_PER_WORD
     n_anchors = 2 * n_words / (min_words - anchor_words + 2)
     anchors = partial(winnowing.list_anchors, min_words, anchor_words)
-    shared = shared_entries(texts, anchors, "doc_id bigint, position int", n_anchors)
+    shared = shared_entries(texts, anchors, {"doc_id": "bigint", "position": "int"}, n_anchors)
     wanted = stage(shared.groupBy("doc_id").agg(*exprs("collect_list(struct(position, is_first)) AS seeds")))
     seeded = Sieve(wanted, "doc_id").passing(texts, "doc_id").join(wanted, "doc_id")
     schema = "key bigint, doc_id bigint, position int, is_first boolean, before array<bigint>, after array<bigint>"
