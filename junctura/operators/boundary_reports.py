@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from junctura.config import FAMILIES, MIN_AREA, SERVICE_EXTENT, VALID_ZIP, ZIPS, Corners, Family
 from junctura.functions.geometry import perimeter
 from junctura.functions.sql import bind, exprs, literal, lookup
+from junctura.kernels.overlaps import shared_areas
 from junctura.operators.boundaries import FEATURE_KEY, distinct_claims, usable_rings, with_layer_labels, with_winners
 from junctura.operators.grid import crossing_segments
 from junctura.operators.locate import FaceIndex, shapes_at_points
@@ -17,7 +18,7 @@ from junctura.sources.scratch import materialize
 
 _SIZEABLE = f"area >= {literal(MIN_AREA)}"
 # Two hashes, so that even billions of polygons do not collide. A hash alone does not see where a ring ends.
-_SHAPE_ID = "struct(xxhash64(layer, geom), xxhash64(transform(geom, ring -> size(ring)), geom))"
+_SHAPE_ID = "concat_ws(':', xxhash64(layer, geom), xxhash64(transform(geom, ring -> size(ring)), geom))"
 
 
 def feature_faults(sources: DataFrame) -> DataFrame:
@@ -50,23 +51,18 @@ def overlapping_features(features: DataFrame) -> DataFrame:
     that merely lie close are never compared.
     """
     features = materialize(features.selectExpr(*FEATURE_KEY, "label", f"{_SHAPE_ID} AS shape_id", "geom"))
-    shapes = features.groupBy("layer", "shape_id").agg(*exprs("count(*) AS copies", "first(geom) AS geom"))
-    stacks = materialize(overlay(shapes, apart=["layer"]).groupBy("covers").agg(*exprs("sum(area) AS area")))
-    sizes = stacks.selectExpr("inline(covers)", "area").groupBy("shape_id").agg(*exprs("sum(area) AS size"))
-    pairs = (
-        stacks.selectExpr("*", "explode(covers) AS p")
-        .selectExpr("p", "explode(covers) AS q", "area")
-        .where("p.shape_id < q.shape_id OR (p.shape_id = q.shape_id AND p.copies > 1)")
-        .groupBy(*exprs("p.layer", "p.shape_id AS shape_p", "q.shape_id AS shape_q"))
-        .agg(*exprs("sum(area) AS area"))
-        .where(_SIZEABLE)
-    )
+    shapes = features.groupBy("layer", "shape_id").agg(*exprs("first(geom) AS geom"))
+    faces = overlay(shapes, apart=["layer"]).where("size(covers) > 0").selectExpr("covers.shape_id AS shapes", "area")
+    sums = faces.mapInArrow(shared_areas, "shape_p string, shape_q string, area double")
+    pairs = materialize(sums.groupBy("shape_p", "shape_q").agg(*exprs("sum(area) AS area")).where(_SIZEABLE))
+    # What a shape shares with itself is its own area, and that which each two of its copies share.
+    sizes = pairs.where("shape_p = shape_q").selectExpr("shape_p AS shape_id", "area AS size")
     for end in "pq":
-        owners = features.join(sizes, "shape_id")
-        owners = owners.selectExpr(f"shape_id AS shape_{end}", f"struct(feature_id AS id, label, size) AS {end}")
+        owner = f"struct(layer, feature_id AS id, label, size) AS {end}"
+        owners = features.join(sizes, "shape_id").selectExpr(f"shape_id AS shape_{end}", owner)
         pairs = pairs.join(owners, f"shape_{end}")
     return pairs.where("shape_p != shape_q OR p.id < q.id").selectExpr(
-        "layer",
+        "p.layer",
         "least(p.id, q.id) AS feature_a",
         "greatest(p.id, q.id) AS feature_b",
         "area",
