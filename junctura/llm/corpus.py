@@ -15,6 +15,7 @@ PLAIN_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # A sieve has at most two to this power rows of 64 bits, however many keys go into it.
 SIEVE_ROW_BITS = 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -98,7 +99,13 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, once and never null."""
+    """``doc_id`` and ``text`` of every document, once and never null.
+
+    A batch of texts is held several times over on its way to Python, outside the heap. So this gives the session a
+    small batch size, unless one has been chosen.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, "12m")
     return distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 

@@ -10,7 +10,17 @@ import pyarrow as pa
 
 from junctura.kernels.batches import expand, run_starts
 from junctura.kernels.graph import smallest_connected
-from junctura.llm.kernels.text import BETWEEN_SPACES, Words, bounds_of, gram_hashes, mix, run_sums, salt, slices
+from junctura.llm.kernels.text import (
+    BETWEEN_SPACES,
+    Words,
+    bounds_of,
+    gram_hashes,
+    mix,
+    release_memory,
+    run_sums,
+    salt,
+    slices,
+)
 
 # The low bits of a signature hold the number of its size band.
 BAND_MASK = 31
@@ -161,6 +171,7 @@ def _tiles(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np
     for batch in batches:
         for block, other in zip(batch["sets"], batch["other_sets"]):
             yield _links(percent, block.as_py(), other.as_py())
+        release_memory()
 
 
 def similar_pairs(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from junctura.kernels.batches import arrays, nest, run_starts
+from junctura.llm.kernels.text import release_memory
 
 PILE_ENTRIES = 1_000_000
 
@@ -19,10 +20,12 @@ def _piles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pile.append(batch)
         n_entries += batch.num_rows
         if n_entries >= PILE_ENTRIES:
-            yield pa.concat_batches(pile)
-            pile, n_entries = [], 0
+            pile, n_entries = [pa.concat_batches(pile)], 0
+            yield pile.pop()
+            release_memory()
     if n_entries:
         yield pa.concat_batches(pile)
+        release_memory()
 
 
 def _thin(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:

@@ -20,6 +20,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole documents with about ``max_bytes`` of ``text``, which bounds working memory."""
     for batch in batches:
@@ -28,6 +34,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
             cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes)) + 1
             for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
                 yield batch.slice(start, stop - start)
+        release_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -17,7 +17,8 @@ from junctura.llm.kernels.text import bounds_of, slices
 
 SPACE = "▁"
 ENCODE_BYTES = 4 << 20
-MEMO_ENTRIES = 600_000
+# What a worker remembers at most: so many strings, and so many steps between windows.
+MEMO_ENTRIES, MEMO_STEPS = 300_000, 1_500_000
 # Segments of up to so many characters are read side by side, and steps from longer windows are not remembered.
 SHORT_CHARS = 48
 # What a unigram model takes off its lowest score for an unknown character.
@@ -88,24 +89,32 @@ class _Lanes:
         self._forget()
 
     def _forget(self) -> None:
-        self._windows, self._outputs, self._steps = _Numbering(), _Numbering(), _Memo(self._step)
+        self._windows, self._outputs = _Numbering(), _Numbering()
+        self._keys, self._steps = np.array([np.iinfo(np.int64).max]), np.array([0])
 
     def _step(self, key: int) -> int:
         window, character = self._windows.listed[key >> 32], key & 0xFFFFFFFF
         ids, rest = (self._finish(window), "") if character == _END else self._commit(window + chr(character))
         return self._windows[rest] << 32 | self._outputs[ids]
 
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(keys, return_inverse=True)
+        new = distinct[self._keys[np.searchsorted(self._keys, distinct)] != distinct]
+        if len(new):
+            at = np.searchsorted(self._keys, new)
+            self._keys = np.insert(self._keys, at, new)
+            self._steps = np.insert(self._steps, at, [self._step(key) for key in new.tolist()])
+        return self._steps[np.searchsorted(self._keys, distinct)][which]
+
     def read(self, segments: pa.Array) -> pa.ListArray:
-        if len(self._windows) + len(self._outputs) > MEMO_ENTRIES:
+        if len(self._windows) + len(self._outputs) > MEMO_ENTRIES or len(self._keys) > MEMO_STEPS:
             self._forget()
         ends = np.cumsum(pc.utf8_length(segments).to_numpy())
         characters = np.insert(np.frombuffer("".join(segments.to_pylist()).encode("utf-32-le"), "<i4"), ends, _END)
         bounds = np.append(0, ends) + np.arange(len(ends) + 1)
         at, windows, committed = bounds[:-1], self._windows[""], np.zeros(len(characters), dtype=np.int32)
         while len(at):
-            keys = pa.array(windows << 32 | characters[at].astype(np.int64)).dictionary_encode()
-            steps = np.fromiter(map(self._steps.__getitem__, keys.dictionary.to_numpy().tolist()), np.int64)
-            steps, goes_on = steps[keys.indices.to_numpy()], characters[at] != _END
+            steps, goes_on = self._look_up(windows << 32 | characters[at].astype(np.int64)), characters[at] != _END
             committed[at] = steps & 0xFFFFFFFF
             at, windows = at[goes_on] + 1, steps[goes_on] >> 32
         _, offsets, content = pa.array(self._outputs.listed, pa.binary()).take(committed).buffers()
@@ -140,7 +149,8 @@ class Codec:
         self._unknown_id = library.unk_id()
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         self._unfinished = {piece[:n] for piece in self._scores for n in range(len(piece))}
-        self._gains = _Memo(self._bpe_gain if kind == _BPE else self._unigram_gain)
+        self._gain = self._bpe_gain if kind == _BPE else self._unigram_gain
+        self._last_lengths = _Memo(self._last_length)
         self._commits, self._lanes = _Memo(self._commit), _Lanes(self._commit, self._finish)
         # Between two bytes that are neighbours in no piece and no character, all paths converge whatever came before.
         self._separates = np.ones((256, 256), dtype=bool)
@@ -158,18 +168,22 @@ class Codec:
         drops_space = bool(normalizer.get(_DUMMY_PREFIX, 1) or normalizer.get(_TRIMS, 1))
         self._has_dummy_space = np.array([drops_space and piece.startswith(SPACE) for piece in pieces])
 
-    def _unigram_gain(self, neighbours: tuple[str, str]) -> float:
-        return self._scores.get(neighbours[1], self._unknown_score)
+    def _unigram_gain(self, previous: str, piece: str) -> float:
+        return self._scores.get(piece, self._unknown_score)
+
+    def _bpe_gain(self, previous: str, piece: str) -> float:
+        return 0.0 if self._last_lengths[previous + piece] == len(piece) else -math.inf
 
-    def _bpe_gain(self, neighbours: tuple[str, str]) -> float:
-        symbols, score = list("".join(neighbours)), self._scores.get
+    def _last_length(self, text: str) -> int:
+        """The length of the last piece that merging a short text gives."""
+        symbols, score = list(text), self._scores.get
         while len(symbols) > 1:
             merits = [score(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
             if (best := max(merits)) == -math.inf:
                 break
             at = merits.index(best)
             symbols[at] += symbols.pop(at + 1)
-        return 0.0 if symbols == [piece for piece in neighbours if piece] else -math.inf
+        return len(symbols[-1])
 
     def _search(self, window: str) -> tuple[list[int], list[int]]:
         """The backpointers of a window that starts at a boundary, and the positions from which a piece may go on."""
@@ -179,7 +193,7 @@ class Codec:
             for start in survivors:
                 piece = window[start:end]
                 if piece in self._scores or start == end - 1:
-                    score = best[start] + self._gains[window[back[start] : start], piece]
+                    score = best[start] + self._gain(window[back[start] : start], piece)
                     if score > top:
                         winner, top = start, score
             back.append(winner)
