@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,22 +54,27 @@ class Splitter:
         return [pretoken for n, part in parts for pretoken in ([part] if n % 2 else self._ordinary(part))]
 
 
+def _postings(docs: pa.RecordBatch, splitter: Splitter) -> pa.RecordBatch:
+    counted = (Counter(splitter.split(text.as_py())) for text in docs["text"])
+    held, counts = zip(*((pa.array(list(own), pa.string()), np.fromiter(own.values(), np.int32)) for own in counted))
+    coded = pa.concat_arrays(held).dictionary_encode()
+    order = np.argsort(coded.indices.to_numpy(), kind="stable")
+    pretoken, n_pretokens = coded.indices.to_numpy()[order], len(coded.dictionary)
+    doc_ids = np.repeat(docs["doc_id"].to_numpy(), list(map(len, held)))
+    return pa.record_batch(
+        {
+            "pretoken": coded.dictionary,
+            "doc_ids": nest(pretoken, n_pretokens, doc_ids[order]),
+            "frequencies": nest(pretoken, n_pretokens, np.concatenate(counts)[order]),
+        }
+    )
+
+
 def list_postings(added: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each run of documents, a row per distinct pre-token with the documents that hold it and how often."""
     splitter = Splitter(added)
     for docs in slices(batches, POSTING_BYTES):
-        split = [pa.array(splitter.split(text.as_py()), pa.string()) for text in docs["text"]]
-        coded = pa.concat_arrays(split).dictionary_encode()
-        owner = np.repeat(np.arange(len(docs)), [len(pretokens) for pretokens in split])
-        pairs, frequencies = np.unique(coded.indices.to_numpy().astype(np.int64) << 32 | owner, return_counts=True)
-        pretoken, n_pretokens = pairs >> 32, len(coded.dictionary)
-        yield pa.record_batch(
-            {
-                "pretoken": coded.dictionary,
-                "doc_ids": nest(pretoken, n_pretokens, docs["doc_id"].take(pairs & 0xFFFFFFFF)),
-                "frequencies": nest(pretoken, n_pretokens, pa.array(frequencies, pa.int32())),
-            }
-        )
+        yield _postings(docs, splitter)
 
 
 def count_pieces(definition: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
