@@ -105,7 +105,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
     small batch size, unless one has been chosen.
     """
     if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES, "12m")
+        docs.sparkSession.conf.set(_BATCH_BYTES, "4m")
     return distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 

@@ -11,7 +11,6 @@ from functools import partial
 import pyarrow as pa
 
 from junctura.llm.kernels.patterns import suspects
-from junctura.llm.kernels.text import slices
 
 Span = tuple[str, int, int]
 
@@ -150,7 +149,7 @@ def find_secrets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ("[A-Za-z0-9+/_-]{40}|-----BEGIN", _confirmed),
     )
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()})
-    for docs in slices(batches, 8 << 20):
+    for docs in batches:
         spans: list[list] = [[]] * len(docs)
         for row, text, due in suspects(docs["text"], finders):
             found = [(*span, finder is not _confirmed) for finder in due for span in finder(text)]

@@ -11,7 +11,6 @@ import pyarrow as pa
 
 from junctura.llm.kernels import gazetteers
 from junctura.llm.kernels.patterns import suspects
-from junctura.llm.kernels.text import slices
 
 N_FEATURES = 1 << 14
 CONTEXT_CHARS = 40
@@ -184,7 +183,7 @@ def _candidates(text: str, forms: list[Form]) -> list[tuple]:
 def find_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()}
     candidate = pa.struct({**place, "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
-    for docs in slices(batches, 8 << 20):
+    for docs in batches:
         found: list[list] = [[]] * len(docs)
         for row, text, forms in suspects(docs["text"], [(form.hint, form) for form in FORMS]):
             found[row] = _candidates(text, forms)

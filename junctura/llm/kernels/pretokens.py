@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from junctura.kernels.batches import nest
-from junctura.llm.kernels.text import slices
+from junctura.llm.kernels.text import piles
 
 # The pattern by which byte-level BPE tokenizers split text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,7 +73,7 @@ def _postings(docs: pa.RecordBatch, splitter: Splitter) -> pa.RecordBatch:
 def list_postings(added: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each run of documents, a row per distinct pre-token with the documents that hold it and how often."""
     splitter = Splitter(added)
-    for docs in slices(batches, POSTING_BYTES):
+    for docs in piles(batches, POSTING_BYTES):
         yield _postings(docs, splitter)
 
 

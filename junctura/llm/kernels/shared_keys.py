@@ -8,24 +8,10 @@ import numpy as np
 import pyarrow as pa
 
 from junctura.kernels.batches import arrays, nest, run_starts
-from junctura.llm.kernels.text import release_memory
+from junctura.llm.kernels.text import piles
 
-PILE_ENTRIES = 1_000_000
-
-
-def _piles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pile: list[pa.RecordBatch] = []
-    n_entries = 0
-    for batch in batches:
-        pile.append(batch)
-        n_entries += batch.num_rows
-        if n_entries >= PILE_ENTRIES:
-            pile, n_entries = [pa.concat_batches(pile)], 0
-            yield pile.pop()
-            release_memory()
-    if n_entries:
-        yield pa.concat_batches(pile)
-        release_memory()
+# About a million entries.
+PILE_BYTES = 16 << 20
 
 
 def _thin(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -63,7 +49,7 @@ def deal(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Parcels of entries by bucket. An entry with two before it is known to be shared, and may go to any bucket."""
-    for pile in _piles(make_entries(batches)):
+    for pile in piles(make_entries(batches), PILE_BYTES):
         front, later = _thin(pile)
         yield _parcels(front, (front["key"].to_numpy() >> 8) % n_buckets, False)
         yield _parcels(later, (later["key"].to_numpy() + np.arange(len(later))) % n_buckets, True)
@@ -76,7 +62,7 @@ def _flagged(entries: pa.RecordBatch, is_first: bool) -> pa.RecordBatch:
 def keep_shared(group: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shared entries of one bucket. At most two entries per key are held while the bucket streams past."""
     front = None
-    for pile in _piles(map(_unpacked, parcels)):
+    for pile in piles(map(_unpacked, parcels), PILE_BYTES):
         if not group[1].as_py():
             front, pile = _thin(pile if front is None else pa.concat_batches([front, pile]))
         yield _flagged(pile, False)

@@ -21,13 +21,17 @@ _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 
 
 def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise keep its peak."""
+    """Hand freed memory back to the system. A worker outlives its tasks, and would otherwise keep its peak.
+
+    Arrow's own allocator holds on to much of what it has freed, so from here on Arrow shares NumPy's.
+    """
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole documents with about ``max_bytes`` of ``text``, which bounds working memory."""
+    release_memory()
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
@@ -37,6 +41,23 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
         release_memory()
 
 
+def piles(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches into larger ones, for work that shrinks the rows the more, the more of them it sees at once."""
+    pile: list[pa.RecordBatch] = []
+    n_bytes = 0
+    release_memory()
+    for batch in filter(len, batches):
+        pile.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            pile, n_bytes = [pa.concat_batches(pile)], 0
+            yield pile.pop()
+            release_memory()
+    if pile:
+        yield pa.concat_batches(pile)
+        release_memory()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one (the finaliser of SplitMix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -20,7 +20,7 @@ def _buckets(entries):
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.tuples(st.integers(-6, 6).map(lambda n: n * 300), st.integers(0, 5)), max_size=40))
 def test_shared_entries_are_found_across_piles(entries):
-    with patch.object(shared_keys, "PILE_ENTRIES", 7):
+    with patch.object(shared_keys, "PILE_BYTES", 7 * 16):
         kept = [batch for bucket in _buckets(entries).items() for batch in shared_keys.keep_shared(*bucket)]
     holders = {key: {holder for other, holder in entries if other == key} for key, _ in entries}
     wanted = {(key, holder, holder == min(holders[key])) for key, holder in entries if len(holders[key]) > 1}
