@@ -5,11 +5,14 @@ Writing a table cuts lineage, survives the loss of executors and tells the plann
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +23,14 @@ from junctura.sources.files import Files, OwnFolder
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("intermediate_tables", default=None)
 
 
+@cache
+def _local_folder() -> str:
+    """A new folder that stands in for the shared one until this process ends."""
+    folder = tempfile.mkdtemp(prefix="junctura-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
@@ -27,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="junctura-"))
-        folder = context.getCheckpointDir()
+        folder = f"file:{_local_folder()}"
     return f"{folder.rstrip('/')}/junctura"
 
 
