@@ -224,10 +224,8 @@ def cells_in_common(segments: DataFrame, points: DataFrame, size: float) -> tupl
     near = join_spread(point_cells(points, block), blocks.select(*CELL).distinct(), CELL, "left_semi")
     if measured["long"]:
         near = materialize(near)
-        occupied = join_spread(blocks, near.select(*CELL).distinct(), CELL, "left_semi")
-        cells = _finer(occupied.selectExpr("*", f"{literal(block)} AS cell_size"), CELLS_PER_BLOCK).drop("cell_size")
-    else:
-        cells = segment_cells(segments, literal(size))
+        blocks = join_spread(blocks, near.select(*CELL).distinct(), CELL, "left_semi")
+    cells = _finer(blocks.selectExpr("*", f"{literal(block)} AS cell_size"), CELLS_PER_BLOCK).drop("cell_size")
     return cells, point_cells(near.drop(*CELL), size)
 
 

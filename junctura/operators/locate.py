@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from junctura.config import MIN_AREA
 from junctura.functions.geometry import distance, is_finite
-from junctura.functions.sql import bind, exprs, literal
+from junctura.functions.sql import exprs, literal
 from junctura.operators.grid import CELL, distinct_positions, segment_cells
 from junctura.operators.overlay import TILE_FT
 from junctura.operators.skew import join_spread
@@ -18,6 +18,8 @@ from junctura.sources.scratch import materialize
 
 # Trapezoids are looked up by the narrow upright strips of their tile.
 STRIPS_PER_TILE = 128
+# Points are labelled by square cells, of which so many span the narrowest strip.
+CELLS_PER_STRIP = 8
 # A point this close to a side, in feet, is on it.
 ON_OUTLINE_FT = 1e-6
 
@@ -41,6 +43,12 @@ def _holds_point() -> str:
     return f"x >= p.x1 - {_SLACK} AND x <= p.x2 + {_SLACK} AND {clears('low', '+')} AND {clears('high', '-')}"
 
 
+def _agreed(label: str, sides: str) -> str:
+    """SQL for the label on which all of the sides that speak for it agree, or else NULL."""
+    offers = f"array_distinct(filter({sides}, side -> array_contains(side.speaks_for, '{label}')).{label})"
+    return f"transform(array({offers}), offers -> IF(size(offers) = 1, offers[0], NULL))[0]"
+
+
 @dataclass(frozen=True)
 class FaceIndex:
     """Stored faces with their label columns, and the tile sizes among them. A label is NULL where nothing covers.
@@ -90,7 +98,7 @@ class FaceIndex:
         return found.select("x", "y", *(f"side.{label}" for label in self.labels))
 
     def in_cells(self, cells: DataFrame, cell_ft: float) -> DataFrame:
-        """The distinct ``sides`` in each cell ``_column, _row``, and its trapezoids if it is a ``border`` cell."""
+        """The labels of each cell ``_column, _row``, and as ``border`` its trapezoids if an outline passes through."""
         size, pad = literal(cell_ft), f"2 * {_SLACK}"
         boxes = cells.selectExpr(
             "*",
@@ -100,6 +108,7 @@ class FaceIndex:
             f"(_row + 1D) * {size} + {pad} AS north",
         )
         lowest, highest = (", ".join(_height(edge, x) for x in ("west", "east")) for edge in ("low", "high"))
+        labels = [f"{_agreed(label, 'sides')} AS {label}" for label in self.labels]
         is_interior = "size(sides) = size(array_distinct(sides.speaks_for))"
         return (
             self._with_pieces(self._probes(boxes, "(west + east) / 2", "south", "north"))
@@ -107,7 +116,7 @@ class FaceIndex:
             .groupBy("_column", "_row")
             .agg(*exprs("collect_list(struct(side, p.x1, p.x2, p.low1, p.low2, p.high1, p.high2)) AS pieces"))
             .selectExpr("*", "array_distinct(pieces.side) AS sides")
-            .selectExpr("* EXCEPT (pieces)", f"IF({is_interior}, NULL, pieces) AS border")
+            .selectExpr("_column", "_row", *labels, f"IF({is_interior}, NULL, pieces) AS border")
         )
 
     def crossings(self, segments: DataFrame) -> DataFrame:
@@ -157,18 +166,14 @@ def label_points(points: DataFrame, index: FaceIndex) -> DataFrame:
     Only the grid cells that hold a point are looked up. One join on the cell then labels the points, and those in a
     cell that no outline passes through need no further test.
     """
-    points, cell_ft = points.drop(*index.labels), min(index.tile_sizes) / STRIPS_PER_TILE
+    points, cell_ft = points.drop(*index.labels), min(index.tile_sizes) / STRIPS_PER_TILE / CELLS_PER_STRIP
     cell = {"_column": "x", "_row": "y"}
     numbers = (f"IF({is_finite('x', 'y')}, floor({a} / {literal(cell_ft)}), NULL) AS {c}" for c, a in cell.items())
     placed = points.selectExpr("*", *numbers)
     cells = index.in_cells(placed.where("_row IS NOT NULL").select(*cell).distinct(), cell_ft)
-    around = f"IF(border IS NULL, sides, filter(border, p -> {_holds_point()}).side)"
-    offers = {
-        f"_{label}": f"array_distinct(filter(_around, side -> array_contains(side.speaks_for, '{label}')).{label})"
-        for label in index.labels
-    }
-    offered = bind(bind(join_spread(placed, cells, list(cell), "left"), _around=around), **offers)
-    return offered.selectExpr(*points.columns, *(f"IF(size(_{c}) = 1, _{c}[0], NULL) AS {c}" for c in index.labels))
+    around = f"filter(border, p -> {_holds_point()}).side"
+    labels = [f"IF(border IS NULL, {label}, {_agreed(label, around)}) AS {label}" for label in index.labels]
+    return join_spread(placed, cells, list(cell), "left").selectExpr(*points.columns, *labels)
 
 
 def label_stretches(segments: DataFrame, key: Sequence[str], index: FaceIndex) -> DataFrame:

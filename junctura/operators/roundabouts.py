@@ -116,8 +116,8 @@ def junction_nodes(chains: DataFrame, street_map: StreetMap) -> DataFrame:
     """Each ``node_id`` on an unnamed roundabout, with the roundabout's ``xstr_id`` and centre ``lon`` and ``lat``."""
     centres, on_chains = concurrently(
         chains.sparkSession,
-        lambda: without_named_chains(chain_centres(chains), chains, street_map.way_tags),
-        lambda: nodes_on_chains(chains, street_map.nodes),
+        lambda: materialize(without_named_chains(chain_centres(chains), chains, street_map.way_tags)),
+        lambda: materialize(nodes_on_chains(chains, street_map.nodes)),
     )
     return join_spread(on_chains, centres, "line_id").select("xstr_id", "lon", "lat", "node_id")
 
