@@ -132,13 +132,16 @@ def overlay(
     )
     kernel = partial(sweep, window, tile_ft / FANOUT**MAX_SPLITS, max_stacked, to_arrow_schema(schema))
     tiles, faces = _tiled(edges, tile_ft, vertices_per_tile), []
+    dealt = tiles.repartition(*TILE_KEY)
     while True:
-        marked = tiles.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY).selectExpr("*", "xxhash64(shape) AS mark")
+        marked = dealt.sortWithinPartitions(*TILE_KEY).selectExpr("*", "xxhash64(shape) AS mark")
         swept, measured = materialize_measured(marked.mapInArrow(kernel, schema), "count_if(area IS NULL) AS refused")
         faces.append(swept.where("area IS NOT NULL").drop("part"))
         if not measured["refused"]:
             return reduce(DataFrame.union, faces)
         tiles = materialize(_deal(tiles.join(swept.where("area IS NULL"), list(TILE_KEY), "left_semi")))
+        # These tiles are few bytes and much work, so a stated count keeps them from being merged into one task.
+        dealt = tiles.repartition(measured["refused"] * FANOUT**2, *TILE_KEY)
 
 
 def root_tile(axis: str, tile_ft: float) -> str:
