@@ -9,13 +9,14 @@ from pyspark.sql import DataFrameWriter
 from junctura.cli import jobs
 from junctura.sources.tables import SCHEMAS
 from tests.brute_force.expected import Expected
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_town import write_tables
 
 JOBS = jobs()
 EXACT = sorted(name for name in JOBS if hasattr(Expected, name))
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("job_columns.txt").read_text().splitlines())
 NEED_OWN_FILES = {"label_from_stored_layers", "load_dump", "load_layers", "load_rules", "load_standard_rules"}
+ORDERS = {"roundabout_way_sets": ["line_id", "way_id"], "sorted_pairs": ["street_1", "street_2", "xstr_id"]}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -52,6 +53,12 @@ def test_job_matches_brute_force(job, outcomes, expected):
     assert_same_rows(table, getattr(expected, job)())
 
 
+@pytest.mark.parametrize("job", ORDERS)
+def test_sorted_job_returns_its_rows_in_order(job, outcomes):
+    keys = rows_of(outcomes[job].result()[0].select(ORDERS[job]))
+    assert len(keys) > 1 and keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])
+
+
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - NEED_OWN_FILES))
 def test_job_keeps_its_columns_and_has_scalable_plans(job, outcomes):
     _, columns, plans = outcomes[job].result()
