@@ -8,12 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from junctura.kernels.batches import nest, run_starts
+from junctura.kernels.batches import expand, nest, run_starts
 from junctura.llm.kernels.text import BETWEEN_PUNCTUATION, Words, mix, slices
 
 STEM_BYTES = range(3, 13)
 # A cue that occurs once in so many words has half its full value.
 HALF_VALUE_WORDS = 200
+COLUMNS_PER_CUE = 2
+
+
+def _words(docs: pa.RecordBatch) -> Words:
+    return Words(docs["text"], BETWEEN_PUNCTUATION, fold_case=True)
 
 
 def _cues(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -35,48 +40,62 @@ def _cells(owner: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[opens] >> 32, pairs[opens] & 0xFFFFFFFF, np.diff(opens, append=len(pairs))
 
 
-def _features(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, cue number and value of the known cues. Values follow a cue's rate, so length alone adds nothing."""
-    words = Words(texts, BETWEEN_PUNCTUATION, fold_case=True)
+def _known_cells(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, cue number and count of the known cues."""
     owner, hashes = _cues(words)
     number = pc.index_in(pa.array(hashes), value_set=pa.array(known)).fill_null(-1).to_numpy()
-    row, column, count = _cells(owner[number >= 0], number[number >= 0])
-    return row, column, count / (count + words.counts[row] / HALF_VALUE_WORDS)
+    return _cells(owner[number >= 0], number[number >= 0])
+
+
+def _features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, column and value of the known cues. Values follow a cue's rate, so length alone adds nothing.
+
+    A cue fills its second column only where it recurs, which lets the model tell habit from a chance occurrence.
+    """
+    row, cue, count = _known_cells(words, known)
+    cell, column = expand(COLUMNS_PER_CUE * cue, COLUMNS_PER_CUE * cue + np.minimum(count, COLUMNS_PER_CUE))
+    return row[cell], column, (count / (count + words.counts[row] / HALF_VALUE_WORDS))[cell]
+
+
+def _tally(cue: np.ndarray, count: np.ndarray, n_cues: int) -> np.ndarray:
+    """For each cue the number of texts that hold it and, in a second row, of those that repeat it."""
+    return np.stack([np.bincount(cue, minlength=n_cues), np.bincount(cue[count > 1], minlength=n_cues)])
 
 
 def count_all_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each cue."""
+    """Partial counts of the documents that hold each cue, and of those that repeat it."""
     for docs in slices(batches):
-        owner, hashes = _cues(Words(docs["text"], BETWEEN_PUNCTUATION, fold_case=True))
+        owner, hashes = _cues(_words(docs))
         coded = pa.array(hashes).dictionary_encode()
-        _, number, _ = _cells(owner, coded.indices.to_numpy())
-        yield pa.record_batch({"cue": coded.dictionary, "n_docs": np.bincount(number)})
+        holding, repeating = _tally(*_cells(owner, coded.indices.to_numpy())[1:], len(coded.dictionary))
+        yield pa.record_batch({"cue": coded.dictionary, "n_docs": holding, "n_repeating": repeating})
 
 
 def count_known_cues(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of a task's documents that hold each known cue."""
-    counts = np.zeros(len(known), dtype=np.int64)
+    """The number of a task's documents that hold each known cue, and of those that repeat it."""
+    counts = np.zeros((2, len(known)), dtype=np.int64)
     for docs in slices(batches):
-        counts += np.bincount(_features(docs["text"], known)[1], minlength=len(known))
-    yield pa.record_batch({"cue": known[counts > 0], "n_docs": counts[counts > 0]})
+        counts += _tally(*_known_cells(_words(docs), known)[1:], len(known))
+    found = counts[0] > 0
+    yield pa.record_batch({"cue": known[found], "n_docs": counts[0, found], "n_repeating": counts[1, found]})
 
 
 def nominate(ranked: np.ndarray, per_document: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ranks of the cues that are among the best ranked of some document."""
     for docs in slices(batches):
-        row, rank, _ = _features(docs["text"], ranked)
+        row, rank, _ = _known_cells(_words(docs), ranked)
         yield pa.record_batch({"rank": np.unique(rank[np.arange(len(row)) - np.searchsorted(row, row) < per_document])})
 
 
 def list_features(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
-        row, column, value = _features(docs["text"], known)
+        row, column, value = _features(_words(docs), known)
         columns, values = (nest(row, len(docs), cells) for cells in (column.astype(np.int16), value.astype(np.float32)))
         yield pa.record_batch({"doc_id": docs["doc_id"], "columns": columns, "values": values})
 
 
 def list_margins(known: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
-        row, column, value = _features(docs["text"], known)
+        row, column, value = _features(_words(docs), known)
         margins = np.bincount(row, value * weights[column], len(docs)).astype(float)
         yield pa.record_batch({"doc_id": docs["doc_id"], "margin": margins})

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from junctura.functions.sql import exprs, literal
-from junctura.kernels.batches import arrays
 from junctura.llm.corpus import among, drawn, stage, texts_of
 from junctura.llm.kernels import cues
 from junctura.llm.learning import SparseRows, descend, logit, sigmoid
@@ -33,7 +32,7 @@ SPARSITY = 0.02
 
 class ToxicityModel(NamedTuple):
     cues: np.ndarray  # hashes of words and stems
-    weights: np.ndarray
+    weights: np.ndarray  # for each cue, that of its occurring and that of its recurring
     bias: float
 
 
@@ -42,21 +41,31 @@ def _draw(ids: DataFrame, bound: int) -> DataFrame:
 
 
 def _document_counts(texts: DataFrame, kernel) -> DataFrame:
-    return texts.mapInArrow(kernel, "cue bigint, n_docs bigint").groupBy("cue").agg(*exprs("sum(n_docs) AS n_docs"))
+    partial_counts = texts.mapInArrow(kernel, "cue bigint, n_docs bigint, n_repeating bigint")
+    return partial_counts.groupBy("cue").agg(*exprs("sum(n_docs) AS n_docs", "sum(n_repeating) AS n_repeating"))
+
+
+def _surprise(seen: np.ndarray, expected: np.ndarray, prior: float) -> np.ndarray:
+    """The Poisson log-likelihood ratio of each count of confirmed documents; 0 unless it is far above the expected."""
+    telling = (seen > 1) & (prior * seen >= (prior + (1 - prior) / 3) * expected)
+    ratio = np.divide(seen, expected, out=np.ones(len(seen)), where=telling)
+    return telling * (seen * np.log(ratio) - (seen - expected))
 
 
 def _telling_cues(toxic: DataFrame, texts: DataFrame, prior: float) -> np.ndarray:
-    """The cues that confirmed documents hold far more often than the whole corpus, the most significant first."""
+    """The cues that confirmed documents hold or repeat far more often than the corpus, the most significant first."""
     frequent = _document_counts(toxic, cues.count_all_cues).where("n_docs > 1")
     candidates = frequent.orderBy(F.desc("n_docs"), "cue").limit(MAX_CANDIDATE_CUES).toArrow().sort_by("cue")
-    known, seen = arrays(candidates, "cue", "n_docs")
+    known = candidates["cue"].to_numpy()
     if not len(known):
         return known
     in_corpus = _document_counts(texts, partial(cues.count_known_cues, known)).toArrow().sort_by("cue")
-    expected = in_corpus["n_docs"].to_numpy() * toxic.count() / texts.count()
-    surprise = seen * np.log(seen / expected) - (seen - expected)
-    toxic_share = prior * seen / expected
-    telling = np.flatnonzero((toxic_share >= prior + (1 - prior) / 3) & (surprise >= np.log(len(known)) / 2))
+    confirmed_share = toxic.count() / texts.count()
+    surprise = sum(
+        _surprise(candidates[count].to_numpy(), confirmed_share * in_corpus[count].to_numpy(), prior)
+        for count in ("n_docs", "n_repeating")
+    )
+    telling = np.flatnonzero(surprise > np.log(len(known)) / 2)
     ranked = known[telling[np.argsort(-surprise[telling], kind="stable")]]
     nominated = toxic.mapInArrow(partial(cues.nominate, ranked, CUES_PER_DOCUMENT), "rank bigint").distinct().toArrow()
     return ranked[np.sort(nominated["rank"].to_numpy())[:MAX_CUES]]
@@ -66,11 +75,11 @@ def _feature_rows(texts: DataFrame, known: np.ndarray) -> SparseRows:
     """The features of a bounded sample, with a last column of ones."""
     schema = "doc_id bigint, columns array<smallint>, values array<float>"
     table = texts.mapInArrow(partial(cues.list_features, known), schema).toArrow().sort_by("doc_id")
-    every = np.arange(len(table))
+    every, n_columns = np.arange(len(table)), cues.COLUMNS_PER_CUE * len(known)
     row = np.concatenate([np.repeat(every, pc.list_value_length(table["columns"]).to_numpy()), every])
-    column = np.concatenate([pc.list_flatten(table["columns"]).to_numpy(), np.full(len(table), len(known))])
+    column = np.concatenate([pc.list_flatten(table["columns"]).to_numpy(), np.full(len(table), n_columns)])
     value = np.concatenate([pc.list_flatten(table["values"]).to_numpy(), np.ones(len(table))])
-    return SparseRows(row, column, value, len(table), len(known) + 1)
+    return SparseRows(row, column, value, len(table), n_columns + 1)
 
 
 def minimise_non_negative_risk(positive: SparseRows, unlabelled: SparseRows, prior: float) -> np.ndarray:
