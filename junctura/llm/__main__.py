@@ -11,8 +11,11 @@ from junctura.llm import jobs
 JOBS = (
     jobs.benchmark_contamination,
     jobs.exact_dedup,
+    jobs.fill_in_middle,
     jobs.jaccard_join,
     jobs.license_scan,
+    jobs.merkle_manifest,
+    jobs.minhash_dedup,
     jobs.personal_data_spans,
     jobs.piece_encoding,
     jobs.secret_spans,

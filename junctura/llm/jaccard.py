@@ -1,149 +1,42 @@
 """The exact self-join of documents on the Jaccard similarity of their word shingles, by PartEnum signatures.
 
-Words are separated by ASCII white space and the case of A-Z is ignored. A text with fewer words than a shingle is
-one shingle, and a null or empty text has none and is similar to nothing. For other odd rows see ``junctura.llm``.
-
-Documents with equal sets count as one. The sets that share a signature are packed into blocks of bounded size, and
-two blocks that share a signature form a tile, in which one task compares the sets exactly. A large group of near
-copies is thus many tasks, and none of its candidate pairs ever becomes a row.
+For words, ties, odd rows and the way in which candidates are confirmed see ``junctura.llm.similar_sets``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from junctura.functions.sql import exprs, literal
-from junctura.llm.corpus import Sieve, stage, texts_of
-from junctura.llm.kernels import partenum
+from junctura.functions.sql import literal
+from junctura.llm import similar_sets
+from junctura.llm.corpus import stage, texts_of
+from junctura.llm.kernels import partenum, shingles
 from junctura.llm.shared_keys import shared_entries
-from junctura.operators.graph import connected_components
-from junctura.operators.skew import join_spread
-from junctura.sources.scratch import materialize_counted, materialize_measured
-
-SHINGLES_PER_BLOCK = 65_536
-SETS_PER_BLOCK = 1024
-# Where a signature leaves more blocks than this to be paired, it pays to rule out hopeless sets first.
-CROWDED_BLOCKS = 16
-
-
-class _Candidates(NamedTuple):
-    documents: DataFrame  # doc_id, n_shingles, set_id, representative
-    probes: DataFrame  # key, block, doc_id: the signatures by which representatives seek partners
-    blocks: DataFrame  # block, sets
-
-
-def _with_representatives(sets: DataFrame) -> DataFrame:
-    fingerprint = ["set_id", "set_check"]
-    smallest = sets.where("n_shingles > 0").groupBy(fingerprint).agg(*exprs("min(doc_id) AS smallest"))
-    return join_spread(sets, smallest, fingerprint, "left").selectExpr(
-        "doc_id", "n_shingles", "set_id", "coalesce(smallest, doc_id) AS representative"
-    )
+from junctura.llm.similar_sets import SHINGLES_PER_BLOCK, Candidates
+from junctura.sources.scratch import materialize_measured
 
 
 def _without_most_common(holders: DataFrame, scheme: partenum.Scheme) -> DataFrame:
     """Drop the signatures that each set can spare, which rids most sets with boilerplate of all they share."""
-    crowds = holders.groupBy("key").agg(*exprs("count(*) AS crowd", "min(set_id) AS hub"))
     band = f"int(key & {partenum.BAND_MASK})"
     return (
-        join_spread(holders, crowds, "key")
+        similar_sets.with_crowds(holders)
         .selectExpr("*", f"row_number() OVER (PARTITION BY set_id, {band} ORDER BY crowd DESC, key) AS commonness")
         .where(f"commonness > {literal(scheme.spare.tolist())}[{band}]")
-        .select("key", "set_id", "hub")
     )
 
 
-def _block_members(signed: DataFrame, documents: DataFrame, shingles_per_block: int) -> DataFrame:
-    """Deal representatives to blocks. Any dealing is right; this one puts sets with a common neighbour together."""
-    homes = signed.groupBy("set_id").agg(*exprs("min(hub) AS home"))
-    housed = homes.join(documents.where("doc_id = representative"), "set_id")
-    load = f"sum(greatest(n_shingles, {shingles_per_block // SETS_PER_BLOCK}))"
-    sizes = housed.groupBy("home").agg(*exprs(f"ceil({load} / {shingles_per_block}) AS n_blocks"))
-    block = "xxhash64(home, pmod(set_id, n_blocks)) AS block"
-    return join_spread(housed, sizes, "home").selectExpr("set_id", "doc_id", block)
-
-
-def _candidates(docs: DataFrame, shingle_words: int, percent: int, shingles_per_block: int) -> _Candidates:
-    if not 0 < percent <= 100 or shingle_words < 1:
-        raise ValueError("the similarity must be from 1 to 100 percent, and a shingle at least one word")
+def _candidates(docs: DataFrame, shingle_words: int, percent: int, shingles_per_block: int) -> Candidates:
+    similar_sets.check_settings(shingle_words, percent)
     texts, scheme = texts_of(docs), partenum.Scheme(percent)
-    described = "doc_id bigint, n_shingles bigint, set_id bigint, set_check bigint"
-    sets, total = materialize_measured(
-        texts.mapInArrow(partial(partenum.describe_sets, shingle_words), described), "sum(n_shingles) AS shingles"
-    )
-    documents = stage(_with_representatives(sets))
-
+    described = texts.mapInArrow(partial(shingles.describe_sets, shingle_words), similar_sets.DESCRIBED)
+    sets, total = materialize_measured(described, "sum(n_shingles) AS shingles")
     sign = partial(partenum.sign_sets, shingle_words, scheme)
     holders = shared_entries(texts, sign, {"set_id": "bigint"}, total["shingles"] or 0)
-    signed = stage(_without_most_common(stage(holders.select("key", "set_id").distinct()), scheme))
-    members = stage(_block_members(signed, documents, shingles_per_block))
-    blocks = (
-        Sieve(members, "doc_id")
-        .passing(texts, "doc_id")
-        .join(members.select("doc_id", "block"), "doc_id")
-        .mapInArrow(partial(partenum.list_sets, shingle_words), "doc_id bigint, block bigint, shingles binary")
-        .repartition("block")
-        .groupBy("block")
-        .agg(*exprs("collect_list(struct(doc_id, shingles)) AS sets"))
-    )
-    probes = stage(signed.join(members, "set_id").select("key", "block", "doc_id"))
-    return _Candidates(documents, probes, stage(blocks))
-
-
-def _tiles(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(block, other) AS block", "greatest(block, other) AS other").distinct()
-
-
-def _compare(tiles: DataFrame, blocks: DataFrame, kernel: Callable, schema: str, within: bool) -> DataFrame:
-    """Run the kernel on the tiles of two different blocks, and with ``within`` also on every block alone."""
-    others = blocks.selectExpr("block AS other", "sets AS other_sets")
-    # Blocks are large rows, which must not be broadcast or hashed on an estimate of their size.
-    loaded = tiles.join(blocks.hint("merge"), "block").join(others.hint("merge"), "other").select("sets", "other_sets")
-    if within:
-        loaded = loaded.unionByName(blocks.where("size(sets) > 1").select("sets"), allowMissingColumns=True)
-    return loaded.mapInArrow(kernel, schema)
-
-
-def _star_tiles(probes: DataFrame) -> DataFrame:
-    """One tile per block: with the densest block of its most crowded signature, where its group is likely to be."""
-    held = probes.groupBy("key", "block").count()
-    hubs = held.groupBy("key").agg(*exprs("sum(count) AS crowd", "max(struct(count, block)) AS densest"))
-    spread = hubs.where("crowd > densest.count").selectExpr("key", "crowd", "densest.block AS other")
-    choices = join_spread(held, spread, "key").where("block != other")
-    return _tiles(choices.groupBy("block").agg(*exprs("max(struct(crowd, key, other)).other AS other")))
-
-
-def _contested(labelled: DataFrame) -> DataFrame:
-    """The blocks of the signatures whose sets are in several blocks and components, with the range of the latter."""
-    spanned = exprs("min(component) AS low", "max(component) AS high", "count(*) AS n")
-    held = labelled.groupBy("key", "block").agg(*spanned)
-    summary = exprs("max(struct(n, low)).low AS main", "count(*) AS n_blocks", "min(low) != max(high) AS is_open")
-    return join_spread(held, held.groupBy("key").agg(*summary).where("is_open AND n_blocks > 1"), "key")
-
-
-def _with_enough_in_common(blocks: DataFrame, percent: int) -> DataFrame:
-    """The ``doc_id`` of the sets of which all the others together hold ``percent``. No other set can have a partner."""
-    sets = blocks.selectExpr("inline(sets)")
-    sizes, total = materialize_measured(sets.selectExpr("doc_id", "length(shingles) div 8 AS size"), "sum(size) AS n")
-    shared = shared_entries(sets, partenum.list_shingles, {"doc_id": "bigint"}, total["n"]).groupBy("doc_id").count()
-    return sizes.join(shared, "doc_id").where(f"100 * count >= {percent} * size").select("doc_id")
-
-
-def _open_tiles(probes: DataFrame, blocks: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All tiles in which two sets share a signature, are not connected yet and may be similar."""
-    labelled = probes.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").selectExpr(
-        "key", "block", "doc_id", "coalesce(component, doc_id) AS component"
-    )
-    contested, crowded = materialize_measured(_contested(labelled), f"count_if(n_blocks > {CROWDED_BLOCKS}) AS n")
-    if crowded["n"]:
-        involved = blocks.join(contested.select("block").distinct(), "block", "left_semi")
-        contested = stage(_contested(labelled.join(_with_enough_in_common(involved, percent), "doc_id")))
-    others = contested.selectExpr("key", "block AS other", "low AS other_low", "high AS other_high")
-    pairs = contested.where("low != main OR high != main").join(others, "key")
-    return _tiles(pairs.where("block != other AND (low != other_high OR high != other_low)"))
+    signed = _without_most_common(stage(holders.select("key", "set_id").distinct()), scheme)
+    return similar_sets.pack(texts, sets, signed, shingle_words, shingles_per_block)
 
 
 def jaccard_groups(
@@ -152,22 +45,9 @@ def jaccard_groups(
     """``doc_id``, ``n_shingles``, ``component_id`` and ``representative`` for every document.
 
     Documents link at a similarity of ``percent`` or more. ``component_id`` is the smallest id that links reach, and
-    ``representative`` the smallest id with the very same set. Each block is first compared with itself and one other,
-    which connects a group of near copies in linear work. Then every tile that can still connect anything follows.
+    ``representative`` the smallest id with the very same set.
     """
-    documents, probes, blocks = _candidates(docs, shingle_words, percent, shingles_per_block)
-    kernel = partial(partenum.spanning_links, percent)
-    connect = partial(_compare, blocks=blocks, kernel=kernel, schema="a long, b long")
-    stars = stage(_star_tiles(probes))
-    components = connected_components(stage(connect(stars, within=True)))
-    open_tiles = _open_tiles(probes, blocks, components, percent)
-    rest, n_tiles = materialize_counted(open_tiles.join(stars, ["block", "other"], "left_anti"))
-    if n_tiles:
-        components = connected_components(stage(connect(rest, within=False)).union(components))
-    components = components.withColumnRenamed("vertex", "representative")
-    return join_spread(documents, components, "representative", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, representative) AS component_id", "representative"
-    )
+    return similar_sets.components(_candidates(docs, shingle_words, percent, shingles_per_block), percent)
 
 
 def jaccard_pairs(
@@ -177,8 +57,5 @@ def jaccard_pairs(
 
     The links of a group of near copies grow with the square of its size. ``jaccard_groups`` does without them.
     """
-    documents, probes, blocks = _candidates(docs, shingle_words, percent, shingles_per_block)
-    held = probes.select("key", "block").distinct()
-    tiles = _tiles(held.join(held.withColumnRenamed("block", "other"), "key").where("block < other"))
-    pairs = _compare(tiles, blocks, partial(partenum.similar_pairs, percent), "a long, b long, jaccard double", True)
-    return pairs, documents.select("doc_id", "representative")
+    candidates = _candidates(docs, shingle_words, percent, shingles_per_block)
+    return similar_sets.links(candidates, percent), candidates.documents.select("doc_id", "representative")

@@ -12,13 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.functions.sql import exprs
-from junctura.llm import pieces, pii, secret_scan
+from junctura.llm import infilling, merkle, pieces, pii, secret_scan
 from junctura.llm.corpus import folded, texts_of
 from junctura.llm.decontamination import find_contamination
 from junctura.llm.exact_dedup import exact_copies
 from junctura.llm.jaccard import jaccard_groups
 from junctura.llm.license_templates import BASE_PHRASES
 from junctura.llm.licenses import scan_licenses
+from junctura.llm.minhash import near_copies
 from junctura.llm.substrings import remove_repeats
 from junctura.llm.token_counts import count_tokens
 from junctura.llm.toxicity import score_toxicity, train_toxicity
@@ -142,3 +143,35 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     digests = texts_of(docs).selectExpr("doc_id", f"sha2({folded('text')}, 256) AS text_sha256")
     return exact_copies(docs).join(digests, "doc_id")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of what is written and of the text rebuilt from that."""
+    transformed = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    return infilling.restore(transformed).selectExpr(
+        "doc_id",
+        "n_chars AS n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(text, 256) AS restored_sha256",
+    )
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group that is linked at a similarity of 0.8 between sets of word pairs."""
+    return near_copies(read_table(spark, folder, "documents"), shingle_words=2)
+
+
+def proof_report(docs: DataFrame, presented: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of ``docs``, a digest of its proof, and whether its presented row fits."""
+    siblings = "array_join(transform(proof, step -> concat(step.before, step.after)), '')"
+    return merkle.prove(merkle.build_manifest(docs), presented).selectExpr(
+        "doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
+def merkle_manifest(spark: SparkSession, folder: str, copy: str | None = None) -> DataFrame:
+    """The Merkle root of the documents, and which of them are intact in the folder ``copy``, by default the same."""
+    return proof_report(read_table(spark, folder, "documents"), read_table(spark, copy or folder, "documents"))

@@ -1,4 +1,4 @@
-"""Shingle sets, their PartEnum signatures, and the exact comparison of two blocks of sets."""
+"""The PartEnum signatures of shingle sets."""
 
 from __future__ import annotations
 
@@ -8,25 +8,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from junctura.kernels.batches import expand, run_starts
-from junctura.kernels.graph import smallest_connected
-from junctura.llm.kernels.text import (
-    BETWEEN_SPACES,
-    Words,
-    bounds_of,
-    gram_hashes,
-    mix,
-    release_memory,
-    run_sums,
-    salt,
-    slices,
-)
+from junctura.kernels.batches import expand
+from junctura.llm.kernels.shingles import set_ids, shingle_sets
+from junctura.llm.kernels.text import bounds_of, mix, run_sums, salt, slices
 
 # The low bits of a signature hold the number of its size band.
 BAND_MASK = 31
 PARTS = 3
 SUBSETS = tuple(combinations(range(PARTS), PARTS - 1))
-MATRIX_COLUMNS = 4096
 
 
 class Scheme:
@@ -87,101 +76,8 @@ class Scheme:
         return sets[entry], mix(contents + salt(subset)).view(np.int64) & ~BAND_MASK | band[entry]
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct shingle hashes of all texts in one array, and the bounds of each text's run in it."""
-    words = Words(texts, BETWEEN_SPACES, fold_case=True)
-    # Zeros after each text end the single shingle of a text with too few words.
-    padded = np.zeros(len(words.owner) + width * len(texts), dtype=np.uint64)
-    padded[np.arange(len(words.owner)) + width * words.owner] = words.hashes()
-    firsts = words.bounds[:-1] + width * np.arange(len(texts))
-    counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    owner, at = expand(firsts, firsts + counts)
-    shingles = gram_hashes(padded, width)[at]
-    for own in np.split(shingles, np.cumsum(counts)[:-1]):
-        own.sort()
-    distinct = run_starts(owner, shingles)
-    return shingles[distinct], bounds_of(np.bincount(owner[distinct], minlength=len(texts)))
-
-
-def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return run_sums(shingles, bounds).view(np.int64)
-
-
-def describe_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size of each document's set, and its fingerprint in two halves."""
-    for docs in slices(batches):
-        shingles, bounds = shingle_sets(docs["text"], width)
-        halves = {"set_id": _set_ids(shingles, bounds), "set_check": _set_ids(mix(shingles), bounds)}
-        yield pa.record_batch({"doc_id": docs["doc_id"], "n_shingles": np.diff(bounds), **halves})
-
-
 def sign_sets(width: int, scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in slices(batches):
         shingles, bounds = shingle_sets(docs["text"], width)
         owner, signature = scheme.signatures(shingles, bounds)
-        yield pa.record_batch({"key": signature, "set_id": _set_ids(shingles, bounds)[owner]})
-
-
-def list_sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` by ``shingles``, the bytes of its hashes."""
-    for docs in slices(batches):
-        shingles, bounds = shingle_sets(docs["text"], width)
-        packed = pa.array([own.tobytes() for own in np.split(shingles, bounds[1:-1])], pa.binary())
-        yield docs.drop_columns("text").append_column("shingles", packed)
-
-
-def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each hash in ``shingles`` as a ``key`` of its ``doc_id``."""
-    for batch in batches:
-        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"]):
-            keys = np.frombuffer(shingles.as_py(), dtype=np.int64)
-            yield pa.record_batch({"key": keys, "doc_id": pa.repeat(doc_id, len(keys))})
-
-
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """The intersection sizes of two ranges of sets, as a product of their incidence matrices."""
-    order = np.argsort(shingles, kind="stable")
-    opens = run_starts(shingles[order])
-    repeated = ~(opens & np.append(opens[1:], True))
-    owner = np.repeat(np.arange(len(sizes)), sizes)[order[repeated]]
-    column = np.cumsum(opens[repeated]) - 1
-    overlaps = np.zeros((len(sizes[left]), len(sizes[right])), dtype=np.int64)
-    for first in range(0, column.max(initial=-1) + 1, MATRIX_COLUMNS):
-        start, stop = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
-        incidence = np.zeros((len(sizes), column[stop - 1] - first + 1), dtype=np.float32)
-        incidence[owner[start:stop], column[start:stop] - first] = 1
-        overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
-    return overlaps
-
-
-def _links(percent: int, block: list[dict], other: list[dict] | None) -> tuple[np.ndarray, ...]:
-    """The ids in two blocks, or in one, and the similar pairs as numbers into them with their similarity."""
-    sets = block + (other or [])
-    sizes = np.array([len(member["shingles"]) // 8 for member in sets])
-    left, right = slice(0, len(block)), slice(len(block) if other else 0, None)
-    shingles = np.frombuffer(b"".join(member["shingles"] for member in sets), dtype=np.uint64)
-    common = _overlaps(shingles, sizes, left, right)
-    union = sizes[left, None] + sizes[None, right] - common
-    similar = 100 * common >= percent * union
-    a, b = np.nonzero(similar if other else np.triu(similar, 1))
-    return np.array([member["doc_id"] for member in sets]), a, b + right.start, common[a, b] / union[a, b]
-
-
-def _tiles(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        for block, other in zip(batch["sets"], batch["other_sets"]):
-            yield _links(percent, block.as_py(), other.as_py())
-        release_memory()
-
-
-def similar_pairs(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for ids, a, b, similarity in _tiles(percent, batches):
-        yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "jaccard": similarity})
-
-
-def spanning_links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """At most one link per set and tile, which together connect what the similar pairs connect."""
-    for ids, a, b, _ in _tiles(percent, batches):
-        roots = ids[smallest_connected(a, b, len(ids))]
-        if len(a):
-            yield pa.record_batch({"a": roots[roots != ids], "b": ids[roots != ids]})
+        yield pa.record_batch({"key": signature, "set_id": set_ids(shingles, bounds)[owner]})

@@ -21,16 +21,24 @@ SCHEMAS = {
     jobs.benchmark_contamination: "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, "
     "contaminated boolean",
     jobs.exact_dedup: "keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
+    jobs.fill_in_middle: "n bigint, form string, prefix_chars bigint, middle_chars bigint, output_sha256 string, "
+    "restored_sha256 string",
+    jobs.minhash_dedup: "n_shingles bigint, component_id bigint, kept boolean",
+    jobs.merkle_manifest: "leaf string, subroot string, root string, proof_sha256 string, folded_root string, "
+    "verified boolean",
 }
 LONG = " ".join(f"w{n * n % 70001}" for n in range(120_000)) + " under the MIT license"
 TIDY = [(-5, ""), (1, ""), (2, "the same row twice"), (3, "the greater text"), (4, "a leaked item"), (2**40, LONG)]
 UNTIDY = [(-5, None), *TIDY[1:], TIDY[2], (3, "a lesser text"), (3, None), (None, "no id"), (None, None)]
 # Extra columns named like those that the operators make on the way.
 CLASHING = ["score", "kept", "words", "key", "count", "position", "listed_id", "sieve_row", "version", "a.b"]
+CLASHING += ["digest", "form", "tree", "level", "halves"]
 
 
 def _folder(factory, rows, extra=(), with_others=True):
     table = pa.Table.from_pylist([dict(zip(DOCUMENT.names, row)) for row in rows], DOCUMENT)
+    for name in ("source", "lang", "n_chars"):
+        table = table.append_column(name, pa.nulls(len(rows), pa.string()))
     for name in extra:
         table = table.add_column(0, name, pa.array([None if n % 2 else "x" for n in range(len(rows))], pa.string()))
     labels = pa.table({"doc_id": [1, 1, 2, 3, 4, None, 99], "toxic": [0, 0, None, 0, 0, 1, 0]})
@@ -79,7 +87,7 @@ def test_untidy_rows_give_what_their_tidy_form_gives(results, folders, job):
 )
 def test_filtering_stages_keep_rows_as_they_came(results, stage, dropped):
     _, kept = results[stage, "untidy"].result()
-    assert kept.column_names == [*reversed(CLASHING), "doc_id", "text"]
+    assert kept.column_names == [*reversed(CLASHING), "doc_id", "text", "source", "lang", "n_chars"]
     wanted = [row for row in [(-5, None), *TIDY[1:]] if row[0] not in dropped]
     assert list(zip(kept["doc_id"].to_pylist(), kept["text"].to_pylist())) == wanted
     assert len(results[stage, "empty"].result()[1]) == 0

@@ -17,7 +17,7 @@ def folder(tmp_path_factory):
     return write_documents(tmp_path_factory.mktemp("corpus"), texts + ODD_TEXTS)
 
 
-@pytest.mark.parametrize("job", [jobs.jaccard_join, jobs.substring_dedup, jobs.token_counts])
+@pytest.mark.parametrize("job", [jobs.jaccard_join, jobs.minhash_dedup, jobs.substring_dedup, jobs.token_counts])
 def test_result_is_the_same_when_every_python_task_dies_once(spark, folder, monkeypatch, job):
     wanted = job(spark, folder)
     map_in_arrow = type(wanted).mapInArrow
