@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,17 +12,14 @@ from junctura.config import EXTENT_MARGIN, FAMILIES, MIN_AREA, SERVICE_EXTENT, C
 from junctura.functions.geometry import POLYGON, bounds, closed_ring, is_finite, perimeter, signed_area
 from junctura.functions.projection import DEGREES_SRID, PLANE
 from junctura.functions.sql import bind, exprs, literal, lookup
-from junctura.operators.grid import distinct_positions
-from junctura.operators.locate import FaceIndex, shapes_at_points, without_specks
+from junctura.operators.locate import HOLDING_SHAPES, FaceIndex, without_specks
 from junctura.operators.overlay import covered_faces, dissolve, overlay
-from junctura.operators.skew import join_spread
-from junctura.session import concurrently
 
 FEATURE_KEY = ["layer", "feature_id"]
 
 
 class CompiledLayer(NamedTuple):
-    """A family's polygons, and the faces that they were traced from, by which points are labelled."""
+    """A family's polygons, and the faces that they were traced from."""
 
     polygons: DataFrame
     faces: DataFrame
@@ -143,12 +140,6 @@ def index_features(features: DataFrame, families: Sequence[Family], extent: Corn
     return FaceIndex.of(faces, [family.point_column for family in families]).without_specks()
 
 
-def index_faces(faces: Mapping[Family, DataFrame]) -> FaceIndex:
-    """One index of the faces of several compiled layers."""
-    lookups = [partial(FaceIndex.of, own, [family.point_column]) for family, own in faces.items()]
-    return FaceIndex.combined(concurrently(next(iter(faces.values())).sparkSession, *lookups))
-
-
 def overlay_finished(layers: Mapping[Family, DataFrame]) -> DataFrame:
     """The faces of finished layers in the plane, with each family's smallest covering label. NULL counts as ''."""
     parts = [
@@ -163,10 +154,12 @@ def overlay_finished(layers: Mapping[Family, DataFrame]) -> DataFrame:
 def label_by_records(points: DataFrame, finished: DataFrame, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Give each point the smallest label among each family's finished polygons whose interior holds it."""
     points = points.drop(*(family.point_column for family in families))
-    smallest = [f"min(IF(family = {literal(f.name)}, label, NULL)) AS {f.point_column}" for f in families]
-    holders = shapes_at_points(distinct_positions(points), FaceIndex.of(finished, ["covers"]))
-    labelled = join_spread(points, holders.groupBy("x", "y").agg(*exprs(*smallest)), ["x", "y"], "left")
-    return labelled.select(*points.columns, *(family.point_column for family in families))
+    holders = FaceIndex.of(finished, ["covers"]).cover().with_sides(points)
+    smallest = [
+        f"array_min(filter(_held, shape -> shape.family = {literal(family.name)}).label) AS {family.point_column}"
+        for family in families
+    ]
+    return holders.selectExpr("* EXCEPT (_sides)", f"{HOLDING_SHAPES} AS _held").selectExpr(*points.columns, *smallest)
 
 
 def clip(features: DataFrame, key: Sequence[str], extent: Corners = SERVICE_EXTENT) -> DataFrame:

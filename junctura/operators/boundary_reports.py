@@ -11,6 +11,7 @@ from junctura.functions.geometry import perimeter
 from junctura.functions.sql import bind, exprs, literal, lookup
 from junctura.kernels.overlaps import shared_areas
 from junctura.operators.boundaries import FEATURE_KEY, distinct_claims, usable_rings, with_layer_labels, with_winners
+from junctura.operators.cover import CellCover
 from junctura.operators.grid import crossing_segments
 from junctura.operators.locate import FaceIndex, shapes_at_points
 from junctura.operators.overlay import overlay, ring_edges, root_tile, shared_borders
@@ -119,12 +120,12 @@ def coverage(features: DataFrame, tile_ft: float, extent: Corners = SERVICE_EXTE
     )
 
 
-def source_faces(features: DataFrame, families: Sequence[Family] = FAMILIES) -> FaceIndex:
-    """An index of which source features cover each place."""
-    return FaceIndex.of(overlay(distinct_claims(features, families)), ["covers"])
+def source_cover(features: DataFrame, families: Sequence[Family] = FAMILIES) -> CellCover:
+    """A cover that says which source features hold each place."""
+    return FaceIndex.of(overlay(distinct_claims(features, families)), ["covers"]).cover()
 
 
-def conflicts(junctions: DataFrame, sources: FaceIndex, families: Sequence[Family] = FAMILIES) -> DataFrame:
+def conflicts(junctions: DataFrame, sources: CellCover, families: Sequence[Family] = FAMILIES) -> DataFrame:
     """One row per junction and layer whose label differs from that of the most trusted layer of its kind there."""
     layers = {
         layer.name: {"kind": layer.kind, "rank": rank}

@@ -1,123 +1,72 @@
-"""Point in polygon, as a join of points with the trapezoids of an overlay."""
+"""Points and lines against the faces of an overlay."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
 from junctura.config import MIN_AREA
-from junctura.functions.geometry import distance, is_finite
+from junctura.functions.geometry import distance
 from junctura.functions.sql import exprs, literal
+from junctura.functions.trapezoids import SLACK, holds_point
+from junctura.operators.cover import CellCover, build_cover
 from junctura.operators.grid import CELL, distinct_positions, segment_cells
 from junctura.operators.overlay import TILE_FT
 from junctura.operators.skew import join_spread
+from junctura.session import concurrently
 from junctura.sources.scratch import materialize
 
-# Trapezoids are looked up by the narrow upright strips of their tile.
+# Lines and lattices look trapezoids up by the narrow upright strips of their tile.
 STRIPS_PER_TILE = 128
-# Points are labelled by square cells, of which so many span the narrowest strip.
-CELLS_PER_STRIP = 8
-# A point this close to a side, in feet, is on it.
-ON_OUTLINE_FT = 1e-6
+# The polygons that cover every side of a point, and so hold it in their interior.
+HOLDING_SHAPES = "filter(get(_sides, 0).covers, shape -> forall(_sides, side -> array_contains(side.covers, shape)))"
 
-_SLACK = literal(ON_OUTLINE_FT)
 _STRIP_FT = f"(tile_size / {STRIPS_PER_TILE})"
 _STRIP = ["strip", "tile_y", "tile_size"]
 
 
-def _height(edge: str, x: str) -> str:
-    """SQL for the y of the bottom or top of the trapezoid ``p`` at an x, or at its nearer end."""
-    return f"(p.{edge}1 + (p.{edge}2 - p.{edge}1) * least(1D, greatest(0D, ({x} - p.x1) / (p.x2 - p.x1))))"
-
-
-def _holds_point() -> str:
-    """SQL for whether the trapezoid ``p`` holds the point ``x, y`` or has it on a side."""
-
-    def clears(edge: str, sign: str) -> str:
-        steepness = f"abs(p.{edge}2 - p.{edge}1) * least(1D, {_SLACK} / (p.x2 - p.x1))"
-        return f"{sign}(y - {_height(edge, 'x')}) >= -{_SLACK} - {steepness}"
-
-    return f"x >= p.x1 - {_SLACK} AND x <= p.x2 + {_SLACK} AND {clears('low', '+')} AND {clears('high', '-')}"
-
-
-def _agreed(label: str, sides: str) -> str:
-    """SQL for the label on which all of the sides that speak for it agree, or else NULL."""
-    offers = f"array_distinct(filter({sides}, side -> array_contains(side.speaks_for, '{label}')).{label})"
-    return f"transform(array({offers}), offers -> IF(size(offers) = 1, offers[0], NULL))[0]"
-
-
 @dataclass(frozen=True)
 class FaceIndex:
-    """Stored faces with their label columns, and the tile sizes among them. A label is NULL where nothing covers.
-
-    The faces may come from several overlays. ``speaks_for`` names the labels that a face's own overlay gives.
-    """
+    """All faces of one overlay with their label columns, which are NULL where nothing covers."""
 
     faces: DataFrame
     labels: tuple[str, ...]
-    tile_sizes: tuple[float, ...]
+    stored_pages: DataFrame | None = None
 
     @classmethod
-    def of(cls, faces: DataFrame, labels: Sequence[str]) -> FaceIndex:
-        """Index all faces of an overlay. The uncovered ones are needed to tell that a point is on an outline."""
-        (sizes,) = faces.selectExpr("sort_array(collect_set(tile_size))").first()
-        speaks_for = f"{literal(labels)} AS speaks_for"
-        faces = faces.selectExpr("tile_size", "tile_x", "tile_y", *labels, speaks_for, "area", "pieces")
-        return cls(faces, tuple(labels), tuple(sizes or [TILE_FT]))
+    def of(cls, faces: DataFrame, labels: Sequence[str], stored_pages: DataFrame | None = None) -> FaceIndex:
+        return cls(faces.select("tile_size", "tile_x", "tile_y", *labels, "area", "pieces"), (*labels,), stored_pages)
 
-    @classmethod
-    def combined(cls, indexes: Sequence[FaceIndex]) -> FaceIndex:
-        """Indexes of different labels as one, so that a single join looks them all up."""
-        faces = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (index.faces for index in indexes))
-        labels = tuple(label for index in indexes for label in index.labels)
-        return cls(faces, labels, tuple(sorted({size for index in indexes for size in index.tile_sizes})))
+    @cached_property
+    def tile_sizes(self) -> tuple[float, ...]:
+        return tuple(self.faces.selectExpr("sort_array(collect_set(tile_size))").first()[0] or [TILE_FT])
+
+    def cover(self) -> CellCover:
+        """The cell cover that was stored with the faces, or else a new one as an intermediate table."""
+        if self.stored_pages is None:
+            return build_cover(self.faces, self.labels).materialized()
+        return CellCover.of(self.stored_pages)
 
     def without_specks(self) -> FaceIndex:
-        return FaceIndex(without_specks(self.faces, self.labels), self.labels, self.tile_sizes)
+        return FaceIndex(without_specks(self.faces, self.labels), self.labels)
 
     def _with_pieces(self, probes: DataFrame, only_pieces: str = "true") -> DataFrame:
         """Pair each probe with the trapezoids ``p`` in its strip, and with the labels ``side`` of their faces."""
-        strips = f"explode(sequence(floor((p.x1 - {_SLACK}) / {_STRIP_FT}), floor((p.x2 + {_SLACK}) / {_STRIP_FT})))"
-        side = f"struct(speaks_for, {', '.join(self.labels)}) AS side"
+        strips = f"explode(sequence(floor((p.x1 - {SLACK}) / {_STRIP_FT}), floor((p.x2 + {SLACK}) / {_STRIP_FT})))"
+        side = f"struct({', '.join(self.labels)}) AS side"
         pieces = self.faces.selectExpr("tile_size", "tile_y", side, "explode(pieces) AS p").where(only_pieces)
         # The planner does not see how far faces multiply into strips, so it must not broadcast them.
         return probes.join(pieces.selectExpr("*", f"{strips} AS strip").hint("merge"), _STRIP)
 
-    def _probes(self, rows: DataFrame, x: str, low: str, high: str) -> DataFrame:
-        tile_rows = f"explode(sequence(floor(({low}) / tile_size), floor(({high}) / tile_size)))"
-        sized = rows.selectExpr("*", f"explode({literal(self.tile_sizes)}) AS tile_size")
-        return sized.selectExpr("*", f"floor({x} / {_STRIP_FT}) AS strip", f"{tile_rows} AS tile_y")
-
-    def touching(self, positions: DataFrame, only_pieces: str = "true") -> DataFrame:
+    def touching(self, positions: DataFrame, only_pieces: str) -> DataFrame:
         """``x``, ``y`` and the labels of each trapezoid ``p`` that holds a position or has it on a side."""
-        probes = self._probes(positions.select("x", "y"), "x", f"y - {_SLACK}", f"y + {_SLACK}")
-        found = self._with_pieces(probes, only_pieces).where(_holds_point())
-        return found.select("x", "y", *(f"side.{label}" for label in self.labels))
-
-    def in_cells(self, cells: DataFrame, cell_ft: float) -> DataFrame:
-        """The labels of each cell ``_column, _row``, and as ``border`` its trapezoids if an outline passes through."""
-        size, pad = literal(cell_ft), f"2 * {_SLACK}"
-        boxes = cells.selectExpr(
-            "*",
-            f"_column * {size} - {pad} AS west",
-            f"(_column + 1D) * {size} + {pad} AS east",
-            f"_row * {size} - {pad} AS south",
-            f"(_row + 1D) * {size} + {pad} AS north",
-        )
-        lowest, highest = (", ".join(_height(edge, x) for x in ("west", "east")) for edge in ("low", "high"))
-        labels = [f"{_agreed(label, 'sides')} AS {label}" for label in self.labels]
-        is_interior = "size(sides) = size(array_distinct(sides.speaks_for))"
-        return (
-            self._with_pieces(self._probes(boxes, "(west + east) / 2", "south", "north"))
-            .where(f"p.x1 <= east AND p.x2 >= west AND least({lowest}) <= north AND greatest({highest}) >= south")
-            .groupBy("_column", "_row")
-            .agg(*exprs("collect_list(struct(side, p.x1, p.x2, p.low1, p.low2, p.high1, p.high2)) AS pieces"))
-            .selectExpr("*", "array_distinct(pieces.side) AS sides")
-            .selectExpr("_column", "_row", *labels, f"IF({is_interior}, NULL, pieces) AS border")
-        )
+        tile_rows = f"explode(sequence(floor((y - {SLACK}) / tile_size), floor((y + {SLACK}) / tile_size)))"
+        sized = positions.selectExpr("x", "y", f"explode({literal(self.tile_sizes)}) AS tile_size")
+        probes = sized.selectExpr("*", f"floor(x / {_STRIP_FT}) AS strip", f"{tile_rows} AS tile_y")
+        return self._with_pieces(probes, only_pieces).where(holds_point()).select("x", "y", "side.*")
 
     def crossings(self, segments: DataFrame) -> DataFrame:
         """Each segment with every share ``along`` it, between 0 and 1, at which it meets a side of a trapezoid."""
@@ -136,12 +85,12 @@ class FaceIndex:
         shares = ["try_divide(p.x1 - x1, x2 - x1)", "try_divide(p.x2 - x1, x2 - x1)", meets("low"), meets("high")]
         return (
             self._with_pieces(probes)
-            .where(f"least(p.low1, p.low2) <= greatest(y1, y2) + {_SLACK}")
-            .where(f"greatest(p.high1, p.high2) >= least(y1, y2) - {_SLACK}")
+            .where(f"least(p.low1, p.low2) <= greatest(y1, y2) + {SLACK}")
+            .where(f"greatest(p.high1, p.high2) >= least(y1, y2) - {SLACK}")
             .selectExpr("*", f"explode(array({', '.join(shares)})) AS along")
             .where("along > 0 AND along < 1")
             .selectExpr("*", "x1 + along * (x2 - x1) AS x", "y1 + along * (y2 - y1) AS y")
-            .where(_holds_point())
+            .where(holds_point())
             .select(*segments.columns, "along")
         )
 
@@ -157,35 +106,36 @@ def without_specks(faces: DataFrame, labels: Sequence[str], min_area: float = MI
     return blanked
 
 
-def label_points(points: DataFrame, index: FaceIndex) -> DataFrame:
-    """Set the index's label columns on rows with ``x`` and ``y``, keeping every row exactly once.
+def label_points(points: DataFrame, covers: Sequence[CellCover]) -> DataFrame:
+    """Set the covers' label columns on rows with ``x`` and ``y``, keeping every row exactly once.
 
     A point takes a label if all faces around it agree on it. So a seam between two faces of one label is interior,
     while a point on an outline, outside all polygons or without a position gets NULL.
 
-    Only the grid cells that hold a point are looked up. One join on the cell then labels the points, and those in a
-    cell that no outline passes through need no further test.
+    The points are read once and meet each cover in one equi-join, which needs no shuffle while the cover is small.
     """
-    points, cell_ft = points.drop(*index.labels), min(index.tile_sizes) / STRIPS_PER_TILE / CELLS_PER_STRIP
-    cell = {"_column": "x", "_row": "y"}
-    numbers = (f"IF({is_finite('x', 'y')}, floor({a} / {literal(cell_ft)}), NULL) AS {c}" for c, a in cell.items())
-    placed = points.selectExpr("*", *numbers)
-    cells = index.in_cells(placed.where("_row IS NOT NULL").select(*cell).distinct(), cell_ft)
-    around = f"filter(border, p -> {_holds_point()}).side"
-    labels = [f"IF(border IS NULL, {label}, {_agreed(label, around)}) AS {label}" for label in index.labels]
-    return join_spread(placed, cells, list(cell), "left").selectExpr(*points.columns, *labels)
+    for cover in covers:
+        agreed = [
+            f"IF(forall(_sides, s -> s.{label} <=> _sides[0].{label}), get(_sides, 0).{label}, NULL) AS {label}"
+            for label in cover.labels
+        ]
+        points = cover.with_sides(points.drop(*cover.labels)).selectExpr("* EXCEPT (_sides)", *agreed)
+    return points
 
 
-def label_stretches(segments: DataFrame, key: Sequence[str], index: FaceIndex) -> DataFrame:
+def label_stretches(segments: DataFrame, key: Sequence[str], indexes: Sequence[FaceIndex]) -> DataFrame:
     """Cut segments, each with its own ``key``, into stretches with a ``length_ft`` and the labels of their points."""
-    cuts = index.crossings(segments).union(segments.selectExpr("*", "0D AS along")).distinct()
+    starts = segments.selectExpr("*", "0D AS along")
+    cuts = reduce(DataFrame.union, (index.crossings(segments) for index in indexes), starts).distinct()
     until = f"lead(along, 1, 1D) OVER (PARTITION BY {', '.join(key)} ORDER BY along) AS until"
     stretches = cuts.selectExpr("*", until).selectExpr(
         *key,
         f"(until - along) * {distance('x2 - x1', 'y2 - y1')} AS length_ft",
         *(f"{a}1 + (along + until) / 2 * ({a}2 - {a}1) AS {a}" for a in "xy"),
     )
-    return label_points(materialize(stretches), index).drop("x", "y")
+    branches = [lambda: materialize(stretches), *(index.cover for index in indexes)]
+    middles, *covers = concurrently(segments.sparkSession, *branches)
+    return label_points(middles, covers).drop("x", "y")
 
 
 def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: float) -> DataFrame:
@@ -207,8 +157,6 @@ def label_points_roughly(points: DataFrame, index: FaceIndex, tolerance_ft: floa
     return join_spread(snapped, labels, ["_x", "_y"], "left").drop("_x", "_y")
 
 
-def shapes_at_points(points: DataFrame, index: FaceIndex) -> DataFrame:
-    """One row per point and polygon whose interior holds it, with the polygon's columns from ``covers``."""
-    around = index.touching(distinct_positions(points)).groupBy("x", "y").agg(*exprs("collect_set(covers) AS sides"))
-    on_all_sides = "filter(sides[0], shape -> forall(sides, side -> array_contains(side, shape)))"
-    return points.join(around.selectExpr("x", "y", f"inline({on_all_sides})"), ["x", "y"])
+def shapes_at_points(points: DataFrame, shapes: CellCover) -> DataFrame:
+    """One row per point and polygon whose interior holds it, given a cover whose label is ``covers``."""
+    return shapes.with_sides(points).selectExpr("* EXCEPT (_sides)", f"inline({HOLDING_SHAPES})")

@@ -14,7 +14,7 @@ from junctura.operators import boundaries, boundary_cleaning, boundary_reports,
 from junctura.operators.boundaries import FEATURE_KEY, measured, sizeable
 from junctura.operators.lines import located_nodes
 from junctura.plans import common
-from junctura.plans.common import boundary_features, boundary_index, boundary_sources, compiled_table, store_deliveries
+from junctura.plans.common import boundary_features, boundary_sources, compiled_table, store_deliveries
 from junctura.session import concurrently
 from junctura.sources import shapefiles
 from junctura.sources.scratch import materialize, output_folder, scratch_scope
@@ -173,12 +173,12 @@ def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str |
 
 def region_zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regions and ZIP areas overlap, with the main region of each ZIP code."""
-    return boundary_reports.crosswalk(boundary_index(Inputs(spark, data_dir)))
+    return boundary_reports.crosswalk(*common.boundary_indexes(Inputs(spark, data_dir)))
 
 
 def region_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which regions border each other, so that a search can fall back to the neighbouring city."""
-    return boundary_reports.neighbours(boundary_index(Inputs(spark, data_dir), [REGIONS]))
+    return boundary_reports.neighbours(*common.boundary_indexes(Inputs(spark, data_dir), [REGIONS]))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, tile_ft: float = 52800.0) -> DataFrame:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from junctura.config import FAMILIES, Family
 from junctura.operators import junctions
-from junctura.operators.boundaries import CompiledLayer, harmonize, index_faces, index_features, source_features
+from junctura.operators.boundaries import CompiledLayer, harmonize, index_features, source_features
+from junctura.operators.cover import CellCover, build_cover
 from junctura.operators.edits import edited_map
 from junctura.operators.locate import FaceIndex, label_points
 from junctura.operators.names import SIDE_COLUMNS, attach_parts, name_dictionary, paired_names, raw_names
@@ -42,12 +42,30 @@ def compiled_table(family: Family) -> str:
 
 
 def faces_table(family: Family) -> str:
-    """The name under which the faces are stored by which points get a family's label."""
+    """The name under which the faces of a family's layer are stored."""
     return f"{family.name}_faces"
 
 
-def store_layer(layer: CompiledLayer, family: Family, draft: Draft) -> None:
-    draft.replace_all(**{compiled_table(family): layer.polygons, faces_table(family): layer.faces})
+def cover_table(family: Family) -> str:
+    """The name under which the cell cover is stored by which points get a family's label."""
+    return f"{family.name}_cover"
+
+
+def store_faces(faces: DataFrame, family: Family, draft: Draft, cover: CellCover | None = None) -> None:
+    """Replace a family's faces and their cell cover, which is built unless it is given."""
+    concurrently(
+        faces.sparkSession,
+        lambda: draft.replace(faces_table(family), faces),
+        lambda: draft.replace(cover_table(family), (cover or build_cover(faces, [family.point_column])).pages),
+    )
+
+
+def store_layer(layer: CompiledLayer, family: Family, draft: Draft, cover: CellCover | None = None) -> None:
+    concurrently(
+        layer.faces.sparkSession,
+        lambda: draft.replace(compiled_table(family), layer.polygons),
+        lambda: store_faces(layer.faces, family, draft, cover),
+    )
 
 
 def boundary_sources(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> DataFrame:
@@ -61,13 +79,18 @@ def boundary_features(inputs: Inputs, families: Sequence[Family] = FAMILIES) ->
     return harmonize(boundary_sources(inputs, families), families)
 
 
-def boundary_index(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> FaceIndex:
-    """An index of the families' stored layers. Those that are not stored are overlaid from their sources."""
+def boundary_indexes(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> list[FaceIndex]:
+    """An index for each stored layer, and one for those that must be overlaid from their sources, in order."""
     stored = {family: faces for family in families if (faces := inputs.result(faces_table(family))) is not None}
-    indexes = [index_faces(stored)] if stored else []
+    indexes = {f: FaceIndex.of(faces, [f.point_column], inputs.result(cover_table(f))) for f, faces in stored.items()}
     if missing := [family for family in families if family not in stored]:
-        indexes.append(index_features(boundary_features(inputs, missing), missing))
-    return replace(FaceIndex.combined(indexes), labels=tuple(family.point_column for family in families))
+        indexes[missing[0]] = index_features(boundary_features(inputs, missing), missing)
+    return [indexes[family] for family in families if family in indexes]
+
+
+def boundary_covers(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> list[CellCover]:
+    """The cell covers that give points the labels of the families. Only those that are not stored are built."""
+    return concurrently(inputs.spark, *(index.cover for index in boundary_indexes(inputs, families)))
 
 
 def store_deliveries(boundary_files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -146,7 +169,7 @@ def labelled_pairs(inputs: Inputs, families: Sequence[Family] = FAMILIES, with_n
     if stored is not None:
         return stored
     find_pairs = partial(named_pairs if with_names else plain_pairs, inputs)
-    return label_points(*concurrently(inputs.spark, find_pairs, lambda: boundary_index(inputs, families)))
+    return label_points(*concurrently(inputs.spark, find_pairs, lambda: boundary_covers(inputs, families)))
 
 
 def rebuild_cross_streets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from junctura.operators.export import EXPORT_COLUMNS, PLACE_COLUMNS, to_search_s
 from junctura.operators.junctions import PAIR_KEY
 from junctura.operators.locate import label_points
 from junctura.plans import common, edits, labels
-from junctura.plans.common import CROSS_STREETS, boundary_index, labelled_pairs, named_pairs
+from junctura.plans.common import CROSS_STREETS, boundary_covers, labelled_pairs, named_pairs
 from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, FeedRun, store_export
 from junctura.session import concurrently
 from junctura.sources import shapefiles, snapshots
@@ -89,8 +89,8 @@ def _edited_pairs(inputs: Inputs) -> DataFrame:
 
 def edited_export(inputs: Inputs) -> DataFrame:
     """The export of the map after all edits, built in one go."""
-    pairs, index = concurrently(inputs.spark, lambda: _edited_pairs(inputs), lambda: boundary_index(inputs))
-    return _export_of(label_points(pairs, index))
+    pairs, covers = concurrently(inputs.spark, lambda: _edited_pairs(inputs), lambda: boundary_covers(inputs))
+    return _export_of(label_points(pairs, covers))
 
 
 def export_folder(warehouse: Warehouse) -> FixedFolder:
@@ -136,10 +136,10 @@ def snapshot_publish(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
     with scratch_scope():
-        index, *versions = concurrently(
-            spark, *(partial(branch, inputs) for branch in (boundary_index, named_pairs, _edited_pairs))
+        covers, *versions = concurrently(
+            spark, *(partial(branch, inputs) for branch in (boundary_covers, named_pairs, _edited_pairs))
         )
-        dumped, edited = concurrently(spark, *(partial(_export_of, label_points(pairs, index)) for pairs in versions))
+        dumped, edited = concurrently(spark, *(partial(_export_of, label_points(pairs, covers)) for pairs in versions))
         for table, date in [(dumped, dumped_on), *((edited, date) for date in edits_published_on)]:
             snapshots.publish_snapshot(warehouse, table, datetime.date.fromisoformat(date))
     return (
@@ -155,18 +155,18 @@ def feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
     If nothing is published yet, the export of the stored cross streets or the unedited map is published first.
     """
     inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
-    branches = [boundary_index, _edited_pairs] + ([] if EXPORT in warehouse else [named_pairs])
+    branches = [boundary_covers, _edited_pairs] + ([] if EXPORT in warehouse else [named_pairs])
     columns = ["INTERSECTI", "action", *PAIR_KEY, *PLACE_COLUMNS]
     with scratch_scope():
-        index, edited, *unedited = concurrently(spark, *(partial(branch, inputs) for branch in branches))
+        covers, edited, *unedited = concurrently(spark, *(partial(branch, inputs) for branch in branches))
 
         def published() -> DataFrame:
             for pairs in unedited:
                 with warehouse.commit() as first:
-                    store_export(label_points(pairs, index), first)
+                    store_export(label_points(pairs, covers), first)
             return _linked_export(warehouse)
 
-        old, new = concurrently(spark, published, lambda: materialize(to_search_schema(label_points(edited, index))))
+        old, new = concurrently(spark, published, lambda: materialize(to_search_schema(label_points(edited, covers))))
         changes, last_number = export.export_changes(old, new, warehouse.notes(EXPORT)["last_number"])
         if changes.isEmpty():
             return changes.select(*columns).limit(0)

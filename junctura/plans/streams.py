@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from junctura.config import REGIONS
 from junctura.operators.search import search_index
-from junctura.plans.common import boundary_index, labelled_pairs, rule_book
+from junctura.plans.common import boundary_covers, labelled_pairs, rule_book
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.tables import Inputs
 from junctura.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def stream_region_demand(spark: SparkSession, data_dir: str, output: str | None
     """Count searches per region and hour as they arrive, setting late ones aside."""
     inputs = Inputs(spark, data_dir, output)
     with scratch_scope():
-        regions = boundary_index(inputs, [REGIONS])
+        (regions,) = boundary_covers(inputs, [REGIONS])
         warehouse = _catch_up(inputs, "search_requests", output, searches.count_demand, regions)
     return searches.hourly_demand(warehouse)
 

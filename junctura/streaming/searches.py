@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from junctura.functions.sql import exprs, utc_hour
-from junctura.operators.locate import FaceIndex, label_points
+from junctura.operators.cover import CellCover
+from junctura.operators.locate import label_points
 from junctura.operators.search import geocode, parse_searches
 from junctura.operators.sessions import as_sessions, join_sessions
 from junctura.rules import RuleBook
@@ -53,15 +54,15 @@ def hourly_hit_rate(warehouse: Warehouse) -> DataFrame:
 
 
 def count_demand(
-    requests: DataFrame, warehouse: Warehouse, regions: FaceIndex, max_delay: timedelta = timedelta(hours=1)
+    requests: DataFrame, warehouse: Warehouse, regions: CellCover, max_delay: timedelta = timedelta(hours=1)
 ) -> DataStreamWriter:
     """Store request counts per hour, region and device, and put requests that took too long in a side table."""
     is_late = f"unix_micros(received_at) - unix_micros(requested_at) > {max_delay // _MICROSECOND}"
     hour = f"{utc_hour('requested_at')} AS hour_start"
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        points = batch.where(f"NOT {is_late}").selectExpr(hour, "device_id", "geom.*")
-        draft.append(DEVICE_DEMAND, label_points(points, regions).groupBy("hour_start", "region", "device_id").count())
+        labelled = label_points(batch.where(f"NOT {is_late}").selectExpr(hour, "device_id", "geom.*"), [regions])
+        draft.append(DEVICE_DEMAND, labelled.groupBy("hour_start", "region", "device_id").count())
         draft.append(LATE_REQUESTS, batch.where(is_late))
 
     warehouse.declare(DEVICE_DEMAND, _SCHEMAS[DEVICE_DEMAND])

@@ -93,7 +93,7 @@ def test_points_on_outlines_in_holes_and_in_overlaps(spark):
     points = [*wanted, *unlabelled, (2, 2), (1e300, -1e300)]
     faces = boundaries.overlay_finished({REGIONS: frame(spark, f"reg_name string, geom {POLYGON}", layer)})
     rows, index = frame(spark, "x double, y double", points), FaceIndex.of(faces, ["region"])
-    for result in (label_points(rows, index), boundaries.label_by_records(rows, faces, [REGIONS])):
+    for result in (label_points(rows, [index.cover()]), boundaries.label_by_records(rows, faces, [REGIONS])):
         labelled = rows_of(result)
         assert len(labelled) == len(points)
         assert {(x, y): label for x, y, label in labelled if label is not None} == wanted
@@ -105,7 +105,8 @@ def test_stretches_along_outlines_and_seams(spark):
     lines = {"through": (-5, 5, 60000, 5), "seam": (10, -1, 10, 12), "border": (20, 2, 20, 9), "rim": (-1, 0, 31, 0)}
     rows = [(name, *ends) for name, ends in lines.items()]
     segments = frame(spark, "id string, x1 double, y1 double, x2 double, y2 double", rows)
-    totals = label_stretches(segments, ["id"], FaceIndex.of(faces, ["label"])).groupBy("id", "label").sum("length_ft")
+    stretches = label_stretches(segments, ["id"], [FaceIndex.of(faces, ["label"])])
+    totals = stretches.groupBy("id", "label").sum("length_ft")
     wanted = [("through", "a", 20.0), ("through", "b", 10.0), ("through", None, 59975.0), ("seam", "a", 10.0)]
     assert_same_rows(totals, [*wanted, ("seam", None, 3.0), ("border", None, 7.0), ("rim", None, 32.0)])
 
@@ -167,7 +168,7 @@ def test_results_do_not_depend_on_how_crowded_tiles_are_cut(spark, seed, limit):
     borders = shared_borders(covered, "label", tile_ft=800.0).where("length > 0.001")
     assert_same_rows(borders, [(*labels, length) for labels, length in exact.borders(smallest).items()])
     points = [(site[0] + 25 * i, site[1] + 25 * j) for i in range(24) for j in range(24)]
-    labelled = label_points(frame(spark, "x double, y double", points), index)
+    labelled = label_points(frame(spark, "x double, y double", points), [index.cover()])
     assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
 
 
@@ -208,7 +209,7 @@ def test_a_label_with_many_parts_and_holes_is_one_polygon(spark):
     assert_same_rows(boundaries.measured(layer), [(label, m.area, m.perimeter, *m.bounds) for label, m in measures])
     points = [(25.0 * i, 25.0 * j) for i in range(64) for j in range(24)]
     index = FaceIndex.of(boundaries.overlay_finished({REGIONS: layer}), ["region"])
-    labelled = label_points(frame(spark, "x double, y double", points), index)
+    labelled = label_points(frame(spark, "x double, y double", points), [index.cover()])
     assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
 
 
