@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
+from junctura.operators.pairing import street_pairs
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.skew import join_spread
 from junctura.operators.ways import street_ways
@@ -15,8 +15,6 @@ from junctura.sources.tables import StreetMap
 
 PAIR_KEY = ["xstr_id", "street_1", "street_2"]
 NAME_ORDER = ["street_1", "street_2", "xstr_id"]
-# The pairs of a junction are built for so many first names at a time.
-NAMES_PER_SHARE = 16
 _VISIT = ("xstr_id", "lon", "lat", "way_id")
 
 
@@ -73,32 +71,6 @@ def name_points(ways: DataFrame) -> DataFrame:
     return ways.selectExpr("xstr_id", "way_id", names, "lon", "lat").distinct()
 
 
-def street_pairs(ways: DataFrame) -> DataFrame:
-    """From junction ways to the ordered name pairs ``xstr_id, street_1, street_2`` with the position ``x, y``.
-
-    Any name at a junction is paired with each name of a way that does not carry it too, so a merely split street
-    gives nothing. A way with a NULL name is never second. Ways with equal names collapse before the shuffle; what
-    a junction keeps is its distinct name lists, and it yields about the square of that in rows. So its first
-    names are dealt out in shares, and the pairs of a crowded junction are built by many tasks.
-    """
-    junctions = ways.groupBy("xstr_id").agg(
-        *exprs("first(lon) AS lon", "first(lat) AS lat", "collect_set(struct(names, has_null_name)) AS lists")
-    )
-    return (
-        PLANE.project(junctions.where("size(lists) > 1"))
-        .selectExpr("xstr_id", "x", "y", "lists", "sort_array(array_distinct(flatten(lists.names))) AS present")
-        .selectExpr("*", f"explode(sequence(1, greatest(size(present), 1), {NAMES_PER_SHARE})) AS share")
-        .selectExpr("* EXCEPT (present)", f"slice(present, share, {NAMES_PER_SHARE}) AS firsts")
-        .repartition("xstr_id", "share")
-        .selectExpr("* EXCEPT (lists)", "inline(lists)")
-        .where("NOT has_null_name")
-        .selectExpr("xstr_id", "share", "explode(array_except(firsts, names)) AS street_1", "names", "x", "y")
-        .selectExpr("xstr_id", "share", "street_1", "explode(names) AS street_2", "x", "y")
-        .distinct()
-        .drop("share")
-    )
-
-
 def cross_streets(street_map: StreetMap) -> DataFrame:
     """One row per junction and ordered pair of street names, with the junction's position in the plane."""
     return street_pairs(junction_ways(street_map))
