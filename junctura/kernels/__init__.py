@@ -1,6 +1,6 @@
 """Array code that runs inside Spark tasks, on the slice of the data that Spark has shuffled to them.
 
-These modules import only NumPy and Arrow and travel with the tasks, so executors need not have the package installed.
+These modules travel with the tasks and call only NumPy, Arrow and PySpark, so executors do not need the package.
 """
 
 import sys

@@ -31,11 +31,12 @@ def boundary_ingest(
 
     They come from the table ``boundary_files`` or, given the SRID of each layer, from ``<data_dir>/<layer>/*.shp``.
     """
-    if folder_srids is None:
-        files = Inputs(spark, data_dir)["boundary_files"]
-    else:
-        files = shapefiles.deliveries_in_folder(spark, data_dir, folder_srids)
-    records = store_deliveries(files, Warehouse(spark, output))
+    with scratch_scope():
+        if folder_srids is None:
+            deliveries = shapefiles.deliveries_in_table(Inputs(spark, data_dir)["boundary_files"])
+        else:
+            deliveries = shapefiles.deliveries_in_folder(spark, data_dir, folder_srids)
+        records = store_deliveries(deliveries, Warehouse(spark, output))
     counted = records.selectExpr("*", "size(geom) AS n_rings", "size(flatten(geom)) AS n_vertices")
     return overlay.with_area(boundaries.to_plane(counted), ["file_id", "record_no"]).drop("geom")
 
@@ -160,9 +161,10 @@ def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str |
 
     def export(family: Family) -> DataFrame:
         with scratch_scope(), common.layer_folder(warehouse, family).replace() as folder:
+            sink = shapefiles.ShapefileSink(spark, folder)
             if (layer := inputs.result(compiled_table(family))) is None:
                 layer = boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons
-            shapefiles.write_shapefiles(layer, folder, family.name)
+            sink.write(layer, family.name)
         loaded = common.load_finished_layer(warehouse, warehouse.location, family)
         return loaded.selectExpr(f"'{family.name}' AS family", f"{family.area_column} AS label", "geom")
 

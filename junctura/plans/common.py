@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from junctura.config import FAMILIES, Family
+from junctura.functions.geometry import POLYGON
 from junctura.operators import junctions
 from junctura.operators.boundaries import CompiledLayer, harmonize, index_features, source_features
 from junctura.operators.cover import CellCover, build_cover
@@ -18,7 +19,7 @@ from junctura.rules import RuleBook
 from junctura.session import concurrently
 from junctura.sources.fixed_folder import FixedFolder
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.shapefiles import load_deliveries, read_file_sets, read_polygons
+from junctura.sources.shapefiles import Deliveries, read_shapefiles
 from junctura.sources.tables import Inputs, StreetMap
 from junctura.sources.warehouse import Draft, Warehouse
 
@@ -93,10 +94,9 @@ def boundary_covers(inputs: Inputs, families: Sequence[Family] = FAMILIES) -> li
     return concurrently(inputs.spark, *(index.cover for index in boundary_indexes(inputs, families)))
 
 
-def store_deliveries(boundary_files: DataFrame, warehouse: Warehouse) -> DataFrame:
+def store_deliveries(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Replace the delivered features, the quarantined files and the list of unlabelled ones; return the features."""
-    with scratch_scope(), warehouse.commit() as draft:
-        deliveries = load_deliveries(boundary_files)
+    with warehouse.commit() as draft:
         draft.replace_all(
             delivered_boundaries=deliveries.records,
             quarantined_deliveries=deliveries.broken,
@@ -112,10 +112,9 @@ def layer_folder(warehouse: Warehouse, family: Family) -> FixedFolder:
 
 def load_finished_layer(warehouse: Warehouse, location: str, family: Family) -> DataFrame:
     """Replace the table ``<family>_shapes`` by the finished shapefiles at a location. A broken file stops the job."""
-    files = read_file_sets(warehouse.spark, layer_folder(Warehouse(warehouse.spark, location), family).path)
-    records = read_polygons(files.selectExpr("*", f"'{family.area_column}' AS label_field"))
-    label = f"IF(problem IS NULL, label, raise_error(problem)) AS {family.area_column}"
-    return warehouse.replace(f"{family.name}_shapes", records.selectExpr(label, "geom"))
+    folder, label = layer_folder(Warehouse(warehouse.spark, location), family).path, family.area_column
+    records = read_shapefiles(warehouse.spark, folder, {label: "string", "geom": POLYGON})
+    return warehouse.replace(f"{family.name}_shapes", records.fillna("", label))
 
 
 def map_after_edits(inputs: Inputs) -> tuple[StreetMap, DataFrame]:

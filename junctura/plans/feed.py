@@ -109,13 +109,13 @@ def shapefile_publish(
     inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
     delivery = export_folder(warehouse)
     with scratch_scope(), delivery.replace(datetime.date.fromisoformat(date) if date else None) as folder:
+        sink = shapefiles.ShapefileSink(spark, folder)
         if with_edits:
             table = edited_export(inputs)
         else:
             table = warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(inputs))
-        shapefiles.write_shapefiles(table, folder, delivery.stem)
-    delivered = shapefiles.read_points(shapefiles.read_file_sets(spark, delivery.path), export.FIELD_TYPES)
-    return with_flat_point(delivered.drop("stem"))
+        sink.write(table, delivery.stem)
+    return with_flat_point(shapefiles.read_points(spark, delivery.path, export.FIELD_TYPES))
 
 
 def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

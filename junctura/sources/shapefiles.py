@@ -1,25 +1,33 @@
-"""Shapefiles as a source and a sink. Each task reads or writes its own file sets."""
+"""Shapefiles as a source and a sink, through the data source ``shapefile``.
+
+Tasks open the files with PyArrow. Session settings ``spark.junctura.storage.<name>`` are the arguments of its file
+system, such as ``region`` or ``endpoint_override`` for S3.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from junctura.config import FAMILIES, Family
 from junctura.functions.geometry import POINT, POLYGON
-from junctura.functions.projection import PLANE_WKT
-from junctura.functions.sql import ddl, lookup
-from junctura.kernels import shapefile
+from junctura.functions.sql import ddl, exprs, lookup
+from junctura.kernels.shapefile import read_held_files
+from junctura.kernels.shapefile_source import ShapefileSource, unfit_columns
+from junctura.kernels.storage import OPTION_PREFIX, Location, report_fault
 from junctura.sources.files import Files
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import SchemaError
 
-# Far below the format's limit of 2 GB, since a task holds a whole file set in memory.
-FILE_BYTES = 512 * 2**20
-_FIELD_TYPES = ("string", "smallint", "int", "bigint")
+_SETTING_PREFIX = "spark.junctura."
+_DELIVERED = {"_record_no": "int", "_label": "string", "geom": POLYGON, "_problem": "string", "_is_broken": "boolean"}
+_UNDECLARED = "IF(srid IS NULL, 'layer is not declared', reason) AS reason"
 
 
 class Deliveries(NamedTuple):
@@ -30,95 +38,97 @@ class Deliveries(NamedTuple):
     unlabelled: DataFrame
 
 
-def write_shapefiles(
-    rows: DataFrame, folder: str, stem: str = "part", wkt: str = PLANE_WKT, file_bytes: int = FILE_BYTES
-) -> None:
-    """Write points or dissolved polygons ``geom`` with their text and integer columns into an empty folder.
-
-    Tasks write under unique names, and only the sets of the attempts that Spark accepted are moved into place, so
-    a lost or repeated task leaves nothing behind. Use ``FixedFolder`` to replace an earlier export.
-    """
-    fields = dict(rows.dtypes)
-    shape = fields.pop("geom", None)
-    unfit = [name for name, kind in fields.items() if len(name.encode()) > 10 or kind not in _FIELD_TYPES]
-    if unfit or shape not in (POINT, POLYGON):
-        raise SchemaError(f"a shapefile cannot hold the columns {unfit or ['geom']}")
-    if shape == POLYGON:
-        rows = rows.selectExpr("* EXCEPT (geom)", "transform(geom, ring -> reverse(ring)) AS geom")
-
-    files = Files(rows.sparkSession, folder)
-    if files.names(folder):
-        raise FileExistsError(folder)
-    attempts = files.new_folder(folder)
-    files.make_folder(attempts.path)
-    try:
-        write = partial(shapefile.write_sets, files.uri(attempts.path), wkt, file_bytes)
-        accepted = rows.mapInArrow(write, "stem string, suffixes array<string>").collect()
-        for number, (attempt, suffixes) in enumerate(accepted):
-            for suffix in suffixes:
-                files.rename(f"{attempts.path}/{attempt}.{suffix}", f"{folder}/{stem}-{number:05d}.{suffix}")
-    finally:
-        attempts.remove()
-
-
-def read_file_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """``stem``, ``shp`` and ``dbf`` of every file set in or below a folder; a missing file is NULL.
-
-    Only paths are shuffled to pair the files. Each set is then opened by the task that decodes it.
-    """
-
-    def listing(suffix: str) -> DataFrame:
-        any_case = "".join(f"[{letter}{letter.upper()}]" for letter in suffix)
-        found = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True)
-        return found.selectExpr("left(path, length(path) - 4) AS stem", f"_metadata.file_path AS {suffix}")
-
-    shapes = listing("shp")
-    paired = shapes.join(listing("dbf"), "stem", "full").repartition(max(len(shapes.inputFiles()), 1))
-    return paired.mapInArrow(shapefile.open_sets, "stem string, shp binary, dbf binary")
+def register(spark: SparkSession) -> None:
+    """Let this thread use ``format("shapefile")``, which ``ShapefileSource`` describes."""
+    spark.dataSource.register(ShapefileSource)
+    # Spark looks Python sources up in the thread's active session, and a new thread has none.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
-def read_points(file_sets: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """``geom``, the declared fields and the ``stem`` of point files. Blanks are NULL; a broken file stops the job."""
-    schema = ddl({"geom": POINT, **dict.fromkeys([*fields, "stem"], "string")})
-    texts = file_sets.select("stem", "shp", "dbf").mapInArrow(partial(shapefile.read_points, list(fields)), schema)
-    typed = [f"CAST(nullif({name}, '') AS {kind}) AS {name}" for name, kind in fields.items()]
-    return texts.selectExpr("geom", *typed, "stem")
+def _location_options(spark: SparkSession, path: str) -> dict[str, str]:
+    storage = {k: v for k, v in spark.conf.getAll.items() if k.startswith(_SETTING_PREFIX + OPTION_PREFIX)}
+    return {"path": Files(spark, path).uri(path)} | {k.removeprefix(_SETTING_PREFIX): v for k, v in storage.items()}
 
 
-def read_polygons(file_sets: DataFrame) -> DataFrame:
-    """Replace ``shp``, ``dbf`` and ``label_field`` by each record's ``record_no``, ``label`` and ``geom`` as stored.
+class ShapefileSink:
+    """An empty folder that tasks have been shown to reach. Open it before the work whose result it will take.
 
-    A file with a ``problem`` gets a row of its own without a record number; if it ``is_broken`` it has no others.
+    Use ``FixedFolder`` to replace an earlier export.
     """
-    kept = {name: kind for name, kind in file_sets.dtypes if name not in ("shp", "dbf", "label_field")}
-    added = {"record_no": "int", "label": "string", "geom": POLYGON, "problem": "string", "is_broken": "boolean"}
-    return file_sets.mapInArrow(shapefile.read_polygons, ddl(kept | added))
 
-
-def deliveries_in_folder(spark: SparkSession, folder: str, srids: Mapping[str, int]) -> DataFrame:
-    """The files ``<folder>/<layer>/*.shp`` like rows of ``boundary_files``. An undeclared layer has no SRID."""
-    return (
-        read_file_sets(spark, folder)
-        .selectExpr("*", "substring_index(stem, '/', -2) AS name")
-        .selectExpr("xxhash64(name) AS file_id", "substring_index(name, '/', 1) AS layer", "stem", "shp", "dbf")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        files, self._options = Files(spark, folder), _location_options(spark, folder)
+        if files.names(folder):
+            raise FileExistsError(folder)
+        trial = files.new_folder(folder)
+        files.make_folder(trial.path)
+        try:
+            attempt = partial(report_fault, Location.of(self._options | {"path": files.uri(trial.path)}))
+            faults = spark.range(2, numPartitions=2).mapInArrow(attempt, "fault string").dropna().collect()
+        finally:
+            trial.remove()
+        if faults:
+            raise OSError(f"tasks cannot write shapefiles to {folder}: {faults[0]['fault']}")
+
+    def write(self, rows: DataFrame, stem: str = "part", **options: str | int) -> None:
+        """Write points or dissolved polygons ``geom`` with their text and integer columns, all of them or none."""
+        if unfit := unfit_columns(rows.schema):
+            raise SchemaError(f"a shapefile cannot hold the columns {unfit}")
+        if dict(rows.dtypes)["geom"] == POLYGON:
+            rows = rows.selectExpr("* EXCEPT (geom)", "transform(geom, ring -> reverse(ring)) AS geom")
+        register(rows.sparkSession)
+        rows.write.save(format="shapefile", mode="append", stem=stem, **self._options, **options)
+
+
+def read_shapefiles(spark: SparkSession, path: str, columns: Mapping[str, str], **options: str | int) -> DataFrame:
+    """The given columns of a shapefile, or of all in or below a folder."""
+    register(spark)
+    options = {"min_tasks": spark.sparkContext.defaultParallelism, **_location_options(spark, path), **options}
+    return spark.read.load(format="shapefile", schema=ddl(dict(columns)), **options)
+
+
+def read_points(spark: SparkSession, path: str, fields: Mapping[str, str], **options: str | int) -> DataFrame:
+    """``geom`` and the declared fields of point files. Blanks are NULL; a broken file stops the job."""
+    return read_shapefiles(spark, path, {"geom": POINT, **fields}, **options)
+
+
+def _label_fields(families: Sequence[Family]) -> dict[str, str]:
+    return {layer.name: layer.shapefile_field for family in families for layer in family.layers}
+
+
+def _sorted_out(decoded: DataFrame) -> Deliveries:
+    """A fault in any share of a file takes all its records out. Of several faults one in the shp is named."""
+    decoded, file = materialize(decoded), [column for column in decoded.columns if column not in _DELIVERED]
+    faults = decoded.where("_is_broken OR srid IS NULL").groupBy(*file).agg(*exprs("max(_problem) AS reason"))
+    broken = materialize(faults.selectExpr(*file, _UNDECLARED))
+    sound = decoded.join(broken, "file_id", "left_anti")
+    record = "file_id", "_record_no AS record_no", "layer", "_label AS label", "srid", "geom"
+    unlabelled = sound.where("_problem IS NOT NULL").selectExpr("file_id", "layer", "_problem AS reason")
+    return Deliveries(sound.where("_problem IS NULL").selectExpr(*record), broken, unlabelled)
+
+
+def deliveries_in_folder(
+    spark: SparkSession, folder: str, srids: Mapping[str, int], families: Sequence[Family] = FAMILIES, **options: int
+) -> Deliveries:
+    """Decode the polygon files ``<folder>/<layer>/*.shp``. Broken ones stay there, and are named by their ``stem``.
+
+    A file of a layer without SRID cannot be placed, and counts as broken.
+    """
+    columns = {"_stem": "string", **_DELIVERED}
+    return _sorted_out(
+        read_shapefiles(spark, folder, columns, label_fields=json.dumps(_label_fields(families)), **options)
+        .selectExpr("*", "substring_index(_stem, '/', -2) AS name")
+        .selectExpr("xxhash64(name) AS file_id", "substring_index(name, '/', 1) AS layer", "_stem AS stem", *_DELIVERED)
         .selectExpr("*", f"{lookup(dict(srids), 'int', 'layer')} AS srid")
     )
 
 
-def load_deliveries(boundary_files: DataFrame, families: Sequence[Family] = FAMILIES) -> Deliveries:
-    """Decode delivered polygon files, each with the label field of its layer. Broken files keep their content.
-
-    A file without SRID cannot be placed, and counts as broken.
-    """
-    fields = {layer.name: layer.shapefile_field for family in families for layer in family.layers}
-    label_field = f"{lookup(fields, 'string', 'layer')} AS label_field"
-    file_sets = boundary_files.selectExpr("file_id", "layer", "srid", "shp", "dbf", label_field)
-    decoded = materialize(read_polygons(file_sets.where("srid IS NOT NULL")))
-    faults = decoded.where("is_broken").select("file_id", "problem")
-    reason = "IF(srid IS NULL, 'layer is not declared', problem) AS reason"
-    judged = boundary_files.join(materialize(faults), "file_id", "left").selectExpr("* EXCEPT (problem)", reason)
-    return Deliveries(
-        decoded.where("problem IS NULL").select("file_id", "record_no", "layer", "label", "srid", "geom"),
-        judged.where("reason IS NOT NULL"),
-        decoded.where("problem IS NOT NULL AND NOT is_broken").selectExpr("file_id", "layer", "problem AS reason"),
-    )
+def deliveries_in_table(boundary_files: DataFrame, families: Sequence[Family] = FAMILIES) -> Deliveries:
+    """Decode the polygon files that a table holds. Broken ones, and those without SRID, keep their content."""
+    kept = {"file_id": "bigint", "layer": "string", "srid": "int"}
+    label_field = f"{lookup(_label_fields(families), 'string', 'layer')} AS label_field"
+    held = boundary_files.where("srid IS NOT NULL").selectExpr(*kept, "shp", "dbf", label_field)
+    schema = StructType.fromDDL(ddl(kept | _DELIVERED))
+    found = _sorted_out(held.mapInArrow(partial(read_held_files, to_arrow_schema(schema)), schema))
+    judged = boundary_files.join(found.broken.select("file_id", "reason"), "file_id", "left")
+    return found._replace(broken=judged.selectExpr("* EXCEPT (reason)", _UNDECLARED).where("reason IS NOT NULL"))
