@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A whole run has several hundred generated classes, and loops and micro-batches use them again.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # A batch is held several times over on its way to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -9,7 +9,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -85,3 +85,20 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def materialize_in_turn(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the table of the one before. Once its own table is written, all earlier ones are removed."""
+    latest: list[OwnFolder] = []
+    for step in steps:
+        with scratch_scope():
+            made = _scope.get()
+            made += latest
+            rows = materialize(step(rows))
+            latest = [made.pop()]
+    for folder in latest:
+        if (outer := _scope.get()) is None:
+            folder.remove_on_exit()
+        else:
+            outer.append(folder)
+    return rows
