@@ -2,32 +2,66 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
+from typing import Any
+from weakref import WeakSet
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from junctura.functions.sql import bind, exprs, literal
-from junctura.sources.scratch import materialize
+from junctura.sources.scratch import materialize, materialize_measured
 
 # A word of ASCII letters and digits and any other script, once A-Z are lower-cased.
 PLAIN_WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 # A sieve has at most two to this power rows of 64 bits, however many keys go into it.
 SIEVE_ROW_BITS = 20
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch of texts is held several times over on its way to Python, outside the heap. The shuffle files that led to a
+# stored table are of no further use.
+STEP_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+_settings_lock = threading.Lock()
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_known_distinct: WeakSet[DataFrame] = WeakSet()
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend a session those of the settings that it has not chosen itself, until its last running step ends."""
+    with _settings_lock:
+        lent = [key for key in STEP_SETTINGS if _borrowers[spark, key] or spark.conf.get(key, None) is None]
+        for key in lent:
+            _borrowers[spark, key] += 1
+            spark.conf.set(key, STEP_SETTINGS[key])
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for key in lent:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Store the rows in the shared folder, and let Spark release the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """Store the rows in the shared folder, in bounded memory and without keeping the shuffle files."""
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+
+
+def stage_measured(rows: DataFrame, *metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``stage``, also returning named aggregates gathered during the write."""
+    with _step_settings(rows.sparkSession):
+        return materialize_measured(rows, *metrics)
 
 
 class Sieve:
@@ -87,26 +121,29 @@ def drawn(rows: DataFrame, key: str, bound: int) -> DataFrame:
     return rows.where(f"{draw} <= {literal(share)}").orderBy(F.expr(draw)).limit(bound)
 
 
+def known_distinct(docs: DataFrame) -> DataFrame:
+    """Vouch that every row of this very DataFrame has an id of its own, so that no operator looks for repeats in it."""
+    _known_distinct.add(docs)
+    return docs
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row per ``doc_id``, with all columns. Where no id repeats, only the ids are read to find that out."""
+    """One row per ``doc_id``, with all columns. Where no id repeats, only the ids are read, once, to find that out."""
+    if docs in _known_distinct:
+        return docs
     named = docs.where("doc_id IS NOT NULL")
     repeated = named.select("doc_id").groupBy("doc_id").count().where("count > 1")
     if not repeated.count():
-        return named
+        return known_distinct(named)
     versions = among(named, repeated).selectExpr("doc_id", "struct(*) AS version")
     chosen = versions.groupBy("doc_id").agg(*exprs("max_by(version, struct(version.text, string(version))) AS chosen"))
-    return without(named, repeated).union(stage(chosen.select("chosen.*")))
+    return known_distinct(without(named, repeated).union(stage(chosen.select("chosen.*"))))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of every document, once and never null.
-
-    A batch of texts is held several times over on its way to Python, outside the heap. So this gives the session a
-    small batch size, unless one has been chosen.
-    """
-    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES, "4m")
-    return distinct_documents(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
+    """``doc_id`` and ``text`` of every document, once and never null."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
+    return known_distinct(texts) if docs in _known_distinct else distinct_documents(texts)
 
 
 def folded(text: str) -> str:

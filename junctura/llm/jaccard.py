@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 
 from junctura.functions.sql import literal
 from junctura.llm import similar_sets
-from junctura.llm.corpus import stage, texts_of
+from junctura.llm.corpus import stage, stage_measured, texts_of
 from junctura.llm.kernels import partenum, shingles
 from junctura.llm.shared_keys import shared_entries
 from junctura.llm.similar_sets import SHINGLES_PER_BLOCK, Candidates
-from junctura.sources.scratch import materialize_measured
 
 
 def _without_most_common(holders: DataFrame, scheme: partenum.Scheme) -> DataFrame:
@@ -32,7 +31,7 @@ def _candidates(docs: DataFrame, shingle_words: int, percent: int, shingles_per_
     similar_sets.check_settings(shingle_words, percent)
     texts, scheme = texts_of(docs), partenum.Scheme(percent)
     described = texts.mapInArrow(partial(shingles.describe_sets, shingle_words), similar_sets.DESCRIBED)
-    sets, total = materialize_measured(described, "sum(n_shingles) AS shingles")
+    sets, total = stage_measured(described, "sum(n_shingles) AS shingles")
     sign = partial(partenum.sign_sets, shingle_words, scheme)
     holders = shared_entries(texts, sign, {"set_id": "bigint"}, total["shingles"] or 0)
     signed = _without_most_common(stage(holders.select("key", "set_id").distinct()), scheme)

@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs
 from junctura.llm import similar_sets
-from junctura.llm.corpus import stage, texts_of
+from junctura.llm.corpus import stage, stage_measured, texts_of
 from junctura.llm.kernels.minhash import list_halves, sketch_sets
 from junctura.llm.shared_keys import shared_entries
 from junctura.operators.skew import join_spread
-from junctura.sources.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,8 @@ def _table_keys(sketches: DataFrame, n_expected: int) -> DataFrame:
     """
     halves = stage(shared_entries(sketches, list_halves, {"set_id": "bigint"}, n_expected).drop("is_first").distinct())
     names = halves.groupBy("key").agg(*exprs("bit_xor(xxhash64(set_id)) AS holders"))
-    held = join_spread(halves, names, "key").groupBy("set_id").agg(*exprs("sort_array(collect_list(holders)) AS halves"))
+    named = join_spread(halves, names, "key")
+    held = named.groupBy("set_id").agg(*exprs("sort_array(collect_list(holders)) AS halves"))
     pairs = "transform(halves, (a, n) -> transform(slice(halves, n + 2, size(halves)), b -> xxhash64(a, b)))"
     return held.selectExpr(f"explode(array_distinct(flatten({pairs}))) AS key", "set_id")
 
@@ -78,8 +78,9 @@ def near_copies(
     similar_sets.check_settings(shingle_words, percent)
     texts, banding = texts_of(docs), banding or Banding.for_threshold(percent)
     sketch = partial(sketch_sets, shingle_words, banding.n_halves, banding.half_size, seed)
-    sketches, n_docs = materialize_counted(texts.mapInArrow(sketch, f"{similar_sets.DESCRIBED}, halves array<bigint>"))
-    keys = stage(_table_keys(sketches.select("doc_id", "set_id", "halves"), n_docs * banding.n_halves))
+    sketches = texts.mapInArrow(sketch, f"{similar_sets.DESCRIBED}, halves array<bigint>")
+    sketches, total = stage_measured(sketches, f"count(*) * {banding.n_halves} AS halves")
+    keys = stage(_table_keys(sketches.select("doc_id", "set_id", "halves"), total["halves"]))
     candidates = similar_sets.pack(texts, sketches, similar_sets.with_crowds(keys), shingle_words)
     return similar_sets.components(candidates, percent).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"
