@@ -70,11 +70,20 @@ def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"key": keys, "doc_id": pa.repeat(doc_id, len(keys))})
 
 
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
-    """The intersection sizes of two ranges of sets, as a product of their incidence matrices."""
+def list_atoms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``shingles`` by the list of its hashes, ``atoms``."""
+    for batch in batches:
+        atoms = [np.frombuffer(shingles.as_py(), dtype=np.int64) for shingles in batch["shingles"]]
+        yield batch.drop_columns("shingles").append_column("atoms", pa.array(atoms, pa.list_(pa.int64())))
+
+
+def _overlaps(
+    shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """The sizes, or else weights, of the intersections of two ranges of sets, as a product of incidence matrices."""
     order = np.argsort(shingles, kind="stable")
     opens = run_starts(shingles[order])
-    repeated = ~(opens & np.append(opens[1:], True))
+    repeated = ~(opens & np.roll(opens, -1))
     owner = np.repeat(np.arange(len(sizes)), sizes)[order[repeated]]
     column = np.cumsum(opens[repeated]) - 1
     overlaps = np.zeros((len(sizes[left]), len(sizes[right])), dtype=np.int64)
@@ -82,7 +91,10 @@ def _overlaps(shingles: np.ndarray, sizes: np.ndarray, left: slice, right: slice
         start, stop = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
         incidence = np.zeros((len(sizes), column[stop - 1] - first + 1), dtype=np.float32)
         incidence[owner[start:stop], column[start:stop] - first] = 1
-        overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
+        own = incidence[left]
+        if weights is not None:
+            own = own * weights[order[opens & repeated]][first : first + MATRIX_COLUMNS]
+        overlaps += (own @ incidence[right].T).astype(np.int64)
     return overlaps
 
 
@@ -111,9 +123,27 @@ def similar_pairs(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "jaccard": similarity})
 
 
+def _spanning(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    roots = ids[smallest_connected(a, b, len(ids))]
+    return pa.record_batch({"a": roots[roots != ids], "b": ids[roots != ids]})
+
+
 def spanning_links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """At most one link per set and tile, which together connect what the similar pairs connect."""
-    for ids, a, b, _ in _tiles(percent, batches):
-        roots = ids[smallest_connected(a, b, len(ids))]
-        if len(a):
-            yield pa.record_batch({"a": roots[roots != ids], "b": ids[roots != ids]})
+    return (_spanning(ids, a, b) for ids, a, b, _ in _tiles(percent, batches) if len(a))
+
+
+def links_by_need(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``spanning_links``, for sets that are similar if their common ``atoms`` weigh the mean of their ``need``."""
+    for batch in batches:
+        for block, other in zip(batch["sets"], batch["other_sets"]):
+            sets = pa.concat_arrays([block.values, other.values]) if other.is_valid else block.values
+            ids, needs, atoms, weights = sets.flatten()
+            left, right = slice(0, len(block)), slice(len(block) if other.is_valid else 0, None)
+            sizes, needs = atoms.value_lengths().to_numpy(), needs.to_numpy()
+            common = _overlaps(atoms.flatten().to_numpy(), sizes, left, right, weights.flatten().to_numpy())
+            similar = 2 * common >= needs[left, None] + needs[None, right]
+            a, b = np.nonzero(similar if other.is_valid else np.triu(similar, 1))
+            if len(a):
+                yield _spanning(ids.to_numpy(), a, b + right.start)
+        release_memory()

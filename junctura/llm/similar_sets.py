@@ -6,29 +6,30 @@ For other odd rows see ``junctura.llm``.
 
 Documents with equal sets count as one. The sets that share a signature are packed into blocks of bounded size, and
 two blocks that share a signature form a tile, in which one task compares the sets exactly. A large group of near
-copies is thus many tasks, and none of its candidate pairs ever becomes a row.
+copies is thus many tasks, and none of its candidate pairs ever becomes a row. Where a signature would pair too many
+blocks, ``junctura.llm.crowds`` tells its sets apart first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs
-from junctura.llm.corpus import Sieve, stage
+from junctura.llm import tiles
+from junctura.llm.corpus import Sieve, stage, stage_measured
+from junctura.llm.crowds import crowd_links
 from junctura.llm.kernels import shingles
 from junctura.llm.shared_keys import shared_entries
 from junctura.operators.graph import connected_components
 from junctura.operators.skew import join_spread
-from junctura.sources.scratch import materialize_counted, materialize_measured
 
 DESCRIBED = "doc_id bigint, n_shingles bigint, set_id bigint, set_check bigint"
 SHINGLES_PER_BLOCK = 65_536
 SETS_PER_BLOCK = 1024
-# Where a signature leaves more blocks than this to be paired, it pays to rule out hopeless sets first.
+# The blocks of a signature are paired only up to this number. Beyond it their sets are a crowd.
 CROWDED_BLOCKS = 16
 
 
@@ -91,27 +92,13 @@ def pack(
     return Candidates(documents, probes, stage(blocks))
 
 
-def _tiles(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("least(block, other) AS block", "greatest(block, other) AS other").distinct()
-
-
-def _compare(tiles: DataFrame, blocks: DataFrame, kernel: Callable, schema: str, within: bool) -> DataFrame:
-    """Run the kernel on the tiles of two different blocks, and with ``within`` also on every block alone."""
-    others = blocks.selectExpr("block AS other", "sets AS other_sets")
-    # Blocks are large rows, which must not be broadcast or hashed on an estimate of their size.
-    loaded = tiles.join(blocks.hint("merge"), "block").join(others.hint("merge"), "other").select("sets", "other_sets")
-    if within:
-        loaded = loaded.unionByName(blocks.where("size(sets) > 1").select("sets"), allowMissingColumns=True)
-    return loaded.mapInArrow(kernel, schema)
-
-
 def _star_tiles(probes: DataFrame) -> DataFrame:
     """One tile per block: with the densest block of its most crowded signature, where its group is likely to be."""
     held = probes.groupBy("key", "block").count()
     hubs = held.groupBy("key").agg(*exprs("sum(count) AS crowd", "max(struct(count, block)) AS densest"))
     spread = hubs.where("crowd > densest.count").selectExpr("key", "crowd", "densest.block AS other")
     choices = join_spread(held, spread, "key").where("block != other")
-    return _tiles(choices.groupBy("block").agg(*exprs("max(struct(crowd, key, other)).other AS other")))
+    return tiles.distinct_tiles(choices.groupBy("block").agg(*exprs("max(struct(crowd, key, other)).other AS other")))
 
 
 def _contested(labelled: DataFrame) -> DataFrame:
@@ -125,42 +112,56 @@ def _contested(labelled: DataFrame) -> DataFrame:
 def _with_enough_in_common(blocks: DataFrame, percent: int) -> DataFrame:
     """The ``doc_id`` of the sets of which all the others together hold ``percent``. No other set can have a partner."""
     sets = blocks.selectExpr("inline(sets)")
-    sizes, total = materialize_measured(sets.selectExpr("doc_id", "length(shingles) div 8 AS size"), "sum(size) AS n")
+    sizes, total = stage_measured(sets.selectExpr("doc_id", "length(shingles) div 8 AS size"), "sum(size) AS n")
     shared = shared_entries(sets, shingles.list_shingles, {"doc_id": "bigint"}, total["n"]).groupBy("doc_id").count()
     return sizes.join(shared, "doc_id").where(f"100 * count >= {percent} * size").select("doc_id")
 
 
-def _open_tiles(probes: DataFrame, blocks: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """All tiles in which two sets share a signature, are not connected yet and may be similar."""
-    labelled = probes.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").selectExpr(
-        "key", "block", "doc_id", "coalesce(component, doc_id) AS component"
-    )
-    contested, crowded = materialize_measured(_contested(labelled), f"count_if(n_blocks > {CROWDED_BLOCKS}) AS n")
+def _without_crowds(labelled: DataFrame, blocks: DataFrame, percent: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The contested blocks once no signature has too many, and the links within the crowd if there was one."""
+    is_crowded = f"n_blocks > {CROWDED_BLOCKS}"
+    contested, crowded = stage_measured(_contested(labelled), f"count_if({is_crowded}) AS n")
     if crowded["n"]:
         involved = blocks.join(contested.select("block").distinct(), "block", "left_semi")
-        contested = stage(_contested(labelled.join(_with_enough_in_common(involved, percent), "doc_id")))
+        labelled = stage(labelled.join(_with_enough_in_common(involved, percent), "doc_id"))
+        contested, crowded = stage_measured(_contested(labelled), f"count_if({is_crowded}) AS n")
+    if not crowded["n"]:
+        return contested, []
+    holders = join_spread(labelled, contested.where(is_crowded).select("key").distinct(), "key")
+    crowd = stage(holders.select("doc_id", "component").distinct())
+    inner = crowd_links(stage(blocks.selectExpr("inline(sets)").join(crowd, "doc_id")), percent)
+    # Two sets of the crowd need no tile any more, so all count as one component, which is beyond every id.
+    merged = labelled.join(crowd.selectExpr("doc_id", f"{2**63} AS as_one"), "doc_id", "left")
+    return stage(_contested(merged.selectExpr("key", "block", "coalesce(as_one, component) AS component"))), [inner]
+
+
+def _further_links(candidates: Candidates, found: DataFrame, done: DataFrame, percent: int) -> list[DataFrame]:
+    """The links of all sets that share a signature and are not connected yet."""
+    labelled = candidates.probes.join(found.withColumnRenamed("vertex", "doc_id"), "doc_id", "left").selectExpr(
+        "key", "block", "doc_id", "coalesce(component, doc_id) AS component"
+    )
+    contested, further = _without_crowds(labelled, candidates.blocks, percent)
     others = contested.selectExpr("key", "block AS other", "low AS other_low", "high AS other_high")
     pairs = contested.where("low != main OR high != main").join(others, "key")
-    return _tiles(pairs.where("block != other AND (low != other_high OR high != other_low)"))
+    rest = tiles.distinct_tiles(pairs.where("block != other AND (low != other_high OR high != other_low)"))
+    rest, total = stage_measured(rest.join(done, ["block", "other"], "left_anti"), "count(*) AS n")
+    if total["n"]:
+        further.append(tiles.compare(rest, candidates.blocks, partial(shingles.spanning_links, percent), within=False))
+    return further
 
 
 def components(candidates: Candidates, percent: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``representative`` for every document.
 
     Each block is first compared with itself and one other, which connects a group of near copies in linear work.
-    Then every tile that can still connect anything follows.
+    Then whatever can still connect anything follows.
     """
-    documents, probes, blocks = candidates
-    kernel = partial(shingles.spanning_links, percent)
-    connect = partial(_compare, blocks=blocks, kernel=kernel, schema="a long, b long")
-    stars = stage(_star_tiles(probes))
-    found = connected_components(stage(connect(stars, within=True)))
-    open_tiles = _open_tiles(probes, blocks, found, percent)
-    rest, n_tiles = materialize_counted(open_tiles.join(stars, ["block", "other"], "left_anti"))
-    if n_tiles:
-        found = connected_components(stage(connect(rest, within=False)).union(found))
+    stars, kernel = stage(_star_tiles(candidates.probes)), partial(shingles.spanning_links, percent)
+    found = connected_components(stage(tiles.compare(stars, candidates.blocks, kernel, within=True)))
+    if further := _further_links(candidates, found, stars, percent):
+        found = connected_components(reduce(DataFrame.union, map(stage, further)).union(found))
     found = found.withColumnRenamed("vertex", "representative")
-    return join_spread(documents, found, "representative", "left").selectExpr(
+    return join_spread(candidates.documents, found, "representative", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, representative) AS component_id", "representative"
     )
 
@@ -168,6 +169,6 @@ def components(candidates: Candidates, percent: int) -> DataFrame:
 def links(candidates: Candidates, percent: int) -> DataFrame:
     """Every link between representatives that share a signature, as ``a`` < ``b`` and ``jaccard``."""
     held = candidates.probes.select("key", "block").distinct()
-    tiles = _tiles(held.join(held.withColumnRenamed("block", "other"), "key").where("block < other"))
+    shared = tiles.distinct_tiles(held.join(held.withColumnRenamed("block", "other"), "key").where("block < other"))
     kernel = partial(shingles.similar_pairs, percent)
-    return _compare(tiles, candidates.blocks, kernel, "a long, b long, jaccard double", within=True)
+    return tiles.compare(shared, candidates.blocks, kernel, within=True, schema=f"{tiles.LINKS}, jaccard double")

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from junctura.llm import similar_sets
+from junctura.llm import tiles
 from junctura.llm.jaccard import jaccard_groups, jaccard_pairs
 from junctura.llm.kernels.partenum import BAND_MASK, Scheme
 from tests.llm.corpora import ODD_TEXTS, by_document, documents, edited, prose
@@ -58,15 +58,15 @@ def test_groups_equal_those_of_all_pairs_however_sets_are_packed(spark, shingles
 
 
 def test_crowds_of_near_copies_and_of_boilerplate_take_few_tiles(spark, monkeypatch):
-    rng, compare, sizes = random.Random(8), similar_sets._compare, []
+    rng, compare, sizes = random.Random(8), tiles.compare, []
     original, boilerplate = prose(rng, 200), prose(rng, 150)
     texts = [edited(rng, original, 1) for _ in range(1500)] + [boilerplate + prose(rng, 50) for _ in range(1500)]
 
-    def counting(tiles, blocks, **options):
-        sizes.append((tiles.count(), blocks.count()))
-        return compare(tiles, blocks, **options)
+    def counting(pairs, blocks, kernel, **options):
+        sizes.append((pairs.count(), blocks.count()))
+        return compare(pairs, blocks, kernel, **options)
 
-    monkeypatch.setattr(similar_sets, "_compare", counting)
+    monkeypatch.setattr(tiles, "compare", counting)
     found = jaccard_groups(documents(spark, [" ".join(words) for words in texts]), shingles_per_block=4000)
     assert by_document(found, "component_id") == [0] * 1500 + list(range(1500, 3000))
     assert sizes[0][1] > 100 and sum(n_tiles for n_tiles, _ in sizes) < 2 * sizes[0][1]
