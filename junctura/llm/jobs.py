@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.functions.sql import exprs
 from junctura.llm import infilling, merkle, pieces, pii, secret_scan
-from junctura.llm.corpus import folded, texts_of
+from junctura.llm.corpus import folded, known_distinct, texts_of
 from junctura.llm.decontamination import find_contamination
 from junctura.llm.exact_dedup import exact_copies
 from junctura.llm.jaccard import jaccard_groups
@@ -104,13 +104,14 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` by a model that knows only the documents not held out.
 
     The ``toxic`` labels give the confirmed documents and, by their share, the prior. A null label is no label, and
-    a document with several is toxic if one says so.
+    a document with several is toxic if one says so. A score of exactly the threshold is predicted toxic.
     """
     usable = labels.select("doc_id", "toxic").where(f"NOT {HELD_OUT} AND toxic IS NOT NULL")
     known = usable.groupBy("doc_id").agg(*exprs("max(int(toxic = 1)) AS toxic"))
     prior = known.selectExpr("coalesce(avg(toxic), 0D)").first()[0]
-    model = train_toxicity(docs.where(f"NOT {HELD_OUT}"), known.where("toxic = 1"), prior)
-    return score_toxicity(docs, model).selectExpr(
+    texts = texts_of(docs)
+    model = train_toxicity(known_distinct(texts.where(f"NOT {HELD_OUT}")), known.where("toxic = 1"), prior)
+    return score_toxicity(texts, model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
     )
 

@@ -6,15 +6,17 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from junctura.kernels.batches import expand, nest, run_starts
-from junctura.llm.kernels.text import BETWEEN_PUNCTUATION, Words, mix, slices
+from junctura.kernels.batches import arrays, expand, nest, run_starts
+from junctura.llm.kernels.text import BETWEEN_PUNCTUATION, Words, mix, piles, slices
 
 STEM_BYTES = range(3, 13)
 # A cue that occurs once in so many words has half its full value.
 HALF_VALUE_WORDS = 200
 COLUMNS_PER_CUE = 2
+# A screen tells by so many leading bits of a cue whether it may be among some others.
+SCREEN_BITS = 22
+PILE_BYTES = 8 << 20
 
 
 def _words(docs: pa.RecordBatch) -> Words:
@@ -40,62 +42,60 @@ def _cells(owner: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[opens] >> 32, pairs[opens] & 0xFFFFFFFF, np.diff(opens, append=len(pairs))
 
 
-def _known_cells(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, cue number and count of the known cues."""
+def screen_of(leading_bits: np.ndarray) -> np.ndarray:
+    """A packed bitmap of fixed size that passes every cue with such leading bits."""
+    screen = np.zeros(1 << SCREEN_BITS, dtype=bool)
+    screen[leading_bits] = True
+    return np.packbits(screen)
+
+
+def _screened_cues(words: Words, screen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     owner, hashes = _cues(words)
-    number = pc.index_in(pa.array(hashes), value_set=pa.array(known)).fill_null(-1).to_numpy()
-    return _cells(owner[number >= 0], number[number >= 0])
+    passing = np.flatnonzero(np.unpackbits(screen)[hashes >> 64 - SCREEN_BITS])
+    return owner[passing], hashes[passing]
 
 
-def _features(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, column and value of the known cues. Values follow a cue's rate, so length alone adds nothing.
+def _features(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Ids, and text number, column and value of the sorted known cues. Values follow a cue's rate, not its count.
 
     A cue fills its second column only where it recurs, which lets the model tell habit from a chance occurrence.
     """
-    row, cue, count = _known_cells(words, known)
-    cell, column = expand(COLUMNS_PER_CUE * cue, COLUMNS_PER_CUE * cue + np.minimum(count, COLUMNS_PER_CUE))
-    return row[cell], column, (count / (count + words.counts[row] / HALF_VALUE_WORDS))[cell]
+    screen = screen_of(known >> 64 - SCREEN_BITS)
+    for docs in slices(batches):
+        words = _words(docs)
+        owner, hashes = _screened_cues(words, screen)
+        number = np.searchsorted(known[:-1], hashes)
+        is_known = known[number] == hashes
+        row, cue, count = _cells(owner[is_known], number[is_known])
+        cell, column = expand(COLUMNS_PER_CUE * cue, COLUMNS_PER_CUE * cue + np.minimum(count, COLUMNS_PER_CUE))
+        yield docs["doc_id"], row[cell], column, (count / (count + words.counts[row] / HALF_VALUE_WORDS))[cell]
 
 
-def _tally(cue: np.ndarray, count: np.ndarray, n_cues: int) -> np.ndarray:
-    """For each cue the number of texts that hold it and, in a second row, of those that repeat it."""
-    return np.stack([np.bincount(cue, minlength=n_cues), np.bincount(cue[count > 1], minlength=n_cues)])
+def count_cues(screen: np.ndarray | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the documents that hold each cue, or each that passes a screen, and of those that repeat it."""
 
+    def tally(cues: pa.Array, cue: np.ndarray, *counts: np.ndarray | None) -> pa.RecordBatch:
+        totals = (np.bincount(cue, count, len(cues)).astype(np.int64) for count in counts)
+        return pa.record_batch([cues, *totals], ["cue", "n_docs", "n_repeating"])
 
-def count_all_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the documents that hold each cue, and of those that repeat it."""
-    for docs in slices(batches):
-        owner, hashes = _cues(_words(docs))
+    def in_slice(docs: pa.RecordBatch) -> pa.RecordBatch:
+        owner, hashes = _cues(_words(docs)) if screen is None else _screened_cues(_words(docs), screen)
         coded = pa.array(hashes).dictionary_encode()
-        holding, repeating = _tally(*_cells(owner, coded.indices.to_numpy())[1:], len(coded.dictionary))
-        yield pa.record_batch({"cue": coded.dictionary, "n_docs": holding, "n_repeating": repeating})
-
+        _, cue, count = _cells(owner, coded.indices.to_numpy())
+        return tally(coded.dictionary, cue, None, count > 1)
 
-def count_known_cues(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of a task's documents that hold each known cue, and of those that repeat it."""
-    counts = np.zeros((2, len(known)), dtype=np.int64)
-    for docs in slices(batches):
-        counts += _tally(*_known_cells(_words(docs), known)[1:], len(known))
-    found = counts[0] > 0
-    yield pa.record_batch({"cue": known[found], "n_docs": counts[0, found], "n_repeating": counts[1, found]})
-
-
-def nominate(ranked: np.ndarray, per_document: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranks of the cues that are among the best ranked of some document."""
-    for docs in slices(batches):
-        row, rank, _ = _known_cells(_words(docs), ranked)
-        yield pa.record_batch({"rank": np.unique(rank[np.arange(len(row)) - np.searchsorted(row, row) < per_document])})
+    for pile in piles(map(in_slice, slices(batches)), PILE_BYTES):
+        coded = pile["cue"].dictionary_encode()
+        yield tally(coded.dictionary, coded.indices.to_numpy(), *arrays(pile, "n_docs", "n_repeating"))
 
 
 def list_features(known: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches):
-        row, column, value = _features(_words(docs), known)
-        columns, values = (nest(row, len(docs), cells) for cells in (column.astype(np.int16), value.astype(np.float32)))
-        yield pa.record_batch({"doc_id": docs["doc_id"], "columns": columns, "values": values})
+    for ids, row, column, value in _features(known, batches):
+        columns, values = (nest(row, len(ids), cells) for cells in (column.astype(np.int32), value.astype(np.float32)))
+        yield pa.record_batch({"doc_id": ids, "columns": columns, "values": values})
 
 
 def list_margins(known: np.ndarray, weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches):
-        row, column, value = _features(_words(docs), known)
-        margins = np.bincount(row, value * weights[column], len(docs)).astype(float)
-        yield pa.record_batch({"doc_id": docs["doc_id"], "margin": margins})
+    for ids, row, column, value in _features(known, batches):
+        margins = np.bincount(row, value * weights[column], len(ids)).astype(float)
+        yield pa.record_batch({"doc_id": ids, "margin": margins})

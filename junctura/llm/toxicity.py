@@ -6,103 +6,124 @@ Non-Negative Risk Estimator", 2017. No document is ever taken to be clean.
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from junctura.functions.sql import exprs, literal
-from junctura.llm.corpus import among, drawn, stage, texts_of
+from junctura.llm.corpus import among, drawn, stage, stage_measured, texts_of
 from junctura.llm.kernels import cues
 from junctura.llm.learning import SparseRows, descend, logit, sigmoid
 
 MAX_CONFIRMED = 10_000
 MAX_UNLABELLED = 40_000
-MAX_CANDIDATE_CUES = 100_000
-MAX_CUES = 1000
-# A confirmed document puts forward only so many cues, or the copies of one text would crowd out all others.
-CUES_PER_DOCUMENT = 8
+MAX_SAMPLE_VALUES = 2_000_000
+# At most this share of the cues that enter the model for their number alone is expected to be chance.
+FALSE_DISCOVERIES = 0.3
 STEPS = 400
 # How strongly each weight is drawn to zero, in misjudged confirmed documents per unit of weight.
-SPARSITY = 0.02
+SPARSITY = 0.05
 
 
 class ToxicityModel(NamedTuple):
-    cues: np.ndarray  # hashes of words and stems
+    cues: np.ndarray  # sorted hashes of words and stems
     weights: np.ndarray  # for each cue, that of its occurring and that of its recurring
     bias: float
 
 
+class Sample(NamedTuple):
+    features: SparseRows  # with a last column of ones
+    shares: np.ndarray  # how much of the population each row stands for
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score and its gradient."""
+        scores = sigmoid(self.features.times(weights))
+        return self.shares @ scores, self.features.transposed_times(self.shares * scores * (1 - scores))
+
+
 def _draw(ids: DataFrame, bound: int) -> DataFrame:
     return stage(drawn(ids.select("doc_id"), "doc_id", bound))
 
 
-def _document_counts(texts: DataFrame, kernel) -> DataFrame:
-    partial_counts = texts.mapInArrow(kernel, "cue bigint, n_docs bigint, n_repeating bigint")
+def _document_counts(texts: DataFrame, screen: np.ndarray | None = None) -> DataFrame:
+    partial_counts = texts.mapInArrow(partial(cues.count_cues, screen), "cue bigint, n_docs bigint, n_repeating bigint")
     return partial_counts.groupBy("cue").agg(*exprs("sum(n_docs) AS n_docs", "sum(n_repeating) AS n_repeating"))
 
 
-def _surprise(seen: np.ndarray, expected: np.ndarray, prior: float) -> np.ndarray:
-    """The Poisson log-likelihood ratio of each count of confirmed documents; 0 unless it is far above the expected."""
-    telling = (seen > 1) & (prior * seen >= (prior + (1 - prior) / 3) * expected)
-    ratio = np.divide(seen, expected, out=np.ones(len(seen)), where=telling)
-    return telling * (seen * np.log(ratio) - (seen - expected))
+def _surprise(seen: str, in_corpus: str, confirmed_share: float, prior: float) -> str:
+    """SQL for the binomial log-likelihood ratio of a count of confirmed documents; 0 unless far above the expected."""
+    expected, others = f"({literal(confirmed_share)} * {in_corpus})", f"({in_corpus} - {seen})"
+    is_telling = f"{seen} > 1 AND {literal(prior)} * {seen} >= {literal(prior + (1 - prior) / 3)} * {expected}"
+    of_others = f"coalesce({others} * ln(try_divide({others}, {in_corpus} - {expected})), 0D)"
+    return f"IF({is_telling}, {seen} * ln({seen} / {expected}) + {of_others}, 0D)"
+
+
+def _least_surprise(scored: DataFrame, n_candidates: int) -> float:
+    """The surprise from which a cue is significant. The more cues stand out, the lower it is (Benjamini-Hochberg)."""
+    strict = math.log(n_candidates) / 2
+    level = f"floor(least(surprise, {literal(strict)}) * 20) / 20D AS level"
+    steps = sorted(scored.groupBy(*exprs(level)).count().collect(), reverse=True)
+    shares = (n_above / n_candidates for n_above in accumulate(count for _, count in steps))
+    return min([strict, *(at for (at, _), share in zip(steps, shares) if math.exp(-at) <= FALSE_DISCOVERIES * share)])
 
 
 def _telling_cues(toxic: DataFrame, texts: DataFrame, prior: float) -> np.ndarray:
-    """The cues that confirmed documents hold or repeat far more often than the corpus, the most significant first."""
-    frequent = _document_counts(toxic, cues.count_all_cues).where("n_docs > 1")
-    candidates = frequent.orderBy(F.desc("n_docs"), "cue").limit(MAX_CANDIDATE_CUES).toArrow().sort_by("cue")
-    known = candidates["cue"].to_numpy()
-    if not len(known):
-        return known
-    in_corpus = _document_counts(texts, partial(cues.count_known_cues, known)).toArrow().sort_by("cue")
-    confirmed_share = toxic.count() / texts.count()
-    surprise = sum(
-        _surprise(candidates[count].to_numpy(), confirmed_share * in_corpus[count].to_numpy(), prior)
-        for count in ("n_docs", "n_repeating")
-    )
-    telling = np.flatnonzero(surprise > np.log(len(known)) / 2)
-    ranked = known[telling[np.argsort(-surprise[telling], kind="stable")]]
-    nominated = toxic.mapInArrow(partial(cues.nominate, ranked, CUES_PER_DOCUMENT), "rank bigint").distinct().toArrow()
-    return ranked[np.sort(nominated["rank"].to_numpy())[:MAX_CUES]]
-
-
-def _feature_rows(texts: DataFrame, known: np.ndarray) -> SparseRows:
-    """The features of a bounded sample, with a last column of ones."""
-    schema = "doc_id bigint, columns array<smallint>, values array<float>"
-    table = texts.mapInArrow(partial(cues.list_features, known), schema).toArrow().sort_by("doc_id")
+    """Every cue that confirmed documents hold or repeat significantly more often than the corpus, in order."""
+    candidates, total = stage_measured(_document_counts(toxic).where("n_docs > 1"), "count(*) AS n")
+    if not total["n"]:
+        return np.zeros(0, dtype=np.int64)
+    leading_bits = candidates.selectExpr(f"int(shiftright(cue, {64 - cues.SCREEN_BITS}))").distinct().toArrow()[0]
+    in_corpus = _document_counts(texts, cues.screen_of(leading_bits.to_numpy())).toDF("cue", "holding", "repeating")
+    surprise = partial(_surprise, confirmed_share=toxic.count() / texts.count(), prior=prior)
+    both = f"{surprise('n_docs', 'holding')} + {surprise('n_repeating', 'repeating')} AS surprise"
+    scored = stage(in_corpus.join(candidates, "cue").selectExpr("cue", both).where("surprise > 0"))
+    significant = scored.where(f"surprise >= {literal(_least_surprise(scored, total['n']))}")
+    return np.sort(significant.select("cue").toArrow()[0].to_numpy())
+
+
+def _sample(texts: DataFrame, known: np.ndarray, max_values: int) -> Sample:
+    """The features of the texts. If they are too many, the longest rows are drawn and stand for the ones left out."""
+    schema = "doc_id bigint, columns array<int>, values array<float>"
+    rows = texts.mapInArrow(partial(cues.list_features, known), schema)
+    rows, total = stage_measured(rows, "count(*) AS rows", "sum(size(columns)) AS values")
+    usual = max_values / total["rows"] if total["values"] > max_values else max_values
+    rows = rows.selectExpr("*", f"greatest(1D, size(columns) / {literal(usual)}) AS stands_for")
+    table = rows.where("(xxhash64(doc_id, 1) / pow(2, 64) + 0.5) * stands_for <= 1").toArrow().sort_by("doc_id")
+
     every, n_columns = np.arange(len(table)), cues.COLUMNS_PER_CUE * len(known)
     row = np.concatenate([np.repeat(every, pc.list_value_length(table["columns"]).to_numpy()), every])
     column = np.concatenate([pc.list_flatten(table["columns"]).to_numpy(), np.full(len(table), n_columns)])
     value = np.concatenate([pc.list_flatten(table["values"]).to_numpy(), np.ones(len(table))])
-    return SparseRows(row, column, value, len(table), n_columns + 1)
+    stands_for = table["stands_for"].to_numpy()
+    return Sample(SparseRows(row, column, value, len(table), n_columns + 1), stands_for / stands_for.sum())
 
 
-def minimise_non_negative_risk(positive: SparseRows, unlabelled: SparseRows, prior: float) -> np.ndarray:
-    """Weights, the bias last, for the sigmoid loss. ``prior`` is the share of positives among the unlabelled rows.
+def non_negative_risk(
+    positive: Sample, unlabelled: Sample, prior: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The risk under the sigmoid loss, and the slope to descend. ``prior`` is the share of positives in the unlabelled.
 
     The loss on negatives is that on the unlabelled rows less the positives' share of it. Where that estimate falls
-    below zero the model is fitting noise, and the step goes towards raising it instead.
+    below zero the model is fitting noise: it counts as zero, and the slope is that of raising it.
     """
+    (found, found_slope), (flagged, flagged_slope) = positive.mean_score(weights), unlabelled.mean_score(weights)
+    negative_risk, negative_slope = flagged - prior * found, flagged_slope - prior * found_slope
+    if negative_risk < 0:
+        return prior * (1 - found), -negative_slope
+    return prior * (1 - found) + negative_risk, negative_slope - prior * found_slope
 
-    def mean_score(rows: SparseRows, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows.times(weights))
-        return scores.mean(), rows.transposed_times(scores * (1 - scores)) / rows.n_rows
 
+def _fit(positive: Sample, unlabelled: Sample, prior: float) -> np.ndarray:
     def gradient(weights: np.ndarray) -> np.ndarray:
-        (found, found_slope), (flagged, flagged_slope) = mean_score(positive, weights), mean_score(unlabelled, weights)
-        negative_risk, negative_slope = flagged - prior * found, flagged_slope - prior * found_slope
-        if negative_risk < 0:
-            return -negative_slope
-        penalty = SPARSITY * prior / positive.n_rows * np.append(np.sign(weights[:-1]), 0)
-        return negative_slope - prior * found_slope + penalty
+        penalty = SPARSITY * prior * positive.shares.min() * np.append(np.sign(weights[:-1]), 0)
+        return non_negative_risk(positive, unlabelled, prior, weights)[1] + penalty
 
-    start = np.append(np.ones(positive.n_columns - 1), logit(prior))
-    return descend(gradient, start, STEPS, rate=0.2)
+    return descend(gradient, np.append(np.ones(positive.features.n_columns - 1), logit(prior)), STEPS, rate=0.2)
 
 
 def train_toxicity(
@@ -111,11 +132,15 @@ def train_toxicity(
     prior: float,
     max_confirmed: int = MAX_CONFIRMED,
     max_unlabelled: int = MAX_UNLABELLED,
+    max_sample_values: int = MAX_SAMPLE_VALUES,
 ) -> ToxicityModel:
     """Learn from the documents, of which those with a ``doc_id`` in ``confirmed`` are known to be toxic.
 
     ``prior`` is the share of toxic documents among all. The classifier is fitted on at most ``max_confirmed`` and
-    ``max_unlabelled`` documents, drawn by a hash of their ids; how common its cues are is counted in all documents.
+    ``max_unlabelled`` documents, drawn by a hash of their ids. Where a sample has more than ``max_sample_values``
+    feature values, its documents with the most cues are thinned and weighted up. Every cue of the confirmed sample is
+    counted in all documents, and every significant one enters the model, however many there are, so no ties arise.
+
     Repeated, null and unknown confirmed ids change nothing. Without confirmed documents, or cues that set them apart,
     the model gives every text the prior.
     """
@@ -127,15 +152,16 @@ def train_toxicity(
     known = _telling_cues(toxic, texts, prior)
     if not len(known):
         return ToxicityModel(known, np.zeros(0), float(logit(prior)))
-    unlabelled = _feature_rows(among(texts, _draw(texts, max_unlabelled)), known)
-    weights = minimise_non_negative_risk(_feature_rows(toxic, known), unlabelled, prior)
+    unlabelled = among(texts, _draw(texts, max_unlabelled))
+    weights = _fit(*(_sample(rows, known, max_sample_values) for rows in (toxic, unlabelled)), prior)
     return ToxicityModel(known, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1 for every document, from its whole text alone and without a shuffle.
 
-    Null and empty texts score as any text without cues does; for other odd rows see ``junctura.llm``.
+    Equal texts get equal scores, and null and empty ones that of any text without cues. For other odd rows see
+    ``junctura.llm``.
     """
     weigh = partial(cues.list_margins, model.cues, model.weights)
     margins = texts_of(docs).mapInArrow(weigh, "doc_id bigint, margin double")
