@@ -18,7 +18,7 @@ _ASSIGNMENT = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?
 _ACCESS_KEY = re.compile(r"(AKIA[A-Z0-9]+)")
 _HEX = re.compile(r"([0-9a-f]{16,})")
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----((?:[^-]++|-(?!----))++)-----END \1-----")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}+={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)++[A-Za-z0-9+/]*+={0,2}")
 _THREE_PARTS = re.compile(r"(?a)(?<![\w-])(?=(([\w-]{10,}+)\.([\w-]*+)\.([\w-]{40,}+)))")
@@ -111,11 +111,19 @@ def _key_kind(encoded: str) -> str | None:
         return None
 
 
+def _undecorated(body: str) -> str:
+    """The base64 between two armour lines, without quoting and comment marks or the joints of string literals."""
+    margin = body.rpartition("\n")[2]
+    if body.count("\n") > 1 and body.lstrip("\r ").startswith(f"\n{margin}"):
+        body = body.replace(f"\n{margin}", "\n")
+    return re.sub(r"""["'`][^"'`]*+["'`]|\\++[nr]?|[^A-Za-z0-9+/=]""", "", body)
+
+
 def _keys(text: str) -> Iterator[Span]:
     claimed = bytearray(len(text))
     for pattern in (_ARMOURED, _WRAPPED, _ENCODED):
         for match in pattern.finditer(text):
-            encoded = re.sub(r"\s|\\[nr]", "", match[match.lastindex or 0])
+            encoded = _undecorated(match[2]) if pattern is _ARMOURED else re.sub(r"\s|^0[xX]", "", match[0])
             if not claimed[match.start()] and (kind := _key_kind(encoded)):
                 claimed[match.start() : match.end()] = b"\1" * len(match[0])
                 yield kind, *match.span()

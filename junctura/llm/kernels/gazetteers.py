@@ -12,6 +12,9 @@ SURNAMES = frozenset(
     jones laurent lee lopez martin martinez meyer miller moore moreau müller perez petit rodriguez sanchez schmidt
     schneider smith taylor thompson wagner weber white williams wilson""".split()
 )
+# How surnames tend to end in Germanic, Slavic, Romance and Caucasian languages and in Greek and Turkish.
+SURNAME_ENDINGS = tuple("berg enko escu eva ez ini mann oglu ov ova poulos sen shvili ska ski son vich yan".split())
+NAME_PARTICLES = ("al", "bin", "da", "de", "del", "der", "di", "la", "van", "von")
 STREET_TYPES = frozenset("ave avenue blvd boulevard court drive lane ln place rd road st street terrace way".split())
 TOP_LEVEL_DOMAINS = frozenset("ca com de edu es eu fr gov io net org uk".split())
 LAST_WORDS = {"name": SURNAMES, "address": STREET_TYPES, "email": TOP_LEVEL_DOMAINS}
@@ -19,11 +22,31 @@ LAST_WORDS = {"name": SURNAMES, "address": STREET_TYPES, "email": TOP_LEVEL_DOMA
 # How the numbers of the large card networks begin.
 CARD_PREFIXES = ("34", "35", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 # How addresses begin that mean nothing outside one machine or network.
-LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.")
+LOCAL_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.", "fe80:")
 IMPERSONAL_WORDS = frozenset(
-    """admin airport avenue college foundation hospital inc info institute island ltd museum noreply postmaster sales
-    street support university webmaster""".split()
+    """act admin agency airlines airport avenue bank bay beach bridge center centre church city club college company
+    corp council county court east foundation gmbh group hospital hotel inc info institute island lake library license
+    llc ltd mount museum national new news noreply north office postmaster press republic river road sales school
+    server services society south square states street support systems team united university valley webmaster
+    west""".split()
 )
+# Words that are capitalised only because they open a sentence or name a day, and how abstract nouns end.
+ARTICLES = frozenset("a an das dem den der die ein eine el la le les los the un una une".split())
+FUNCTION_WORDS = ARTICLES | frozenset(
+    """after all also and are as at before but by for friday from has have if in is it monday my not of on or our
+    please saturday since sunday that their then these this thursday to today tomorrow tuesday und was we wednesday
+    were when while with yesterday you your""".split()
+)
+NOUN_ENDINGS = tuple("ance ence ics ism ity logy ment ness sion tion ware".split())
+# Words that stand before things and places rather than persons.
+DETERMINERS = frozenset("a across an at in into its near our the these this".split())
+# Words that follow the name of a person who does or has something.
+ACTIONS = frozenset(
+    """aged asked born called dijo dit escribió lives phoned replied sagte said says schrieb signed told works wrote
+    écrit""".split()
+)
+# Titles and greetings, after which even a single word may be a name.
+NAME_LEADS = frozenset("dear dr frau hello herr hi madame miss mme monsieur mr mrs ms prof señor señora sir".split())
 
 # Words that announce each kind of personal data, and words that announce other numbers.
 CUES = {
@@ -35,6 +58,10 @@ CUES = {
     "ssn": frozenset("security social ssn taxpayer".split()),
     "birth_date": frozenset("birth birthday born dob geboren nacida nacido née".split()),
     "address": frozenset("address adresse deliver home live lives resides ship".split()),
-    "name": frozenset("dear dr frau herr mme mr mrs ms name patient prof regards señor señora signed".split()),
+    "name": NAME_LEADS
+    | frozenset(
+        """applicant ask attn author cc client colleague contact customer employee friend meet met name named patient
+        regards signed sincerely student thanks""".split()
+    ),
 }
 COUNTER_CUES = frozenset("build doi invoice isbn order part release section serial sku tracking version".split())

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import regex
 
 from junctura.llm.kernels import gazetteers
 from junctura.llm.kernels.patterns import suspects
@@ -23,6 +26,7 @@ class Candidate(NamedTuple):
     words: list[str]
     before: str
     after: str
+    lower_case_words: Callable[[], set[str]]  # of its whole text
 
 
 class Form(NamedTuple):
@@ -47,6 +51,13 @@ def _is_ip(text: str) -> bool:
     return all(len(number := part.lstrip("0")) <= 3 and int(number or 0) <= 255 for part in text.split("."))
 
 
+def _is_short_ipv6(text: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(text).packed[0] and _digits(text))
+    except ValueError:
+        return False
+
+
 def _is_card(text: str) -> bool:
     digits = _digits(text)[::-1]
     luhn = (sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(digits))
@@ -58,16 +69,28 @@ def _is_iban(text: str) -> bool:
     return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
 
 
-_GIVEN = "|".join(sorted(name.title() for name in gazetteers.GIVEN_NAMES))
-_NAME_LEAD = r"(?:Mrs?\.?|Ms\.?|Dr\.|Prof\.|Herr|Frau|Mme|Señora?|[Nn]ame is|Name:) "
+def _any_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(sorted(words))})"
+
+
+_OPENER = _any_of(word.title() for word in gazetteers.FUNCTION_WORDS | gazetteers.CUES["name"])
+_NAME_WORD = rf"(?=\p{{Lu}})(?!{_OPENER}\b)(?:\p{{Lu}}['’])?\p{{Lu}}\p{{Ll}}{{1,30}}(?:-?\p{{Lu}}\p{{Ll}}{{1,30}})?\b"
+_NAME_GAP = rf" (?:\p{{Lu}}\. |{_any_of(gazetteers.NAME_PARTICLES)} ){{0,3}}"
+# In "der Brief von Ada King" the name begins after the particle.
+_NOUN_OF = rf"(?<=\b{_any_of(gazetteers.ARTICLES)} )\w++ {_any_of(gazetteers.NAME_PARTICLES)} "
+_FULL_NAME = rf"(?=\p{{Lu}})\b(?!{_NOUN_OF})({_NAME_WORD}(?:{_NAME_GAP}{_NAME_WORD}){{1,5}})"
+_NAME_LEAD = rf"(?:{_any_of(word.title() for word in gazetteers.NAME_LEADS)}\.?|[Nn]ame is|Name:) "
 _STREET = "|".join(sorted(word.title() for word in gazetteers.STREET_TYPES))
 _ADDRESS = rf"[0-9]{{1,5}} (?:[A-Z][A-Za-z]{{0,20}} ){{1,3}}(?:{_STREET})"
 _GROUPED_CARD = "[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
 _LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+_TRUNK_PHONE = r"(?:\(0[0-9]{1,4}\) ?|0[0-9]{1,4}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}"
+_GROUPED_NUMBER = "[0-9]{2,5}(?:[ -][0-9]{2,5}){1,4}|[0-9]{9,11}"
 _DATE = r"[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][12][0-9]{3}"
 _IBAN = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[A-Z0-9]{1,4}"
 _SSN = "[0-9]{3}-[0-9]{2}-[0-9]{4}"
 _IPV6 = "(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+_SHORT_IPV6 = "(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6}"
 
 # The alternatives after a group pass over a run that cannot match, which keeps the search linear in long words.
 FORMS = (
@@ -77,19 +100,22 @@ FORMS = (
     Form("phone", r"\+[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])", lambda text: 9 <= len(_digits(text)) <= 15, True),
     Form("email", r"[\[(]at[\])]", r"\b([\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)\w{1,63})+)"),
     Form("ip", _IPV6, f"({_IPV6})", bool),
+    Form("ip", "::", rf"(?<![\w:])({_SHORT_IPV6})(?![\w:])", _is_short_ipv6),
     Form("card", _GROUPED_CARD, f"(?<![0-9])({_GROUPED_CARD})(?![0-9])", _is_card),
     Form("phone", _LOCAL_PHONE, f"({_LOCAL_PHONE})", lambda text: min(_digits(text)[0:4:3]) >= "2"),
     Form("iban", _IBAN, rf"\b({_IBAN})\b", _is_iban),
     Form("ssn", _SSN, f"({_SSN})", lambda text: not re.search("^(000|666|9)|-00-|0000$", text)),
     Form("birth_date", _DATE, f"({_DATE})"),
     Form("address", _ADDRESS, rf"\b({_ADDRESS})\b"),
-    Form("name", f"{_NAME_LEAD}[A-Z]", rf"\b{_NAME_LEAD}([A-Z][^\W\d_]{{1,30}}(?: [A-Z][^\W\d_]{{1,30}})?)"),
-    Form("name", f"(?:{_GIVEN}) [A-Z]", rf"\b((?:{_GIVEN}) [A-Z][^\W\d_]{{1,30}})"),
+    Form("phone", _TRUNK_PHONE, f"(?<![0-9])({_TRUNK_PHONE})(?![0-9])", lambda text: 9 <= len(_digits(text)) <= 12),
+    Form("phone", "[0-9]([ -]?[0-9]){6}", f"(?<![0-9])(?=(?:[ -]?[0-9]){{7}})({_GROUPED_NUMBER})(?![0-9])"),
+    Form("name", rf"\p{{Lu}}\p{{Ll}}+{_NAME_GAP}\p{{Lu}}", _FULL_NAME),
+    Form("name", rf"{_NAME_LEAD}\p{{Lu}}", rf"\b{_NAME_LEAD}({_NAME_WORD})"),
 )
 
 
 def _has_cue(span: Candidate) -> bool:
-    return not gazetteers.CUES[span.kind].isdisjoint(_words(span.before)[-4:])
+    return not gazetteers.CUES[span.kind].isdisjoint(_words(span.before)[-2 if span.kind == "name" else -4 :])
 
 
 def well_formed(span: Candidate) -> int:
@@ -136,16 +162,47 @@ def explained_away(span: Candidate) -> int:
     return -(not gazetteers.COUNTER_CUES.isdisjoint(_words(span.before)[-2:]))
 
 
+def surname_ending(span: Candidate) -> int:
+    """Gazetteer: it ends as surnames do."""
+    return int(span.kind == "name" and span.value.endswith(gazetteers.SURNAME_ENDINGS))
+
+
+def ordinary_words(span: Candidate) -> int:
+    """Context: one of its words is an abstract noun, or its text also has all of them in lower case."""
+    if span.kind != "name":
+        return 0
+    is_abstract = any(len(word) > 7 and word.endswith(gazetteers.NOUN_ENDINGS) for word in span.words)
+    return -(is_abstract or span.lower_case_words().issuperset(span.words))
+
+
+def determined(span: Candidate) -> int:
+    """Context: the word before it is one that things and places follow."""
+    last_word = re.search(r"(\w+) \Z", span.before)
+    return -bool(span.kind == "name" and last_word and last_word[1].lower() in gazetteers.DETERMINERS)
+
+
+def acting(span: Candidate) -> int:
+    """Context: what follows it is said of persons."""
+    return int(span.kind == "name" and not gazetteers.ACTIONS.isdisjoint(_words(span.after)[:2]))
+
+
+def name_shaped(span: Candidate) -> int:
+    """Regex: it is two or three capitalised words, and nothing marks them as the name of something else."""
+    n_words = sum(len(word) > 1 and word not in gazetteers.NAME_PARTICLES for word in span.words)
+    objections = (monotonous, impersonal, ordinary_words, determined)
+    return int(span.kind == "name" and n_words in (2, 3) and not any(objection(span) for objection in objections))
+
+
 def unsupported(span: Candidate) -> int:
-    """Context: nothing announces it, and neither a check nor its last word speaks for it."""
-    return -(not (span.is_valid or _has_cue(span) or listed_end(span)))
+    """Context: nothing announces it, and neither a check nor its shape or last word speaks for it."""
+    return -(not (span.is_valid or _has_cue(span) or listed_end(span) or name_shaped(span)))
 
 
 # Each votes 1 for personal data, -1 against, or 0 to abstain.
 LABELERS = (
-    *(well_formed, monotonous, embedded),
-    *(listed_start, listed_end, impersonal),
-    *(announced, explained_away, unsupported),
+    *(well_formed, monotonous, embedded, name_shaped),
+    *(listed_start, listed_end, impersonal, surname_ending),
+    *(announced, explained_away, ordinary_words, determined, acting, unsupported),
 )
 
 
@@ -166,16 +223,18 @@ def _candidates(text: str, forms: list[Form]) -> list[tuple]:
     matches = [
         (form, *match.span(1), form.check(match[1]) if form.check else None)
         for form in forms
-        for match in re.finditer(form.pattern, text)
+        for match in regex.finditer(form.pattern, text)
         if match[1]
     ]
     found, claimed = [], bytearray(len(text))
+    lower_case_words = cache(lambda: set(regex.findall(r"(?<!\S)\p{Ll}++(?=[,;:.!?]?(?!\S))", text)))
     for form, start, end, is_valid in sorted(matches, key=lambda match: not match[3]):
         is_base = form.is_base and is_valid
         if is_base or claimed.find(1, start, end) < 0:
             claimed[start:end] = b"\1" * (end - start)
             before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
-            span = Candidate(form.kind, text[start:end], is_valid, _words(text[start:end]), before, after)
+            value = text[start:end]
+            span = Candidate(form.kind, value, is_valid, _words(value), before, after, lower_case_words)
             found.append((form.kind, start, end, is_base, [labeler(span) for labeler in LABELERS], _features(span)))
     return sorted(found, key=lambda candidate: candidate[1])
 

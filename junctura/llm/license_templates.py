@@ -29,23 +29,58 @@ BASE_PHRASES = (
 NAMES = (
     Template("all-rights-reserved", "All rights reserved"),
     Template("agpl-3", "GNU Affero General Public License, version 3"),
-    Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
     Template("bsd-2-clause", "BSD 2-Clause"),
     Template("bsd-3-clause", "BSD 3-Clause"),
     Template("cc-by", "CC BY 4.0"),
     Template("cc-by", "Creative Commons Attribution 4.0"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     Template("cc-by-nd", "CC BY-ND"),
+    Template("cc-by-nd", "Attribution-NoDerivatives 4.0"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    Template("cc-by-nd", "Creative Commons Attribution-NoDerivs"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Template("cc0", "CC0 1.0"),
     Template("gpl-2", "GNU General Public License, version 2"),
     Template("gpl-3", "GNU General Public License, version 3"),
     Template("lgpl", "GNU Lesser General Public License"),
-    Template("mit", "SPDX-License-Identifier: MIT"),
     Template("mpl-2", "Mozilla Public License, version 2"),
 )
 
+# SPDX identifiers with their labels: those that are telling anywhere, and those that are so only after the tag.
+_TELLING_IDENTIFIERS = {
+    "AGPL-3.0": "agpl-3",
+    "BSL-1.0": "bsl-1",
+    "CC-BY-3.0": "cc-by",
+    "CDDL-1.0": "cddl",
+    "EPL-1.0": "epl-1",
+    "EPL-2.0": "epl-2",
+    "EUPL-1.2": "eupl",
+    "GFDL-1.3": "gfdl",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "LGPL-2.0": "lgpl",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MPL-1.1": "mpl-1",
+    "MPL-2.0": "mpl-2",
+    "ODbL-1.0": "odbl",
+    "OFL-1.1": "ofl",
+}
+_TAGGED_IDENTIFIERS = {
+    "0BSD": "0bsd",
+    "Apache-2.0": "apache-2",
+    "Artistic-2.0": "artistic-2",
+    "ISC": "isc",
+    "MIT": "mit",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib",
+}
+IDENTIFIERS = (
+    *(Template(label, name) for name, label in _TELLING_IDENTIFIERS.items()),
+    *(Template(label, f"SPDX-License-Identifier: {name}") for name, label in _TAGGED_IDENTIFIERS.items()),
+)
+
 # The standard notices of public licenses, which authors often reword a little.
 NOTICES = (
     Template(
@@ -63,13 +98,17 @@ NOTICES = (
     ),
     *(
         Template(
-            f"gpl-{version}",
-            "is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+            label,
+            f"is free software: you can redistribute it and/or modify it under the terms of the {name} Public "
             f"License as published by the Free Software Foundation, either version {version} of the License",
             0.7,
-            ("GNU General", f"version {version}"),
+            (name, f"version {version}"),
+        )
+        for label, name, version in (
+            ("gpl-2", "GNU General", 2),
+            ("gpl-3", "GNU General", 3),
+            ("agpl-3", "GNU Affero General", 3),
         )
-        for version in (2, 3)
     ),
     Template(
         "isc",
@@ -92,4 +131,4 @@ NOTICES = (
     Template("unlicense", "This is free and unencumbered software released into the public domain", 0.7),
 )
 
-STANDARD_TEMPLATES = (*BASE_PHRASES, *NAMES, *NOTICES)
+STANDARD_TEMPLATES = (*BASE_PHRASES, *NAMES, *IDENTIFIERS, *NOTICES)

@@ -78,7 +78,8 @@ def find_personal_data(
 
     Base spans are reported in any case: ``email`` and ``ip`` addresses, ``card`` numbers that pass the Luhn check and
     international ``phone`` numbers. The classifier adds other spellings of these, and ``iban``, ``ssn``,
-    ``birth_date``, ``address`` and ``name``, where they overlap no other span.
+    ``birth_date``, ``address`` and ``name``, where they overlap no other span. Any run of capitalised words is a
+    candidate for a name and any grouped digits for a phone number, so neither has to be in a list.
 
     Positions count code points and ``end`` is exclusive. Spans are ordered by start and then by kind as named here.
     Null and empty texts have none; for other odd rows see ``junctura.llm``. The corpus is read once and not shuffled.

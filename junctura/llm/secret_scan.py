@@ -19,7 +19,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     All others are confirmed by their structure. Runs of base64 or hex, bare, wrapped or in PEM armour, are decoded
     and must parse as a private key whose nested lengths add up (``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``,
     ``encrypted_key``, ``openssh_key``), or as a JSON web token whose header names the algorithm that its signature
-    fits (``signed_token``).
+    fits (``signed_token``). Armour is also read where it is quoted, commented out or joined from string literals,
+    and hex with ``0x``. What nests deeper than 16 levels, as no key format does, is no key.
 
     Positions count code points and ``end`` is exclusive. Spans may overlap, and are ordered by start and then by
     kind as named here. Null and empty texts have none; for other odd rows see ``junctura.llm``.

@@ -46,3 +46,16 @@ def test_reworded_notices_are_found_across_diagonals(spark):
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(documents(spark, ["text"]), [Template("mit", "MIT license")])
+
+
+def test_identifiers_and_the_affero_notice_give_their_own_label(spark, tmp_path):
+    wanted = {
+        "// SPDX-License-Identifier: GPL-2.0": "gpl-2",
+        "license = GPL-3.0-or-later": "gpl-3",
+        "SPDX-License-Identifier: LGPL-2.1-only OR MPL-2.0": "lgpl,mpl-2",
+        "SPDX-License-Identifier: ISC": "isc",
+        "a Creative Commons Attribution-NoDerivatives license": "cc-by-nd",
+        next(template.text for template in NOTICES if template.label == "agpl-3"): "agpl-3",
+        "the ISC runs Apache 2.0 on Linux 2.0": "",
+    }
+    assert by_document(license_scan(spark, write_documents(tmp_path, wanted)), "labels") == list(wanted.values())

@@ -10,6 +10,7 @@ import textwrap
 import numpy as np
 
 from junctura.llm.jobs import personal_data_spans, secret_spans
+from junctura.llm.kernels.gazetteers import GIVEN_NAMES, SURNAMES
 from junctura.llm.pii import estimate_reliabilities, find_personal_data
 from junctura.llm.secret_scan import scan_secrets
 from tests.llm.corpora import ODD_TEXTS, by_document, documents, write_documents
@@ -110,6 +111,11 @@ def test_keys_and_tokens_are_reported_only_if_they_parse(spark):
         ("pkcs8_key", _armoured("PRIVATE KEY", pkcs8).replace("\n", "\\n")),
         ("pkcs8_key", _base64(_armoured("PRIVATE KEY", pkcs8).encode())),
         ("ec_key", elliptic.hex().upper()),
+        ("ec_key", f"0x{elliptic.hex()}"),
+        *(
+            ("rsa_key", _armoured("RSA PRIVATE KEY", rsa).replace("\n", joint))
+            for joint in ("\n> > ", "\r\n# ", "\n//", "\n-- ", '\\n" +\n  "', "\\n'\nkey += b'", "\\\\n")
+        ),
         ("encrypted_key", _armoured("ENCRYPTED PRIVATE KEY", encrypted)),
         ("openssh_key", _armoured("OPENSSH PRIVATE KEY", openssh)),
         ("signed_token", _web_token({"alg": "HS256", "typ": "JWT"}, 32)),
@@ -153,3 +159,24 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
     texts = [frame.format(value) for frame, _, value in personal] + clean
     wanted = [[(kind, value)] for _, kind, value in personal] + [[]] * len(clean)
     assert _found(find_personal_data(documents(spark, texts)), texts) == wanted
+
+
+def test_names_and_numbers_that_no_list_holds_are_found_by_shape_and_context(spark):
+    rng = random.Random(7)
+    given = ["Kevin", "Jessica", "Wei", "Priya", "Mohammed", "Olga", "Émile", "Zoë", "Kwame", "Anne-Sofie", "Ravi K."]
+    family = ["Zhang", "Patel", "Ali", "Ivanova", "O'Neill", "McAdams", "van der Berg", "Okafor", "Nguyen", "Çelik"]
+    assert GIVEN_NAMES.isdisjoint(map(str.lower, given)) and SURNAMES.isdisjoint(map(str.lower, family))
+    frames = ["Dear {}, hello.", "patient {} signed the form", "Regards,\n{}", "Yesterday {} left early", "ask {}."]
+    frames += ["a prize for {} and others", "{} will attend", "photo: {}", "der Brief von {} kam"]
+    planted = [(rng.choice(frames), "name", f"{rng.choice(given)} {rng.choice(family)}") for _ in range(300)]
+    numbers = ["020 7946 0958", "01 99 00 12 34", "030/23125000", "(02) 5550 1234", "612 345 678", "5550100142"]
+    planted += [("Call me on {} today", "phone", number) for number in numbers]
+    planted += [("seen from {}.", "ip", "2001:db8::8a2e:370:7334"), ("Hi {}, welcome", "name", "Kwame")]
+    clean = ["the Golden Gate opened", "she lives in Buenos Aires", "New York is large", "Harbour Bridge is closed"]
+    clean += ["Quality Assurance matters", "Green Tea: why green tea helps", "Acme Holdings Ltd grew", "It Was Late"]
+    clean += ["Six Easy Ways Towards Better Sleep", "about 12 000 000 people", "std::vector and add::face", "::1"]
+    texts = [frame.format(value) for frame, _, value in planted] + clean * 10
+    found = _found(find_personal_data(documents(spark, texts)), texts)
+    right = [(kind, value) in own for (_, kind, value), own in zip(planted, found)]
+    recall, precision = np.mean(right), sum(right) / sum(map(len, found))
+    assert recall >= 0.95 and precision >= 0.95 and all(right[300:])
