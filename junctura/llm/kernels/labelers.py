@@ -168,11 +168,12 @@ def surname_ending(span: Candidate) -> int:
 
 
 def ordinary_words(span: Candidate) -> int:
-    """Context: one of its words is an abstract noun, or its text also has all of them in lower case."""
+    """Context: it holds an abstract noun, or its words, or one that opens a sentence, also occur in lower case."""
     if span.kind != "name":
         return 0
     is_abstract = any(len(word) > 7 and word.endswith(gazetteers.NOUN_ENDINGS) for word in span.words)
-    return -(is_abstract or span.lower_case_words().issuperset(span.words))
+    opens_sentence = re.search(r"(\A|[.!?\n]) *\Z", span.before)
+    return -(is_abstract or span.lower_case_words().issuperset(span.words[:1] if opens_sentence else span.words))
 
 
 def determined(span: Candidate) -> int:
