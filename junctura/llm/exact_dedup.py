@@ -5,37 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from junctura.functions.sql import exprs
-from junctura.llm.corpus import Sieve, folded, stage, texts_of
-from junctura.operators.skew import join_spread
+from junctura.llm.corpus import among, folded, stage, texts_of
 
 
-def _crowded(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).count().where("count > 1").select(*key)
+def _with_company(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose key another has too, with the ``group_size`` and the largest id ``keep_id`` of those.
+
+    A group is counted before the shuffle and joined back by a salt of the id, so a large one is spread over all tasks.
+    """
+    n_salts = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64(doc_id), {n_salts})) AS salt").drop("keep_id", "group_size")
+    summary = exprs("max(doc_id) AS keep_id", "count(*) AS group_size", "collect_set(salt) AS salts")
+    groups = salted.groupBy(*key).agg(*summary).where("group_size > 1")
+    return salted.join(stage(groups.selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")), [*key, "salt"])
 
 
-def exact_copies(docs: DataFrame, prefix_chars: int = 128, fold_case: bool = True) -> DataFrame:
+def exact_copies(
+    docs: DataFrame, prefix_chars: int = 128, fold_case: bool = True, digest_all: bool = False
+) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size`` and ``kept`` for every document. Of equal texts the largest id stays.
 
     Documents are grouped by length, those that share a length by the hash of their first ``prefix_chars``
-    characters, and only the groups that still have company are read again and hashed whole with SHA-256. No text is
-    shuffled, and groups are counted before each shuffle, so they may be of any size. ``fold_case`` ignores the case
-    of A-Z. Null and empty texts are all copies of each other; for other odd rows see ``junctura.llm``.
+    characters, and exactly those that still have company, however many, by the SHA-256 of their whole text. The
+    texts are read twice. With ``digest_all`` the second reading hashes the others too, and adds ``text_sha256``.
+
+    ``fold_case`` ignores the case of A-Z. Null and empty texts are all copies of each other; for other odd rows see
+    ``junctura.llm``.
     """
     texts = texts_of(docs)
     normal = folded if fold_case else str
-    length, prefix = "octet_length(text)", f"xxhash64({normal(f'left(text, {prefix_chars})')})"
+    prefix = f"xxhash64({normal(f'left(text, {prefix_chars})')}) AS prefix"
 
-    heads = stage(texts.selectExpr("doc_id", f"{length} AS n_bytes", f"{prefix} AS prefix"))
-    same_length = join_spread(heads, _crowded(heads, "n_bytes"), "n_bytes")
-    same_prefix = Sieve(_crowded(same_length, "n_bytes", "prefix"), "n_bytes, prefix")
-    survivors = same_prefix.passing(texts, f"{length}, {prefix}")
-    hashed = stage(survivors.selectExpr("doc_id", f"unhex(sha2({normal('text')}, 256)) AS digest"))
+    heads = stage(texts.selectExpr("doc_id", "octet_length(text) AS n_bytes", prefix))
+    survivors = stage(_with_company(_with_company(heads, "n_bytes").drop("salt"), "n_bytes", "prefix").select("doc_id"))
+    read = texts if digest_all else among(texts, survivors)
+    hashed = stage(read.selectExpr("doc_id", f"unhex(sha2({normal('text')}, 256)) AS digest"))
+    copies = _with_company(hashed.join(survivors, "doc_id") if digest_all else hashed, "digest")
 
-    groups = hashed.groupBy("digest").agg(*exprs("max(doc_id) AS keep_id", "count(*) AS group_size"))
-    copies = join_spread(hashed, groups.where("group_size > 1"), "digest")
-    return heads.join(copies, "doc_id", "left").selectExpr(
+    everyone = hashed if digest_all else heads
+    return everyone.join(stage(copies.select("doc_id", "keep_id", "group_size")), "doc_id", "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(group_size, 1L) AS group_size",
         "coalesce(keep_id = doc_id, true) AS kept",
+        *(["lower(hex(digest)) AS text_sha256"] if digest_all else []),
     )

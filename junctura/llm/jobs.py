@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.functions.sql import exprs
 from junctura.llm import infilling, merkle, pieces, pii, secret_scan
-from junctura.llm.corpus import folded, known_distinct, texts_of
+from junctura.llm.corpus import known_distinct, texts_of
 from junctura.llm.decontamination import find_contamination
 from junctura.llm.exact_dedup import exact_copies
 from junctura.llm.jaccard import jaccard_groups
@@ -141,9 +141,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Which copy of each document's text stays when the case of A-Z is ignored, with a digest of that text."""
-    docs = read_table(spark, folder, "documents")
-    digests = texts_of(docs).selectExpr("doc_id", f"sha2({folded('text')}, 256) AS text_sha256")
-    return exact_copies(docs).join(digests, "doc_id")
+    return exact_copies(read_table(spark, folder, "documents"), digest_all=True)
 
 
 def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,6 @@
-from junctura.llm import corpus
+import hashlib
+
+from junctura.llm import corpus, exact_dedup
 from junctura.llm.exact_dedup import exact_copies
 from tests.llm.corpora import ODD_TEXTS, by_document, documents
 
@@ -22,3 +24,23 @@ def test_a_full_sieve_changes_nothing(spark, monkeypatch):
     docs, odd = spark.range(500).toDF("doc_id"), spark.range(1, 500, 2).toDF("doc_id")
     assert by_document(corpus.among(docs, odd), "doc_id") == list(range(1, 500, 2))
     assert by_document(corpus.without(docs, odd), "doc_id") == list(range(0, 500, 2))
+
+
+def test_texts_are_read_twice_and_only_survivors_hashed_even_when_the_sieve_is_full(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append((rows._jdf.queryExecution().optimizedPlan().toString(), corpus.stage(rows)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(corpus, "SIEVE_ROW_BITS", 1)
+    monkeypatch.setattr(exact_dedup, "stage", recording)
+    exact_copies(documents(spark, [f"{n // 2 if n < 2000 else n:05d}" for n in range(3000)]))
+    assert [table.count() for plan, table in stored if "text#" in plan] == [3000, 2000]
+
+
+def test_all_texts_can_be_given_their_digest(spark):
+    found = exact_copies(documents(spark, TEXTS), digest_all=True)
+    digests = [hashlib.sha256((text or "").encode().lower()).hexdigest() for text in TEXTS]
+    wanted = [(*row, digest) for row, digest in zip(_expected(lambda text: text.encode().lower()), digests)]
+    assert by_document(found, "keep_id", "group_size", "kept", "text_sha256") == wanted
