@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from junctura.functions.sql import ddl
 from junctura.sources.warehouse import Warehouse
 
-_PREFIX = "snapshots/"
+# The months are the partitions of one table, and each is replaced by itself.
+_TABLE = "snapshots"
+_PREFIX = f"{_TABLE}/snapshot="
 
 
 def publish_snapshot(warehouse: Warehouse, export: DataFrame, date: datetime.date) -> None:
@@ -28,7 +30,11 @@ def read_snapshot(warehouse: Warehouse, month: str | None = None) -> DataFrame:
 
 
 def read_all_snapshots(warehouse: Warehouse) -> DataFrame:
-    """The rows of every stored export with their ``snapshot`` and whether it ``is_current``."""
-    months = snapshot_months(warehouse)
-    exports = [read_snapshot(warehouse, month).selectExpr("*", f"'{month}' AS snapshot") for month in months]
-    return reduce(DataFrame.union, exports).selectExpr("*", f"snapshot = '{months[-1]}' AS is_current")
+    """The rows of every stored export with their ``snapshot`` and whether it ``is_current``.
+
+    This is one scan, and a filter on either column leaves the files of the other months unread.
+    """
+    months, schema = snapshot_months(warehouse), ddl({**dict(read_snapshot(warehouse).dtypes), "snapshot": "string"})
+    reader = warehouse.spark.read.schema(schema).option("basePath", f"{warehouse.location}/{_TABLE}")
+    exports = reader.parquet(*(warehouse.folder(f"{_PREFIX}{month}") for month in months))
+    return exports.selectExpr("*", f"snapshot = '{months[-1]}' AS is_current")
