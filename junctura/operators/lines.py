@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from junctura.functions.geometry import distance
@@ -20,14 +22,8 @@ def located_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("id AS node_id", "geom.x AS lon", "geom.y AS lat").where(is_located("lon", "lat"))
 
 
-def way_steps(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each located member of a way as the end ``x2, y2`` of a step from the located member before, in degrees.
-
-    A way's first step has no start. Steps between nodes at one position are kept.
-    """
-    members = way_nodes.join(located_nodes(nodes), "node_id").selectExpr(
-        "way_id", "sequence_id", "struct(node_id, lon, lat) AS here"
-    )
+def _steps_through(points: DataFrame) -> DataFrame:
+    members = points.selectExpr("way_id", "sequence_id", "struct(node_id, lon, lat) AS here")
     return with_previous(members, "way_id", "sequence_id", "here").selectExpr(
         "way_id",
         "sequence_id",
@@ -40,9 +36,22 @@ def way_steps(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def way_steps(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each located member of a way as the end ``x2, y2`` of a step from the located member before, in degrees.
+
+    A way's first step has no start. Steps between nodes at one position are kept.
+    """
+    return _steps_through(way_nodes.join(located_nodes(nodes), "node_id"))
+
+
+def segments_through(points: DataFrame) -> DataFrame:
+    """Like ``way_segments``, for memberships that have their ``lon`` and ``lat`` already."""
+    return _steps_through(points).where("x1 != x2 OR y1 != y2").drop("from_node", "to_node")
+
+
 def way_segments(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     """The segments of each way's line in degrees, ordered by ``sequence_id``. None has length zero."""
-    return way_steps(way_nodes, nodes).where("x1 != x2 OR y1 != y2").drop("from_node", "to_node")
+    return segments_through(way_nodes.join(located_nodes(nodes), "node_id"))
 
 
 def in_plane(segments: DataFrame) -> DataFrame:
@@ -76,17 +85,17 @@ def describe_ways(segments: DataFrame) -> DataFrame:
     return measure_lines(segments, "way_id", "count(*) + 1 AS n_points", f"{closed} AS is_closed")
 
 
-def _seams(segments: DataFrame) -> DataFrame:
+def _seams(segments: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """The positions where exactly two line ends lie: ways ``a <= b`` and whether each has its last point there."""
-    ends = segments.groupBy("way_id").agg(
+    ends = segments.groupBy("way_id", *apart).agg(
         *exprs(
             "struct(min_by(x1, sequence_id) AS x, min_by(y1, sequence_id) AS y, false AS is_last) AS head",
             "struct(max_by(x2, sequence_id) AS x, max_by(y2, sequence_id) AS y, true AS is_last) AS tail",
         )
     )
     return (
-        ends.selectExpr("way_id", "inline(array(head, tail))")
-        .groupBy("x", "y")
+        ends.selectExpr("way_id", *apart, "inline(array(head, tail))")
+        .groupBy(*apart, "x", "y")
         .agg(
             *exprs(
                 "count(*) AS n_ends",
@@ -100,10 +109,13 @@ def _seams(segments: DataFrame) -> DataFrame:
     )
 
 
-def merge_lines(segments: DataFrame) -> DataFrame:
-    """Add ``line_id``, the smallest way of the chain that forms by sewing ways where exactly two ends meet."""
+def merge_lines(segments: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+    """Add ``line_id``, the smallest way of the chain that forms by sewing ways where exactly two ends meet.
+
+    Ways that differ in the columns ``apart`` do not meet.
+    """
     segments = materialize(segments)
-    return with_component(segments, "way_id", _seams(segments), "line_id")
+    return with_component(segments, "way_id", _seams(segments, apart), "line_id")
 
 
 def describe_chains(chains: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def nodes_on_chains(chains: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _covering_chains(chain_cells: DataFrame, piece_cells: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``line_id`` of chains that run along the whole of a way in ``pieces``, given the cells of both."""
+    """Each chain ``line_id`` that runs along the whole of a ``way_id`` in ``pieces``, given the cells of both."""
     collinear = f"{side('p.', 'c.x1', 'c.y1')} = 0 AND {side('p.', 'c.x2', 'c.y2')} = 0"
     meets = f"p.cell_x = c.cell_x AND p.cell_y = c.cell_y AND {collinear}"
 
@@ -72,23 +72,28 @@ def _covering_chains(chain_cells: DataFrame, piece_cells: DataFrame, pieces: Dat
         .groupBy("line_id", "way_id")
         .count()
     )
-    return covered.join(pieces.groupBy("way_id").count(), ["way_id", "count"]).select("line_id")
+    return covered.join(pieces.groupBy("way_id").count(), ["way_id", "count"]).select("line_id", "way_id")
 
 
-def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
-    """The ``line_id``, maybe repeated, of chains that cover a named roundabout way, their own pieces included.
-
-    Such a ring is a street itself, and its arms meet it at ordinary junctions.
-    """
+def named_pieces(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
+    """Each chain's ``line_id`` with the ``way_id`` of one named piece of its own, or else of all that it covers."""
     # Of two segments that run along each other one ends on the other, so they meet in a cell with a vertex.
     vertices = chains.selectExpr("inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
     cells, _ = cells_in_common(chains, vertices, CELL_DEGREES)
     named, named_cells = (members_of(rows, tags_with(way_tags, ["name"])) for rows in (chains, cells))
-    by_own_piece = named.select("line_id").distinct()
-    unnamed_cells = join_spread(cells, by_own_piece, "line_id", "left_anti")
+    by_own_piece = named.groupBy("line_id").agg(*exprs("min(way_id) AS way_id"))
+    unnamed_cells = join_spread(cells, by_own_piece.select("line_id"), "line_id", "left_anti")
     return by_own_piece.union(_covering_chains(unnamed_cells, named_cells, named))
 
 
+def named_chains(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
+    """The ``line_id``, maybe repeated, of chains that cover a named roundabout way, their own pieces included.
+
+    Such a ring is a street itself, and its arms meet it at ordinary junctions.
+    """
+    return named_pieces(chains, way_tags).select("line_id")
+
+
 def without_named_chains(rows: DataFrame, chains: DataFrame, way_tags: DataFrame) -> DataFrame:
     """The rows whose chain ``line_id`` covers no named roundabout way."""
     return rows.join(named_chains(chains, way_tags), "line_id", "left_anti")
