@@ -11,7 +11,7 @@ from junctura.operators.skew import join_spread
 from junctura.operators.ways import street_ways
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
-from junctura.sources.tables import StreetMap
+from junctura.sources.tables import BucketedMap, StreetMap
 
 PAIR_KEY = ["xstr_id", "street_1", "street_2"]
 NAME_ORDER = ["street_1", "street_2", "xstr_id"]
@@ -29,9 +29,13 @@ def name_lists(way_tags: DataFrame) -> DataFrame:
     return street_ways(way_tags).where("has_null_name OR size(names) > 0").drop("name", "highway")
 
 
-def flagged_members(way_nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """The memberships of the ways that can take part in a junction, with the flags of their way."""
-    return join_spread(way_nodes.select("way_id", "node_id"), ways.select("way_id", "is_highway", "is_named"), "way_id")
+def flagged_members(way_nodes: DataFrame, ways: DataFrame, in_place: bool = False) -> DataFrame:
+    """The memberships of the ways that can take part in a junction, with the flags of their way.
+
+    ``in_place`` joins tables that are partitioned by way where they lie, instead of shuffling to split a long way.
+    """
+    join = DataFrame.join if in_place else join_spread
+    return join(way_nodes.select("way_id", "node_id"), ways.select("way_id", "is_highway", "is_named"), "way_id")
 
 
 def ways_at_nodes(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -55,8 +59,9 @@ def junction_ways(street_map: StreetMap) -> DataFrame:
     nodes, way_nodes, way_tags = street_map
 
     def streets() -> tuple[DataFrame, DataFrame, DataFrame]:
-        ways = materialize(name_lists(way_tags))
-        members = materialize(flagged_members(way_nodes, ways))
+        # A written table has lost its buckets, so a bucketed map's flags are taken from its tags once more.
+        ways, in_place = materialize(name_lists(way_tags)), isinstance(street_map, BucketedMap)
+        members = materialize(flagged_members(way_nodes, name_lists(way_tags) if in_place else ways, in_place))
         return ways, members, materialize(ways_at_nodes(members, nodes))
 
     (ways, members, at_nodes), ring_nodes = concurrently(

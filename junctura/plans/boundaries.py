@@ -137,7 +137,12 @@ def dissolve_layers(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _compile(inputs: Inputs, warehouse: Warehouse, family: Family) -> DataFrame:
     with scratch_scope(), warehouse.commit() as draft:
-        common.store_layer(boundaries.compile_layer(boundary_features(inputs, [family]), family), family, draft)
+        layer, draft.notes["origin"] = concurrently(
+            inputs.spark,
+            lambda: boundaries.compile_layer(boundary_features(inputs, [family]), family),
+            lambda: inputs.fingerprints(common.layer_tables([family])),
+        )
+        common.store_layer(layer, family, draft)
     return warehouse.read(compiled_table(family))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,8 @@ from junctura.sources.warehouse import Draft, Warehouse
 
 # The one table of pairs that the whole run and all single steps read and update, with whatever columns it has so far.
 CROSS_STREETS = "cross_streets"
+# The nodes at which the stored pairs may differ from those of the dumped map, because edits were merged there.
+TOUCHED_NODES = "touched_nodes"
 _PAIR_COLUMNS = [*junctions.PAIR_KEY, "x", "y"]
 
 
@@ -37,6 +39,13 @@ def layer_tables(families: Sequence[Family]) -> list[str]:
     return list(dict.fromkeys(layer.table for family in families for layer in family.layers))
 
 
+def origin(inputs: Inputs) -> dict[str, int]:
+    """What to note with cross streets or an export: the inputs or, for those not at hand, what is noted so far."""
+    earlier = [CROSS_STREETS, *map(faces_table, FAMILIES)]
+    noted = {table: fingerprint for name in earlier for table, fingerprint in inputs.origin_of(name).items()}
+    return noted | inputs.fingerprints([*StreetMap._fields, "name_rules", *layer_tables(FAMILIES)])
+
+
 def compiled_table(family: Family) -> str:
     """The name under which a family's compiled layer is stored."""
     return f"{family.name}_layer"
@@ -122,24 +131,38 @@ def map_after_edits(inputs: Inputs) -> tuple[StreetMap, DataFrame]:
     return edited_map(inputs.street_map(), *inputs.several("node_edits", "way_edits", "way_edit_nodes"))
 
 
-def settled_map(inputs: Inputs) -> StreetMap:
-    """The map after all edits, written down for a full run, which reads each table several times."""
-    (nodes, way_nodes, way_tags), _ = map_after_edits(inputs)
+def settled(street_map: StreetMap) -> StreetMap:
+    """An edited map written down for a full run, which reads each table several times."""
+    nodes, way_nodes, way_tags = street_map
     writes = [partial(materialize, rows) for rows in (nodes.select("id", "geom"), way_nodes, way_tags)]
-    return StreetMap(*concurrently(inputs.spark, *writes))
+    return StreetMap(*concurrently(nodes.sparkSession, *writes))
+
+
+def current_pairs(inputs: Inputs) -> DataFrame | None:
+    """The stored cross streets if they are of this map, less the columns that other rules or boundaries gave them."""
+    derived = {table: [family.point_column] for family in FAMILIES for table in layer_tables([family])}
+    derived["name_rules"] = list(SIDE_COLUMNS)
+    if (stored := inputs.result(CROSS_STREETS, despite=derived)) is None:
+        return None
+    return stored.drop(*(column for table in inputs.changed_since(CROSS_STREETS) for column in derived[table]))
 
 
 def _stored_pairs(inputs: Inputs, *columns: str) -> DataFrame | None:
-    stored = inputs.result(CROSS_STREETS)
+    stored = current_pairs(inputs)
     return stored.select(*_PAIR_COLUMNS, *columns) if stored is not None and {*columns} <= {*stored.columns} else None
 
 
-def plain_pairs(inputs: Inputs) -> DataFrame:
-    """The cross streets as stored, or else computed once for a job that reads them several times."""
-    stored = _stored_pairs(inputs)
+def pairs_so_far(inputs: Inputs) -> DataFrame:
+    """The cross streets with whatever columns earlier jobs on these inputs gave them, or else computed once."""
+    stored = current_pairs(inputs)
     return materialize(junctions.cross_streets(inputs.street_map())) if stored is None else stored
 
 
+def plain_pairs(inputs: Inputs) -> DataFrame:
+    """The cross streets without name parts or labels."""
+    return pairs_so_far(inputs).select(*_PAIR_COLUMNS)
+
+
 def with_name_parts(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     return attach_parts(pairs, materialize(name_dictionary(paired_names(pairs), rule_book(inputs))))
 
@@ -171,12 +194,8 @@ def labelled_pairs(inputs: Inputs, families: Sequence[Family] = FAMILIES, with_n
     return label_points(*concurrently(inputs.spark, find_pairs, lambda: boundary_covers(inputs, families)))
 
 
-def rebuild_cross_streets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """Replace the stored cross streets, ordered by both names, leaving no intermediate table behind."""
+def store_pairs(inputs: Inputs, warehouse: Warehouse, make_pairs: Callable[[], DataFrame]) -> DataFrame:
+    """Replace the stored cross streets and note their origin, leaving no intermediate table behind."""
     with scratch_scope():
-        return warehouse.replace(CROSS_STREETS, junctions.sorted_pairs(junctions.cross_streets(inputs.street_map())))
-
-
-def stored_cross_streets(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
-    """The cross streets that earlier jobs left in the warehouse; they are built first if there are none."""
-    return warehouse.read(CROSS_STREETS) if CROSS_STREETS in warehouse else rebuild_cross_streets(inputs, warehouse)
+        pairs, made_from = concurrently(inputs.spark, make_pairs, lambda: origin(inputs))
+        return warehouse.replace(CROSS_STREETS, pairs, origin=made_from)

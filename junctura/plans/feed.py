@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.config import EXTENT_MARGIN, SERVICE_BOX, Box
 from junctura.functions.sql import exprs
-from junctura.operators import export
+from junctura.operators import export, names
 from junctura.operators.export import EXPORT_COLUMNS, PLACE_COLUMNS, to_search_schema, with_flat_point, with_row_numbers
 from junctura.operators.junctions import PAIR_KEY
 from junctura.operators.locate import label_points
+from junctura.operators.ordering import cluster_spatially
 from junctura.plans import common, edits, labels
 from junctura.plans.common import CROSS_STREETS, boundary_covers, labelled_pairs, named_pairs
-from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, FeedRun, store_export
+from junctura.plans.feed_run import EXPORT, EXPORT_SOURCES, REJECTED_NAMES, FeedRun, store_export
 from junctura.session import concurrently
-from junctura.sources import shapefiles, snapshots
+from junctura.sources import catalog, shapefiles, snapshots
 from junctura.sources.fixed_folder import FixedFolder
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.tables import Inputs
-from junctura.sources.warehouse import Warehouse, publish
+from junctura.sources.warehouse import Warehouse
 
 
 def intersection_feed(
@@ -49,24 +51,24 @@ def _linked_export(warehouse: Warehouse) -> DataFrame:
 def export_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replace the export from the stored cross streets, and return the link from each number to its source.
 
-    Stored cross streets must carry name parts, region and ZIP code. If there are none they are built first.
+    Stored cross streets must carry name parts, region and ZIP code. If none are of these inputs, they are built first.
     """
-    warehouse = Warehouse(spark, output)
-    with scratch_scope():
-        if CROSS_STREETS not in warehouse:
-            warehouse.replace(CROSS_STREETS, labelled_pairs(Inputs(spark, data_dir)))
-        with warehouse.commit() as draft:
-            store_export(warehouse.read(CROSS_STREETS), draft)
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
+    if (pairs := inputs.result(CROSS_STREETS)) is None:
+        pairs = common.store_pairs(inputs, warehouse, lambda: labelled_pairs(inputs))
+    with scratch_scope(), warehouse.commit(origin=common.origin(inputs)) as draft:
+        store_export(pairs, draft)
     return _linked_export(warehouse).select("INTERSECTI", *PAIR_KEY, *PLACE_COLUMNS)
 
 
 def feed_catch_up(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry a stored run through the map edits and the boundary deliveries, and publish its export anew.
 
-    The result equals a whole run on the edited map and the enlarged layers. If nothing is stored, a run comes first.
+    The result equals a whole run on the edited map and the enlarged layers. Without a stored run on these inputs,
+    one comes first.
     """
     warehouse = Warehouse(spark, output)
-    first = [] if EXPORT in warehouse else [intersection_feed]
+    first = [intersection_feed] if Inputs(spark, data_dir, output).result(EXPORT) is None else []
     for job in [*first, edits.cross_streets_refresh, labels.relabel_after_delivery, export_table]:
         with scratch_scope():
             job(spark, data_dir, warehouse.location)
@@ -77,14 +79,19 @@ def _export_of(labelled: DataFrame) -> DataFrame:
     return with_row_numbers(to_search_schema(labelled))[0].selectExpr(*EXPORT_COLUMNS)
 
 
-def table_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the table ``intersections`` with the export, built in one go without storing its stages."""
+def table_publish(spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None) -> DataFrame:
+    """Replace the table ``intersections`` with the export, built in one go without storing its stages.
+
+    With ``table`` the session catalog knows the current export under that name, for ``spark.table`` and SQL.
+    """
+    warehouse = Warehouse(spark, output)
+    store = partial(catalog.publish_as, warehouse, view=table) if table else warehouse.replace
     with scratch_scope():
-        return with_flat_point(publish(_export_of(labelled_pairs(Inputs(spark, data_dir))), output, "intersections"))
+        return with_flat_point(store("intersections", _export_of(labelled_pairs(Inputs(spark, data_dir)))))
 
 
 def _edited_pairs(inputs: Inputs) -> DataFrame:
-    return common.named_pairs_of(common.settled_map(inputs), inputs)
+    return common.named_pairs_of(common.settled(common.map_after_edits(inputs)[0]), inputs)
 
 
 def edited_export(inputs: Inputs) -> DataFrame:
@@ -98,24 +105,29 @@ def export_folder(warehouse: Warehouse) -> FixedFolder:
     return FixedFolder(warehouse.spark, warehouse.location, "intersection_shapefiles", "intersection")
 
 
+def _deliver(warehouse: Warehouse, make_export: Callable[[], DataFrame], date: str = "") -> DataFrame:
+    """Replace the delivered shapefiles and read them back. The export is made only if it can be written."""
+    delivery = export_folder(warehouse)
+    with scratch_scope(), delivery.replace(datetime.date.fromisoformat(date) if date else None) as folder:
+        shapefiles.ShapefileSink(warehouse.spark, folder).write(make_export(), delivery.stem)
+    return with_flat_point(shapefiles.read_points(warehouse.spark, delivery.path, export.FIELD_TYPES))
+
+
 def shapefile_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, date: str = "", with_edits: bool = False
 ) -> DataFrame:
     """Deliver an export as shapefiles in ``intersection_shapefiles``, moving the previous one to ``old`` by its month.
 
-    It is the stored export or, if there is none, one built from the inputs; with ``with_edits`` that of the edited
+    It is the stored export of these inputs or else one built from them; with ``with_edits`` that of the edited
     map. ``date`` is its date as YYYY-MM-DD, by default today's. Returns what the delivered files hold.
     """
-    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
-    delivery = export_folder(warehouse)
-    with scratch_scope(), delivery.replace(datetime.date.fromisoformat(date) if date else None) as folder:
-        sink = shapefiles.ShapefileSink(spark, folder)
-        if with_edits:
-            table = edited_export(inputs)
-        else:
-            table = warehouse.read(EXPORT) if EXPORT in warehouse else _export_of(labelled_pairs(inputs))
-        sink.write(table, delivery.stem)
-    return with_flat_point(shapefiles.read_points(spark, delivery.path, export.FIELD_TYPES))
+    inputs = Inputs(spark, data_dir, output)
+
+    def make_export() -> DataFrame:
+        table = edited_export(inputs) if with_edits else inputs.result(EXPORT)
+        return _export_of(labelled_pairs(inputs)) if table is None else table
+
+    return _deliver(Warehouse(spark, output), make_export, date)
 
 
 def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -123,6 +135,41 @@ def shapefile_export(spark: SparkSession, data_dir: str, output: str | None = No
     return shapefile_publish(spark, data_dir, output)
 
 
+def feed_map_reload(
+    spark: SparkSession, data_dir: str, output: str | None = None, boundary_dir: str | None = None
+) -> DataFrame:
+    """Run from the map and the name rules through to the delivered shapefiles, and return what these hold.
+
+    Run it again whenever a newer map is loaded: it notices that by itself and keeps nothing of the earlier one. The
+    boundary sources, which may lie in ``boundary_dir``, are needed only until their layers are stored.
+    """
+    run = FeedRun(spark, data_dir, output, boundary_dir=boundary_dir)
+    return _deliver(run.warehouse, run.run)
+
+
+def feed_rule_change(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Abbreviate a stored run again by the ``name_rules`` of the inputs, and list the sides of rows that change.
+
+    The cross streets, the export and ``rejected_names`` change together. Numbers, positions and labels stay.
+    """
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
+    pairs, published = warehouse.read(CROSS_STREETS), _linked_export(warehouse)
+    in_use = names.paired_names(pairs.select(*PAIR_KEY).union(warehouse.read(EXPORT_SOURCES).select(*PAIR_KEY)))
+    with scratch_scope(), warehouse.commit() as draft:
+        dictionary = materialize(names.name_dictionary(in_use, common.rule_book(inputs)))
+        renamed = materialize(names.attach_parts(published, dictionary))
+        rejected = dictionary.where(names.IS_FAULTY)
+        draft.replace_all(**{REJECTED_NAMES: rejected, "name_changes": export.part_changes(renamed)})
+        for name, rows in (
+            (CROSS_STREETS, cluster_spatially(names.attach_parts(pairs, dictionary), PAIR_KEY)),
+            (EXPORT, export.with_new_parts(renamed).orderBy("INTERSECTI")),
+        ):
+            origin = inputs.origin_of(name) | inputs.fingerprints(["name_rules"])
+            draft.notes = warehouse.notes(name) | {"origin": origin, "made_from": None}
+            draft.replace(name, rows)
+    return warehouse.read("name_changes")
+
+
 def snapshot_publish(
     spark: SparkSession,
     data_dir: str,
@@ -162,7 +209,7 @@ def feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
 
         def published() -> DataFrame:
             for pairs in unedited:
-                with warehouse.commit() as first:
+                with warehouse.commit(origin=common.origin(inputs)) as first:
                     store_export(label_points(pairs, covers), first)
             return _linked_export(warehouse)
 
@@ -171,7 +218,7 @@ def feed_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
         if changes.isEmpty():
             return changes.select(*columns).limit(0)
         current = changes.where("action != 'delete'")
-        with warehouse.commit(last_number=last_number) as draft:
+        with warehouse.commit(last_number=last_number, origin=common.origin(inputs)) as draft:
             draft.replace("export_changes", changes.where("action != 'adjust'"))
             draft.merge_all(
                 changes.select("INTERSECTI"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from junctura.operators import name_reports, names
 from junctura.operators.junctions import PAIR_KEY, cross_streets
-from junctura.plans.common import CROSS_STREETS, rule_book, stored_cross_streets
+from junctura.plans.common import CROSS_STREETS, origin, pairs_so_far, rule_book
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.tables import Inputs
@@ -63,9 +63,9 @@ def name_normalize(spark: SparkSession, data_dir: str, output: str | None = None
 
 def attach_name_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the parts of both names to the stored cross streets. Names that fail go to ``rejected_names``."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, output)
-    pairs = stored_cross_streets(inputs, warehouse)
-    with scratch_scope(), warehouse.commit() as draft:
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
+    with scratch_scope(), warehouse.commit(origin=origin(inputs)) as draft:
+        pairs = pairs_so_far(inputs)
         dictionary = materialize(names.name_dictionary(names.paired_names(pairs), rule_book(inputs)))
         draft.replace_all(
             cross_streets=names.attach_parts(pairs, dictionary), rejected_names=dictionary.where(names.IS_FAULTY)

@@ -9,7 +9,7 @@ from junctura.functions.sql import exprs
 from junctura.operators import junctions, lines, roundabouts
 from junctura.operators.ordering import cluster_spatially, in_order
 from junctura.operators.ways import members_of, named_highways, summarize_ways, with_way_count
-from junctura.plans.common import CROSS_STREETS, rebuild_cross_streets, stored_cross_streets
+from junctura.plans.common import pairs_so_far, store_pairs
 from junctura.sources.scratch import materialize, scratch_scope
 from junctura.sources.tables import Inputs
 from junctura.sources.warehouse import Warehouse, publish
@@ -127,15 +127,14 @@ def sorted_pairs(spark: SparkSession, data_dir: str, limit: int | None = None) -
 
 def cross_streets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find every place where differently named streets meet and replace the stored cross-street table."""
-    return rebuild_cross_streets(Inputs(spark, data_dir), Warehouse(spark, output))
+    return store_pairs(Inputs(spark, data_dir), Warehouse(spark, output), lambda: sorted_pairs(spark, data_dir))
 
 
 def spatial_cluster(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the stored cross streets so that a window query reads few files, and count the rows of each cell."""
-    warehouse = Warehouse(spark, output)
-    pairs = stored_cross_streets(Inputs(spark, data_dir), warehouse)
+    inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
     return (
-        warehouse.replace(CROSS_STREETS, cluster_spatially(pairs, junctions.PAIR_KEY))
+        store_pairs(inputs, warehouse, lambda: cluster_spatially(pairs_so_far(inputs), junctions.PAIR_KEY))
         .groupBy("cell_x", "cell_y", "z_key")
         .agg(*exprs("count(*) AS n_rows", "count(DISTINCT xstr_id) AS n_junctions"))
     )

@@ -14,8 +14,12 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self, path: str) -> str:
+    def qualified(self, path: str) -> str:
         """The path with its scheme and authority spelt out."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def uri(self, path: str) -> str:
+        """The qualified path with its special characters escaped."""
         return self._fs.makeQualified(self._path(path)).toUri().toString()
 
     def exists(self, path: str) -> bool:

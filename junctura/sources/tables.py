@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from junctura.functions.geometry import POINT, POLYGON
-from junctura.functions.sql import ddl, exprs, literal
+from junctura.functions.sql import ddl, exprs
 from junctura.session import concurrently
+from junctura.sources.catalog import CATALOG_PREFIX, is_bucketed, quoted
 from junctura.sources.warehouse import Warehouse
 
 _EDIT = {"version_no": "int", "edit_kind": "string", "tstamp": "timestamp", "batch_no": "int"}
@@ -82,6 +85,10 @@ class StreetMap(NamedTuple):
     way_tags: DataFrame
 
 
+class BucketedMap(StreetMap):
+    """A map whose ``way_nodes`` and ``way_tags`` lie in buckets of ``way_id``, and so can meet without a shuffle."""
+
+
 def as_input(table: str) -> str:
     """The name under which a loading job stores a table for other jobs to read."""
     return f"inputs/{table}"
@@ -100,48 +107,99 @@ def require_columns(rows: DataFrame, columns: dict[str, str], table: str) -> Dat
     return rows
 
 
+class _Folder:
+    """A table is ``<folder>/<name>.parquet`` unless a loading job has stored one of that name there."""
+
+    map_type = StreetMap
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._loaded = spark, Warehouse(spark, folder)
+
+    def paths(self, name: str) -> list[str]:
+        is_loaded = as_input(name) in self._loaded
+        return [self._loaded.folder(as_input(name)) if is_loaded else f"{self._loaded.location}/{name}.parquet"]
+
+    def __contains__(self, name: str) -> bool:
+        return self._loaded.files.exists(*self.paths(name))
+
+    def read(self, name: str) -> DataFrame:
+        # A declared schema alone would turn a missing column into NULLs, so look at the files first.
+        require_columns(self._spark.read.parquet(*self.paths(name)), SCHEMAS[name], name)
+        return self._spark.read.schema(ddl(SCHEMAS[name])).parquet(*self.paths(name))
+
+
+class _Database:
+    def __init__(self, spark: SparkSession, database: str) -> None:
+        self._spark, self._database = spark, database
+
+    @cached_property
+    def map_type(self) -> type[StreetMap]:
+        are_bucketed = all(is_bucketed(self._spark, self._database, name) for name in ("way_nodes", "way_tags"))
+        return BucketedMap if are_bucketed else StreetMap
+
+    def paths(self, name: str) -> list[str]:
+        return [unquote(uri) for uri in self.read(name).inputFiles()]
+
+    def __contains__(self, name: str) -> bool:
+        return self._spark.catalog.tableExists(quoted(f"{self._database}.{name}"))
+
+    def read(self, name: str) -> DataFrame:
+        table = require_columns(self._spark.table(quoted(f"{self._database}.{name}")), SCHEMAS[name], name)
+        return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()))
+
+
 class Inputs:
-    """The input tables of a folder, each checked on first use and read with its declared schema.
+    """The input tables of a folder or of ``catalog:<database>``, each checked on first use and typed as declared.
 
-    A table is ``<folder>/<name>.parquet`` unless a loading job has stored one of that name there.
-    ``stored`` is the output location of earlier jobs, whose results then need not be worked out again.
+    ``stored`` is the output location of earlier jobs, whose results then need not be worked out again. A result's
+    note ``origin`` has the fingerprints of the tables that it was made from, and it is not used if one of those is
+    here with other files. Tables that are not here at all cannot speak against it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, stored: str | None = None) -> None:
+        self.spark, location = spark, str(location)
         self._results = Warehouse(spark, stored) if stored else None
-        self._stored = Warehouse(spark, folder)
+        in_catalog = location.startswith(CATALOG_PREFIX)
+        self._source = (_Database if in_catalog else _Folder)(spark, location.removeprefix(CATALOG_PREFIX))
         self._tables: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, int] = {}
 
-    def _path(self, name: str) -> str:
-        if as_input(name) in self._stored:
-            return self._stored.folder(as_input(name))
-        return f"{self._stored.location}/{name}.parquet"
+    def __contains__(self, name: str) -> bool:
+        return name in self._source
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            # A declared schema alone would turn a missing column into NULLs, so look at the files first.
-            require_columns(self.spark.read.parquet(self._path(name)), SCHEMAS[name], name)
-            self._tables[name] = self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self._path(name))
+            self._tables[name] = self._source.read(name)
         return self._tables[name]
 
-    def result(self, name: str) -> DataFrame | None:
-        """The table that an earlier job stored under this name, if there is one."""
-        return self._results.read(name) if self._results is not None and name in self._results else None
-
     def several(self, *names: str) -> list[DataFrame]:
         """Open several tables, listing their files at the same time."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def street_map(self) -> StreetMap:
-        return StreetMap(*self.several(*StreetMap._fields))
+        return self._source.map_type(*self.several(*StreetMap._fields))
 
     def fingerprints(self, names: Iterable[str]) -> dict[str, int]:
-        """For each table a number that changes when one of its files does. Reads no file content."""
+        """For each table that is here a number that changes when one of its files does. Reads no file content."""
+        present = [name for name in names if name in self]
+        unknown = {name: self._source.paths(name) for name in present if name not in self._fingerprints}
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listings = [
-            reader.load(self._path(name)).selectExpr(f"{literal(name)} AS name", "path", "length", "modificationTime")
-            for name in names
-        ]
-        files = reduce(DataFrame.union, listings)
-        return dict(files.groupBy("name").agg(*exprs("bit_xor(xxhash64(path, length, modificationTime))")).collect())
+        listings = [reader.load(paths).withColumn("name", F.lit(name)) for name, paths in unknown.items() if paths]
+        # The folder is left out of the paths, so that tables which are moved as they are stay the same.
+        mark = exprs("bit_xor(xxhash64(substring_index(path, '/' || name, -1), length, modificationTime))")
+        found = reduce(DataFrame.union, listings).groupBy("name").agg(*mark).collect() if listings else []
+        self._fingerprints.update(dict.fromkeys(unknown, 0) | dict(found))
+        return {name: self._fingerprints[name] for name in present}
+
+    def origin_of(self, result: str) -> dict[str, int]:
+        return self._results.notes(result).get("origin", {}) if self._results else {}
+
+    def changed_since(self, result: str) -> set[str]:
+        """The tables here that are not those from which a stored result was made."""
+        origin = self.origin_of(result)
+        return {name for name, fingerprint in self.fingerprints(origin).items() if fingerprint != origin[name]}
+
+    def result(self, name: str, despite: Iterable[str] = ()) -> DataFrame | None:
+        """The table that an earlier job stored under this name, if no input but those in ``despite`` has changed."""
+        is_usable = self._results and name in self._results and self.changed_since(name) <= set(despite)
+        return self._results.read(name) if is_usable else None

@@ -641,7 +641,13 @@ class FeedResults(Tables):
     def shapefile_export(self):
         return [tuple(map(as_stored, row)) for row in self.intersection_feed()]
 
-    shapefile_publish = shapefile_export
+    shapefile_publish = feed_map_reload = shapefile_export
+
+    def changed_sides(self, other_rules):
+        """What a change to the rules of other tables reports."""
+        sides = [(row[-1], side, key[side]) for key, row in self.export(self.map).items() for side in (1, 2)]
+        rows = [(*side, *self.names.entry(side[2])[:4], *other_rules.names.entry(side[2])[:4]) for side in sides]
+        return [row for row in rows if row[3:7] != row[7:]]
 
     def feed_catch_up(self):
         return list(self.export(self.edited_map, self.enlarged_land).values())
@@ -803,6 +809,21 @@ class EditResults(Tables):
         shifted = [(key, old[key], new[key]) for key in old.keys() & new.keys() if old[key] != new[key]]
         return rows + [(*key, "moved", *p, *q) for key, p, q in shifted if None in p + q or math.dist(p, q) > 0.01]
 
+    def cross_street_history(self):
+        def pairs_after(batch):
+            state = Tables(None)
+            state.map = self.map
+            state.table = lambda name: [row for row in self.table(name) if row.get("batch_no", batch) <= batch]
+            return state.edited_map.pairs
+
+        batches = sorted({row["batch_no"] for table in ("node_edits", "way_edits") for row in self.table(table)})
+        rows, running = [], {}
+        for batch, pairs in [(None, self.map.pairs), *((batch, pairs_after(batch)) for batch in batches), (None, {})]:
+            present = {(key, *(c and round(c) for c in at)) for key, at in pairs.items()}
+            rows += [(*pair[0], running.pop(pair), batch, *pair[1:]) for pair in running.keys() - present]
+            running = dict.fromkeys(present, batch) | running
+        return rows
+
     def way_name_history(self):
         def name(edit):
             return None if edit["edit_kind"] == "delete" else least(

@@ -15,7 +15,7 @@ from tests.odd_town import write_tables
 JOBS = jobs()
 EXACT = sorted(name for name in JOBS if hasattr(Expected, name))
 COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("job_columns.txt").read_text().splitlines())
-NEED_OWN_FILES = {"label_from_stored_layers", "load_dump", "load_layers", "load_rules", "load_standard_rules"}
+NEED_OWN_FILES = {"feed_rule_change", "label_from_stored_layers", *(name for name in JOBS if name.startswith("load_"))}
 ORDERS = {"roundabout_way_sets": ["line_id", "way_id"], "sorted_pairs": ["street_1", "street_2", "xstr_id"]}
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -68,5 +68,6 @@ def test_job_keeps_its_columns_and_has_scalable_plans(job, outcomes):
 
 def test_models_and_loops_cope_with_empty_tables(spark, pool, tmp_path):
     folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, ()))
-    names = [name for name in JOBS if name.startswith("learn_")] + ["intersection_feed", "network_nearest_junction"]
+    names = [name for name in JOBS if name.startswith("learn_")]
+    names += ["cross_street_history", "intersection_feed", "network_nearest_junction"]
     assert not any(pool.map(lambda name: JOBS[name](spark, folder).count(), names))
