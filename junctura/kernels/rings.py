@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from junctura.kernels.batches import arrays, polygons, rings_of, run_starts, whole_groups
+from junctura.kernels.batches import arrays, expand, polygons, rings_of, run_starts, whole_groups
 
 # Corners that agree to this many decimals of a foot are one corner.
 CORNER_DECIMALS = 6
@@ -53,6 +53,14 @@ def _simple_loops(walk: np.ndarray) -> list[np.ndarray]:
     return [_without_spikes(walk[loop]) for loop in [*loops, path]]
 
 
+def _as_rows(walk: np.ndarray) -> np.ndarray:
+    return np.column_stack([walk.real, walk.imag])
+
+
+def _closed_rings(walk: np.ndarray) -> list[np.ndarray]:
+    return [_as_rows(np.append(loop, loop[0])) for loop in _simple_loops(walk) if len(loop)]
+
+
 def trace(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From the points where outlines join and leave lines, sorted by key, line and x, to one polygon per key.
 
@@ -76,11 +84,43 @@ def trace(keys: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
                 cycle.append(stretch)
                 stretch = unvisited.pop(stretch)
             if cycle:
-                rings = [np.append(loop, loop[0]) for loop in _simple_loops(stretches[cycle].ravel()) if len(loop)]
-                shapes[owner] += [np.column_stack([ring.real, ring.imag]) for ring in rings]
+                shapes[owner] += _closed_rings(stretches[cycle].ravel())
         yield batch.select(keys).filter(run_starts(group)).append_column("geom", polygons(shapes))
 
 
+def _joined(chains: pa.RecordBatch) -> pa.RecordBatch:
+    entries, exits = chains["entry"].to_pylist(), chains["exit"].to_pylist()
+    entered_at = {joint: chain for chain, joint in enumerate(entries)}
+    unvisited = {chain: entered_at.get(joint) for chain, joint in enumerate(exits)}
+    (x, y), stops = chains["points"].flatten().flatten(), np.cumsum(chains["points"].value_lengths().to_numpy())
+    points, starts = x.to_numpy() + 1j * y.to_numpy(), np.append(0, stops[:-1])
+
+    rows = []
+    for chain in [*sorted(unvisited.keys() - unvisited.values()), *unvisited]:
+        path = []
+        while chain in unvisited:
+            path.append(chain)
+            chain = unvisited.pop(chain)
+        if path:
+            walk = points[expand(starts[path], stops[path])[1]]
+            if chain is None:
+                rows.append((path[0], entries[path[0]], exits[path[-1]], _as_rows(walk)))
+            else:
+                rows += [(path[0], None, None, ring) for ring in _closed_rings(walk)]
+    origins, entries, exits = (pa.array([row[n] for row in rows], pa.int64()) for n in range(3))
+    keys = chains.drop_columns(["entry", "exit", "points"]).take(origins)
+    return pa.record_batch([*keys, entries, exits, polygons([[row[3] for row in rows]]).values], chains.column_names)
+
+
+def join_chains(together: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the chains of ``points`` in each batch where one's ``exit`` is another's ``entry``. A ring has neither.
+
+    Chains that agree in the columns ``together``, by which they must be sorted, are put in one batch.
+    """
+    whole = (batch for batch, _ in whole_groups(batches, together)) if together else filter(len, batches)
+    return map(_joined, whole)
+
+
 def _farthest(ring: np.ndarray, first: int, last: int) -> tuple[float, int]:
     """The vertex between two others that is farthest from the segment joining them, and its distance."""
     chord, offsets = ring[last] - ring[first], ring[first + 1 : last] - ring[first]

@@ -19,10 +19,20 @@ FEATURE_KEY = ["layer", "feature_id"]
 
 
 class CompiledLayer(NamedTuple):
-    """A family's polygons, and the faces that they were traced from."""
+    """A family's faces with the label that wins on each."""
 
-    polygons: DataFrame
-    faces: DataFrame
+    family: Family
+    settled: DataFrame
+
+    def polygons(self) -> DataFrame:
+        """One multipart polygon per label. No two overlap."""
+        label = self.family.area_column
+        labelled = self.settled.selectExpr(f"{self.family.point_column} AS {label}", "pieces")
+        return sizeable(dissolve(labelled.where(f"{label} IS NOT NULL"), [label]))
+
+    def faces(self) -> DataFrame:
+        """The faces without the labels that are too small to get a polygon."""
+        return without_specks(self.settled, [self.family.point_column])
 
 
 def source_features(tables: Mapping[str, DataFrame], families: Sequence[Family] = FAMILIES) -> DataFrame:
@@ -128,10 +138,8 @@ def faces_of(faces: DataFrame, family: Family) -> DataFrame:
 
 
 def compile_layer(features: DataFrame, family: Family, extent: Corners = SERVICE_EXTENT) -> CompiledLayer:
-    """One multipart polygon per winning label of a family, clipped to the extent. No two overlap."""
-    label, faces = family.area_column, faces_of(settled_faces(features, [family], extent), family)
-    labelled = faces.selectExpr(f"{family.point_column} AS {label}", "pieces").where(f"{label} IS NOT NULL")
-    return CompiledLayer(sizeable(dissolve(labelled, [label])), without_specks(faces, [family.point_column]))
+    """Merge a family's layers by their priority, clipped to the extent."""
+    return CompiledLayer(family, faces_of(settled_faces(features, [family], extent), family))
 
 
 def index_features(features: DataFrame, families: Sequence[Family], extent: Corners = SERVICE_EXTENT) -> FaceIndex:

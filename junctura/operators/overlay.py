@@ -16,16 +16,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from junctura.config import Corners
-from junctura.functions.geometry import POLYGON
+from junctura.functions.geometry import POLYGON, z_order
 from junctura.functions.sql import ddl, exprs, literal
-from junctura.kernels.rings import trace
+from junctura.kernels.rings import join_chains, trace
 from junctura.kernels.sweep import MAX_STACKED, TILE_KEY, sweep
+from junctura.operators.graph import with_component
 from junctura.operators.grid import FANOUT, MAX_SPLITS, column_spans, left_to_right
+from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Five miles. Every finer size is exact in binary, so neighbouring tiles agree on their border.
 TILE_FT = 26400.0
 VERTICES_PER_TILE = 20_000
+CORNERS_PER_TASK = 500_000
 _PAD_FT = 1e-5
 # A trapezoid: its two vertical sides, the heights of its bottom and top there, and the ids of the lines they lie on.
 _PIECE = "x1 double, x2 double, low1 double, low2 double, high1 double, high2 double, low_line long, high_line long"
@@ -161,13 +164,13 @@ def with_area(polygons: DataFrame, key: Sequence[str]) -> DataFrame:
     return polygons.join(areas, list(key), "left").selectExpr("* EXCEPT (_area)", "coalesce(_area, 0D) AS area")
 
 
-def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
+def _corners(faces: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Where the outline of each key joins or leaves a ``line``.
 
     The bottom of a trapezoid counts +1 along its line and the top -1, so seams and tile borders cancel in a
-    partial aggregation, and only the corners of the final outline are traced.
+    partial aggregation.
     """
-    corners = (
+    return (
         faces.selectExpr(*key, "inline(pieces)")
         .selectExpr(
             *key,
@@ -179,11 +182,63 @@ def dissolve(faces: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg(*exprs("min(y) AS y", "sum(step) AS step"))
         .where("step != 0")
     )
-    kinds = dict(faces.dtypes)
-    schema = ddl({**{column: kinds[column] for column in key}, "geom": POLYGON})
+
+
+def _traced_whole(corners: DataFrame, key: Sequence[str]) -> DataFrame:
+    schema = ddl({**dict(corners.select(*key).dtypes), "geom": POLYGON})
     return corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, key), schema)
 
 
+def outline_chains(corners: DataFrame, key: Sequence[str], n_tiles: int) -> DataFrame:
+    """The outlines as rings and open chains of ``points``, traced in tiles of equal load along the Z-order curve.
+
+    A chain goes on in the one whose ``entry`` is its ``exit``. As in ``trace``, the n-th end from below on a vertical
+    line leads to the n-th start there.
+    """
+    own = ", ".join(key)
+    along = f"OVER (PARTITION BY {own}, line ORDER BY x)"
+
+    def joint(end: str) -> str:
+        return f"xxhash64({own}, {end}.x, row_number() OVER (PARTITION BY {own}, {end}.x ORDER BY {end}.y, line))"
+
+    stretches = materialize(
+        corners.selectExpr("*", "struct(x, y) AS p")
+        .selectExpr("*", f"lead(p) {along} AS q", f"sum(step) {along} AS heading")
+        .where("heading != 0")
+        .selectExpr(*key, "line", "IF(heading > 0, p, q) AS head", "IF(heading > 0, q, p) AS tail")
+        .selectExpr(*key, f"{joint('head')} AS entry", f"{joint('tail')} AS exit", "array(head, tail) AS points")
+    )
+    place = exprs(*key, z_order("floor(points[0].x / 16)", "floor(points[0].y / 16)"))
+    tiles = stretches.repartitionByRange(n_tiles, *place).sortWithinPartitions(*place)
+    return materialize(tiles.mapInArrow(partial(join_chains, ()), stretches.schema))
+
+
+def _traced_by_tile(corners: DataFrame, key: Sequence[str], n_tiles: int) -> DataFrame:
+    chains = outline_chains(corners, key, n_tiles)
+    loose = chains.where("entry IS NOT NULL")
+    named = with_component(loose, "entry", loose.selectExpr("entry AS a", "exit AS b"), "ring")
+    named = named.select("ring", *chains.columns).repartition("ring").sortWithinPartitions("ring", "entry")
+    stitched = named.mapInArrow(partial(join_chains, ["ring"]), named.schema).drop("ring")
+    rings = chains.where("entry IS NULL").union(stitched)
+    return rings.groupBy(*key).agg(*exprs("sort_array(collect_list(points)) AS geom"))
+
+
+def dissolve(faces: DataFrame, key: Sequence[str], corners_per_task: int = CORNERS_PER_TASK) -> DataFrame:
+    """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
+
+    Only the corners of the final outline are traced. An outline with too many for one task is traced tile by tile,
+    and its open chains are stitched by joins, so that just the assembly of its finished rings is left to one task.
+    """
+    corners, n_corners = materialize_counted(_corners(faces, key))
+    if n_corners > corners_per_task:
+        sizes = corners.groupBy(*key).count().where(f"count > {corners_per_task}")
+        large, total = materialize_measured(sizes, f"ceil(sum(count) / {corners_per_task}) AS tiles")
+        if total["tiles"]:
+            few, many = (join_spread(corners, large, key, how) for how in ("left_anti", "left_semi"))
+            return _traced_whole(few, key).union(_traced_by_tile(many, key, total["tiles"]))
+    return _traced_whole(corners, key)
+
+
 def shared_borders(
     faces: DataFrame, label: str, apart: Sequence[str] = (), with_outside: bool = False, tile_ft: float = TILE_FT
 ) -> DataFrame:

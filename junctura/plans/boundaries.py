@@ -142,7 +142,7 @@ def _compile(inputs: Inputs, warehouse: Warehouse, family: Family) -> DataFrame:
             lambda: boundaries.compile_layer(boundary_features(inputs, [family]), family),
             lambda: inputs.fingerprints(common.layer_tables([family])),
         )
-        common.store_layer(layer, family, draft)
+        common.store_layer(layer, draft)
     return warehouse.read(compiled_table(family))
 
 
@@ -168,7 +168,7 @@ def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str |
         with scratch_scope(), common.layer_folder(warehouse, family).replace() as folder:
             sink = shapefiles.ShapefileSink(spark, folder)
             if (layer := inputs.result(compiled_table(family))) is None:
-                layer = boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons
+                layer = boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons()
             sink.write(layer, family.name)
         loaded = common.load_finished_layer(warehouse, warehouse.location, family)
         return loaded.selectExpr(f"'{family.name}' AS family", f"{family.area_column} AS label", "geom")
@@ -240,7 +240,7 @@ def conflate_zip_surveys(
         faces = boundary_cleaning.absorb_slivers(snapped, tolerance_ft, [ZIPS]).withColumnRenamed("label", "zip_code")
         return publish(sizeable(overlay.dissolve(faces, ["zip_code"])), output, "survey_layer")
 
-    clean, raw = concurrently(spark, conflate, lambda: boundaries.compile_layer(features, ZIPS).polygons)
+    clean, raw = concurrently(spark, conflate, lambda: boundaries.compile_layer(features, ZIPS).polygons())
     measures = ["area", "perimeter", "n_rings"]
     after, before = (measured(layer, "size(geom) AS n_rings").select("zip_code", *measures) for layer in (clean, raw))
     return after.join(before.toDF("zip_code", *(f"raw_{name}" for name in measures)), "zip_code", "full")

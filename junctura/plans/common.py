@@ -70,11 +70,11 @@ def store_faces(faces: DataFrame, family: Family, draft: Draft, cover: CellCover
     )
 
 
-def store_layer(layer: CompiledLayer, family: Family, draft: Draft, cover: CellCover | None = None) -> None:
+def store_layer(layer: CompiledLayer, draft: Draft, cover: CellCover | None = None) -> None:
     concurrently(
-        layer.faces.sparkSession,
-        lambda: draft.replace(compiled_table(family), layer.polygons),
-        lambda: store_faces(layer.faces, family, draft, cover),
+        layer.settled.sparkSession,
+        lambda: draft.replace(compiled_table(layer.family), layer.polygons()),
+        lambda: store_faces(layer.faces(), layer.family, draft, cover),
     )
 
 

@@ -12,7 +12,7 @@ from junctura.functions.geometry import POLYGON
 from junctura.kernels.sweep import sweep
 from junctura.operators import boundaries, boundary_cleaning
 from junctura.operators.locate import FaceIndex, label_points, label_stretches
-from junctura.operators.overlay import dissolve, overlay, shared_borders, with_area
+from junctura.operators.overlay import dissolve, outline_chains, overlay, shared_borders, with_area
 from junctura.sources.scratch import materialize
 from tests.brute_force.shapes import Arrangement
 from tests.compare import assert_same_rows, rows_of
@@ -213,6 +213,29 @@ def test_a_label_with_many_parts_and_holes_is_one_polygon(spark):
     assert_same_rows(labelled, [(*point, exact.label_at(point, smallest)) for point in points])
 
 
+def test_large_outlines_traced_by_tile_equal_those_traced_whole(spark, monkeypatch):
+    rng, chain_sizes = random.Random(8), []
+    coast = [26000 + cmath.rect(9000 + 400 * rng.random(), n * math.pi / 1000) for n in range(2000)]
+    lakes = [box(x, y, x + 30, y + 30) for x in range(26200, 26700, 50) for y in range(-250, 250, 50)]
+    rows = [(n, rng.choice("ab"), [r + r[:1] for r in random_rings(rng, (100.0 * n, -300.0))]) for n in range(40)]
+    rows += [(50, "island", [ring(*((z.real, z.imag) for z in coast)), *lakes]), (51, "small", [box(-900, 0, -800, 9)])]
+    faces = overlay(frame(spark, SHAPES, rows)).selectExpr("array_min(covers.label) AS label", "pieces").dropna()
+
+    def recording(*arguments):
+        chains = outline_chains(*arguments)
+        chain_sizes.extend(rows_of(chains.selectExpr("label", "entry IS NULL", "size(points)")))
+        return chains
+
+    def described(**options):
+        corners = "xxhash64(sort_array(array_distinct(transform(flatten(geom), p -> round(p.x + 1e3 * p.y, 2)))))"
+        return boundaries.measured(dissolve(faces, ["label"], **options), "size(geom)", corners)
+
+    monkeypatch.setattr("junctura.operators.overlay.outline_chains", recording)
+    assert_same_rows(described(corners_per_task=60), rows_of(described()))
+    labels, are_closed, sizes = zip(*chain_sizes)
+    assert set(labels) == {"a", "b", "island"} and 50 < sum(are_closed) < len(sizes) - 50 and max(sizes) < 200
+
+
 def test_clipping_again_changes_nothing(spark):
     rng = random.Random(5)
     polygons = frame(spark, SHAPES, [(n, "", [r + r[:1] for r in random_rings(rng, SITES[2])]) for n in range(40)])
