@@ -3,45 +3,54 @@
 Each stage takes a session, the documents that the stage before kept, and the folder with ``labels.parquet`` and
 ``benchmark.parquet``. All but the last return the kept rows with the columns they came with. A null text counts as
 empty, a row without ``doc_id`` goes, rows that share one are one document, and no documents give no documents.
+A text of any length is judged and encoded whole; it only has to fit in a task's memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from junctura.llm import pieces
-from junctura.llm.corpus import distinct_documents, stage, without
+from junctura.llm.corpus import distinct_documents, known_distinct, stage, without
 from junctura.llm.decontamination import find_contamination
 from junctura.llm.exact_dedup import exact_copies
 from junctura.llm.jaccard import jaccard_groups
 from junctura.llm.jobs import PIECE_MODEL, judge_toxicity, read_table, tokenizer_file
+from junctura.sources.scratch import materialize_in_turn
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on these documents rejects. Without confirmed ones none goes."""
+    docs = distinct_documents(docs)
     judged = judge_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return without(distinct_documents(docs), judged.where("predicted = 1"))
+    return without(docs, judged.where("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A-Z, keep the one with the largest id. Empty texts are equal."""
-    return without(distinct_documents(docs), exact_copies(docs).where("NOT kept"))
+    docs = distinct_documents(docs)
+    return without(docs, exact_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a Jaccard similarity of 0.8, keep the smallest id. Texts without words all stay."""
-    return without(distinct_documents(docs), jaccard_groups(docs).where("doc_id != component_id"))
+    docs = distinct_documents(docs)
+    return without(docs, jaccard_groups(docs).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
+    docs = distinct_documents(docs)
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return without(distinct_documents(docs), found.where("size(hit_words) > 0"))
+    return without(docs, found.where("size(hit_words) > 0"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the SentencePiece ``ids`` and whether they decode to the text (``round_trip``)."""
-    return pieces.encode(docs, tokenizer_file(PIECE_MODEL), verify=True)
+    return stage(pieces.encode(docs, tokenizer_file(PIECE_MODEL), verify=True))
 
 
 STAGES = [
@@ -54,8 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``, storing each one's result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents.parquet``, storing each one's result as Parquet in the shared folder.
+
+    Repeated ids are looked for once, and a stage's input and intermediate tables go as soon as its result is stored.
+    """
+
+    def apply(step: Callable[[SparkSession, DataFrame, str], DataFrame], docs: DataFrame) -> DataFrame:
+        return step(spark, known_distinct(docs), sf_dir)
+
+    documents = distinct_documents(read_table(spark, sf_dir, "documents"))
+    return materialize_in_turn(documents, [partial(apply, step) for _, step in STAGES])
