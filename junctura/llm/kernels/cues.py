@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from junctura.kernels.batches import arrays, expand, nest, run_starts
-from junctura.llm.kernels.text import BETWEEN_PUNCTUATION, Words, mix, piles, slices
+from junctura.llm.kernels.text import BETWEEN_PUNCTUATION, SMALL_SLICE_BYTES, Words, mix, piles, slices
 
 STEM_BYTES = range(3, 13)
 # A cue that occurs once in so many words has half its full value.
@@ -16,7 +16,7 @@ HALF_VALUE_WORDS = 200
 COLUMNS_PER_CUE = 2
 # A screen tells by so many leading bits of a cue whether it may be among some others.
 SCREEN_BITS = 22
-PILE_BYTES = 8 << 20
+PILE_BYTES = 4 << 20
 
 
 def _words(docs: pa.RecordBatch) -> Words:
@@ -84,7 +84,7 @@ def count_cues(screen: np.ndarray | None, batches: Iterable[pa.RecordBatch]) ->
         _, cue, count = _cells(owner, coded.indices.to_numpy())
         return tally(coded.dictionary, cue, None, count > 1)
 
-    for pile in piles(map(in_slice, slices(batches)), PILE_BYTES):
+    for pile in piles(map(in_slice, slices(batches, SMALL_SLICE_BYTES)), PILE_BYTES):
         coded = pile["cue"].dictionary_encode()
         yield tally(coded.dictionary, coded.indices.to_numpy(), *arrays(pile, "n_docs", "n_repeating"))
 

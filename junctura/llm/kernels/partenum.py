@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from junctura.kernels.batches import expand
 from junctura.llm.kernels.shingles import set_ids, shingle_sets
-from junctura.llm.kernels.text import bounds_of, mix, run_sums, salt, slices
+from junctura.llm.kernels.text import SMALL_SLICE_BYTES, bounds_of, mix, run_sums, salt, slices
 
 # The low bits of a signature hold the number of its size band.
 BAND_MASK = 31
@@ -77,7 +77,7 @@ class Scheme:
 
 
 def sign_sets(width: int, scheme: Scheme, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in slices(batches):
+    for docs in slices(batches, SMALL_SLICE_BYTES):
         shingles, bounds = shingle_sets(docs["text"], width)
         owner, signature = scheme.signatures(shingles, bounds)
         yield pa.record_batch({"key": signature, "set_id": set_ids(shingles, bounds)[owner]})

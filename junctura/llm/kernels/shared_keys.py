@@ -10,8 +10,8 @@ import pyarrow as pa
 from junctura.kernels.batches import arrays, nest, run_starts
 from junctura.llm.kernels.text import piles
 
-# About a million entries.
-PILE_BYTES = 16 << 20
+# About a quarter of a million entries.
+PILE_BYTES = 4 << 20
 
 
 def _thin(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from junctura.kernels.batches import expand
 
 SLICE_BYTES = 1 << 20
+# For work that makes several arrays of several hashes per word.
+SMALL_SLICE_BYTES = 1 << 18
 
 # For each byte of UTF-8, whether it belongs to a word.
 BETWEEN_SPACES = bytes(not bytes([byte]).isspace() for byte in range(256))

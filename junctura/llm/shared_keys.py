@@ -20,7 +20,7 @@ def shared_entries(rows: DataFrame, make_entries: Callable, holder: Mapping[str,
     ``make_entries`` maps Arrow batches of the rows to batches of entries, about ``n_expected`` in all. ``is_first``
     marks a key's smallest holder. An entry that is made several times counts once, but may be returned repeatedly.
 
-    Entries are shuffled as one array per bucket and column. Of each million, only two per key go to the key's own
+    Entries are shuffled as one array per bucket and column. Of each pile, only two per key go to the key's own
     bucket, so a key that a third of the corpus holds makes no task larger than the others.
     """
     # Which bucket an entry goes to depends on the order of the rows, which a repeated task must therefore find again.
