@@ -12,11 +12,10 @@ WAY_VERSIONS = "way_versions"
 DELETED_NODES = "deleted_nodes"
 
 
-def copy_nodes_once(warehouse: Warehouse, nodes: DataFrame) -> None:
-    """Start the working copy of the nodes, with a flag ``edited``, unless the warehouse has one."""
-    warehouse.declare(DELETED_NODES, "id bigint, version_no int")
-    if "nodes" not in warehouse:
-        warehouse.replace("nodes", nodes.selectExpr("*", "false AS edited"))
+def copy_nodes(draft: Draft, nodes: DataFrame) -> None:
+    """Start the working copy of the nodes, with a flag ``edited``."""
+    none_deleted = nodes.select("id", "version_no").limit(0)
+    draft.replace_all(nodes=nodes.selectExpr("*", "false AS edited"), deleted_nodes=none_deleted)
 
 
 def node_versions(warehouse: Warehouse) -> DataFrame:
@@ -32,12 +31,10 @@ def merge_nodes(draft: Draft, changes: DataFrame) -> None:
     )
 
 
-def copy_ways_once(warehouse: Warehouse, way_nodes: DataFrame, way_tags: DataFrame) -> None:
-    """Start the working copy of the ways, unless the warehouse has one."""
-    warehouse.declare(WAY_VERSIONS, "way_id bigint, version_no int")
-    if "way_nodes" not in warehouse:
-        with warehouse.commit() as draft:
-            draft.replace_all(way_nodes=way_nodes, way_tags=way_tags)
+def copy_ways(draft: Draft, way_nodes: DataFrame, way_tags: DataFrame) -> None:
+    """Start the working copy of the ways."""
+    none_edited = way_nodes.selectExpr("way_id", "0 AS version_no").limit(0)
+    draft.replace_all(way_nodes=way_nodes, way_tags=way_tags, way_versions=none_edited)
 
 
 def merge_ways(draft: Draft, versions: DataFrame, way_nodes: DataFrame, way_tags: DataFrame) -> None:

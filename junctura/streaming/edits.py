@@ -13,7 +13,7 @@ from junctura.operators.ways import way_names
 from junctura.rules import RuleBook
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize, scratch_scope
-from junctura.sources.stored_map import WAY_VERSIONS, copy_ways_once, merge_ways
+from junctura.sources.stored_map import WAY_VERSIONS, copy_ways, merge_ways
 from junctura.sources.tables import ROW_KEYS, StreetMap
 from junctura.sources.warehouse import Draft, Warehouse
 from junctura.streaming.sink import commit_each_batch, merge_aggregates
@@ -83,7 +83,9 @@ def track_cross_streets(
         differences = materialize(edits.pair_differences(warehouse.read(LIVE_PAIRS), recomputed, touched))
         draft.merge(LIVE_PAIRS, differences.select(*PAIR_KEY), edits.current_pairs(differences))
 
-    copy_ways_once(warehouse, street_map.way_nodes, street_map.way_tags)
+    if "way_nodes" not in warehouse:
+        with warehouse.commit() as first:
+            copy_ways(first, street_map.way_nodes, street_map.way_tags)
     if LIVE_PAIRS not in warehouse:
         with scratch_scope():
             warehouse.replace(LIVE_PAIRS, cross_streets(stored_map()))
