@@ -29,7 +29,7 @@ from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize, materialize_counted
 
 PIECES_PER_PAGE = 10_000
-PIECES_PER_CELL = 12
+PIECES_PER_CELL = 24
 _PAD_FT = 2 * ON_OUTLINE_FT
 _PAGE = [f"_{name}" for name in PAGE_KEY]
 
@@ -97,7 +97,7 @@ def _deal(pieces: DataFrame, size: float) -> DataFrame:
     borders = f"x * {side} - {pad}", f"(x + 1) * {side} + {pad}"
     lowest, highest = (", ".join(height(edge, x) for x in borders) for edge in ("low", "high"))
     dealt = spread(spread(pieces, "x", "p.x1", "p.x2"), "y", f"least({lowest})", f"greatest({highest})")
-    return dealt.selectExpr(f"{side} AS page_size", "x AS page_x", "y AS page_y", "side", "p")
+    return dealt.selectExpr(f"{side} AS page_size", "x AS page_x", "y AS page_y", "side", "mark", "p")
 
 
 def build_cover(
@@ -111,8 +111,12 @@ def build_cover(
     The uncovered faces must be among them, since they tell that a point is on an outline.
     """
     shape = ", ".join(f"p.{corner}" for corner in CORNERS)
-    pieces = faces.selectExpr(f"struct({', '.join(labels)}) AS side", "explode(pieces) AS p")
-    pieces = pieces.selectExpr("side", f"struct({shape}) AS p", "bigint(NULL) AS page_x", "bigint(NULL) AS page_y")
+    pieces = (
+        faces.selectExpr(f"struct({', '.join(labels)}) AS side", "pieces")
+        .selectExpr("*", "xxhash64(to_json(side)) AS mark")
+        .selectExpr("side", "mark", "explode(pieces) AS p")
+        .selectExpr("side", "mark", f"struct({shape}) AS p", "bigint(NULL) AS page_x", "bigint(NULL) AS page_y")
+    )
     dealt, settled, splits = _deal(pieces, TILE_FT), [], []
     for level in range(1, MAX_SPLITS + 1):
         crowded, n_crowded = materialize_counted(dealt.groupBy(*PAGE_KEY).count().where(f"count > {pieces_per_page}"))
@@ -128,7 +132,7 @@ def build_cover(
         reduce(DataFrame.union, settled, dealt)
         .repartition(*PAGE_KEY)
         .sortWithinPartitions(*PAGE_KEY)
-        .selectExpr(*PAGE_KEY, "side", "p.*", "xxhash64(to_json(side)) AS mark")
+        .selectExpr(*PAGE_KEY, "side", "mark", "p.*")
         .mapInArrow(partial(cut_pages, pieces_per_cell, _PAD_FT), schema)
         .selectExpr("*", "false AS is_split")
     )

@@ -164,12 +164,14 @@ def boundary_shapefile_export(spark: SparkSession, data_dir: str, output: str |
     """
     inputs, warehouse = Inputs(spark, data_dir, output), Warehouse(spark, output)
 
+    def polygons(family: Family) -> DataFrame:
+        if (stored := inputs.result(compiled_table(family))) is not None:
+            return stored
+        return boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons()
+
     def export(family: Family) -> DataFrame:
         with scratch_scope(), common.layer_folder(warehouse, family).replace() as folder:
-            sink = shapefiles.ShapefileSink(spark, folder)
-            if (layer := inputs.result(compiled_table(family))) is None:
-                layer = boundaries.compile_layer(boundary_features(inputs, [family]), family).polygons()
-            sink.write(layer, family.name)
+            shapefiles.ShapefileSink(spark, folder).write_result(partial(polygons, family), family.name)
         loaded = common.load_finished_layer(warehouse, warehouse.location, family)
         return loaded.selectExpr(f"'{family.name}' AS family", f"{family.area_column} AS label", "geom")
 

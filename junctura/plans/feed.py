@@ -109,7 +109,7 @@ def _deliver(warehouse: Warehouse, make_export: Callable[[], DataFrame], date: s
     """Replace the delivered shapefiles and read them back. The export is made only if it can be written."""
     delivery = export_folder(warehouse)
     with scratch_scope(), delivery.replace(datetime.date.fromisoformat(date) if date else None) as folder:
-        shapefiles.ShapefileSink(warehouse.spark, folder).write(make_export(), delivery.stem)
+        shapefiles.ShapefileSink(warehouse.spark, folder).write_result(make_export, delivery.stem)
     return with_flat_point(shapefiles.read_points(warehouse.spark, delivery.path, export.FIELD_TYPES))
 
 

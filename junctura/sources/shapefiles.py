@@ -7,9 +7,11 @@ system, such as ``region`` or ``endpoint_override`` for S3.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +23,7 @@ from junctura.functions.sql import ddl, exprs, lookup
 from junctura.kernels.shapefile import read_held_files
 from junctura.kernels.shapefile_source import ShapefileSource, unfit_columns
 from junctura.kernels.storage import OPTION_PREFIX, Location, report_fault
+from junctura.session import concurrently
 from junctura.sources.files import Files
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import SchemaError
@@ -29,6 +32,8 @@ _SETTING_PREFIX = "spark.junctura."
 _DELIVERED = {"_record_no": "int", "_label": "string", "geom": POLYGON, "_problem": "string", "_is_broken": "boolean"}
 _UNDECLARED = "IF(srid IS NULL, 'layer is not declared', reason) AS reason"
 
+_registered: WeakSet[SparkSession] = WeakSet()
+
 
 class Deliveries(NamedTuple):
     """The records of the sound boundary files, the broken files, and the files that lack their label field."""
@@ -40,7 +45,9 @@ class Deliveries(NamedTuple):
 
 def register(spark: SparkSession) -> None:
     """Let this thread use ``format("shapefile")``, which ``ShapefileSource`` describes."""
-    spark.dataSource.register(ShapefileSource)
+    if spark not in _registered:
+        spark.dataSource.register(ShapefileSource)
+        _registered.add(spark)
     # Spark looks Python sources up in the thread's active session, and a new thread has none.
     spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
@@ -50,6 +57,11 @@ def _location_options(spark: SparkSession, path: str) -> dict[str, str]:
     return {"path": Files(spark, path).uri(path)} | {k.removeprefix(_SETTING_PREFIX): v for k, v in storage.items()}
 
 
+def _save(rows: DataFrame, folder: str, **options: str | int) -> None:
+    register(rows.sparkSession)
+    rows.write.save(format="shapefile", mode="append", **_location_options(rows.sparkSession, folder), **options)
+
+
 class ShapefileSink:
     """An empty folder that tasks have been shown to reach. Open it before the work whose result it will take.
 
@@ -57,27 +69,40 @@ class ShapefileSink:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        files, self._options = Files(spark, folder), _location_options(spark, folder)
-        if files.names(folder):
+        self._spark, self._folder, self._files = spark, folder, Files(spark, folder)
+        if self._files.names(folder):
             raise FileExistsError(folder)
-        trial = files.new_folder(folder)
-        files.make_folder(trial.path)
-        try:
-            attempt = partial(report_fault, Location.of(self._options | {"path": files.uri(trial.path)}))
+        with self._trial_folder() as trial:
+            attempt = partial(report_fault, Location.of(_location_options(spark, trial)))
             faults = spark.range(2, numPartitions=2).mapInArrow(attempt, "fault string").dropna().collect()
-        finally:
-            trial.remove()
         if faults:
             raise OSError(f"tasks cannot write shapefiles to {folder}: {faults[0]['fault']}")
 
+    @contextmanager
+    def _trial_folder(self) -> Iterator[str]:
+        trial = self._files.new_folder(self._folder)
+        self._files.make_folder(trial.path)
+        try:
+            yield trial.path
+        finally:
+            trial.remove()
+
+    def _rehearse(self) -> None:
+        with self._trial_folder() as trial:
+            _save(self._spark.sql("SELECT struct(0D AS x, 0D AS y) AS geom"), trial)
+            read_points(self._spark, trial, {}).collect()
+
+    def write_result(self, make_rows: Callable[[], DataFrame], stem: str = "part") -> None:
+        """Make rows and write them. Meanwhile a trial record starts the format's Python processes, which is slow."""
+        self.write(concurrently(self._spark, make_rows, self._rehearse)[0], stem)
+
     def write(self, rows: DataFrame, stem: str = "part", **options: str | int) -> None:
         """Write points or dissolved polygons ``geom`` with their text and integer columns, all of them or none."""
         if unfit := unfit_columns(rows.schema):
             raise SchemaError(f"a shapefile cannot hold the columns {unfit}")
         if dict(rows.dtypes)["geom"] == POLYGON:
             rows = rows.selectExpr("* EXCEPT (geom)", "transform(geom, ring -> reverse(ring)) AS geom")
-        register(rows.sparkSession)
-        rows.write.save(format="shapefile", mode="append", stem=stem, **self._options, **options)
+        _save(rows, self._folder, stem=stem, **options)
 
 
 def read_shapefiles(spark: SparkSession, path: str, columns: Mapping[str, str], **options: str | int) -> DataFrame:
