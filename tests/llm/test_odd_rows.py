@@ -6,6 +6,7 @@ import pytest
 import corpus_pipeline
 from junctura.llm import jobs
 from tests.llm.corpora import DOCUMENT, write_tables
+from tests.llm.test_merkle import expected_report
 
 SPANS = "base_sha256 string, spans string"
 SCHEMAS = {
@@ -78,7 +79,13 @@ def test_untidy_rows_give_what_their_tidy_form_gives(results, folders, job):
     (types, tidy), (_, untidy), (empty_types, empty) = (results[job, name].result() for name in folders)
     assert ", ".join(map(" ".join, types)) == f"doc_id bigint, {SCHEMAS[job]}"
     assert tidy["doc_id"].to_pylist() == [doc_id for doc_id, _ in TIDY]
-    assert untidy.to_pylist() == tidy.to_pylist()
+    if job is jobs.merkle_manifest:
+        # A manifest alone tells a null text from an empty one.
+        for found, texts in ((tidy, TIDY), (untidy, [(-5, None), *TIDY[1:]])):
+            rows = [(doc_id, None, None, None, text) for doc_id, text in texts]
+            assert [tuple(row.values())[1:] for row in found.to_pylist()] == expected_report(rows, rows)
+    else:
+        assert untidy.to_pylist() == tidy.to_pylist()
     assert (empty_types, len(empty)) == (types, 0)
 
 
