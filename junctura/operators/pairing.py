@@ -1,4 +1,9 @@
-"""The ordered pairs of the names at each junction, of which a hub has the square of its names."""
+"""The ordered pairs of the names at each junction, of which a hub has the square of its names.
+
+At a crowded junction the names that the very same ways can put second are one *kin*, known by a 64-bit hash of those
+ways' lists. Names of a kin never pair, and names of two kins pair in at least one order. So the work follows the number
+of pairs, also where one way brings thousands of names.
+"""
 
 from __future__ import annotations
 
@@ -9,19 +14,19 @@ from pyspark.sql import DataFrame
 from junctura.functions.projection import PLANE
 from junctura.functions.sql import exprs
 from junctura.operators.skew import join_spread
+from junctura.session import concurrently
 from junctura.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # A junction whose ways bring more names than this is crowded. Its names are dealt to blocks of about as many.
 NAMES_PER_BLOCK = 256
 TILES_PER_TASK = 64
 _TILE = ("block_1", "block_2")
+_PLACE = ("first(lon) AS lon", "first(lat) AS lat")
 
 
 def _pairs_of_few(ways: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pair within one row per junction, which takes a single shuffle."""
-    junctions = ways.groupBy(*key).agg(
-        *exprs("first(lon) AS lon", "first(lat) AS lat", "collect_set(struct(names, has_null_name)) AS lists")
-    )
+    junctions = ways.groupBy(*key).agg(*exprs(*_PLACE, "collect_set(struct(names, has_null_name)) AS lists"))
     return (
         PLANE.project(junctions.where("size(lists) > 1"))
         .selectExpr(*key, "x", "y", "lists", "array_distinct(flatten(lists.names)) AS present")
@@ -33,18 +38,53 @@ def _pairs_of_few(ways: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def _name_rows(ways: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each ``name`` of a junction once, with its ``companions``: what all ways that can put it second are named.
+def _carried_names(ways: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``name`` of each distinct list at a junction. A list that cannot be second has no ``list_id``."""
+    lists = ways.groupBy(*key, "names", "has_null_name").agg(*exprs(*_PLACE))
+    described = lists.selectExpr("*", "IF(has_null_name, NULL, xxhash64(names)) AS list_id", "size(names) AS list_size")
+    return materialize(described).selectExpr(*key, "lon", "lat", "list_id", "list_size", "explode(names) AS name")
+
 
-    A name follows every name but its companions, so no pair comes about twice. One without any is never second.
+def _companions(carried: DataFrame, names: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each kin that can be second the ``companions``: the kins, itself included, that are in all of its lists.
+
+    A name follows every name but those of its companions, so no pair comes about twice. Only the kins of the shortest
+    of those lists are tried, and a long list is merely looked up.
+    """
+    kin, listed = [*key, "kin"], [*key, "list_id"]
+    of_kin = join_spread(carried.where("list_id IS NOT NULL"), names.select(*kin, "name"), [*key, "name"])
+    held = materialize(of_kin.select(*listed, "list_size", "kin").distinct())
+    summary = exprs("count(*) AS n_lists", "min(struct(list_size, list_id)).list_id AS list_id")
+    shortest = held.groupBy(kin).agg(*summary).repartition(_usual_tasks(names), *kin)
+    others = held.selectExpr(*listed, "kin AS other")
+    tried = join_spread(shortest, others, listed).drop("list_id")
+    met = join_spread(tried, held.select(*kin, "list_id"), kin).join(others, [*listed, "other"])
+    always = met.groupBy(*kin, "other", "n_lists").count().where("count = n_lists")
+    return always.groupBy(kin).agg(*exprs("collect_list(other) AS companions"))
+
+
+def _blocks_of_kins(names: DataFrame, key: Sequence[str], names_per_block: int) -> tuple[DataFrame, int]:
+    """For each kin its ``n_blocks`` from ``first_block`` and how many blocks these meet; and the number of tiles.
+
+    A kin of more than a block has blocks of its own, which need not meet each other. The small kins share theirs.
     """
-    lists = materialize(ways.select(*key, "lon", "lat", "names", "has_null_name").distinct())
-    carried = lists.selectExpr("*", "explode(names) AS name")
-    place = exprs("first(lon) AS lon", "first(lat) AS lat")
-    names = carried.groupBy(*key, "name").agg(*place, *exprs("count_if(NOT has_null_name) AS count"))
-    together = carried.where("NOT has_null_name").selectExpr(*key, "name", "explode(names) AS other")
-    always = join_spread(together.groupBy(*key, "name", "other").count(), names, [*key, "name", "count"], "right")
-    return PLANE.project(always.groupBy(*key, "name").agg(*place, *exprs("collect_list(other) AS companions")))
+    is_large, lot = f"count > {names_per_block}", [*key, "is_large", "lot"]
+    sizes = names.groupBy(*key, "kin").count()
+    kins = sizes.selectExpr("*", f"{is_large} AS is_large", f"IF({is_large}, kin, 0) AS lot")
+    junction = f"PARTITION BY {', '.join(key)}"
+    lots = (
+        kins.groupBy(lot)
+        .agg(*exprs(f"ceil(sum(count) / {names_per_block}) AS n_blocks"))
+        .selectExpr("*", f"sum(n_blocks) OVER ({junction} ORDER BY is_large, lot) - n_blocks AS first_block")
+        .selectExpr("*", f"sum(n_blocks) OVER ({junction}) AS all_blocks")
+        .selectExpr("*", "all_blocks - IF(is_large, n_blocks, 0) AS n_met")
+    )
+    lots, total = materialize_measured(lots.where("n_met > 0"), "coalesce(sum(n_blocks * n_met), 0) AS tiles")
+    return join_spread(kins, lots, lot), total["tiles"]
+
+
+def _usual_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def dealt_to_tiles(ways: DataFrame, key: Sequence[str], names_per_block: int) -> tuple[DataFrame, DataFrame, int]:
@@ -52,25 +92,31 @@ def dealt_to_tiles(ways: DataFrame, key: Sequence[str], names_per_block: int) ->
 
     Names are spread over those tasks before they are copied, so each task writes an equal share of the copies.
     """
-    names = materialize(_name_rows(ways, key))
-    sizes = names.groupBy(*key).agg(*exprs(f"ceil(count(*) / {names_per_block}) AS n_blocks"))
-    sizes, total = materialize_measured(sizes, "sum(n_blocks * n_blocks) AS tiles")
-    usual = int(ways.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(total["tiles"], max(usual, total["tiles"] // TILES_PER_TASK))
-    spread = join_spread(names, sizes, key).repartition(n_tasks, *key, "name")
-    own, every = "pmod(xxhash64(name), n_blocks)", "explode(sequence(0, n_blocks - 1))"
-    firsts = spread.selectExpr(*key, f"{own} AS block_1", f"{every} AS block_2", "name AS street_1")
-    seconds = spread.where("size(companions) > 0").selectExpr(
-        *key, f"{every} AS block_1", f"{own} AS block_2", "name AS street_2", "companions", "x", "y"
+    carried, kin = _carried_names(ways, key), [*key, "kin"]
+    names = materialize(carried.groupBy(*key, "name").agg(*exprs(*_PLACE, "coalesce(bit_xor(list_id), 0) AS kin")))
+    (blocks, n_tiles), companions = concurrently(
+        ways.sparkSession,
+        lambda: _blocks_of_kins(names, key, names_per_block),
+        lambda: materialize(_companions(carried, names, key)),
     )
-    return firsts, seconds, n_tasks
+    n_tasks = max(1, min(n_tiles, max(_usual_tasks(ways), n_tiles // TILES_PER_TASK)))
+    blocked = materialize(join_spread(names, blocks, kin))
+
+    def copies(rows: DataFrame, own_block: str, met_block: str, *columns: str) -> DataFrame:
+        own, met = "first_block + pmod(xxhash64(name), n_blocks)", "(first_block + n_blocks + step) % all_blocks"
+        steps = rows.repartition(n_tasks, *key, "name").selectExpr("*", "explode(sequence(0, n_met - 1)) AS step")
+        return steps.selectExpr(*key, f"{own} AS {own_block}", f"{met} AS {met_block}", *columns)
+
+    firsts = copies(blocked, "block_1", "block_2", "name AS street_1", "kin")
+    followers = PLANE.project(join_spread(blocked, companions, kin))
+    return firsts, copies(followers, "block_2", "block_1", "name AS street_2", "companions", "x", "y"), n_tasks
 
 
 def _pairs_of_many(ways: DataFrame, key: Sequence[str], names_per_block: int) -> DataFrame:
     *sides, n_tasks = dealt_to_tiles(ways, key, names_per_block)
     # Tiles are few bytes and many pairs, so they must be neither merged into one task nor broadcast.
     firsts, seconds = (side.repartition(n_tasks, *key, *_TILE).hint("merge") for side in sides)
-    paired = firsts.join(seconds, [*key, *_TILE]).where("NOT array_contains(companions, street_1)")
+    paired = firsts.join(seconds, [*key, *_TILE]).where("NOT array_contains(companions, kin)")
     return paired.select(*key, "street_1", "street_2", "x", "y")
 
 
