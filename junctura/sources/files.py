@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +20,12 @@ class Files:
         return self._fs.makeQualified(self._path(path)).toString()
 
     def uri(self, path: str) -> str:
-        """The qualified path with its special characters escaped."""
-        return self._fs.makeQualified(self._path(path)).toUri().toString()
+        """Where the path really lies, with its special characters escaped, for readers that know no mount table."""
+        known, below = self._fs.makeQualified(self._path(path)), []
+        while not (known.isRoot() or self._fs.exists(known)):
+            known, below = known.getParent(), [known.getName(), *below]
+        resolved = self._fs.resolvePath(known).toUri().toString()
+        return "/".join([resolved.removesuffix("/"), *map(quote, below)]) if below else resolved
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

@@ -1,7 +1,8 @@
 """Shapefiles as a source and a sink, through the data source ``shapefile``.
 
 Tasks open the files with PyArrow. Session settings ``spark.junctura.storage.<name>`` are the arguments of its file
-system, such as ``region`` or ``endpoint_override`` for S3.
+system, such as ``region`` or ``endpoint_override`` for S3. A ``viewfs://`` path is first looked up in the session's
+mount table, so tasks open the storage behind it.
 """
 
 from __future__ import annotations

@@ -1,3 +1,4 @@
+import datetime
 import random
 import struct
 import time
@@ -21,6 +22,7 @@ from junctura.plans.feed import shapefile_export
 from junctura.plans.loading import load_layers
 from junctura.sources import shapefiles
 from junctura.sources.files import Files
+from junctura.sources.fixed_folder import FixedFolder
 from junctura.sources.shapefiles import ShapefileSink, deliveries_in_folder, read_points
 from junctura.sources.tables import SchemaError
 from junctura.sources.warehouse import Warehouse
@@ -127,6 +129,24 @@ def test_deliveries_from_a_folder(spark, tmp_path):
     assert rows_of(warehouse.read("unlabelled_deliveries").select("reason")) == [("label field CITYNAME is missing",)]
 
 
+def test_text_is_read_in_the_encoding_that_the_cpg_names(spark, tmp_path):
+    declared = {"1252": "cp1252", "ANSI 1252\r\n": "cp1252", "88591": "latin-1", "ISO-8859-15": "iso8859-15"}
+    declared |= {"OEM 850": "cp850", "\ufeffUTF-8": "utf-8", "65001": "utf-8"}
+    # These are made up for the test: names that say nothing, and last a file that is not what it declares.
+    declared |= {"": "utf-8", "System": "utf-8", "UTF-16": "utf-8", "hex": "utf-8", "ASCII": "cp1252"}
+    shp, dbf = polygon_files("CITYNAME", [("########", [box(0, 0, 1, 1)])])
+    (tmp_path / "city_a").mkdir()
+    (tmp_path / "city_a" / "stray.cpg").write_text("1252")
+    for number, (name, codec) in enumerate(declared.items()):
+        contents = shp, dbf.replace(b"########", "Cañón".encode(codec).ljust(8)), name.encode()
+        for suffix, content in zip(("shp", "dbf", "cpg"), contents):
+            (tmp_path / "city_a" / f"{number}.{suffix}").write_bytes(content)
+
+    found = deliveries_in_folder(spark, str(tmp_path), {"city_a": 2913})
+    assert rows_of(found.records.select("label")) == [("Cañón",)] * (len(declared) - 1)
+    assert rows_of(found.broken.selectExpr("right(stem, 2)", "reason")) == [("11", "dbf is unreadable")]
+
+
 def index_of(shp):
     entries, at = [], 100
     while at < len(shp):
@@ -269,6 +289,18 @@ def test_a_path_that_tasks_cannot_open_is_refused_before_any_input_is_read(spark
     assert not [path for path in tmp_path.rglob("*") if path.name != "_drafts"]
 
 
+def test_exports_are_written_read_and_archived_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.maps.link./exports", tmp_path.as_uri())
+    export = FixedFolder(spark, "viewfs://maps/exports/new roads", "current", "stops")
+    for month in (1, 2):
+        with export.replace(datetime.date(2024, month, 1)) as folder:
+            ShapefileSink(spark, folder).write(numbered_points(spark, 5 * month), export.stem)
+    assert [read_points(spark, path, {}).count() for path in (export.path, export.archive)] == [10, 5]
+    assert (tmp_path / "new roads" / "old" / "stops_osm_2024_01-00000.shp").exists()
+    unmade = "viewfs://maps/exports/not yet/100%"
+    assert Location(Files(spark, unmade).uri(unmade), {}).open()[1] == f"{tmp_path}/not yet/100%"
+
+
 def test_storage_settings_reach_the_file_system(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.junctura.storage.region", "eu-north-1")
