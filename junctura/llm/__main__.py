@@ -9,6 +9,7 @@ from junctura.cli import run_job
 from junctura.llm import jobs
 
 JOBS = (
+    jobs.audit_corpus,
     jobs.benchmark_contamination,
     jobs.exact_dedup,
     jobs.fill_in_middle,
@@ -18,6 +19,7 @@ JOBS = (
     jobs.minhash_dedup,
     jobs.personal_data_spans,
     jobs.piece_encoding,
+    jobs.seal_corpus,
     jobs.secret_spans,
     jobs.substring_dedup,
     jobs.token_counts,

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from junctura.functions.sql import exprs
 from junctura.llm import infilling, merkle, pieces, pii, secret_scan
@@ -23,6 +24,7 @@ from junctura.llm.minhash import near_copies
 from junctura.llm.substrings import remove_repeats
 from junctura.llm.token_counts import count_tokens
 from junctura.llm.toxicity import score_toxicity, train_toxicity
+from junctura.sources.scratch import output_folder, scratch_scope
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -174,3 +176,18 @@ def proof_report(docs: DataFrame, presented: DataFrame) -> DataFrame:
 def merkle_manifest(spark: SparkSession, folder: str, copy: str | None = None) -> DataFrame:
     """The Merkle root of the documents, and which of them are intact in the folder ``copy``, by default the same."""
     return proof_report(read_table(spark, folder, "documents"), read_table(spark, copy or folder, "documents"))
+
+
+def seal_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the Merkle manifest of the documents for later audits, and return its root and where it lies."""
+    location = output_folder(spark, output)
+    with scratch_scope():
+        merkle.save_manifest(merkle.build_manifest(read_table(spark, folder, "documents")), location)
+    saved = merkle.load_manifest(spark, location)
+    described = F.lit(saved.root()).cast("string").alias("root"), F.lit(location).alias("location")
+    return saved.groups[0].agg(F.count("*").alias("n_documents"), *described)
+
+
+def audit_corpus(spark: SparkSession, folder: str, manifest: str) -> DataFrame:
+    """Which documents are intact, changed, missing or added since the corpus was sealed at ``manifest``."""
+    return merkle.audit(merkle.load_manifest(spark, manifest), read_table(spark, folder, "documents"))

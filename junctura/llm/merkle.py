@@ -14,15 +14,17 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from junctura.functions.sql import exprs
+from junctura.functions.sql import exprs, literal
 from junctura.llm.corpus import distinct_documents, stage
 from junctura.operators.ordering import number_rows
 from junctura.operators.skew import join_spread
 from junctura.sources.scratch import materialize_measured
+from junctura.sources.warehouse import Warehouse
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+NODES_TABLE = "manifest_nodes"
 # After so many levels a climb goes on by the finished path of the node that it has reached.
 STRIDE = 3
 
@@ -126,6 +128,38 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, group: str =
     return Manifest(tuple(fields), groups, crown)
 
 
+def save_manifest(manifest: Manifest, location: str) -> None:
+    """Keep a manifest beyond the application, as one table of nodes that replaces an earlier one at once."""
+    parts = {"groups": manifest.groups, "crown": manifest.crown}
+    nodes = _together([_together(levels).selectExpr("*", f"'{part}' AS part") for part, levels in parts.items()])
+    heights = {part: len(levels) for part, levels in parts.items()}
+    Warehouse(nodes.sparkSession, location).replace(NODES_TABLE, nodes, fields=manifest.fields, heights=heights)
+
+
+def load_manifest(spark: SparkSession, location: str) -> Manifest:
+    """The manifest last saved at a location. No file holds two levels, so reading one level skips the others."""
+    warehouse = Warehouse(spark, location)
+    nodes, notes = warehouse.read(NODES_TABLE), warehouse.notes(NODES_TABLE)
+
+    def levels(part: str) -> list[DataFrame]:
+        own = nodes.where(f"part = '{part}'").drop("part")
+        leaves, *inner = (own.where(f"level = {level}") for level in range(notes["heights"][part]))
+        return [leaves, *(level.drop("doc_id") for level in inner)]
+
+    return Manifest(tuple(notes["fields"]), levels("groups"), levels("crown"))
+
+
+def audit(manifest: Manifest, presented: DataFrame) -> DataFrame:
+    """``doc_id`` and ``state`` of each document on either side: 'intact', 'changed', 'missing' or 'added'.
+
+    This trusts the manifest's leaves and climbs nothing. Only ids and digests are shuffled.
+    """
+    claims = _leaves(presented, manifest.fields).withColumnRenamed("digest", "claim")
+    state = """CASE WHEN claim IS NULL THEN 'missing' WHEN digest IS NULL THEN 'added'
+        WHEN claim = digest THEN 'intact' ELSE 'changed' END AS state"""
+    return manifest.groups[0].join(claims, "doc_id", "full").selectExpr("doc_id", state)
+
+
 def _climb(leaves: DataFrame, levels: Sequence[DataFrame], tops: DataFrame, stride: int) -> DataFrame:
     """Take each leaf up the parent links and out by its tree's row in ``tops``, folding its digest ``folded``.
 
@@ -170,3 +204,19 @@ def prove(manifest: Manifest, presented: DataFrame, stride: int = STRIDE) -> Dat
         "lower(hex(folded)) AS folded_root",
         "folded <=> root AS verified",
     )
+
+
+def verify(presented: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """``doc_id`` and ``verified`` of each presented document, for a recipient who trusts nothing but the root.
+
+    ``proofs`` has ``doc_id`` and ``proof`` as from ``prove``. One proof that leads to the root is enough, and a
+    document without any is not verified, nor is any against the root of an empty corpus. A step must consist of whole
+    digests; otherwise a text that quotes the digest of a forged row could pass for that row's parent.
+    """
+    is_sound = " AND ".join(
+        f"length(step.{side}) % 64 = 0 AND step.{side} NOT RLIKE '[^0-9a-f]'" for side in ("before", "after")
+    )
+    folded = "aggregate(proof, lower(hex(digest)), (below, step) -> sha2(concat(step.before, below, step.after), 256))"
+    holds = f"forall(proof, step -> {is_sound}) AND {folded} = {literal(root or '')}"
+    tried = _leaves(presented, fields).join(proofs.selectExpr("bigint(doc_id) AS doc_id", "proof"), "doc_id", "left")
+    return tried.groupBy("doc_id").agg(*exprs(f"coalesce(bool_or({holds}), false) AS verified"))

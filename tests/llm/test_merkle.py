@@ -4,9 +4,9 @@ import random
 import pyarrow as pa
 import pytest
 
-from junctura.llm.jobs import proof_report
-from junctura.llm.merkle import FIELDS, build_manifest, prove
-from tests.llm.corpora import ODD_TEXTS, by_document
+from junctura.llm.jobs import audit_corpus, proof_report, seal_corpus
+from junctura.llm.merkle import FIELDS, build_manifest, load_manifest, prove, verify
+from tests.llm.corpora import ODD_TEXTS, by_document, write_tables
 
 SCHEMA = pa.schema(zip(FIELDS, [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()]))
 # In UTF-8 the last name sorts after the one before it; in UTF-16 it would not.
@@ -21,8 +21,12 @@ def _rows():
     return [(i, s, rng.choice([None, "en", "-"]), rng.choice([None, 0, -7]), t) for i, s, t in zip(ids, sources, texts)]
 
 
+def _arrow(rows):
+    return pa.Table.from_pylist([dict(zip(FIELDS, row)) for row in rows], SCHEMA)
+
+
 def _table(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(FIELDS, row)) for row in rows], SCHEMA)).repartition(3)
+    return spark.createDataFrame(_arrow(rows)).repartition(3)
 
 
 def _hash(*parts):
@@ -91,3 +95,40 @@ def test_the_climb_is_not_bound_by_the_row_limit_of_recursive_queries(spark):
     strict.conf.set("spark.sql.cteRecursionRowLimit", "5")
     found = proof_report(_table(strict, rows), _table(strict, rows))
     assert by_document(found, *found.columns[1:]) == expected_report(rows, rows)
+
+
+def test_a_sealed_corpus_is_audited_and_proven_from_the_saved_nodes_alone(spark, tmp_path):
+    rows, seal = _rows()[:9], f"{tmp_path}/seal"
+    later = [(*rows[0][:4], ""), *rows[2:], rows[2], (9999, "a", None, None, "a stranger")]
+    wanted = expected_proofs(rows, later)
+    sealed = seal_corpus(spark, write_tables(tmp_path, documents=_arrow(rows)), seal)
+    assert sealed.collect() == [(9, wanted[0][2], seal)]
+
+    (tmp_path / "later").mkdir()
+    found = audit_corpus(spark, write_tables(tmp_path / "later", documents=_arrow(later)), seal)
+    states = {row[0]: "intact" for row in rows} | {rows[0][0]: "changed", rows[1][0]: "missing", 9999: "added"}
+    assert by_document(found, "doc_id", "state") == sorted(states.items())
+    proven = prove(load_manifest(spark, seal), _table(spark, later), stride=2)
+    assert by_document(proven, *proven.columns[1:]) == wanted
+
+
+def test_an_empty_corpus_is_sealed_without_a_root(spark, tmp_path):
+    folder, seal = write_tables(tmp_path, documents=_arrow([])), f"{tmp_path}/seal"
+    assert seal_corpus(spark, folder, seal).collect() == [(0, None, seal)]
+    assert audit_corpus(spark, folder, seal).isEmpty()
+
+
+def test_only_true_documents_with_true_proofs_are_verified_against_a_root(spark):
+    # The forged row, and the text that quotes its digest so as to pass for its parent, are made up for this test.
+    forged = (100, "a", None, None, "never in the corpus")
+    rows = [(0, "a", None, None, _leaf(forged)), *((n, "ab"[n % 2], "en", 1, f"text {n}") for n in range(1, 12))]
+    wanted = expected_proofs(rows, rows)
+    root, paths = wanted[0][2], [proof for _, _, _, proof, _, _ in wanted]
+    quoted = {"before": "1:01:a--64:", "after": ""}
+    assert _hash(quoted["before"], _leaf(forged)) == _leaf(rows[0])
+
+    offered = [*enumerate(paths[:9]), (8, paths[7]), (9, paths[10]), (10, None), (100, [quoted, *paths[0]])]
+    proofs = spark.createDataFrame(pa.Table.from_pylist([{"doc_id": i, "proof": proof} for i, proof in offered]))
+    presented = _table(spark, [rows[0], (*rows[1][:4], "edited"), *rows[2:], forged])
+    assert by_document(verify(presented, proofs, root), "verified") == [True, False, *[True] * 7, *[False] * 4]
+    assert not any(by_document(verify(presented, proofs, None), "verified"))
