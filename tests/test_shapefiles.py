@@ -181,21 +181,72 @@ INDEXES = {
 }
 
 
+def read_in_shares(files, n_shares):
+    return [
+        (number, label.as_py(), [[(p["x"], p["y"]) for p in ring] for ring in rings.as_py()])
+        for share in range(n_shares)
+        for records in shapefile.FileSet(*files).records(share, n_shares)
+        for number, label, rings in zip(records.numbers, records.labels("CITYNAME"), records.polygons())
+    ]
+
+
+def renumbered(shp, new_number):
+    changed = bytearray(shp)
+    for number, (offset, _) in enumerate(struct.iter_unpack(">2i", index_of(shp)[100:]), 1):
+        struct.pack_into(">i", changed, 2 * offset, new_number(number))
+    return bytes(changed)
+
+
 @pytest.mark.parametrize("index", INDEXES)
 @pytest.mark.parametrize(("n_shares", "window_bytes"), [(1, 100), (7, 2**22), (150, 3000)])
 def test_shares_give_every_record_once_whatever_the_index_is_like(monkeypatch, index, n_shares, window_bytes):
     monkeypatch.setattr(shapefile, "WINDOW_BYTES", window_bytes)
     shp, dbf, shx = large_layer()
     files = [None if content is None else CountingFile(content) for content in (shp, dbf, INDEXES[index](shx))]
-    found = [
-        (number, label.as_py(), [[(p["x"], p["y"]) for p in ring] for ring in rings.as_py()])
-        for share in range(n_shares)
-        for records in shapefile.FileSet(*files).records(share, n_shares)
-        for number, label, rings in zip(records.numbers, records.labels("CITYNAME"), records.polygons())
-    ]
+    found = read_in_shares(files, n_shares)
     assert found == [(number, fields["CITYNAME"], rings) for number, fields, rings in shapefile_records(shp, dbf)]
     if n_shares == 7:
-        assert (files[0].n_bytes < 2 * len(shp)) == (index == "sound")
+        assert files[0].n_bytes < 2 * len(shp)
+
+
+def test_many_shares_of_a_file_without_an_index_read_it_about_once():
+    shp, dbf = polygon_files("CITYNAME", [(f"n{n}", [box(0, 0, n, 1)] * (n % 4)) for n in range(20_000)])
+    files = [CountingFile(shp), CountingFile(dbf)]
+    numbers = [records.numbers for share in range(64) for records in shapefile.FileSet(*files).records(share, 64)]
+    assert np.concatenate(numbers).tolist() == list(range(1, 20_001))
+    assert files[0].n_bytes < 1.1 * len(shp)
+
+
+# These numberings are wrong on purpose for this test.
+NUMBERINGS = {
+    "from zero": lambda n: n - 1,
+    "all zero": lambda n: 0,
+    "with gaps": lambda n: n + n // 50,
+    "starting again": lambda n: (n - 1) % 150 + 1,
+}
+
+
+@pytest.mark.parametrize("numbering", NUMBERINGS)
+def test_records_are_counted_where_their_own_numbers_do_not_hold(numbering):
+    shp, dbf, _ = large_layer()
+    found = read_in_shares([CountingFile(renumbered(shp, NUMBERINGS[numbering])), CountingFile(dbf)], 9)
+    assert found == read_in_shares([CountingFile(shp), CountingFile(dbf)], 1)
+
+
+def test_numbers_that_mislead_a_share_never_pair_a_shape_with_another_row():
+    shp, dbf, _ = large_layer()
+    # The numbers in the middle are shifted on purpose for this test.
+    files = [CountingFile(renumbered(shp, lambda n: n + (50 < n < 350))), CountingFile(dbf)]
+    with pytest.raises(shapefile.BrokenFile, match="record counts differ"):
+        read_in_shares(files, 9)
+
+
+def test_coordinates_that_look_like_a_record_header_are_not_taken_for_one():
+    # Each corner is made up for this test to read as the header of the second record.
+    corner = struct.unpack("<2d", struct.pack(">2i", 2, 4) + struct.pack("<2i", 5, 0))
+    shp, dbf = polygon_files("CITYNAME", [(f"n{n}", [[corner] * 50]) for n in range(30)])
+    found = read_in_shares([CountingFile(shp), CountingFile(dbf)], 11)
+    assert found == [(n + 1, f"n{n}", [[corner] * 50]) for n in range(30)]
 
 
 def test_a_large_file_is_read_by_several_tasks_and_set_aside_whole(spark, tmp_path):
