@@ -12,10 +12,13 @@ from junctura.learning.evaluation import is_held_out
 from junctura.operators.grid import as_segments, within
 from junctura.operators.roundabouts import IS_ROUNDABOUT
 from junctura.operators.search import distinct_requests, parse_searches, with_sides
+from junctura.operators.skew import join_spread
 from junctura.rules import RuleBook
+from junctura.sources.scratch import materialize
 
 # A typed side that needs more edits than this does not match a name.
 MAX_EDITS = 3
+SPELLINGS_PER_BLOCK = 256
 IS_HELD_OUT = is_held_out("request_id")
 # What the model sees of a candidate: its distance, and the edits needed by the better and the worse matching side.
 FEATURES = (
@@ -39,28 +42,42 @@ def picked_searches(requests: DataFrame, book: RuleBook) -> DataFrame:
     return parse_searches(typed, book)
 
 
-def pick_candidates(searches: DataFrame, pairs: DataFrame, radius_ft: float) -> DataFrame:
-    """One row per search and node junction within the radius, with how well the two sides match its names."""
+def spelling_blocks(pairs: DataFrame, per_block: int = SPELLINGS_PER_BLOCK) -> DataFrame:
+    """The ``spellings`` of the names at each node junction: in one row, or for a hub in rows of about ``per_block``."""
     spellings = "array(lower(street_1), lower(s1_label_text), lower(street_2), lower(s2_label_text))"
-    junctions = (
+    spelled = materialize(
         pairs.where(f"NOT {IS_ROUNDABOUT}")
         .selectExpr("try_cast(xstr_id AS bigint) AS node_id", "x", "y", f"explode({spellings}) AS spelling")
-        .groupBy("node_id", "x", "y")
-        .agg(*exprs("collect_set(spelling) AS spellings"))
+        .distinct()
     )
+    hubs = spelled.groupBy("node_id").agg(*exprs(f"ceil(count(*) / {per_block}) AS n_blocks")).where("n_blocks > 1")
+    return (
+        join_spread(spelled, hubs, "node_id", "left")
+        .groupBy("node_id", "x", "y", *exprs("pmod(xxhash64(spelling), n_blocks) AS block"))
+        .agg(*exprs("collect_list(spelling) AS spellings"))
+        .drop("block")
+    )
+
+
+def pick_candidates(
+    searches: DataFrame, pairs: DataFrame, radius_ft: float, per_block: int = SPELLINGS_PER_BLOCK
+) -> DataFrame:
+    """One row per search and node junction within the radius, with how well the two sides match its names.
+
+    A search meets each block of a hub's spellings apart, and keeps the fewest edits of each side.
+    """
 
     def edits(side: int) -> str:
         each = ", ".join(f"nullif(levenshtein({text}_{side}, s, {MAX_EDITS}), -1)" for text in ("typed", "label"))
         return f"""IF(array_contains(spellings, label_{side}), 0,
             coalesce(array_min(transform(spellings, s -> least({each}))), {MAX_EDITS + 1}))"""
 
-    return bind(within(searches, as_segments(junctions), radius_ft), edits_1=edits(1), edits_2=edits(2)).selectExpr(
-        "request_id",
-        "picked_node_id",
-        "node_id",
-        "distance AS feet",
-        "least(edits_1, edits_2) AS best",
-        "greatest(edits_1, edits_2) AS worst",
+    near = within(searches, as_segments(materialize(spelling_blocks(pairs, per_block))), radius_ft)
+    fewest = "min(edits_1), min(edits_2)"
+    return (
+        bind(near, edits_1=edits(1), edits_2=edits(2))
+        .groupBy("request_id", "picked_node_id", "node_id", *exprs("distance AS feet"))
+        .agg(*exprs(f"least({fewest}) AS best", f"greatest({fewest}) AS worst"))
     )
 
 
