@@ -9,6 +9,7 @@ from junctura.cli import run_job
 from junctura.llm import jobs
 
 JOBS = (
+    jobs.amend_seal,
     jobs.audit_corpus,
     jobs.benchmark_contamination,
     jobs.exact_dedup,

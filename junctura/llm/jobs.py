@@ -178,14 +178,29 @@ def merkle_manifest(spark: SparkSession, folder: str, copy: str | None = None) -
     return proof_report(read_table(spark, folder, "documents"), read_table(spark, copy or folder, "documents"))
 
 
+def _seal_report(spark: SparkSession, location: str) -> DataFrame:
+    saved = merkle.load_manifest(spark, location)
+    described = F.lit(saved.root()).cast("string").alias("root"), F.lit(location).alias("location")
+    return saved.groups[0].agg(F.count("*").alias("n_documents"), *described)
+
+
 def seal_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the Merkle manifest of the documents for later audits, and return its root and where it lies."""
     location = output_folder(spark, output)
     with scratch_scope():
         merkle.save_manifest(merkle.build_manifest(read_table(spark, folder, "documents")), location)
-    saved = merkle.load_manifest(spark, location)
-    described = F.lit(saved.root()).cast("string").alias("root"), F.lit(location).alias("location")
-    return saved.groups[0].agg(F.count("*").alias("n_documents"), *described)
+    return _seal_report(spark, location)
+
+
+def amend_seal(spark: SparkSession, folder: str, manifest: str, removed: str | None = None) -> DataFrame:
+    """Bring the seal at ``manifest`` up to date with a folder of only the new and changed documents.
+
+    ``removed`` is a Parquet table with the ``doc_id`` of those that have gone. Running it twice changes nothing more.
+    """
+    docs, gone = read_table(spark, folder, "documents"), spark.read.parquet(removed) if removed else None
+    with scratch_scope():
+        merkle.save_manifest(merkle.amend_manifest(merkle.load_manifest(spark, manifest), docs, gone), manifest)
+    return _seal_report(spark, manifest)
 
 
 def audit_corpus(spark: SparkSession, folder: str, manifest: str) -> DataFrame:

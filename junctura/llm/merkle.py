@@ -25,6 +25,7 @@ from junctura.sources.warehouse import Warehouse
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 NODES_TABLE = "manifest_nodes"
+TREES_TABLE = "manifest_trees"
 # After so many levels a climb goes on by the finished path of the node that it has reached.
 STRIDE = 3
 
@@ -56,6 +57,9 @@ class Manifest(NamedTuple):
     """
 
     fields: tuple[str, ...]
+    group: str
+    fanout: int
+    trees: DataFrame  # each group_name with its tree and the width of that
     groups: list[DataFrame]  # one tree per group; the leaves have a doc_id
     crown: list[DataFrame]  # the one tree above the subroots; its leaves name the group's tree as doc_id
 
@@ -64,6 +68,11 @@ class Manifest(NamedTuple):
         top = self.crown[-1].select("digest").first()
         return top and top["digest"].hex()
 
+    def subroots(self) -> DataFrame:
+        """``group_name``, ``n_documents`` and ``subroot`` of each group, which tell where two corpora differ."""
+        tops = self.crown[0].selectExpr("doc_id AS tree", "lower(hex(digest)) AS subroot")
+        return self.trees.join(tops, "tree").selectExpr("group_name", "width AS n_documents", "subroot")
+
 
 def _leaves(docs: DataFrame, fields: Sequence[str], group: str | None = None) -> DataFrame:
     columns = dict.fromkeys(filter(None, ["doc_id", "text", group, *fields]))
@@ -106,14 +115,8 @@ def _together(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, group: str = "source", fanout: int = 3) -> Manifest:
-    """Hash every document once and store the trees above the leaves.
-
-    Leaves are numbered by sorted ranges, so a group of any size is built by many tasks, as are any number of groups.
-    """
-    if fanout < 2:
-        raise ValueError("a node must have room for at least two children")
-    leaves, _ = number_rows(stage(_leaves(docs, fields, group)), ["group_name", "doc_id"], "place")
+def _manifest_over(leaves: DataFrame, fields: Sequence[str], group: str, fanout: int) -> Manifest:
+    leaves, _ = number_rows(stage(leaves), ["group_name", "doc_id"], "place")
     leaves = leaves.selectExpr("doc_id", "digest", "place", "struct(group_name) AS group_key")
     extents = leaves.groupBy("group_key").agg(*exprs("min(place) AS tree", "count(*) AS width"))
     extents, measured = materialize_measured(extents, "coalesce(max(width), 0) AS widest")
@@ -125,15 +128,43 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, group: str =
     subroots = _together(groups).where("parent IS NULL").selectExpr("tree AS doc_id", "digest")
     subroots, last = number_rows(subroots, ["doc_id"], "position", after=-1)
     crown = _levels(subroots.selectExpr("*", "0L AS tree", f"{last + 1}L AS width"), last + 1, fanout)
-    return Manifest(tuple(fields), groups, crown)
+    trees = extents.select("group_key.group_name", "tree", "width")
+    return Manifest(tuple(fields), group, fanout, trees, groups, crown)
+
+
+def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, group: str = "source", fanout: int = 3) -> Manifest:
+    """Hash every document once and store the trees above the leaves.
+
+    Leaves are numbered by sorted ranges, so a group of any size is built by many tasks, as are any number of groups.
+    """
+    if fanout < 2:
+        raise ValueError("a node must have room for at least two children")
+    return _manifest_over(_leaves(docs, fields, group), fields, group, fanout)
+
+
+def amend_manifest(manifest: Manifest, docs: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """The manifest once the ids in ``removed`` have gone, and then ``docs`` have been added or have replaced others.
+
+    It equals that of the whole amended corpus, but only these documents are read: the other leaves are the stored
+    ones. A document may move to another group. Null, repeated and unknown ids in ``removed`` do no harm.
+    """
+    fresh = stage(_leaves(docs, manifest.fields, manifest.group))
+    gone = fresh.select("doc_id")
+    if removed is not None:
+        gone = gone.union(removed.selectExpr("bigint(doc_id)").distinct())
+    stored = manifest.groups[0].select("doc_id", "digest", "tree").join(gone, "doc_id", "left_anti")
+    kept = join_spread(stored, manifest.trees, "tree").select(fresh.columns)
+    return _manifest_over(kept.union(fresh), manifest.fields, manifest.group, manifest.fanout)
 
 
 def save_manifest(manifest: Manifest, location: str) -> None:
-    """Keep a manifest beyond the application, as one table of nodes that replaces an earlier one at once."""
+    """Keep a manifest beyond the application, as tables of nodes and of trees that replace earlier ones at once."""
     parts = {"groups": manifest.groups, "crown": manifest.crown}
     nodes = _together([_together(levels).selectExpr("*", f"'{part}' AS part") for part, levels in parts.items()])
     heights = {part: len(levels) for part, levels in parts.items()}
-    Warehouse(nodes.sparkSession, location).replace(NODES_TABLE, nodes, fields=manifest.fields, heights=heights)
+    notes = {"fields": manifest.fields, "group": manifest.group, "fanout": manifest.fanout, "heights": heights}
+    with Warehouse(nodes.sparkSession, location).commit(**notes) as draft:
+        draft.replace_all(**{NODES_TABLE: nodes, TREES_TABLE: manifest.trees})
 
 
 def load_manifest(spark: SparkSession, location: str) -> Manifest:
@@ -146,7 +177,8 @@ def load_manifest(spark: SparkSession, location: str) -> Manifest:
         leaves, *inner = (own.where(f"level = {level}") for level in range(notes["heights"][part]))
         return [leaves, *(level.drop("doc_id") for level in inner)]
 
-    return Manifest(tuple(notes["fields"]), levels("groups"), levels("crown"))
+    trees = warehouse.read(TREES_TABLE)
+    return Manifest(tuple(notes["fields"]), notes["group"], notes["fanout"], trees, levels("groups"), levels("crown"))
 
 
 def audit(manifest: Manifest, presented: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from junctura.llm.jobs import audit_corpus, proof_report, seal_corpus
-from junctura.llm.merkle import FIELDS, build_manifest, load_manifest, prove, verify
+from junctura.llm.jobs import amend_seal, audit_corpus, proof_report, seal_corpus
+from junctura.llm.merkle import FIELDS, amend_manifest, build_manifest, load_manifest, prove, verify
 from tests.llm.corpora import ODD_TEXTS, by_document, write_tables
 
 SCHEMA = pa.schema(zip(FIELDS, [pa.int64(), pa.string(), pa.string(), pa.int32(), pa.string()]))
@@ -112,6 +112,34 @@ def test_a_sealed_corpus_is_audited_and_proven_from_the_saved_nodes_alone(spark,
     assert by_document(proven, *proven.columns[1:]) == wanted
 
 
+def test_an_amended_seal_equals_that_of_the_whole_later_corpus(spark, tmp_path):
+    rows = [(n, source, "en", n, f"text {n}") for n, source in enumerate([None, "a", "a", "a", "a", "lone", "z", "z"])]
+    seal = f"{tmp_path}/seal"
+    seal_corpus(spark, write_tables(tmp_path, documents=_arrow(rows)), seal)
+
+    news = [(2, "a", "en", 2, None), (3, None, "en", 3, "text 3"), (-1, "a", None, None, ""), (50, "b", "en", 1, "new")]
+    later = [rows[0], rows[4], *rows[6:], *news]
+    (tmp_path / "today").mkdir()
+    removed = pa.table({"doc_id": [1, 1, 5, 50, 777, None]})
+    folder = write_tables(tmp_path / "today", documents=_arrow([*news, news[0]]), removed=removed)
+    wanted = expected_proofs(later, later)
+    assert amend_seal(spark, folder, seal, f"{folder}/removed.parquet").collect() == [(8, wanted[0][2], seal)]
+
+    amended = load_manifest(spark, seal)
+    proven = prove(amended, _table(spark, later))
+    assert by_document(proven, *proven.columns[1:]) == wanted
+    subroots = {row[1]: proof[1] for row, proof in zip(sorted(later), wanted)}
+    sizes = {None: 2, "a": 3, "b": 1, "z": 2}
+    assert set(amended.subroots().collect()) == {(source, n, subroots[source]) for source, n in sizes.items()}
+
+
+def test_an_empty_manifest_is_amended_by_its_own_fanout_and_emptied_again(spark):
+    rows, nothing = [(n, "a", None, None, "text") for n in range(3)], _table(spark, [])
+    filled = amend_manifest(build_manifest(nothing, fanout=2), _table(spark, rows))
+    assert filled.root() == expected_proofs(rows, rows, fanout=2)[0][2]
+    assert amend_manifest(filled, nothing, removed=_table(spark, rows)).root() is None
+
+
 def test_an_empty_corpus_is_sealed_without_a_root(spark, tmp_path):
     folder, seal = write_tables(tmp_path, documents=_arrow([])), f"{tmp_path}/seal"
     assert seal_corpus(spark, folder, seal).collect() == [(0, None, seal)]
