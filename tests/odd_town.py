@@ -64,7 +64,7 @@ def node_id(column, row):
 
 def polygon_files(field, records, deleted=()):
     """The shp and dbf bytes of (label, rings) records, written here by hand rather than by the package."""
-    body = b""
+    body = bytearray()
     for number, (_, rings) in enumerate(records, 1):
         points = [coordinate for ring in rings for point in ring for coordinate in point]
         starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
