@@ -12,6 +12,9 @@ from junctura.operators.ways import way_names, ways_per_name
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize
 
+# A set of trigrams is sketched in so many words of 64 bits, which the longest street names leave half empty.
+SKETCH_WORDS = 8
+
 
 def faulty_names(way_tags: DataFrame, pairs: DataFrame, book: RuleBook) -> DataFrame:
     """The names that fail to parse or lose text, with the numbers of ways and cross-street rows they affect."""
@@ -111,44 +114,54 @@ def group_aliases(way_tags: DataFrame) -> DataFrame:
     )
 
 
+def _trigrams(name: str) -> str:
+    return f"array_distinct(transform(sequence(1, length({name}) - 2), i -> substr({name}, i, 3)))"
+
+
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """All pairs of distinct values of ``name`` whose trigram sets have a Jaccard similarity of at least ``threshold``.
 
     This is prefix filtering with a prefix one longer than usual (Wang, Li and Feng, "Can we beat the prefix
     filtering?", 2012). With trigrams ordered rarest first, two sets that are similar enough share two of their first
     few, so names meet only on a pair of rare trigrams and none is missed. The smaller set needs a shorter prefix.
+
+    There are only so many trigrams, so ever more names meet by chance. Each name therefore carries a sketch with a bit
+    for each trigram. Sets differ in at least as many trigrams as their sketches do in bits, which rules chance
+    meetings out within the join, before they are shuffled.
     """
-    t = literal(threshold)
-    trigrams = "array_distinct(transform(sequence(1, length(name) - 2), i -> substr(name, i, 3)))"
-    grams = names.where("length(name) >= 3").distinct().selectExpr("name", f"explode({trigrams}) AS gram")
+    t, words = literal(threshold), range(SKETCH_WORDS)
+    grams = names.where("length(name) >= 3").distinct().selectExpr("name", f"explode({_trigrams('name')}) AS gram")
+    sketch = (f"bit_or(IF(bit div 64 = {w}, shiftleft(1L, int(bit % 64)), 0L)) AS word_{w}" for w in words)
     sets = materialize(
         join_spread(grams, grams.groupBy("gram").count(), "gram")
+        .selectExpr("*", f"pmod(xxhash64(gram), {64 * SKETCH_WORDS}) AS bit")
         .groupBy("name")
-        .agg(*exprs("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+        .agg(*exprs("sort_array(collect_list(struct(count, gram))).gram AS grams", *sketch))
     )
 
     def signatures(end: str, least_share: str) -> DataFrame:
         """Pairs from the prefix, and single trigrams (as a pair with itself) where one in common can be enough."""
         overlap = f"int(ceil({least_share} * size(grams) - 1e-9))"
+        carried = f"name AS {end}", f"n AS n_{end}", *(f"word_{w} AS {end}_{w}" for w in words)
         return (
-            sets.selectExpr("name", "size(grams) AS n", f"{overlap} AS needed", "grams")
-            .selectExpr("name", "n", "needed", "slice(grams, 1, n - needed + 2) AS head")
+            sets.selectExpr("*", "size(grams) AS n", f"{overlap} AS needed")
+            .selectExpr("* EXCEPT (grams)", "slice(grams, 1, n - needed + 2) AS head")
             .selectExpr("*", "posexplode(head) AS (i, first)")
-            .selectExpr("name", "n", "first", "explode(slice(head, i + IF(needed > 1, 2, 1), n)) AS second")
-            .selectExpr("xxhash64(first, second) AS signature", f"name AS {end}", f"n AS n_{end}")
+            .selectExpr("* EXCEPT (head)", "explode(slice(head, i + IF(needed > 1, 2, 1), n)) AS second")
+            .selectExpr("xxhash64(first, second) AS signature", *carried)
         )
 
+    differing = " + ".join(f"bit_count(small_{w} ^ large_{w})" for w in words)
     candidates = (
         signatures("small", f"2 * {t} / (1 + {t})")
         .join(signatures("large", t).hint("merge"), "signature")
+        .where(f"{differing} <= (1 - {t}) / (1 + {t}) * (n_small + n_large) + 1e-9")
         .where(f"struct(n_small, small) < struct(n_large, large) AND n_small >= {t} * n_large - 1e-9")
         .select("small", "large")
         .distinct()
-        .join(sets.toDF("small", "p"), "small")
-        .join(sets.toDF("large", "q"), "large")
     )
     return (
-        bind(candidates, common="size(array_intersect(p, q))")
+        bind(bind(candidates, p=_trigrams("small"), q=_trigrams("large")), common="size(array_intersect(p, q))")
         .selectExpr(
             "least(small, large) AS name_a",
             "greatest(small, large) AS name_b",
