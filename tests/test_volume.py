@@ -2,10 +2,14 @@
 
 import random
 
+import pytest
+
+from junctura.operators import sieve
 from junctura.operators.name_reports import similar_names
-from tests.compare import assert_same_rows
+from junctura.operators.roundabouts import junction_nodes, roundabout_chains
+from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
-from tests.traffic import shuffled, without_broadcasts
+from tests.traffic import long_road, shuffled, without_broadcasts
 
 
 def test_names_that_meet_by_chance_are_not_shuffled(spark):
@@ -18,3 +22,28 @@ def test_names_that_meet_by_chance_are_not_shuffled(spark):
     assert_same_rows(found, [row for row in scores if row[2] >= 0.7])
     # A name has up to 12 trigrams and 21 signatures.
     assert n_rows < 33 * len(names)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("max_listed", "max_words"), [(1000, 1000), (0, 1000), (0, 1)])
+def test_a_sparse_join_is_exact_however_full_its_filter_is(spark, monkeypatch, how, max_listed, max_words):
+    monkeypatch.setattr(sieve, "MAX_LISTED", max_listed)
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    session = without_broadcasts(spark)
+    rows = session.range(6000).selectExpr("id AS value", "nullif(id % 3000, 7) AS key")
+    few = session.range(90).selectExpr("nullif(int(id % 80) * 50, 100) AS key", "id AS mark")
+    found, n_rows = shuffled(lambda: sieve.join_sparse(rows, few, "key", how))
+    assert_same_rows(found, rows_of(rows.join(few, "key", how)))
+    assert n_rows < (1000 if max_words > 1 else 7000)
+
+
+def test_roundabouts_are_found_without_shuffling_the_map(spark):
+    session = without_broadcasts(spark)
+    road = long_road(session, 5000)
+    road = road._replace(
+        way_nodes=road.way_nodes.union(session.sql("VALUES (3, 100, 0), (3, 102, 1)")),
+        way_tags=road.way_tags.union(session.sql("VALUES (3, 'junction', 'roundabout')")),
+    )
+    found, n_rows = shuffled(lambda: junction_nodes(roundabout_chains(road), road))
+    assert_same_rows(found.select("xstr_id", "node_id"), [("j3", 101)])
+    assert n_rows < 1000
