@@ -4,11 +4,13 @@ import random
 
 import pytest
 
-from junctura.operators import sieve
+from junctura.functions.geometry import POLYGON
+from junctura.operators import locate, sieve
 from junctura.operators.name_reports import similar_names
+from junctura.operators.overlay import overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame
+from tests.frames import box, frame
 from tests.traffic import long_road, shuffled, without_broadcasts
 
 
@@ -47,3 +49,20 @@ def test_roundabouts_are_found_without_shuffling_the_map(spark):
     found, n_rows = shuffled(lambda: junction_nodes(roundabout_chains(road), road))
     assert_same_rows(found.select("xstr_id", "node_id"), [("j3", 101)])
     assert n_rows < 1000
+
+
+def two_boxes(spark):
+    boxes = [("Ash", [box(0, 0, 100, 100)]), ("Elm", [box(100, 0, 200, 100)])]
+    faces = overlay(frame(spark, f"name string, geom {POLYGON}", boxes))
+    return faces.selectExpr("*", "array_min(covers.name) AS town", "lower(array_min(covers.name)) AS code")
+
+
+def test_rows_are_shuffled_once_for_all_covers(spark):
+    session = without_broadcasts(spark)
+    faces = two_boxes(session)
+    covers = [locate.FaceIndex.of(faces, [label]).cover() for label in ("town", "code")]
+    x = "array(50D, 100D, 150D, 900D, NULL, double('NaN'))[int(id % 6)] AS x"
+    rows = session.range(3000).selectExpr("'stale' AS town", "id", x, "50D AS y")
+    found, n_rows = shuffled(lambda: locate.label_by_position(rows, covers))
+    assert_same_rows(found.drop("x"), rows_of(locate.label_points(rows, covers).drop("x")))
+    assert n_rows < 3300
