@@ -5,13 +5,13 @@ import random
 import pytest
 
 from junctura.functions.geometry import POLYGON
-from junctura.operators import locate, sieve
+from junctura.operators import edits, locate, sieve
 from junctura.operators.name_reports import similar_names
 from junctura.operators.overlay import overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import box, frame
-from tests.traffic import long_road, shuffled, without_broadcasts
+from tests.traffic import long_road, renaming, shuffled, without_broadcasts
 
 
 def test_names_that_meet_by_chance_are_not_shuffled(spark):
@@ -66,3 +66,10 @@ def test_rows_are_shuffled_once_for_all_covers(spark):
     found, n_rows = shuffled(lambda: locate.label_by_position(rows, covers))
     assert_same_rows(found.drop("x"), rows_of(locate.label_points(rows, covers).drop("x")))
     assert n_rows < 3300
+
+
+def test_edits_leave_the_other_nodes_where_they_lie(spark):
+    session = without_broadcasts(spark)
+    nodes, n_rows = shuffled(lambda: edits.edited_map(long_road(session, 5000), *renaming(session))[0].nodes)
+    assert_same_rows(nodes.select("id"), [(n,) for n in range(5001) if n != 7])
+    assert n_rows < 100
