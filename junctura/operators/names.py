@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from junctura.functions.grammar import BLANK, PARTS_TEMPLATE, SEPARATOR, Grammar
 from junctura.functions.sql import bind, exprs, literal, lookup
@@ -148,13 +149,23 @@ def name_dictionary(names: DataFrame, book: RuleBook) -> DataFrame:
 
 
 def attach_parts(pairs: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Set the six ``s1_`` and six ``s2_`` columns from the dictionary entries of both streets."""
+    """Set the six ``s1_`` and six ``s2_`` columns from the dictionary entries of both streets.
+
+    The smaller name is looked up first, whichever side it is on. So the two orders of a crossing travel side by side
+    as nearly equal rows, and the second takes hardly any room in a shuffle.
+    """
+
+    def turned(rows: DataFrame, *templates: str) -> DataFrame:
+        twins = [(template.format(side), template.format(3 - side)) for template in templates for side in (1, 2)]
+        return rows.withColumns({own: F.expr(f"IF(_turned, {other}, {own})") for own, other in twins})
+
     pairs = pairs.drop(*SIDE_COLUMNS)
     columns = pairs.columns
+    pairs = turned(pairs.selectExpr("*", "street_1 > street_2 AS _turned"), "street_{}")
     for side in (1, 2):
         renamed = [f"{field} AS s{side}_{field}" for field in ENTRY]
         pairs = pairs.join(dictionary.selectExpr(f"raw_name AS street_{side}", *renamed), f"street_{side}", "left")
-    return pairs.selectExpr(*columns, *SIDE_COLUMNS)
+    return turned(pairs, "street_{}", *("s{}_" + field for field in ENTRY)).selectExpr(*columns, *SIDE_COLUMNS)
 
 
 def grammar_keywords(name_rules: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from junctura.functions.geometry import POLYGON
 from junctura.operators import edits, locate, sieve
 from junctura.operators.name_reports import similar_names
+from junctura.operators.names import ENTRY, attach_parts
 from junctura.operators.overlay import overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from tests.compare import assert_same_rows, rows_of
@@ -73,3 +74,18 @@ def test_edits_leave_the_other_nodes_where_they_lie(spark):
     nodes, n_rows = shuffled(lambda: edits.edited_map(long_road(session, 5000), *renaming(session))[0].nodes)
     assert_same_rows(nodes.select("id"), [(n,) for n in range(5001) if n != 7])
     assert n_rows < 100
+
+
+def test_the_second_order_of_a_crossing_adds_little_to_the_shuffle(spark):
+    session = without_broadcasts(spark)
+    entries = (f"'{field}' || id AS {field}" for field in ENTRY)
+    dictionary = session.range(90).selectExpr("md5(string(id)) AS raw_name", *entries)
+    names = (f"md5(string(nullif(pmod(xxhash64(id, {n}), 100), 99))) AS {name}" for n, name in enumerate("ab"))
+    crossings = session.range(0, 5000, 1, 1).selectExpr("sha2(string(id), 512) AS xstr_id", *names)
+    one = crossings.toDF("xstr_id", "street_1", "street_2")
+    both = crossings.selectExpr("xstr_id", "stack(2, a, b, b, a) AS (street_1, street_2)")
+    _, for_one = shuffled(lambda: attach_parts(one, dictionary), "Bytes")
+    found, for_both = shuffled(lambda: attach_parts(both, dictionary), "Bytes")
+    parts, unknown = {name: entry for name, *entry in rows_of(dictionary)}, [None] * len(ENTRY)
+    assert_same_rows(found, [(n, a, b, *parts.get(a, unknown), *parts.get(b, unknown)) for n, a, b in rows_of(both)])
+    assert for_both < 1.3 * for_one
