@@ -5,7 +5,7 @@ import random
 import pytest
 
 from junctura.functions.geometry import POLYGON
-from junctura.operators import edits, locate, sieve
+from junctura.operators import edits, export, locate, sieve
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
 from junctura.operators.overlay import overlay
@@ -89,3 +89,13 @@ def test_the_second_order_of_a_crossing_adds_little_to_the_shuffle(spark):
     parts, unknown = {name: entry for name, *entry in rows_of(dictionary)}, [None] * len(ENTRY)
     assert_same_rows(found, [(n, a, b, *parts.get(a, unknown), *parts.get(b, unknown)) for n, a, b in rows_of(both)])
     assert for_both < 1.3 * for_one
+
+
+def test_copied_and_rounded_columns_stay_out_of_the_sort(spark):
+    texts = dict.fromkeys(["xstr_id", "street_1", "street_2", *export.TEXT_COLUMNS.values()], "'a'")
+    columns = {**texts, "xstr_id": "string(id)", "x": "hash(id) / 7", "y": "hash(-id) / 7"}
+    pairs = spark.range(3000).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    wanted, converted_first = shuffled(lambda: export.with_row_numbers(export.to_search_schema(pairs))[0], "Bytes")
+    found, numbered_first = shuffled(lambda: export.numbered_export(pairs)[0], "Bytes")
+    assert found.dtypes == wanted.dtypes and found.exceptAll(wanted).isEmpty() and found.count() == 3000
+    assert numbered_first < 0.9 * converted_first
