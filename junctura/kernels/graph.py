@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from junctura.kernels.batches import arrays, expand, run_starts
 
+STARS_PER_BATCH = 50_000
+
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
     """For each vertex, numbered from 0, the smallest one that the links from ``a`` to ``b`` connect it to."""
@@ -23,24 +25,37 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndar
     return root
 
 
-def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
-    ends = pa.concat_arrays([links["a"], links["b"]])
-    vertices = pc.unique(ends).sort()
-    number = pc.index_in(ends, value_set=vertices).to_numpy()
-    smallest = smallest_connected(number[: len(links)], number[len(links) :], len(vertices))
+def _numbered(share: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct vertices in order, and the places among them of all ends ``a`` and then of all ends ``b``.
+
+    They are found by sorting, since a hash table of them would be several times as large as the links.
+    """
+    ends = pa.concat_arrays([links[end] for end in "ab" for links in share])
+    number = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    sample = np.empty(number.max() + 1, dtype=np.int32)
+    sample[number] = np.arange(len(number), dtype=np.int32)
+    return ends.take(sample), number
+
+
+def _stars(share: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vertices, number = _numbered(share)
+    smallest = smallest_connected(*number.reshape(2, -1), len(vertices))
     draw = np.empty(len(vertices), dtype=np.int64)
-    draw[number] = np.concatenate(arrays(links, "draw_a", "draw_b"))
+    draw[number] = np.concatenate([links[end] for end in ("draw_a", "draw_b") for links in share])
     by_draw = np.lexsort((draw, smallest))
-    leader = by_draw[np.searchsorted(smallest[by_draw], smallest)]
-    return pa.record_batch(
-        {
-            "vertex": vertices,
-            "smallest": vertices.take(smallest),
-            "leader": vertices.take(leader),
-            "draw": draw[leader],
-            "opens_share": np.arange(len(vertices)) == 0,
-        }
-    )
+    components = smallest[by_draw]
+    for start in range(0, len(vertices), STARS_PER_BATCH):
+        own = smallest[start : start + STARS_PER_BATCH]
+        leader = by_draw[np.searchsorted(components, own)]
+        yield pa.record_batch(
+            {
+                "vertex": vertices.slice(start, len(own)),
+                "smallest": vertices.take(own),
+                "leader": vertices.take(leader),
+                "draw": draw[leader],
+                "opens_share": np.arange(start, start + len(own)) == 0,
+            }
+        )
 
 
 def contract(max_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,10 +66,10 @@ def contract(max_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         share.append(batch)
         n_links += batch.num_rows
         if n_links >= max_links:
-            yield _stars(pa.concat_batches(share))
+            yield from _stars(share)
             share, n_links = [], 0
     if n_links:
-        yield _stars(pa.concat_batches(share))
+        yield from _stars(share)
 
 
 def mark_border_edges(edges: pa.Table, marks: pa.Table) -> pa.Table:

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from junctura.functions.geometry import POLYGON
+from junctura.kernels.graph import contract
 from junctura.operators import edits, export, locate, sieve
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
@@ -99,3 +102,15 @@ def test_copied_and_rounded_columns_stay_out_of_the_sort(spark):
     found, numbered_first = shuffled(lambda: export.numbered_export(pairs)[0], "Bytes")
     assert found.dtypes == wanted.dtypes and found.exceptAll(wanted).isEmpty() and found.count() == 3000
     assert numbered_first < 0.9 * converted_first
+
+
+def test_a_share_of_links_is_contracted_in_little_more_than_its_own_size():
+    ends = np.arange(400_000).reshape(-1, 2).T.copy()
+    links = pa.record_batch([*ends, *-ends], ["a", "b", "draw_a", "draw_b"])
+    before, n_vertices, n_shares = pa.total_allocated_bytes(), 0, 0
+    for stars in contract(len(links), [links[:70_000], links[70_000:]]):
+        assert pa.total_allocated_bytes() - before < 1.2 * links.nbytes
+        vertex, smallest, leader, draw, opens = map(np.asarray, stars.columns)
+        assert (smallest == vertex & ~1).all() and (leader == vertex | 1).all() and (draw == -leader).all()
+        n_vertices, n_shares = n_vertices + len(stars), n_shares + opens.sum()
+    assert (n_vertices, n_shares) == (ends.size, 1)
