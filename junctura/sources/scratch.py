@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from junctura.functions.sql import exprs
 from junctura.sources.files import Files, OwnFolder
 
+# Tables of ids, names and coordinates are much smaller with this codec than with Spark's default.
+CODEC = "zstd"
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("intermediate_tables", default=None)
 
 
@@ -55,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     made = _scope.get()
     if made is not None:
         made.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=CODEC)
     if made is None:
         folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)

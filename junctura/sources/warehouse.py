@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from junctura.functions.sql import ddl
 from junctura.session import concurrently
 from junctura.sources.files import Files, OwnFolder
-from junctura.sources.scratch import output_folder
+from junctura.sources.scratch import CODEC, output_folder
 
 # Readers apply each pending merge with an anti join; beyond this many, the table is rewritten.
 MAX_PENDING_MERGES = 4
@@ -141,7 +141,7 @@ class Draft:
         return path
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(self.replace_folder(name))
+        rows.write.parquet(self.replace_folder(name), compression=CODEC)
         self.tables[name]["schema"] = ddl(dict(rows.dtypes))
 
     def replace_all(self, **tables: DataFrame) -> None:
@@ -175,7 +175,7 @@ class Draft:
                 newest = [f"{self._warehouse.location}/{folders.pop()}" for _ in range(FOLDERS_PER_MERGE - 1)]
                 rows, carries = rows.unionByName(reader.parquet(*newest)), carries // FOLDERS_PER_MERGE
             path, relative = self._new_folder(name)
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=CODEC)
             self.tables[name] = {**stored, "folders": [*folders, relative], "appends": appends, "notes": self.notes}
 
     def merge(self, name: str, stale_keys: DataFrame, rows: DataFrame) -> None:
@@ -188,7 +188,8 @@ class Draft:
         else:
             path, relative = self._new_folder(name)
             stale = stale_keys.selectExpr("*", "true AS _stale")
-            rows.selectExpr("*", "false AS _stale").unionByName(stale, allowMissingColumns=True).write.parquet(path)
+            changes = rows.selectExpr("*", "false AS _stale").unionByName(stale, allowMissingColumns=True)
+            changes.write.parquet(path, compression=CODEC)
             merges = [*stored["merges"], [relative, stale_keys.columns]]
             self.tables[name] = {**stored, "merges": merges, "notes": self.notes}
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from junctura.functions.geometry import POLYGON
@@ -13,6 +14,8 @@ from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
 from junctura.operators.overlay import overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
+from junctura.sources.scratch import materialize
+from junctura.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import box, frame
 from tests.traffic import long_road, renaming, shuffled, without_broadcasts
@@ -114,3 +117,10 @@ def test_a_share_of_links_is_contracted_in_little_more_than_its_own_size():
         assert (smallest == vertex & ~1).all() and (leader == vertex | 1).all() and (draw == -leader).all()
         n_vertices, n_shares = n_vertices + len(stars), n_shares + opens.sum()
     assert (n_vertices, n_shares) == (ends.size, 1)
+
+
+def test_intermediate_and_result_tables_are_packed_tightly(spark, tmp_path):
+    rows = spark.range(0, 50_000, 1, 1)
+    for table in (materialize(rows), Warehouse(spark, tmp_path).replace("ids", rows)):
+        (path,) = table.inputFiles()
+        assert pq.read_metadata(path).row_group(0).column(0).total_compressed_size < 2 * 50_000
