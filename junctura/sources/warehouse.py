@@ -11,14 +11,16 @@ import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
-from itertools import chain
+from functools import partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from junctura.functions.sql import ddl
+from junctura.operators.sieve import join_sparse
 from junctura.session import concurrently
 from junctura.sources.files import Files, OwnFolder
 from junctura.sources.scratch import CODEC, output_folder
@@ -68,9 +70,15 @@ class Warehouse:
             raise KeyError(f"{self.location} has no table {name}")
         table = self._tables[name]
         rows = self.spark.read.schema(table["schema"]).parquet(*(f"{self.location}/{f}" for f in table["folders"]))
-        for folder, key in table["merges"]:
-            changes = self.spark.read.schema(f"{table['schema']}, _stale boolean").parquet(f"{self.location}/{folder}")
-            rows = _replace_keys(rows, changes.where("_stale").select(*key), changes.where("NOT _stale"))
+        # Merges by one key are first applied to each other, so that the large table meets them all at once.
+        for key, merges in groupby(table["merges"], itemgetter(1)):
+            reader = self.spark.read.schema(f"{table['schema']}, _stale boolean")
+            changes = [reader.parquet(f"{self.location}/{folder}") for folder, _ in merges]
+            stale = [change.where("_stale").select(*key) for change in changes]
+            added = changes[0].where("NOT _stale")
+            for change, keys in zip(changes[1:], stale[1:]):
+                added = added.join(keys, key, "left_anti").unionByName(change.where("NOT _stale"))
+            rows = _replace_keys(rows, reduce(DataFrame.union, stale), added)
         return rows
 
     def _in_use(self) -> set[str]:
@@ -209,5 +217,5 @@ def publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 
 def _replace_keys(stored: DataFrame, stale_keys: DataFrame, rows: DataFrame) -> DataFrame:
-    kept = stored.join(stale_keys, stale_keys.columns, "left_anti")
+    kept = join_sparse(stored, stale_keys, stale_keys.columns, "left_anti")
     return kept.select(*stored.columns).union(rows.select(*stored.columns))

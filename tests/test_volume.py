@@ -124,3 +124,17 @@ def test_intermediate_and_result_tables_are_packed_tightly(spark, tmp_path):
     for table in (materialize(rows), Warehouse(spark, tmp_path).replace("ids", rows)):
         (path,) = table.inputFiles()
         assert pq.read_metadata(path).row_group(0).column(0).total_compressed_size < 2 * 50_000
+
+
+def test_pending_merges_do_not_shuffle_the_stored_rows(spark, tmp_path):
+    session = without_broadcasts(spark)
+    warehouse, wanted = Warehouse(session, tmp_path), dict.fromkeys(range(5000), 0)
+    warehouse.replace("rows", session.range(5000).selectExpr("id", "0 AS version"))
+    for version, (stale, added) in enumerate([([1, 2, 3], [1, 2]), ([2, 3], [3]), ([1, 4], [1, -1])], 1):
+        with warehouse.commit() as draft:
+            rows = frame(session, "id long, version int", [(key, version) for key in added])
+            draft.merge("rows", frame(session, "id long", zip(stale)), rows)
+        wanted = {key: value for key, value in wanted.items() if key not in stale} | dict.fromkeys(added, version)
+    found, n_rows = shuffled(lambda: warehouse.read("rows"))
+    assert_same_rows(found, list(wanted.items()))
+    assert n_rows < 100
