@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from junctura.config import ZIPS
 from junctura.functions.geometry import POLYGON
 from junctura.kernels.graph import contract
 from junctura.operators import edits, export, locate, sieve
+from junctura.operators.boundary_cleaning import absorb_slivers
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
 from junctura.operators.overlay import overlay
@@ -17,7 +19,7 @@ from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.sources.scratch import materialize
 from junctura.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import box, frame
+from tests.frames import box, frame, ring
 from tests.traffic import long_road, renaming, shuffled, without_broadcasts
 
 
@@ -138,3 +140,14 @@ def test_pending_merges_do_not_shuffle_the_stored_rows(spark, tmp_path):
     found, n_rows = shuffled(lambda: warehouse.read("rows"))
     assert_same_rows(found, list(wanted.items()))
     assert n_rows < 100
+
+
+def test_only_slivers_are_shuffled_to_take_their_new_label(spark):
+    saw = ring(*((100 + n, 100 + n % 2) for n in range(301)), (400, 300), (100, 300))
+    rows = [("zip_a", 1, 1, "97001", [saw]), ("zip_a", 2, 1, "97002", [box(400, 100, 401, 300)])]
+    schema = f"layer string, feature_id long, priority int, label string, geom {POLYGON}"
+    faces = absorb_slivers(frame(without_broadcasts(spark), schema, rows), 5.0, [ZIPS], box(50, 50, 900, 900)[:4])
+    _, n_rows = shuffled(lambda: faces)
+    wanted = [("97001", False, 300 * 199.5), ("97001", True, 200.0)]
+    assert_same_rows(faces.groupBy("label", "absorbed").sum("area"), wanted)
+    assert n_rows < 50
