@@ -100,7 +100,9 @@ def without_specks(faces: DataFrame, labels: Sequence[str], min_area: float = MI
     blanked = faces
     for label in labels:
         totals = faces.groupBy(label).agg(*exprs("sum(area) AS speck"))
-        blanked = blanked.join(totals.where(f"speck < {literal(min_area)}"), label, "left").selectExpr(
+        # Once the specks are stored the planner sees how few they are, and leaves the faces where they lie.
+        specks = materialize(totals.where(f"speck < {literal(min_area)}"))
+        blanked = blanked.join(specks, label, "left").selectExpr(
             f"* EXCEPT ({label}, speck)", f"IF(speck IS NULL, {label}, NULL) AS {label}"
         )
     return blanked

@@ -151,3 +151,12 @@ def test_only_slivers_are_shuffled_to_take_their_new_label(spark):
     wanted = [("97001", False, 300 * 199.5), ("97001", True, 200.0)]
     assert_same_rows(faces.groupBy("label", "absorbed").sum("area"), wanted)
     assert n_rows < 50
+
+
+def test_faces_are_not_shuffled_to_blank_their_specks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    faces = session.range(50_000).selectExpr("string(least(id, 3)) AS town", "0.5D AS area")
+    found, n_rows = shuffled(lambda: locate.without_specks(faces, ["town"]))
+    assert_same_rows(found.groupBy("town").count(), [(None, 3), ("3", 49_997)])
+    assert n_rows < 1000
