@@ -17,8 +17,9 @@ from junctura.operators import junctions, lines, roundabouts
 from junctura.operators.graph import links_by_sharing, with_component
 from junctura.operators.junctions import PAIR_KEY
 from junctura.operators.pairing import street_pairs
+from junctura.operators.sieve import candidates, join_sparse
 from junctura.operators.skew import join_spread
-from junctura.operators.ways import members_of, tags_with
+from junctura.operators.ways import tags_with
 from junctura.session import concurrently
 from junctura.sources.scratch import materialize
 from junctura.sources.tables import StreetMap
@@ -53,15 +54,15 @@ def _versions(edits: DataFrame, key: str) -> DataFrame:
 
 
 def _until_edited(dumped: DataFrame, versions: DataFrame, key: str) -> DataFrame:
-    first_edits = versions.groupBy(key).agg(*exprs("min(since) AS until"))
+    first_edits = materialize(versions.groupBy(key).agg(*exprs("min(since) AS until")))
     period = f"{-FOREVER} AS since", f"coalesce(until, {FOREVER}) AS until"
-    return join_spread(dumped, first_edits, key, "left").selectExpr(*dumped.columns, *period)
+    return join_sparse(dumped, first_edits, key, "left").selectExpr(*dumped.columns, *period)
 
 
 def timeline(street_map: StreetMap, node_edits: DataFrame, way_edits: DataFrame, way_edit_nodes: DataFrame) -> Timeline:
     """The dumped map with all that its edits make of it. After a deletion an element has no rows until it returns."""
     nodes, way_nodes, way_tags = street_map
-    dumped = nodes.selectExpr("id", "version_no AS dumped")
+    dumped = candidates(nodes.selectExpr("id", "version_no AS dumped"), node_edits.selectExpr("node_id AS id"))
     newer = node_edits.withColumnRenamed("node_id", "id").join(dumped, "id", "left")
     of_nodes, of_ways = concurrently(
         nodes.sparkSession,
@@ -96,7 +97,7 @@ def _in_step(rows: DataFrame, key: str) -> DataFrame:
     changing = moments.agg(*exprs("sort_array(collect_set(moment)) AS moments")).where("size(moments) > 2")
     inner = "coalesce(filter(moments, moment -> moment > since AND moment < until), array())"
     periods = "inline(arrays_zip(array_prepend(moments, since), array_append(moments, until))) AS (since, until)"
-    cut = join_spread(rows, changing, key, "left").selectExpr("* EXCEPT (moments)", f"{inner} AS moments")
+    cut = join_sparse(rows, materialize(changing), key, "left").selectExpr("* EXCEPT (moments)", f"{inner} AS moments")
     return materialize(cut.selectExpr("* EXCEPT (moments, since, until)", periods))
 
 
@@ -106,8 +107,9 @@ def _chain_versions(map_versions: Timeline) -> tuple[DataFrame, DataFrame]:
     Ways that ever meet form a site, and are taken anew whenever anything at their site changes.
     """
     nodes, way_nodes, way_tags = map_versions
-    places = nodes.selectExpr(*_PLACE).where(is_located("lon", "lat"))
-    members = members_of(way_nodes, tags_with(way_tags, ["junction"], "roundabout"))
+    rings = tags_with(way_tags, ["junction"], "roundabout")
+    members = materialize(join_sparse(way_nodes, rings, "way_id", "left_semi"))
+    places = candidates(nodes.selectExpr(*_PLACE).where(is_located("lon", "lat")), members.select("node_id"))
     points = materialize(_during(members.join(places, "node_id"), "way_id").selectExpr("*", "way_id.id AS id"))
     sited = with_component(points, "id", links_by_sharing(points, "id", ["lon", "lat"]), "site")
     states = _in_step(sited, "site").withColumnRenamed("way_id", "way").selectExpr("*", "id || '@' || since AS way_id")
@@ -136,7 +138,7 @@ def _ring_nodes(map_versions: Timeline) -> DataFrame:
         chains.sparkSession, unnamed_periods, lambda: materialize(roundabouts.nodes_on_chains(chains, nodes))
     )
     placed = _during(join_spread(on_chains, unnamed, "line_id"), "node_id")
-    return placed.selectExpr("node_id.id AS node_id", "lon", "lat", *_STATE)
+    return materialize(placed.selectExpr("node_id.id AS node_id", "lon", "lat", *_STATE))
 
 
 def pair_versions(map_versions: Timeline) -> DataFrame:
@@ -148,12 +150,15 @@ def pair_versions(map_versions: Timeline) -> DataFrame:
         return ways, materialize(junctions.flagged_members(way_nodes, ways))
 
     (ways, members), ring_nodes = concurrently(nodes.sparkSession, streets, lambda: _ring_nodes(map_versions))
-    ever_shared = members.where("is_highway AND is_named").groupBy("node_id").count().where("count >= 2")
-    places = nodes.selectExpr(*_PLACE, "string(id) AS xstr_id")
-    at_nodes = join_spread(members, places.join(ever_shared, "node_id"), "node_id")
+    counts = members.where("is_highway AND is_named").groupBy("node_id").count()
+    ever_shared = materialize(counts.where("count >= 2").select("node_id"))
+    places = candidates(nodes.selectExpr(*_PLACE), ever_shared).join(ever_shared, "node_id")
+    placed = join_spread(candidates(members, ever_shared), places, "node_id")
+    at_nodes = placed.selectExpr("*", "string(node_id) AS xstr_id")
+    arms = candidates(members.where("is_named"), ring_nodes.select("node_id"))
     visit = ("lon", "lat", "way_id", *_STATE)
     visits = at_nodes.selectExpr(*visit, "is_highway AND is_named AS counts").union(
-        ring_nodes.join(members.where("is_named"), "node_id").selectExpr(*visit, "true")
+        ring_nodes.join(arms, "node_id").selectExpr(*visit, "true")
     )
     visits = _in_step(materialize(_during(visits, "way_id")), "xstr_id")
     standing = visits.where("counts").groupBy(*_STATE).count().where("count >= 2").select(*_STATE)

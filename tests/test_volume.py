@@ -10,7 +10,7 @@ import pytest
 from junctura.config import ZIPS
 from junctura.functions.geometry import POLYGON
 from junctura.kernels.graph import contract
-from junctura.operators import edits, export, locate, sieve
+from junctura.operators import edits, export, history, locate, sieve
 from junctura.operators.boundary_cleaning import absorb_slivers
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
@@ -160,3 +160,10 @@ def test_faces_are_not_shuffled_to_blank_their_specks(spark):
     found, n_rows = shuffled(lambda: locate.without_specks(faces, ["town"]))
     assert_same_rows(found.groupBy("town").count(), [(None, 3), ("3", 49_997)])
     assert n_rows < 1000
+
+
+def test_the_timeline_shuffles_only_what_was_edited(spark):
+    session = without_broadcasts(spark)
+    nodes, n_rows = shuffled(lambda: history.timeline(long_road(session, 5000), *renaming(session)).nodes)
+    assert_same_rows(nodes.select("id", "until"), [(n, 1 if n == 7 else history.FOREVER) for n in range(5001)])
+    assert n_rows < 100
