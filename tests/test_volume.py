@@ -167,3 +167,13 @@ def test_the_timeline_shuffles_only_what_was_edited(spark):
     nodes, n_rows = shuffled(lambda: history.timeline(long_road(session, 5000), *renaming(session)).nodes)
     assert_same_rows(nodes.select("id", "until"), [(n, 1 if n == 7 else history.FOREVER) for n in range(5001)])
     assert n_rows < 100
+
+
+def test_pairs_are_recomputed_and_compared_only_at_touched_nodes(spark):
+    session = without_broadcasts(spark)
+    road, touched = long_road(session, 5000), session.range(5, 7).toDF("node_id")
+    pair = "string(id) AS xstr_id", "'Ash' AS street_1", "'Oak' AS street_2", "0D AS x", "0D AS y"
+    stored = session.range(6, 5000).selectExpr(*pair)
+    found, n_rows = shuffled(lambda: edits.pair_differences(stored, edits.recomputed_pairs(road, touched), touched))
+    assert_same_rows(found.drop("old", "new"), [("5", "Ash", "Elm"), ("5", "Elm", "Ash"), ("6", "Ash", "Oak")])
+    assert n_rows < 200
