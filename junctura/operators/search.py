@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from junctura.functions.sql import bind, exprs, literal
 from junctura.operators.grid import SEGMENT, as_segments, distinct_positions, nearest
 from junctura.operators.names import normalize
+from junctura.operators.sieve import candidates
 from junctura.operators.skew import join_spread
 from junctura.rules import RuleBook
 from junctura.sources.scratch import materialize
@@ -69,8 +70,8 @@ def geocode(parsed: DataFrame, index: DataFrame) -> DataFrame:
     status = """CASE WHEN label_1 IS NULL OR label_2 IS NULL THEN 'unparsed' WHEN n IS NULL THEN 'none'
         WHEN n = 1 THEN 'unique' ELSE 'ambiguous' END"""
     kept = [column for column in parsed.columns if column not in (*LABELS, "city_hint")]
-    hinted = parsed.selectExpr("*", "lower(coalesce(city_hint, '')) AS hint")
-    answered = join_spread(hinted, index, [*LABELS, "hint"], "left")
+    hinted, key = materialize(parsed.selectExpr("*", "lower(coalesce(city_hint, '')) AS hint")), [*LABELS, "hint"]
+    answered = join_spread(hinted, candidates(index, hinted.select(*key)), key, "left")
     return answered.selectExpr(*kept, f"{status} AS status", "coalesce(n, 0) AS n_matches", "first.*")
 
 

@@ -16,6 +16,7 @@ from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
 from junctura.operators.overlay import overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
+from junctura.operators.search import geocode
 from junctura.sources.scratch import materialize
 from junctura.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -177,3 +178,14 @@ def test_pairs_are_recomputed_and_compared_only_at_touched_nodes(spark):
     found, n_rows = shuffled(lambda: edits.pair_differences(stored, edits.recomputed_pairs(road, touched), touched))
     assert_same_rows(found.drop("old", "new"), [("5", "Ash", "Elm"), ("5", "Elm", "Ash"), ("6", "Ash", "Oak")])
     assert n_rows < 200
+
+
+def test_a_few_searches_do_not_shuffle_the_index(spark):
+    session = without_broadcasts(spark)
+    answer = "'' AS hint", "1L AS n", "struct(string(id) AS xstr_id, 0D AS x, 0D AS y) AS first"
+    index = session.range(5000).selectExpr("'ash' AS label_1", "string(id) AS label_2", *answer)
+    asked = [(1, "ash", "7", None), (2, "ash", "7", "Moor"), (3, None, "7", None)]
+    searches = frame(session, "request_id long, label_1 string, label_2 string, city_hint string", asked)
+    found, n_rows = shuffled(lambda: geocode(searches, index))
+    assert_same_rows(found.drop("x", "y"), [(1, "unique", 1, "7"), (2, "none", 0, None), (3, "unparsed", 0, None)])
+    assert n_rows < 100
