@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +13,7 @@ from junctura.functions.geometry import distance
 from junctura.functions.sql import exprs, literal
 from junctura.functions.trapezoids import SLACK, holds_point
 from junctura.operators.cover import CellCover, build_cover
-from junctura.operators.grid import CELL, distinct_positions, segment_cells
+from junctura.operators.grid import CELL, SEGMENT, distinct_positions, segment_cells
 from junctura.operators.overlay import TILE_FT
 from junctura.operators.skew import join_spread
 from junctura.session import concurrently
@@ -70,7 +70,7 @@ class FaceIndex:
 
     def crossings(self, segments: DataFrame) -> DataFrame:
         """Each segment with every share ``along`` it, between 0 and 1, at which it meets a side of a trapezoid."""
-        tiles = self.faces.selectExpr("tile_size", "tile_x AS cell_x", "tile_y AS cell_y").distinct()
+        tiles = materialize(self.faces.selectExpr("tile_size", "tile_x AS cell_x", "tile_y AS cell_y").distinct())
         sized = segments.selectExpr("*", f"explode({literal(self.tile_sizes)}) AS tile_size")
         first = f"greatest(floor(least(x1, x2) / {_STRIP_FT}), cell_x * {STRIPS_PER_TILE})"
         last = f"least(floor(greatest(x1, x2) / {_STRIP_FT}), (cell_x + 1) * {STRIPS_PER_TILE} - 1)"
@@ -134,16 +134,19 @@ def label_by_position(stored: DataFrame, covers: Sequence[CellCover]) -> DataFra
 
 def label_stretches(segments: DataFrame, key: Sequence[str], indexes: Sequence[FaceIndex]) -> DataFrame:
     """Cut segments, each with its own ``key``, into stretches with a ``length_ft`` and the labels of their points."""
-    starts = segments.selectExpr("*", "0D AS along")
-    cuts = reduce(DataFrame.union, (index.crossings(segments) for index in indexes), starts).distinct()
-    until = f"lead(along, 1, 1D) OVER (PARTITION BY {', '.join(key)} ORDER BY along) AS until"
-    stretches = cuts.selectExpr("*", until).selectExpr(
+    # Only a segment's start carries its ends through the shuffle, and its cuts take them from there.
+    cuts = segments.selectExpr(*key, "0D AS along", *SEGMENT)
+    for index in indexes:
+        cuts = cuts.unionByName(index.crossings(segments).select(*key, "along"), allowMissingColumns=True)
+    in_order = f"OVER (PARTITION BY {', '.join(key)} ORDER BY along"
+    ends = (f"first({end}) {in_order} ROWS UNBOUNDED PRECEDING) AS {end}" for end in SEGMENT)
+    spans = cuts.selectExpr(*key, "along", f"lead(along, 1, 1D) {in_order}) AS until", *ends)
+    middles = spans.where("along < until").selectExpr(
         *key,
         f"(until - along) * {distance('x2 - x1', 'y2 - y1')} AS length_ft",
         *(f"{a}1 + (along + until) / 2 * ({a}2 - {a}1) AS {a}" for a in "xy"),
     )
-    branches = [lambda: materialize(stretches), *(index.cover for index in indexes)]
-    middles, *covers = concurrently(segments.sparkSession, *branches)
+    covers = concurrently(segments.sparkSession, *(index.cover for index in indexes)) if indexes else []
     return label_points(middles, covers).drop("x", "y")
 
 

@@ -189,3 +189,12 @@ def test_a_few_searches_do_not_shuffle_the_index(spark):
     found, n_rows = shuffled(lambda: geocode(searches, index))
     assert_same_rows(found.drop("x", "y"), [(1, "unique", 1, "7"), (2, "none", 0, None), (3, "unparsed", 0, None)])
     assert n_rows < 100
+
+
+def test_cuts_are_shuffled_once_to_be_put_in_order(spark):
+    session = without_broadcasts(spark)
+    index = locate.FaceIndex.of(two_boxes(session), ["town"])
+    segments = session.range(1000).selectExpr("id", "90D AS x1", "50D AS y1", "130D AS x2", "50D AS y2")
+    found, n_rows = shuffled(lambda: locate.label_stretches(segments, ["id"], [index]))
+    assert_same_rows(found, [(n, *stretch) for n in range(1000) for stretch in ((10.0, "Ash"), (30.0, "Elm"))])
+    assert n_rows < 7500
