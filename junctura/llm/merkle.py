@@ -29,23 +29,25 @@ TREES_TABLE = "manifest_trees"
 # After so many levels a climb goes on by the finished path of the node that it has reached.
 STRIDE = 3
 
+# The trees of the groups are numbered from 1.
+_CROWN = 0
 _PATH = "array<struct<before: binary, after: binary>>"
 # Digests are stored as bytes, which halves every shuffle, and hashed as hexadecimal text.
 _PARENT_DIGEST = "unhex(sha2(lower(hex(concat({0}.before, {1}, {0}.after))), 256))"
+_NODE = ["tree", "level", "position"]
 _CLIMB = f"""
-WITH RECURSIVE climb (doc_id, leaf, tree, start, level, position, folded, path, subroot, root) AS (
-    SELECT doc_id, digest, tree, position, level, position, folded, CAST(array() AS {_PATH}), binary(NULL), binary(NULL)
+WITH RECURSIVE climb (doc_id, leaf, tree, floor, start, level, position, folded, path, rests) AS (
+    SELECT doc_id, digest, tree, level, position, level + size(path), coalesce(parent, position),
+        IF(parent IS NULL, folded, {_PARENT_DIGEST.format("path[0]", "folded")}), path, rests
     FROM {{starts}}
     UNION ALL
-    SELECT climb.doc_id, climb.leaf, climb.tree, climb.start, node.level + 1, node.parent,
-        aggregate(node.path, climb.folded, (digest, step) -> {_PARENT_DIGEST.format("step", "digest")}),
-        concat(climb.path, node.path), node.subroot, node.root
+    SELECT climb.doc_id, climb.leaf, climb.tree, climb.floor, climb.start, node.level + 1, node.parent,
+        {_PARENT_DIGEST.format("node.path[0]", "climb.folded")}, concat(climb.path, node.path), node.rests
     FROM climb JOIN {{nodes}} AS node
         ON node.tree = climb.tree AND node.level = climb.level AND node.position = climb.position
+    WHERE NOT climb.rests
 )
-SELECT doc_id, leaf, tree, start AS position, folded, path, subroot, root
-FROM (SELECT * FROM climb LIMIT ALL) AS climbed
-WHERE climbed.position IS NULL
+SELECT * EXCEPT (rests) FROM (SELECT * FROM climb LIMIT ALL) AS climbed WHERE rests
 """
 
 
@@ -127,7 +129,7 @@ def _manifest_over(leaves: DataFrame, fields: Sequence[str], group: str, fanout:
 
     subroots = _together(groups).where("parent IS NULL").selectExpr("tree AS doc_id", "digest")
     subroots, last = number_rows(subroots, ["doc_id"], "position", after=-1)
-    crown = _levels(subroots.selectExpr("*", "0L AS tree", f"{last + 1}L AS width"), last + 1, fanout)
+    crown = _levels(subroots.selectExpr("*", f"{_CROWN}L AS tree", f"{last + 1}L AS width"), last + 1, fanout)
     trees = extents.select("group_key.group_name", "tree", "width")
     return Manifest(tuple(fields), group, fanout, trees, groups, crown)
 
@@ -192,22 +194,42 @@ def audit(manifest: Manifest, presented: DataFrame) -> DataFrame:
     return manifest.groups[0].join(claims, "doc_id", "full").selectExpr("doc_id", state)
 
 
-def _climb(leaves: DataFrame, levels: Sequence[DataFrame], tops: DataFrame, stride: int) -> DataFrame:
-    """Take each leaf up the parent links and out by its tree's row in ``tops``, folding its digest ``folded``.
+def _climb(leaves: DataFrame, manifest: Manifest, stride: int) -> DataFrame:
+    """Take the leaves, and the nodes of every ``stride``-th level, up the parent links to the next such level or a top.
+
+    Such a leg leads from position ``start`` on level ``floor`` to a node, and folds a leaf's digest ``folded``. Spark
+    keeps every step of a recursive query on disk, so all legs share one query and none carries more than its own path.
+    """
+    path = f"IF(parent IS NULL, CAST(array() AS {_PATH}), path) AS path"
+    rests = f"width <= {manifest.fanout} OR (level + 1) % {stride} = 0 AS rests"
+    links = (
+        _together([leaves, *manifest.groups[1:], *manifest.crown])
+        .where("level = 0 OR parent IS NOT NULL")
+        .selectExpr("* EXCEPT (path)", path, rests)
+    )
+    starts, nodes = links.where(f"level % {stride} = 0"), links.where(f"level % {stride} > 0")
+    return stage(leaves.sparkSession.sql(_CLIMB, starts=starts, nodes=nodes))
+
+
+def _finish(legs: DataFrame, height: int, tops: DataFrame, stride: int) -> DataFrame:
+    """Continue each leaf's leg by the finished path of the node that it has reached, which ends in a row of ``tops``.
 
     Near the top a few nodes lie above all leaves. So that none of them meets more than ``fanout ** stride`` rows,
-    the nodes of every ``stride``-th level climb first, the highest ones before the lower, and leave a link that
-    holds their whole path.
+    the highest legs are finished first and hand their whole path to those below.
     """
+    folded = f"aggregate(onwards, folded, (digest, step) -> {_PARENT_DIGEST.format('step', 'digest')}) AS folded"
     finished: list[DataFrame] = []
-    for floor in reversed(range(0, len(levels), stride)):
-        inner = [level.where("parent IS NOT NULL") for level in levels[floor : floor + stride]]
-        nodes = _together([*inner, *finished, tops.where(f"level >= {floor} AND level < {floor + stride}")])
-        starts = levels[floor].selectExpr("*", "bigint(NULL) AS doc_id", "binary(NULL) AS folded") if floor else leaves
-        climbed = leaves.sparkSession.sql(_CLIMB, starts=starts, nodes=nodes)
+    for floor in reversed(range(0, max(height - 1, 1), stride)):
+        ends = _together([*finished, tops.where(f"level BETWEEN {floor} AND {floor + stride}")])
+        whole = (
+            legs.where(f"floor = {floor}")
+            .join(ends.withColumnRenamed("path", "onwards"), _NODE)
+            .selectExpr("* EXCEPT (folded, path, onwards)", folded, "concat(path, onwards) AS path")
+        )
         if floor:
-            finished = [stage(climbed.selectExpr("tree", f"{floor} AS level", "position", "path", "subroot", "root"))]
-    return climbed
+            link = "tree", "floor AS level", "start AS position", "path", "subroot", "root"
+            finished = [stage(whole.selectExpr(*link))]
+    return whole
 
 
 def prove(manifest: Manifest, presented: DataFrame, stride: int = STRIDE) -> DataFrame:
@@ -220,16 +242,16 @@ def prove(manifest: Manifest, presented: DataFrame, stride: int = STRIDE) -> Dat
     """
     if stride < 1:
         raise ValueError("a climb must take at least one level")
+    claims = _leaves(presented, manifest.fields).withColumnRenamed("digest", "folded")
+    legs = _climb(stage(manifest.groups[0].join(claims, "doc_id", "left")), manifest, stride)
+
     summit = manifest.crown[-1].selectExpr(
-        "tree", "level", "position", f"CAST(array() AS {_PATH}) AS path", "binary(NULL) AS subroot", "digest AS root"
+        *_NODE, f"CAST(array() AS {_PATH}) AS path", "binary(NULL) AS subroot", "digest AS root"
     )
-    subroots = _climb(manifest.crown[0].selectExpr("*", "binary(NULL) AS folded"), manifest.crown, summit, stride)
+    subroots = _finish(legs.where(f"tree = {_CROWN}"), len(manifest.crown), summit, stride)
     onwards = subroots.selectExpr("doc_id AS tree", "path", "leaf AS subroot", "root")
-    tops = _together(manifest.groups).where("parent IS NULL").select("tree", "level", "position")
-
-    claims = _leaves(presented, manifest.fields).withColumnRenamed("digest", "folded")
-    leaves = stage(manifest.groups[0].drop("width", "parent", "path").join(claims, "doc_id", "left"))
-    return _climb(leaves, manifest.groups, stage(tops.join(stage(onwards), "tree")), stride).selectExpr(
+    tops = stage(_together(manifest.groups).where("parent IS NULL").select(*_NODE).join(onwards, "tree"))
+    return _finish(legs.where(f"tree != {_CROWN}"), len(manifest.groups), tops, stride).selectExpr(
         "doc_id",
         *(f"lower(hex({digest})) AS {digest}" for digest in ("leaf", "subroot", "root")),
         "transform(path, step -> struct(lower(hex(step.before)) AS before, lower(hex(step.after)) AS after)) AS proof",

@@ -97,6 +97,20 @@ def test_the_climb_is_not_bound_by_the_row_limit_of_recursive_queries(spark):
     assert by_document(found, *found.columns[1:]) == expected_report(rows, rows)
 
 
+def test_a_taller_tree_takes_no_more_recursion_and_no_whole_path_goes_through_it(spark, monkeypatch):
+    session, rows, climbs = spark.newSession(), [(n, "a", "en", n, f"text {n}") for n in range(33)], []
+    manifest, sql = build_manifest(_table(session, rows), fanout=2), session.sql
+
+    def record(query, **tables):
+        climbs.append(sql(query, **tables))
+        return climbs[-1]
+
+    monkeypatch.setattr(session, "sql", record)
+    found = prove(manifest, _table(session, rows), stride=2)
+    assert by_document(found, *found.columns[1:]) == expected_proofs(rows, rows, fanout=2)
+    assert [climb.selectExpr("max(size(path))").first()[0] for climb in climbs] == [2]
+
+
 def test_a_sealed_corpus_is_audited_and_proven_from_the_saved_nodes_alone(spark, tmp_path):
     rows, seal = _rows()[:9], f"{tmp_path}/seal"
     later = [(*rows[0][:4], ""), *rows[2:], rows[2], (9999, "a", None, None, "a stranger")]
