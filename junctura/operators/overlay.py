@@ -185,8 +185,9 @@ def _corners(faces: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _traced_whole(corners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The outlines through corners that are partitioned by their key."""
     schema = ddl({**dict(corners.select(*key).dtypes), "geom": POLYGON})
-    return corners.repartition(*key).sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, key), schema)
+    return corners.sortWithinPartitions(*key, "line", "x").mapInArrow(partial(trace, key), schema)
 
 
 def outline_chains(corners: DataFrame, key: Sequence[str], n_tiles: int) -> DataFrame:
@@ -223,20 +224,36 @@ def _traced_by_tile(corners: DataFrame, key: Sequence[str], n_tiles: int) -> Dat
     return rings.groupBy(*key).agg(*exprs("sort_array(collect_list(points)) AS geom"))
 
 
-def dissolve(faces: DataFrame, key: Sequence[str], corners_per_task: int = CORNERS_PER_TASK) -> DataFrame:
-    """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
-
-    Only the corners of the final outline are traced. An outline with too many for one task is traced tile by tile,
-    and its open chains are stitched by joins, so that just the assembly of its finished rings is left to one task.
-    """
+def _dissolve_large(faces: DataFrame, key: Sequence[str], corners_per_task: int) -> DataFrame:
+    """Cancel the seams in many tasks before the corners of a key are gathered."""
     corners, n_corners = materialize_counted(_corners(faces, key))
     if n_corners > corners_per_task:
         sizes = corners.groupBy(*key).count().where(f"count > {corners_per_task}")
         large, total = materialize_measured(sizes, f"ceil(sum(count) / {corners_per_task}) AS tiles")
         if total["tiles"]:
             few, many = (join_spread(corners, large, key, how) for how in ("left_anti", "left_semi"))
-            return _traced_whole(few, key).union(_traced_by_tile(many, key, total["tiles"]))
-    return _traced_whole(corners, key)
+            return _traced_whole(few.repartition(*key), key).union(_traced_by_tile(many, key, total["tiles"]))
+    return _traced_whole(corners.repartition(*key), key)
+
+
+def dissolve(faces: DataFrame, key: Sequence[str], corners_per_task: int = CORNERS_PER_TASK) -> DataFrame:
+    """Unite the faces of each non-null ``key`` into one polygon ``geom``, outer rings anticlockwise, holes clockwise.
+
+    Only the corners of the final outline are traced. An outline with too many for one task is traced tile by tile,
+    and its open chains are stitched by joins, so that just the assembly of its finished rings is left to one task.
+    A key whose trapezoids fit one task takes a single shuffle. ``faces`` is read more than once.
+    """
+
+    def in_one_shuffle(few: DataFrame) -> DataFrame:
+        return _traced_whole(_corners(few.repartition(*key), key), key)
+
+    faces = faces.select(*key, "pieces")
+    sizes = faces.groupBy(*key).agg(*exprs("4 * sum(size(pieces.x1)) AS n_corners"))
+    large, n_large = materialize_counted(sizes.where(f"n_corners > {corners_per_task}").select(*key))
+    if not n_large:
+        return in_one_shuffle(faces)
+    few, many = (join_spread(faces, large, key, how) for how in ("left_anti", "left_semi"))
+    return in_one_shuffle(few).union(_dissolve_large(many, key, corners_per_task))
 
 
 def shared_borders(

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from junctura.config import ZIPS
-from junctura.functions.geometry import POLYGON
+from junctura.functions.geometry import POLYGON, signed_area
 from junctura.kernels.graph import contract
 from junctura.operators import edits, export, history, locate, sieve
 from junctura.operators.boundary_cleaning import absorb_slivers
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, attach_parts
-from junctura.operators.overlay import overlay
+from junctura.operators.overlay import covered_faces, dissolve, overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.search import geocode
 from junctura.sources.scratch import materialize
@@ -198,3 +198,11 @@ def test_cuts_are_shuffled_once_to_be_put_in_order(spark):
     found, n_rows = shuffled(lambda: locate.label_stretches(segments, ["id"], [index]))
     assert_same_rows(found, [(n, *stretch) for n in range(1000) for stretch in ((10.0, "Ash"), (30.0, "Elm"))])
     assert n_rows < 7500
+
+
+def test_small_outlines_are_dissolved_without_shuffling_their_corners(spark):
+    saw = ring(*((100 + n, 100 + n % 2) for n in range(301)), (400, 300), (100, 300))
+    faces = covered_faces(frame(without_broadcasts(spark), f"name string, geom {POLYGON}", [("Ash", [saw])]), ["name"])
+    found, n_rows = shuffled(lambda: dissolve(faces, ["name"]))
+    assert_same_rows(found.selectExpr("name", signed_area("geom")), [("Ash", 300 * 199.5)])
+    assert n_rows < 20
