@@ -13,10 +13,11 @@ from junctura.kernels.graph import contract
 from junctura.operators import edits, export, history, locate, sieve
 from junctura.operators.boundary_cleaning import absorb_slivers
 from junctura.operators.name_reports import similar_names
-from junctura.operators.names import ENTRY, attach_parts
+from junctura.operators.names import ENTRY, PARTS, attach_parts
 from junctura.operators.overlay import covered_faces, dissolve, overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.search import geocode
+from junctura.plans import feed
 from junctura.sources.scratch import materialize
 from junctura.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -206,3 +207,31 @@ def test_small_outlines_are_dissolved_without_shuffling_their_corners(spark):
     found, n_rows = shuffled(lambda: dissolve(faces, ["name"]))
     assert_same_rows(found.selectExpr("name", signed_area("geom")), [("Ash", 300 * 199.5)])
     assert n_rows < 20
+
+
+def test_a_name_travels_through_the_sort_as_one_with_its_parts(spark):
+    def text(side, column, part):
+        return f"left(md5('{part}' || n{side}), 1 + pmod(hash('{part}', n{side}), 20)) AS {column}"
+
+    # Both orders of a crossing fall into the one range, so each name recurs on the other side of the next row.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    crossings = session.range(0, 1500, 1, 2).selectExpr("id", *(f"pmod(hash(id, '{n}'), 60) AS {n}" for n in "ab"))
+    pairs = crossings.selectExpr("id", "stack(2, a, b, b, a) AS (n1, n2)").selectExpr(
+        *("string(id) AS xstr_id", "'Moor' AS region", "'97001' AS zip_code", "0D AS x", "0D AS y"),
+        *(text(side, f"street_{side}", "raw") for side in (1, 2)),
+        *(text(side, f"s{side}_{part}", part) for side in (1, 2) for part in PARTS),
+    )
+    plain, apart = shuffled(lambda: export.with_row_numbers(pairs)[0], "Bytes")
+    found, as_one = shuffled(lambda: export.numbered_export(pairs)[0], "Bytes")
+    assert found.exceptAll(export.to_search_schema(plain, INTERSECTI="int")).isEmpty() and found.count() == 3000
+    assert as_one < 0.95 * apart
+
+
+def test_the_links_of_an_export_are_read_without_a_join_and_follow_an_upsert(spark, town, expected, tmp_path):
+    session = without_broadcasts(spark)
+    links = feed.export_table(session, town, tmp_path)
+    assert shuffled(lambda: links)[1] == 0
+    assert_same_rows(feed.feed_upsert(spark, town, tmp_path), expected.feed_upsert())
+    warehouse, shared = Warehouse(spark, tmp_path), ["INTERSECTI", *export.PLACE_COLUMNS]
+    assert_same_rows(warehouse.read("export_sources").select(shared), rows_of(warehouse.read("export").select(shared)))
