@@ -13,12 +13,12 @@ from junctura.operators import junctions
 from junctura.operators.boundaries import CompiledLayer, harmonize, index_features, source_features
 from junctura.operators.cover import CellCover, build_cover
 from junctura.operators.edits import edited_map
-from junctura.operators.locate import FaceIndex, label_points
+from junctura.operators.locate import FaceIndex, label_lookup, label_points
 from junctura.operators.names import SIDE_COLUMNS, attach_parts, name_dictionary, paired_names, raw_names
 from junctura.rules import RuleBook
 from junctura.session import concurrently
 from junctura.sources.fixed_folder import FixedFolder
-from junctura.sources.scratch import materialize, scratch_scope
+from junctura.sources.scratch import materialize, materialize_lots, scratch_scope
 from junctura.sources.shapefiles import Deliveries, read_shapefiles
 from junctura.sources.tables import Inputs, StreetMap
 from junctura.sources.warehouse import Draft, Warehouse
@@ -167,14 +167,17 @@ def with_name_parts(pairs: DataFrame, inputs: Inputs) -> DataFrame:
     return attach_parts(pairs, materialize(name_dictionary(paired_names(pairs), rule_book(inputs))))
 
 
-def named_pairs_of(street_map: StreetMap, inputs: Inputs) -> DataFrame:
-    """The cross streets of a map with the parts of both names."""
-    pairs, dictionary = concurrently(
+def _pairs_and_dictionary(street_map: StreetMap, inputs: Inputs) -> list[DataFrame]:
+    return concurrently(
         inputs.spark,
-        lambda: materialize(junctions.cross_streets(street_map)),
+        lambda: materialize_lots(junctions.cross_streets(street_map), street_map.way_nodes.count()),
         lambda: materialize(name_dictionary(raw_names(street_map.way_tags), rule_book(inputs))),
     )
-    return attach_parts(pairs, dictionary)
+
+
+def named_pairs_of(street_map: StreetMap, inputs: Inputs) -> DataFrame:
+    """The cross streets of a map with the parts of both names."""
+    return attach_parts(*_pairs_and_dictionary(street_map, inputs))
 
 
 def named_pairs(inputs: Inputs) -> DataFrame:
@@ -190,8 +193,14 @@ def labelled_pairs(inputs: Inputs, families: Sequence[Family] = FAMILIES, with_n
     stored = _stored_pairs(inputs, *(SIDE_COLUMNS if with_names else []), *(f.point_column for f in families))
     if stored is not None:
         return stored
+    find_covers = partial(boundary_covers, inputs, families)
+    if with_names and families and current_pairs(inputs) is None:
+        built, covers = concurrently(
+            inputs.spark, lambda: _pairs_and_dictionary(inputs.street_map(), inputs), find_covers
+        )
+        return attach_parts(*built, label_lookup(covers))
     find_pairs = partial(named_pairs if with_names else plain_pairs, inputs)
-    return label_points(*concurrently(inputs.spark, find_pairs, lambda: boundary_covers(inputs, families)))
+    return label_points(*concurrently(inputs.spark, find_pairs, find_covers))
 
 
 def store_pairs(inputs: Inputs, warehouse: Warehouse, make_pairs: Callable[[], DataFrame]) -> DataFrame:

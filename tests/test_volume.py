@@ -18,11 +18,13 @@ from junctura.operators.overlay import covered_faces, dissolve, overlay
 from junctura.operators.roundabouts import junction_nodes, roundabout_chains
 from junctura.operators.search import geocode
 from junctura.plans import feed
+from junctura.plans.common import labelled_pairs
 from junctura.sources.scratch import materialize
+from junctura.sources.tables import Inputs
 from junctura.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import box, frame, ring
-from tests.traffic import long_road, renaming, shuffled, without_broadcasts
+from tests.traffic import _exchanges, long_road, renaming, shuffled, without_broadcasts
 
 
 def test_names_that_meet_by_chance_are_not_shuffled(spark):
@@ -235,3 +237,12 @@ def test_the_links_of_an_export_are_read_without_a_join_and_follow_an_upsert(spa
     assert_same_rows(feed.feed_upsert(spark, town, tmp_path), expected.feed_upsert())
     warehouse, shared = Warehouse(spark, tmp_path), ["INTERSECTI", *export.PLACE_COLUMNS]
     assert_same_rows(warehouse.read("export_sources").select(shared), rows_of(warehouse.read("export").select(shared)))
+
+
+def test_new_pairs_are_named_and_labelled_where_they_lie(spark, town):
+    session = without_broadcasts(spark)
+    labelled = labelled_pairs(Inputs(session, town))
+    execution = labelled._jdf.queryExecution()
+    assert execution.toRdd().count() > 0
+    moved = [exchange.schema().fieldNames() for exchange in _exchanges(execution.executedPlan())]
+    assert moved and not any("xstr_id" in columns for columns in moved)
