@@ -82,9 +82,11 @@ def named_pieces(chains: DataFrame, way_tags: DataFrame) -> DataFrame:
     # Of two segments that run along each other one ends on the other, so they meet in a cell with a vertex.
     vertices = chains.selectExpr("inline(array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y)))")
     cells, _ = cells_in_common(chains, vertices, CELL_DEGREES)
-    named, named_cells = (members_of(rows, tags_with(way_tags, ["name"])) for rows in (chains, cells))
-    by_own_piece = named.groupBy("line_id").agg(*exprs("min(way_id) AS way_id"))
-    unnamed_cells = join_spread(cells, by_own_piece.select("line_id"), "line_id", "left_anti")
+    own = materialize(members_of(chains.select("line_id", "way_id").distinct(), tags_with(way_tags, ["name"])))
+    named, named_cells = (join_sparse(rows, own, "way_id", "left_semi") for rows in (chains, cells))
+    by_own_piece = own.groupBy("line_id").agg(*exprs("min(way_id) AS way_id"))
+    near_named = candidates(cells, named_cells.select(*CELL))
+    unnamed_cells = join_spread(near_named, by_own_piece.select("line_id"), "line_id", "left_anti")
     return by_own_piece.union(_covering_chains(unnamed_cells, named_cells, named))
 
 

@@ -15,7 +15,7 @@ from junctura.operators.boundary_cleaning import absorb_slivers
 from junctura.operators.name_reports import similar_names
 from junctura.operators.names import ENTRY, PARTS, attach_parts
 from junctura.operators.overlay import covered_faces, dissolve, overlay
-from junctura.operators.roundabouts import junction_nodes, roundabout_chains
+from junctura.operators.roundabouts import junction_nodes, named_pieces, roundabout_chains
 from junctura.operators.search import geocode
 from junctura.plans import feed
 from junctura.plans.common import labelled_pairs
@@ -246,3 +246,14 @@ def test_new_pairs_are_named_and_labelled_where_they_lie(spark, town):
     assert execution.toRdd().count() > 0
     moved = [exchange.schema().fieldNames() for exchange in _exchanges(execution.executedPlan())]
     assert moved and not any("xstr_id" in columns for columns in moved)
+
+
+def test_chains_far_from_named_ones_are_not_shuffled_to_be_compared(spark):
+    session = without_broadcasts(spark)
+    ends = "id / 1e4 AS x1", "45D AS y1", "(id + 1) / 1e4 AS x2", "45D AS y2"
+    long = session.range(2000).selectExpr("1L AS way_id", "int(id) AS sequence_id", *ends, "1L AS line_id")
+    short = session.range(5, 6).selectExpr("2L", "0", *ends, "2L")
+    tags = frame(session, "way_id long, k string, v string", [(2, "name", "Ash Circle")])
+    found, n_rows = shuffled(lambda: named_pieces(long.union(short), tags))
+    assert_same_rows(found, [(1, 2), (2, 2)])
+    assert n_rows < 200
